@@ -1,0 +1,44 @@
+"""A stream's own clock, for deadlines in queries that may drop no row for being late.
+
+Spark's watermark is such a clock too, but it discards whatever falls behind it. Set this one last
+in a batch, so that a replayed batch finds it as it was.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tickloom.functions.times import day_of
+from tickloom.schemas import LONG, schema
+from tickloom.sources.json_records import read_json_record, write_json_record
+from tickloom.sources.table import Table
+
+CLOCK = schema(now_ms=LONG)
+
+
+@dataclass(frozen=True)
+class Clock:
+    """The greatest time, in epoch milliseconds, that a stream has seen."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> int | None:
+        """The time after the last finished batch, or ``None`` before the first."""
+        record = read_json_record(self.spark, self.path, CLOCK)
+        return record and record["now_ms"]
+
+    def set(self, now_ms: int | None) -> None:
+        """Record the time at the end of a batch."""
+        write_json_record(self.spark, self.path, CLOCK, {"now_ms": now_ms})
+
+
+def later(*times_ms: int | None) -> int | None:
+    """The greatest of the times that are known."""
+    return max((time for time in times_ms if time is not None), default=None)
+
+
+def days_awaiting(table: Table, clock_ms: int | None, wait_ms: int) -> set[str]:
+    """The table's days that may hold rows from the last ``wait_ms`` before the clock."""
+    first_day = "" if clock_ms is None else day_of(clock_ms - wait_ms).isoformat()
+    return {day for day in table.partitions() if day >= first_day}
