@@ -39,6 +39,15 @@ def truncate_to_long(value: Column) -> Column:
     return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.cast("long"))
 
 
+def to_places(value: Column, places: int) -> Column:
+    """A double to ``places`` decimals, halves of its shortest decimal form going away from zero.
+
+    Values that have no more decimals than that, as nearly all prices do, skip the costly step.
+    """
+    is_short = F.rint(value * 10.0**places) / 10.0**places == value
+    return F.when(is_short, value + 0.0).otherwise(F.round(value, places))
+
+
 def whole(value: int) -> Column:
     """An integer literal of up to 38 digits."""
     return F.lit(str(value)).cast(f"decimal({len(str(value))},0)")

@@ -97,36 +97,47 @@ def merge_bars(bars: DataFrame, *keys: Column | str) -> DataFrame:
 
 def grid_bars(trades: DataFrame, length_ms: int) -> DataFrame:
     """Bars of one length over distinct, priced trades, by ``symbol`` and ``start_ms``."""
-    return merge_bars(as_bars(trades), period_start_ms("trade_time", length_ms).alias("start_ms"))
+    bars = merge_bars(as_bars(trades), period_start_ms("trade_time", length_ms).alias("start_ms"))
+    # Whole bars do not overlap, so their starts order them, which is much cheaper to compare.
+    return bars.withColumns(dict.fromkeys(("open_order", "close_order"), F.col("start_ms")))
 
 
-def bar_bounds(ms: Column, interval: str) -> tuple[Column, Column]:
-    """Start and end, in milliseconds, of the UTC bar that holds a time."""
-    if interval == MONTH:
-        first_day = F.trunc(date_of_ms(ms), "month")
-        days = (first_day, F.add_months(first_day, 1))
-        start, end = (F.unix_date(day).cast("long") * DAY_MS for day in days)
-        return start, end
+def fixed_grid(interval: str) -> tuple[int, int]:
+    """The length of an interval's bars and the start of one of them, in milliseconds."""
     if interval == WEEK:
-        start = floor_to(ms - FIRST_MONDAY_MS, 7 * DAY_MS) + FIRST_MONDAY_MS
-        return start, start + 7 * DAY_MS
+        return 7 * DAY_MS, FIRST_MONDAY_MS
     if interval not in GRID_INTERVALS:
-        raise ValueError(f"unknown interval {interval}; choose from {' '.join(INTERVALS)}")
-    start = floor_to(ms, GRID_INTERVALS[interval])
-    return start, start + GRID_INTERVALS[interval]
+        raise ValueError(f"{interval} is none of the fixed intervals {' '.join(INTERVALS[:-1])}")
+    return GRID_INTERVALS[interval], 0
 
 
 def interval_bars(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
     """Bars at several intervals. Trades are read once, and longer bars are merged from minutes."""
 
-    def covering(interval: str) -> Column:
-        start, end = map(F.timestamp_millis, bar_bounds(F.col("start_ms"), interval))
-        name = F.lit(interval).alias("bar_interval")
-        return F.struct(name, start.alias("bar_start"), end.alias("bar_end"))
+    def grid(interval: str) -> Column:
+        length, origin = (None, None) if interval == MONTH else fixed_grid(interval)
+        return F.struct(
+            F.lit(interval).alias("bar_interval"),
+            F.lit(length).cast("long").alias("length"),
+            F.lit(origin).cast("long").alias("origin"),
+        )
 
-    minutes = grid_bars(usable_trades(trades), MINUTE_MS)
-    spread = minutes.select("*", F.inline(F.array(*map(covering, dict.fromkeys(intervals)))))
-    keys = ["bar_interval", "bar_start", "bar_end"]
+    def month_start(months_on: int) -> Column:
+        first_day = F.add_months(F.trunc(date_of_ms(minute), "month"), months_on)
+        return F.unix_date(first_day).cast("long") * DAY_MS
+
+    minute, length = F.col("start_ms"), F.col("length")
+    start = minute - F.pmod(minute - F.col("origin"), length)
+    bounds = {
+        "bar_start": F.timestamp_millis(F.coalesce(start, month_start(0))),
+        "bar_end": F.timestamp_millis(F.coalesce(start + length, month_start(1))),
+    }
+    spread = (
+        grid_bars(usable_trades(trades), MINUTE_MS)
+        .select("*", F.inline(F.array(*map(grid, dict.fromkeys(intervals)))))
+        .withColumns(bounds)
+    )
+    keys = ["bar_interval", *bounds]
     return merge_bars(spread, *keys).select(
         "symbol", *keys, *PRICES, *VOLUMES, *TAKER_VOLUMES, "first_trade_id", "last_trade_id"
     )

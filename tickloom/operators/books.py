@@ -17,6 +17,7 @@ from tickloom.operators.payloads import (
     Kind,
     all_present,
     all_readable,
+    json_type,
     read_fields,
 )
 from tickloom.operators.ranking import top
@@ -33,16 +34,16 @@ CONTROL_COMMANDS = (22003, 20003)
 LEVEL_LIST = ArrayType(schema(price=STRING, volume=STRING))
 
 
-def _is_data_command(command: Column, type_of) -> Column:
+def _is_data_command(command: Column, path: str) -> Column:
     """A frame is data if it has a ``cmd_id``, even a null one, that is no control number."""
     return (
-        F.when(command.isNull(), type_of().isNotNull())
-        .when(command.try_cast("double").isin(*CONTROL_COMMANDS), type_of() == "STRING")
+        F.when(command.isNull(), json_type(path).isNotNull())
+        .when(command.try_cast("double").isin(*CONTROL_COMMANDS), json_type(path) == "STRING")
         .otherwise(True)
     )
 
 
-def _best_levels(levels: Column, _) -> Column:
+def _best_levels(levels: Column, _: str) -> Column:
     """The first five levels, each null unless both its numbers are readable."""
 
     def typed(level: Column) -> Column:
@@ -163,7 +164,8 @@ def distinct_snapshots(books: DataFrame) -> DataFrame:
     """
     content = [name for name in BOOK_SNAPSHOTS.names if name not in SERVER_COLUMNS]
     return (
-        books.groupBy(content)
+        # This aggregate sorts by its keys, and is quickest with the most telling one first.
+        books.groupBy(sorted(content, key=lambda name: name != "long_timestamp"))
         .agg(
             F.min(F.struct(*SERVER_COLUMNS)).alias("holder"),
             F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),

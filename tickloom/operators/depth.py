@@ -11,7 +11,7 @@ from tickloom.operators.events import readable_events
 from tickloom.operators.ranking import top_per_small_group
 from tickloom.operators.sequences import with_preceding
 from tickloom.schemas import BOOK_DEPTH, SIDES
-from tickloom.sources.reuse import materialize
+from tickloom.sources.reuse import spool
 
 # Hours since 1970 fit into this many bits until beyond the year 9999.
 HOUR_BITS = 27
@@ -51,7 +51,7 @@ def sequence_breaks(frames: DataFrame) -> DataFrame:
     )
     named, expected = F.col("previous_update_id"), F.col("expected_update_id")
     chain = with_preceding(
-        materialize(updates),
+        spool(updates),
         ["symbol"],
         ["last_update_id"],
         last={"expected_update_id": F.col("last_update_id")},
@@ -78,7 +78,7 @@ def hourly_books(frames: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     updates = readable_events(
         frames, DEPTH, ["symbol", "event_time", "last_update_id"], optional=["bids", "asks"]
     ).withColumn("hour", floor_div(F.unix_millis("event_time"), HOUR_MS))
-    settled = materialize(_last_changes(updates))
+    settled = spool(_last_changes(updates))
 
     by_price = Window.partitionBy("price", "symbol", "side").orderBy("hour")
     spans = (

@@ -10,7 +10,7 @@ from tickloom.operators.event_fields import BOOK_TICKER, KLINE, LIQUIDATION, MAR
 from tickloom.operators.events import readable_events
 from tickloom.operators.sequences import trailing_totals, with_preceding
 from tickloom.operators.trades import captured_trades
-from tickloom.sources.reuse import materialize
+from tickloom.sources.reuse import materialize, spool
 
 KLINE_KEY = ["symbol", "bar_interval", "bar_start"]
 KLINE_VALUES = ["event_time", *PRICES, *VOLUMES, "is_closed"]
@@ -120,7 +120,7 @@ def trades_with_quotes(frames: DataFrame, max_age_ms: int = MINUTE_MS) -> DataFr
         .filter((F.col("bid_price") > 0) & (F.col("bid_price") < F.col("ask_price")))
         .select("symbol", *arrival, F.struct(*arrival, "bid_price", "ask_price").alias("quote"))
     )
-    timeline = materialize(trades.unionByName(quotes, allowMissingColumns=True))
+    timeline = spool(trades.unionByName(quotes, allowMissingColumns=True))
     matched = with_preceding(timeline, ["symbol"], arrival, last={"quote": F.col("quote")})
 
     age = F.unix_micros("received_at") - F.unix_micros("quote.received_at")

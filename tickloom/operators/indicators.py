@@ -9,7 +9,7 @@ from tickloom.operators.bars import grid_bars
 from tickloom.operators.sequences import trailing_totals
 from tickloom.operators.trades import is_priced, usable_trades
 from tickloom.schemas import TRADE_KEY
-from tickloom.sources.reuse import materialize
+from tickloom.sources.reuse import spool
 
 RETURN_BAR_MS = 5 * MINUTE_MS
 
@@ -22,7 +22,7 @@ FEWEST_FITTED_BARS = 10
 
 def rolling_statistics(trades: DataFrame, minutes: int) -> DataFrame:
     """For every trade, its symbol's statistics over the minutes up to it, both ends included."""
-    stored = materialize(
+    stored = spool(
         usable_trades(trades).select(
             *TRADE_KEY, F.unix_micros("trade_time").alias("micros"), "price", "quantity"
         )
@@ -143,7 +143,7 @@ def with_exponential_averages(closes: DataFrame, spans: tuple[int, ...]) -> Data
         weighted = F.sum(F.col("close") / fading(span, F.col("place"))).over(in_day)
         return _gain(span) * fading(span, F.col("place")) * weighted
 
-    parts = materialize(placed.withColumns({f"own_{span}": own_part(span) for span in spans}))
+    parts = spool(placed.withColumns({f"own_{span}": own_part(span) for span in spans}))
     days = parts.groupBy("day", "symbol").agg(
         F.struct(
             F.min_by("close", "place").alias("first_close"),

@@ -15,7 +15,7 @@ from tickloom.functions.times import MINUTE_MS
 from tickloom.operators.ranking import top, top_per_group
 from tickloom.operators.sequences import with_preceding
 from tickloom.schemas import ENTRY_KEY, STOCK_STREAM, TRADE_STREAM
-from tickloom.sources.reuse import broadcast_if_small, materialize
+from tickloom.sources.reuse import broadcast_if_small, materialize, spool
 
 MAX_SIZE = 2_000
 TRIM_SLACK = 1_000
@@ -198,7 +198,7 @@ def in_strict_batches(judged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFr
     batched = counted.withColumn("batch_no", floor_div(F.col("earlier"), batch_size) + 1)
     bad_id = F.when(F.col("reason").isNotNull(), entry_id())
     first_bad_id = F.min(bad_id).over(Window.partitionBy("batch_no"))
-    return materialize(batched.withColumn("first_bad_id", first_bad_id).drop("earlier"))
+    return spool(batched.withColumn("first_bad_id", first_bad_id).drop("earlier"))
 
 
 def batch_outcomes(batched: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 
+ANY_OBJECT = "map<string, variant>"
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,11 +36,10 @@ AMBIGUOUS_TEXT = r'^(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)'
 class Kind:
     """How to read a value: its shape, with text at the leaves, and the conversion from there.
 
-    ``convert`` also gets the value's JSON type. Evaluating that parses the payload again, so a
-    conversion should only turn to it in rare cases.
+    ``convert`` also gets the value's path, in case it has to ask for the ``json_type``.
     """
 
-    convert: Callable[[Column, Callable[[], Column]], Column]
+    convert: Callable[[Column, str], Column]
     shape: T.DataType = STRING
 
 
@@ -51,7 +52,12 @@ class Field:
     kind: Kind
 
 
-TEXT = Kind(lambda raw, type_of: F.when(~raw.rlike(AMBIGUOUS_TEXT) | (type_of() == "STRING"), raw))
+def _only_strings(raw: Column, path: str) -> Column:
+    # Two branches, not one "or": Spark would work out both sides of that for every row.
+    return F.when(~raw.rlike(AMBIGUOUS_TEXT), raw).when(json_type(path) == "STRING", raw)
+
+
+TEXT = Kind(_only_strings)
 NUMBER = Kind(lambda raw, _: parse_number(raw))
 INTEGER = Kind(lambda raw, _: parse_integer(raw))
 MILLISECONDS = Kind(lambda raw, _: parse_ms(raw))
@@ -62,36 +68,39 @@ FLAG = Kind(lambda raw, _: parse_flag(raw))
 def read_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column for each field, and ``is_object``: whether the payload is one JSON object."""
     # Spark stops parsing after the first value. Inside an envelope, trailing text is an error.
-    wrapped = F.concat(F.lit('{"frames":['), "payload", F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit('{"frame":'), "payload", F.lit(',"closed":true}'))
     shape = _shape([(field.path.split("."), field.kind.shape) for field in fields])
-    envelope = schema(frames=T.ArrayType(shape), closed=BOOLEAN, misfit=STRING)
+    envelope = schema(frame=shape, closed=BOOLEAN, misfit=STRING)
     addressable = _with_distinct_names(envelope)
 
     # The fast parser gives up on a value of the wrong shape; the slower one loses only that value.
     fast = F.from_json(wrapped, envelope, STRICT_JSON).cast(addressable)
     tolerant = F.try_parse_json(wrapped).try_cast(envelope).cast(addressable)
-    chosen = F.when(F.col("_fast.misfit").isNull(), F.col("_fast")).otherwise(tolerant)
-    is_single = F.col("_parsed.closed") & (F.array_size("_parsed.frames") == 1)
+    parsed = F.when(F.col("_fast.misfit").isNull(), F.col("_fast")).otherwise(tolerant)
     documents = (
         rows.withColumn("_fast", fast)
-        .withColumn("_parsed", chosen)
-        .select(*rows.columns, F.when(is_single, F.get("_parsed.frames", 0)).alias("_document"))
+        .withColumn("_parsed", parsed)
+        .withColumn("_document", F.when(F.col("_parsed.closed"), F.col("_parsed.frame")))
     )
 
     def raw(field: Field) -> Column:
         return F.col(".".join(["_document", *map(_distinct_name, field.path.split("."))]))
 
-    values = {"is_object": F.col("_document").isNotNull()} | {
-        field.name: field.kind.convert(raw(field), lambda path=field.path: json_type(path))
-        for field in fields
+    # A higher-order function keeps this wide step out of whole-stage code generation, where it
+    # would become one method too long for the JVM to compile.
+    values = {"is_object": F.exists(F.array("_document"), lambda found: found.isNotNull())} | {
+        field.name: field.kind.convert(raw(field), field.path) for field in fields
     }
     # Filters cannot be pushed through a generator, which keeps them from repeating the parse.
     return documents.withColumns(values).select(*rows.columns, F.inline(F.array(F.struct(*values))))
 
 
 def json_type(path: str) -> Column:
-    """The type of a payload's value, ``VOID`` for a JSON null, or null if its key is missing."""
-    return F.schema_of_variant(F.try_variant_get(F.try_parse_json("payload"), f"$.{path}", "variant"))
+    """The type of a payload's value, ``VOID`` for a JSON null, or null if its key is missing.
+
+    This parses the payload again, so it belongs in a branch that few rows reach.
+    """
+    return F.schema_of_variant(_parsed_again(f"$.{path}", "variant"))
 
 
 def all_readable(fields: Iterable[Field]) -> Column:
@@ -101,12 +110,15 @@ def all_readable(fields: Iterable[Field]) -> Column:
 
 def all_present(fields: Sequence[Field]) -> Column:
     """Whether the payload has the keys of all fields. A key that holds null is present."""
-
-    def has_keys(document: Column) -> Column:
-        found = (F.try_variant_get(document, f"$.{field.path}", "variant") for field in fields)
-        return reduce(and_, (value.isNotNull() for value in found))
-
-    return all_readable(fields) | F.exists(F.array(F.try_parse_json("payload")), has_keys)
+    keys_by_parent: dict[str, list[str]] = {}
+    for field in fields:
+        parent, _, key = f"$.{field.path}".rpartition(".")
+        keys_by_parent.setdefault(parent, []).append(key)
+    lacking = sum(
+        F.array_size(F.array_except(F.lit(keys), F.map_keys(_parsed_again(parent, ANY_OBJECT))))
+        for parent, keys in keys_by_parent.items()
+    )
+    return F.when(all_readable(fields), True).otherwise(lacking.eqNullSafe(0))
 
 
 def may_mention(*words: str) -> Column:
@@ -129,6 +141,10 @@ def without_accepted_payloads(judged: DataFrame) -> DataFrame:
     return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
+def _parsed_again(json_path: str, as_type: str) -> Column:
+    return F.try_variant_get(F.try_parse_json("payload"), json_path, as_type)
+
+
 def _shape(leaves: Sequence[tuple[list[str], T.DataType]]) -> T.DataType:
     if not leaves[0][0]:
         return leaves[0][1]

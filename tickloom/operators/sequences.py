@@ -49,15 +49,26 @@ def with_preceding(
             | {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in total}
         )
 
-    group = F.struct(*keys) if keys else F.lit(0)
-    place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
+    place = F.struct(*keys, *order)
     measured = rows.withColumns({**last, **total})
-    cuts, cut_count = _cut_points(rows, place)
-    if not cut_count:
+    cuts = _cut_points(rows, place)
+    if not cuts:
         return scanned(measured, keys, order)
 
-    sliced = measured.withColumns({"_group": group, "_slice": _slice_of(place, cuts, cut_count)})
-    split_groups = rows.sparkSession.range(1).select(F.explode(cuts["group"]).alias("_group"))
+    def constant(places: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), array_of_places)
+
+    array_of_places = rows.select(F.array(place)).schema[0].dataType
+    group = F.struct(*keys) if keys else F.lit(0)
+    sliced = measured.withColumns({"_group": group, "_place": place, "_slice": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        # One step of a binary search, among the cuts that this step can reach.
+        pivot = F.get(constant(cuts[2**power - 1 :: 2 ** (power + 1)]), F.col("_slice"))
+        is_beyond = F.coalesce(pivot <= F.col("_place"), F.lit(False))
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + is_beyond.cast("int"))
+
+    cut_places = rows.sparkSession.range(1).select(F.inline(constant(cuts)))
+    split_groups = cut_places.select(group.alias("_group"))
     summaries = (
         sliced.join(F.broadcast(split_groups), "_group", "left_semi")
         .groupBy("_group", "_slice")
@@ -81,33 +92,23 @@ def with_preceding(
     )
 
 
-def _cut_points(rows: DataFrame, place: Column) -> tuple[Column | None, int]:
-    """A constant, sorted array of places that cut the rows into even slices, and its length.
+def _cut_points(rows: DataFrame, place: Column) -> list[str]:
+    """Fewer than ``MAX_SLICES`` places, in order and as JSON, that cut the rows into even slices.
 
-    Being constants, the cuts put a row in the same slice however often its task is retried.
+    The sample only balances the work. As constants, the cuts put a row in the same slice however
+    often its task is retried.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     row_count = rows.count()
     slices = min(row_count // slice_rows, MAX_SLICES)
     if slices < 2:
-        return None, 0
+        return []
     share = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
     sample = rows.select(place.alias("place")).sample(share, seed=0)
     ordered = F.sort_array(F.collect_set("place"))
     evenly = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    found = sample.agg(F.slice(evenly, 1, MAX_SLICES - 1).alias("cuts"))
-    text, length = found.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType)), length
-
-
-def _slice_of(place: Column, cuts: Column, cut_count: int) -> Column:
-    """The number of cuts at or before a place, found by binary search."""
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda seen, step: F.when(F.get(cuts, seen + step - 1) <= place, seen + step).otherwise(seen),
-    )
+    as_json = F.transform(F.slice(evenly, 1, MAX_SLICES - 1), lambda cut: F.to_json(cut))
+    return sample.agg(as_json).first()[0]
 
 
 def with_next_within(

@@ -10,7 +10,7 @@ from tickloom.operators.depth import side_entries
 from tickloom.operators.payloads import Field, Kind, read_fields
 from tickloom.operators.sequences import with_preceding
 from tickloom.schemas import BOOK_DEPTH
-from tickloom.sources.reuse import broadcast_if_small, materialize
+from tickloom.sources.reuse import broadcast_if_small, materialize, spool
 
 SUBSCRIBE = "subscribe"
 UNSUBSCRIBE = "unsubscribe"
@@ -96,7 +96,7 @@ def coverage(changes: DataFrame, books: DataFrame) -> DataFrame:
         F.struct("change_id", end.alias("end_ms")).alias("period"),
     )
     snapshots = books.groupBy("symbol", F.col("long_timestamp").alias("ms")).count()
-    timeline = materialize(openings.unionByName(snapshots, allowMissingColumns=True))
+    timeline = spool(openings.unionByName(snapshots, allowMissingColumns=True))
     matched = with_preceding(timeline, ["symbol"], ["ms", "count"], last={"period": F.col("period")})
     is_inside = F.col("period").isNotNull() & F.coalesce(
         F.col("ms") < F.col("period.end_ms"), F.lit(True)

@@ -7,7 +7,7 @@ from tickloom.functions.times import MINUTE_MS, period_start_ms
 from tickloom.operators.sequences import with_preceding
 from tickloom.operators.trades import is_priced, usable_trades
 from tickloom.schemas import TRADE_KEY
-from tickloom.sources.reuse import broadcast_if_small, materialize
+from tickloom.sources.reuse import broadcast_if_small, spool
 
 OUTLIER_TOLERANCE = 0.01
 FEWEST_JUDGED_TRADES = 3
@@ -15,7 +15,7 @@ FEWEST_JUDGED_TRADES = 3
 
 def id_gaps(trades: DataFrame) -> DataFrame:
     """The ranges of ids that are absent between each symbol's stored trades."""
-    stored = materialize(trades.select(*TRADE_KEY, "trade_time").distinct())
+    stored = spool(trades.select(*TRADE_KEY, "trade_time").distinct())
     before = {"before": F.struct("agg_trade_id", "trade_time")}
     neighbours = with_preceding(stored, ["symbol"], ["agg_trade_id"], last=before)
     first, last = F.col("before.agg_trade_id") + 1, F.col("agg_trade_id") - 1

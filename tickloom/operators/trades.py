@@ -163,8 +163,8 @@ def trailing_statistics(
             F.max(price).alias("high_price"),
         )
     )
-    mean = _to_places(F.col("price_units"), F.col("trade_count"), 2)
-    volume = _to_places(F.col("quantity_units"), F.lit(1), 4)
+    mean = _exact_ratio(F.col("price_units"), F.col("trade_count"), 2)
+    volume = _exact_ratio(F.col("quantity_units"), F.lit(1), 4)
     return (
         asked.select("symbol", interval)
         .join(totals, ["symbol", "interval_minutes"], "left")
@@ -180,6 +180,6 @@ def trailing_statistics(
     )
 
 
-def _to_places(units: Column, count: Column, places: int) -> Column:
+def _exact_ratio(units: Column, count: Column, places: int) -> Column:
     divisor = count.cast(WHOLE) * (UNITS_PER_ONE // 10**places)
     return nearest_quotient(units, divisor, half_even=True).cast("double") / 10**places

@@ -9,15 +9,15 @@ from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
 from tickloom.sources.json_records import publish_report, with_json_numbers, write_json_records
 from tickloom.sources.reuse import materialize
-from tickloom.sources.table import load_name
 from tickloom.streaming.views import keep_current_books, keep_latest_books
 
 
 def book_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append flat snapshots to the book table, by day and sorted by time and symbol."""
-    snapshots = read_input(spark, data_dir, "book_snapshots")
+    """Append new files of flat snapshots to the book table, by day and sorted by time."""
     table = warehouse.book_table(spark, output_folder(spark, output_dir))
-    table.append(snapshots, load_name(snapshots))
+    snapshots, new_files = table.unloaded(read_input(spark, data_dir, "book_snapshots"))
+    if new_files:
+        table.append(snapshots, sources=new_files)
     return table.read()
 
 

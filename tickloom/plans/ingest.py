@@ -15,7 +15,7 @@ from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input, stream_table
 from tickloom.sources.json_records import publish_report
 from tickloom.sources.reuse import cached
-from tickloom.sources.table import Table, load_name
+from tickloom.sources.table import Table
 from tickloom.streaming import consumers
 from tickloom.streaming.producers import log_frames, start_producer
 from tickloom.streaming.runner import for_each_batch, wait_for
@@ -79,10 +79,14 @@ def flatten_book(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> Da
 
 
 def trade_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the trade table straight from captured futures frames."""
+    """Load captured futures frames straight into the trade table, each file once."""
     folder = output_folder(spark, output_dir)
-    decoded = trades.decode_trade_frames(read_input(spark, data_dir, "futures_frames"))
-    return _backfill(decoded, warehouse.trade_table(spark, folder), folder, "trade_backfill")
+    return _backfill(
+        read_input(spark, data_dir, "futures_frames"),
+        trades.decode_trade_frames,
+        warehouse.trade_table(spark, folder),
+        warehouse.frame_quarantine(spark, folder, "trade_backfill"),
+    )
 
 
 def book_backfill(
@@ -93,11 +97,14 @@ def book_backfill(
     host_name: str | None = None,
     zone: str = "UTC",
 ) -> DataFrame:
-    """Build the book table straight from captured stock frames."""
+    """Load captured stock frames straight into the book table, each file once."""
     folder = output_folder(spark, output_dir)
-    decoded = books.flatten_book_frames(read_input(spark, data_dir, "stock_frames"), zone)
-    stamped = consumers.with_host_name(decoded, host_name)
-    return _backfill(stamped, warehouse.book_table(spark, folder), folder, "book_backfill")
+    return _backfill(
+        read_input(spark, data_dir, "stock_frames"),
+        lambda frames: consumers.with_host_name(books.flatten_book_frames(frames, zone), host_name),
+        warehouse.book_table(spark, folder),
+        warehouse.frame_quarantine(spark, folder, "book_backfill"),
+    )
 
 
 def stream_trade_ingest(
@@ -230,12 +237,14 @@ def _feed_to_log(
     return appended.select("frame_id", *LOG.names)
 
 
-def _backfill(decoded: DataFrame, table: Table, folder: str, name: str) -> DataFrame:
-    """Add a capture to a table as one load, which is named after the capture's files."""
-    load = load_name(decoded)
-    with cached(without_accepted_payloads(decoded)) as frames:
-        table.append(accepted(frames), load)
-        warehouse.frame_quarantine(table.spark, folder, name).append(rejected(frames), load)
+def _backfill(
+    capture: DataFrame, decode: Callable[[DataFrame], DataFrame], table: Table, quarantine: Table
+) -> DataFrame:
+    frames, new_files = table.unloaded(capture)
+    if new_files:
+        with cached(without_accepted_payloads(decode(frames))) as judged:
+            quarantine.append_absent(rejected(judged), ["frame_id"])
+            table.append(accepted(judged), sources=new_files)
     return table.read()
 
 

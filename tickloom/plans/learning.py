@@ -12,7 +12,7 @@ from tickloom.plans.defaults import LAST_DAY_START
 from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import read_input
 from tickloom.sources.json_records import write_json_records
-from tickloom.sources.reuse import materialize
+from tickloom.sources.reuse import materialize, spool
 from tickloom.sources.table import store
 
 
@@ -25,7 +25,7 @@ def mid_move_classifier(
 ) -> DataFrame:
     """Learn from earlier books whether the next move is up, and score those from ``test_from`` on."""
     folder = f"{output_folder(spark, output_dir)}/mid_move"
-    examples = materialize(mid_move.move_examples(read_input(spark, data_dir, "book_snapshots")))
+    examples = spool(mid_move.move_examples(read_input(spark, data_dir, "book_snapshots")))
     is_held_out = F.col("long_timestamp") >= epoch_ms(test_from)
     training = examples.filter(~is_held_out)
     mid_move.train(training).save(spark, f"{folder}/model")
@@ -80,5 +80,5 @@ def trade_anomaly_scores(
 ) -> DataFrame:
     """Learn each symbol's normal minute, and score its minutes for price, volume and order flow."""
     path = f"{output_folder(spark, output_dir)}/trade_anomalies/baselines"
-    minutes = materialize(anomaly.minute_measures(read_input(spark, data_dir, "agg_trades")))
+    minutes = spool(anomaly.minute_measures(read_input(spark, data_dir, "agg_trades")))
     return anomaly.score_minutes(minutes, store(anomaly.learn_baselines(minutes), path), alert_score)

@@ -10,13 +10,12 @@ from tickloom.operators import display, distributions, indicators, logs, trade_c
 from tickloom.operators.payloads import accepted, rejected, without_accepted_payloads
 from tickloom.operators.ranking import PAGE_SIZE, only_page, with_pages
 from tickloom.plans.defaults import REPORT_TIME
-from tickloom.schemas import STRING, TRADE_KEY, TRADE_STREAM, TRADES
+from tickloom.schemas import ENTRY_KEY, STRING, TRADE_KEY, TRADE_STREAM, TRADES
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
 from tickloom.sources.json_records import publish_report
 from tickloom.sources.reuse import cached
-from tickloom.sources.table import load_name
 from tickloom.streaming.views import keep_latest_trades, keep_window_statistics
 
 DEFAULT_SYMBOL = "btcusdt"
@@ -24,10 +23,11 @@ STATISTICS_MINUTES = 5
 
 
 def trades_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append typed trades, copies included, to the day-partitioned trade table."""
-    typed = read_input(spark, data_dir, "agg_trades")
+    """Append new files of typed trades, copies included, to the day-partitioned trade table."""
     table = warehouse.trade_table(spark, output_folder(spark, output_dir))
-    table.append(trades.with_trade_date(typed), load_name(typed))
+    typed, new_files = table.unloaded(read_input(spark, data_dir, "agg_trades"))
+    if new_files:
+        table.append(trades.with_trade_date(typed), sources=new_files)
     return table.read()
 
 
@@ -53,7 +53,7 @@ def trade_merge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     entries = logs.of_stream(read_input(spark, data_dir, "stream_log"), TRADE_STREAM)
     with cached(without_accepted_payloads(trades.decode_trades(entries))) as judged:
         quarantine = warehouse.entry_quarantine(spark, folder, "trade_merge")
-        quarantine.append(rejected(judged), load_name(entries))
+        quarantine.append_absent(rejected(judged), ENTRY_KEY)
         missing = trades.missing_trades(accepted(judged), table.read())
         found = trades.with_trade_date(missing).withColumn("origin", F.lit("log"))
         table.append(table.clustered(found))

@@ -9,7 +9,6 @@ from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import read_input
 from tickloom.sources.json_records import write_json_records
 from tickloom.sources.reuse import materialize
-from tickloom.sources.table import Table, load_name
 
 
 def user_insert_absent(
@@ -22,8 +21,9 @@ def user_insert_absent(
 
     requests, registered = read_input(spark, data_dir, "signup_requests"), table.read()
     granted = materialize(users.granted_requests(requests, registered))
-    refused = users.refused_requests(requests, granted)
-    Table(spark, f"{folder}/refused_signups", refused.schema).append(refused, load_name(requests))
+    refusals = warehouse.refusal_table(spark, folder)
+    unanswered, new_files = refusals.unloaded(requests)
+    refusals.append(users.refused_requests(unanswered, granted), sources=new_files)
     table.append(users.as_new_users(granted, registered))
     return table.read()
 

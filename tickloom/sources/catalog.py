@@ -4,7 +4,6 @@ Tables are external: each has its own location, and dropping it leaves the files
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +73,12 @@ def append_rows(rows: DataFrame, name: str, rows_per_chunk: int = ROWS_PER_CHUNK
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make every market table that the folder holds available to SQL under its name."""
+    """Make the market tables of this folder, and of no earlier one, available to SQL by name."""
     for name in schemas.INPUTS:
-        with suppress(FileNotFoundError):
+        try:
             read_input(spark, data_dir, name).createOrReplaceTempView(name)
+        except FileNotFoundError:
+            spark.catalog.dropTempView(name)
 
 
 def run_sql(

@@ -6,18 +6,29 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.files import shared_folder
+from tickloom.sources.files import output_folder, shared_folder
 
 BROADCAST_ROWS_SETTING = "spark.tickloom.broadcastRows"
 BROADCAST_ROWS = 500_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage with a checkpoint in the shared folder."""
+    """Compute the rows now, keeping their order, into a checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, into Parquet files in the shared folder.
+
+    This starts more slowly than a checkpoint, but bulky rows read back several times faster, and
+    a later step reads only the columns that it needs.
+    """
+    folder = output_folder(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""

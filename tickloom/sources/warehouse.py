@@ -37,6 +37,12 @@ def user_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/app_users", schema(schemas.USERS, is_new=schemas.BOOLEAN))
 
 
+def refusal_table(spark: SparkSession, folder: str) -> Table:
+    """The signup requests that were refused, and why."""
+    columns = schema(request_id=schemas.LONG, username=schemas.STRING, reason=schemas.STRING)
+    return Table(spark, f"{folder}/refused_signups", columns)
+
+
 def frame_quarantine(spark: SparkSession, folder: str, name: str) -> Table:
     """Frames that a job could not use, whole and with a reason."""
     columns = schema(schemas.FRAMES, reason=schemas.STRING)

@@ -3,17 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY_MS, MINUTE_MS, period_start_ms
-from tickloom.operators.bars import (
-    FIRST_MONDAY_MS,
-    GRID_INTERVALS,
-    PRICES,
-    TAKER_VOLUMES,
-    VOLUMES,
-    WEEK,
-    as_bars,
-    merge_bars,
-)
+from tickloom.functions.times import MINUTE_MS, period_start_ms
+from tickloom.operators.bars import PRICES, TAKER_VOLUMES, VOLUMES, as_bars, fixed_grid, merge_bars
 from tickloom.operators.trades import is_priced, with_trade_date
 from tickloom.schemas import BOOLEAN, DATE, LONG, STRING, TRADE_KEY, TRADES, schema
 from tickloom.sources.reuse import cached
@@ -81,10 +72,7 @@ def windowed_bars(trades: DataFrame, interval: str, patience: str) -> DataFrame:
     In append mode each bar is emitted once, when a trade more than ``patience`` past its end has
     been seen. Trades that fall further behind than that may be ignored, which bounds the state.
     """
-    if interval != WEEK and interval not in GRID_INTERVALS:
-        raise ValueError(f"{interval} is no interval of a fixed length")
-    length_ms = 7 * DAY_MS if interval == WEEK else GRID_INTERVALS[interval]
-    offset_ms = FIRST_MONDAY_MS if interval == WEEK else 0
+    length_ms, offset_ms = fixed_grid(interval)
     window = F.window("trade_time", f"{length_ms} milliseconds", startTime=f"{offset_ms} milliseconds")
     return merge_bars(as_bars(distinct_within(trades, patience)), window).select(
         "symbol",

@@ -25,7 +25,7 @@ def log_frames(screened: DataFrame, stream_name: str, folder: str, load: str = "
     if not logged_frames.isEmpty():
         screened = screened.join(logged_frames, "frame_id", "left_anti")
     with cached(screened) as frames:
-        quarantine.append(rejected(frames).join(quarantine.read(), "frame_id", "left_anti"), load)
+        quarantine.append_absent(rejected(frames), ["frame_id"], load)
         log.append(as_entries(accepted(frames), stream_name, last_id(logged)), load)
 
 
