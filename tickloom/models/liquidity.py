@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -72,33 +72,36 @@ def train(days: DataFrame, classes: int = CLASSES) -> LiquidityModel:
     Every pass lowers the squared distances, so the classes are repeatable and never fit worse than
     that plain split. A pass is one aggregate, which returns one row per class.
     """
-    count, *deviations = days.agg(F.count("*"), *[F.stddev_pop(F.log(n)) for n in MEASURES]).first()
+    logarithms = [F.stddev_pop(F.log(name)) for name in MEASURES]
+    count, *deviations = days.agg(F.count("*"), *logarithms).first()
     model = LiquidityModel([value if value and value > 1e-12 else 1.0 for value in deviations], [])
     order = ["spread_bps", "symbol", "book_date"]
-    rows = with_preceding(days, [], order, total={"rank": F.lit(1)})
-    assigned, previously = _equal_group(F.col("rank"), count, classes), F.lit(-1)
+    ranked = with_preceding(days, [], order, total={"rank": F.lit(1)})
+    quantile = _equal_group(F.col("rank"), count, classes)
+    model = _recentred(model, _groups(ranked, model, quantile, quantile), days, classes)
+    groups = _groups(days, model, model.cluster(), model.cluster())
 
     for _ in range(MAX_PASSES):
-        groups = (
-            rows.groupBy(assigned.alias("cluster"))
-            .agg(
-                F.array(*map(F.avg, model.point())).alias("mean"),
-                F.avg("spread_bps").alias("spread"),
-                F.count_if(assigned != previously).alias("moved"),
-            )
-            .collect()
-        )
-        groups.sort()
-        is_settled = sum(group.moved for group in groups) <= SETTLED_SHARE * count
-        moved = _with_spare_centre(replace(model, centres=[g.mean for g in groups]), days, classes)
+        moved = _recentred(model, groups, days, classes)
+        regrouped = _groups(days, moved, moved.cluster(), model.cluster())
+        is_settled = sum(group.newcomers for group in regrouped) <= SETTLED_SHARE * count
         if is_settled and len(moved.centres) == len(groups):
             by_spread = sorted(groups, key=lambda group: group.spread)
             return replace(model, centres=[model.centres[group.cluster] for group in by_spread])
-        previously = model.cluster() if model.centres else F.lit(-1)
-        rows, model, assigned = days, moved, moved.cluster()
+        model, groups = moved, regrouped
     raise RuntimeError(f"the liquidity classes did not settle in {MAX_PASSES} passes")
 
 
+def _groups(days: DataFrame, model: LiquidityModel, cluster: Column, before: Column) -> list[Row]:
+    """Per class, in order: its mean point, its mean spread, and how many days have just joined."""
+    totals = days.groupBy(cluster.alias("cluster")).agg(
+        F.array(*map(F.avg, model.point())).alias("mean"),
+        F.avg("spread_bps").alias("spread"),
+        F.count_if(cluster != before).alias("newcomers"),
+    )
+    return sorted(totals.collect())
+
+
 def _equal_group(rank: Column, count: int, classes: int) -> Column:
     """The group of a rank from 0, when the larger of near-equal groups come first."""
     size, larger = divmod(count, classes)
@@ -106,10 +109,14 @@ def _equal_group(rank: Column, count: int, classes: int) -> Column:
     return sum(((rank >= start).cast("int") for start in starts), F.lit(0))
 
 
-def _with_spare_centre(model: LiquidityModel, days: DataFrame, classes: int) -> LiquidityModel:
-    """Restart a class that has run empty, at the point that is served worst."""
-    if not 0 < len(model.centres) < classes:
+def _recentred(
+    model: LiquidityModel, groups: list[Row], days: DataFrame, classes: int
+) -> LiquidityModel:
+    """Move the centres to the groups' means. An empty class restarts at the remotest point."""
+    model = replace(model, centres=[group.mean for group in groups])
+    if not 0 < len(groups) < classes:
         return model
     remoteness = F.array_min(model.distances())
-    point, distance = days.agg(F.max_by(F.array(*model.point()), remoteness), F.max(remoteness)).first()
+    remotest = F.max(F.struct(remoteness, F.array(*model.point())))
+    distance, point = days.agg(remotest).first()[0]
     return replace(model, centres=[*model.centres, point]) if distance > 1e-18 else model

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tickloom.functions.parsing import parse_flag, parse_integer, parse_ms, parse_number
 from tickloom.schemas import BOOLEAN, STRING, schema
+from tickloom.sources.reuse import spread
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -78,7 +79,8 @@ def read_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     tolerant = F.try_parse_json(wrapped).try_cast(envelope).cast(addressable)
     parsed = F.when(F.col("_fast.misfit").isNull(), F.col("_fast")).otherwise(tolerant)
     documents = (
-        rows.withColumn("_fast", fast)
+        spread(rows)
+        .withColumn("_fast", fast)
         .withColumn("_parsed", parsed)
         .withColumn("_document", F.when(F.col("_parsed.closed"), F.col("_parsed.frame")))
     )

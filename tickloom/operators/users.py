@@ -43,8 +43,8 @@ def public_columns(users: DataFrame) -> DataFrame:
 
 
 def look_up(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Each request's user, if there is one. Adaptive execution splits a much-requested name."""
-    asked = requests.select("request_id", "username")
-    return asked.join(public_columns(users), "username", "left").select(
+    """Each request's user, if there is one. Should two users share a name, the older answers."""
+    ids = users.groupBy("username").agg(F.min("user_id").alias("user_id"))
+    return requests.join(broadcast_if_small(ids), "username", "left").select(
         "request_id", "username", "user_id", F.col("user_id").isNotNull().alias("found")
     )

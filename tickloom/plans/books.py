@@ -8,7 +8,7 @@ from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
 from tickloom.sources.json_records import publish_report, with_json_numbers, write_json_records
-from tickloom.sources.reuse import materialize
+from tickloom.sources.reuse import materialize, spread
 from tickloom.streaming.views import keep_current_books, keep_latest_books
 
 
@@ -37,8 +37,7 @@ def latest_book(spark: SparkSession, data_dir: str, *, limit: int = 100) -> Data
 
 def enrich_symbol_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot with its stock's name."""
-    snapshots, names = (read_input(spark, data_dir, n) for n in ("book_snapshots", "stock_names"))
-    return books.with_stock_names(snapshots, names)
+    return books.with_stock_names(*_books_and_names(spark, data_dir))
 
 
 def server_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def book_report(
     limit: int = books.LATEST_BOOKS,
 ) -> DataFrame:
     """Write the book page's JSON document: the newest named snapshots and per-server statistics."""
-    snapshots, names = (read_input(spark, data_dir, n) for n in ("book_snapshots", "stock_names"))
+    snapshots, names = _books_and_names(spark, data_dir)
     labelled = books.with_server_labels(books.latest_books(snapshots, limit))
     latest = materialize(books.with_stock_names(labelled, names))
     document = books.report_document(with_json_numbers(latest), books.server_statistics(snapshots))
@@ -75,13 +74,15 @@ def json_records_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export every snapshot with its stock's name as JSON records, and read the export back."""
+    snapshots, names = _books_and_names(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/book_export"
-    return write_json_records(enrich_symbol_names(spark, data_dir), path).read()
+    return write_json_records(books.with_stock_names(spread(snapshots), names), path).read()
 
 
 def book_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot as a display row of ten ``price|size`` cells."""
-    return display.book_rows(enrich_symbol_names(spark, data_dir))
+    snapshots, names = _books_and_names(spark, data_dir)
+    return display.book_rows(books.with_stock_names(spread(snapshots), names))
 
 
 def book_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +134,7 @@ def stream_latest_view(
     log = stream_input(spark, data_dir, "stream_log", max_files)
     path = f"{output_folder(spark, output_dir)}/live_latest_books"
     return keep_latest_books(log, path, limit, follow).result()
+
+
+def _books_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "book_snapshots"), read_input(spark, data_dir, "stock_names")

@@ -18,15 +18,16 @@ from tickloom.sources.reuse import cached
 from tickloom.sources.table import store
 
 
-def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each frame of both feeds is one JSON object; ``reason`` marks the others."""
-    futures, stocks = (
-        screen_any_frames(read_input(spark, data_dir, f"{name}_frames")).select(
-            F.lit(name).alias("feed"), "frame_id", "received_at", "reason"
-        )
-        for name in ("futures", "stock")
-    )
-    return futures.unionByName(stocks)
+def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check that each frame of both feeds is one JSON object, and quarantine the others."""
+    folder = output_folder(spark, output_dir)
+    scans = []
+    for name in ("futures", "stock"):
+        screened = screen_any_frames(read_input(spark, data_dir, f"{name}_frames"))
+        scan = store(without_accepted_payloads(screened), f"{folder}/{name}_scan")
+        warehouse.frame_quarantine(spark, folder, f"{name}_scan").replace(rejected(scan))
+        scans.append(scan.select(F.lit(name).alias("feed"), "frame_id", "received_at", "reason"))
+    return scans[0].unionByName(scans[1])
 
 
 def route_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators import books, logs, trades
 from tickloom.operators.events import screen_any_frames, screen_trade_frames
 from tickloom.operators.payloads import accepted, rejected, without_accepted_payloads
-from tickloom.schemas import BOOKS, LOG, STOCK_STREAM, STRING, TRADE_STREAM, TRADES
+from tickloom.schemas import BOOKS, ENTRY_KEY, LOG, STOCK_STREAM, STRING, TRADE_STREAM, TRADES
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input, stream_table
@@ -18,7 +18,7 @@ from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming import consumers
 from tickloom.streaming.producers import log_frames, start_producer
-from tickloom.streaming.runner import for_each_batch, wait_for
+from tickloom.streaming.runner import wait_for
 
 BOOK_CONTENT = [name for name in BOOKS.names if name != "host_name"]
 
@@ -148,11 +148,9 @@ def stream_dead_letters(
     follow: bool = False,
 ) -> DataFrame:
     """Keep a table of the log entries that the consumers cannot store, each with its reason."""
-    folder = output_folder(spark, output_dir)
-    table = warehouse.entry_quarantine(spark, folder, "dead_letters")
-    letters = consumers.dead_letters(stream_input(spark, data_dir, "stream_log", max_files))
-    wait_for(for_each_batch(letters, table.append, f"{folder}/checkpoints/dead_letters", follow))
-    return table.read().select(letters.columns)
+    log = stream_input(spark, data_dir, "stream_log", max_files)
+    letters = consumers.keep_dead_letters(log, output_folder(spark, output_dir), follow).result()
+    return letters.select(*ENTRY_KEY, "reason", "payload")
 
 
 def trade_ingest_strict_batches(
@@ -191,8 +189,9 @@ def trade_feed_to_report(
     folder = output_folder(spark, output_dir)
     table = warehouse.trade_table(spark, folder)
     table.seed(trades.with_trade_date(read_input(spark, data_dir, "agg_trades")))
-    frames = screen_trade_frames(stream_input(spark, data_dir, "futures_frames", max_files))
-    _relay(frames, TRADE_STREAM, consumers.start_trade_consumer, folder, max_files, follow)
+    frames = stream_input(spark, data_dir, "futures_frames", max_files)
+    producer = start_producer(frames, screen_trade_frames, TRADE_STREAM, folder, follow)
+    _consume_behind(producer, consumers.start_trade_consumer, spark, folder, max_files, follow)
 
     stored = table.read()
     latest = trades.latest_per_symbol(stored, limit)
@@ -214,8 +213,9 @@ def book_feed_to_report(
     folder = output_folder(spark, output_dir)
     table = warehouse.book_table(spark, folder, read_from=STRING)
     table.seed(read_input(spark, data_dir, "book_snapshots"))
-    frames = books.screen_stock_frames(stream_input(spark, data_dir, "stock_frames", max_files))
-    _relay(frames, STOCK_STREAM, consumers.start_book_consumer, folder, max_files, follow)
+    frames = stream_input(spark, data_dir, "stock_frames", max_files)
+    producer = start_producer(frames, books.screen_stock_frames, STOCK_STREAM, folder, follow)
+    _consume_behind(producer, consumers.start_book_consumer, spark, folder, max_files, follow)
 
     stored = table.read().select(BOOK_CONTENT)
     names = read_input(spark, data_dir, "stock_names")
@@ -259,17 +259,16 @@ def _append_up_to(last_id: logs.EntryId | None, entries: DataFrame, table: Table
     table.append(entries, f"{prefix}{last_id.id_ms}_{last_id.id_seq}")
 
 
-def _relay(
-    screened: DataFrame,
-    stream_name: str,
+def _consume_behind(
+    producer: StreamingQuery,
     start_consumer: Callable[[DataFrame, str, bool], StreamingQuery],
+    spark: SparkSession,
     folder: str,
     max_files: int,
     follow: bool,
 ) -> None:
-    """Pass frames through the log to a consumer: side by side if following, otherwise in turn."""
-    producer = start_producer(screened, stream_name, folder, follow)
+    """Run a consumer on the folder's log: beside the producer if following, otherwise after it."""
     if not follow:
         wait_for(producer)
-    log = stream_table(warehouse.log_table(screened.sparkSession, folder), max_files)
+    log = stream_table(warehouse.log_table(spark, folder), max_files)
     wait_for(producer, start_consumer(log, folder, follow))

@@ -63,6 +63,18 @@ def log_retain_pending(
     return _trim(spark, data_dir, output_dir, lambda log: logs.retain_from_pending(log, acks))
 
 
+def log_delete_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stream_name: str = STOCK_STREAM,
+) -> DataFrame:
+    """Take one stream out of the log, if it is there, and leave the others as they are."""
+    is_kept = F.col("stream_name") != stream_name
+    return _trim(spark, data_dir, output_dir, lambda log: log.filter(is_kept))
+
+
 def stream_log_read(
     spark: SparkSession,
     data_dir: str,

@@ -32,6 +32,8 @@ LEFT JOIN (SELECT stream_name, min([id_ms, id_seq]) AS cutoff FROM {_PENDING} GR
     USING (stream_name)
 WHERE cutoff IS NULL OR [id_ms, id_seq] >= cutoff"""
 
+LOG_DELETE_STREAM_SQL = "SELECT * FROM stream_log WHERE stream_name <> 'cn_stock'"
+
 CONSUMER_BACKLOG_SQL = f"""
 WITH settled AS (
     SELECT stream_name, id_ms, greatest(min({ms_of("acked_at")}), id_ms) AS settled_ms

@@ -16,6 +16,11 @@ SETTINGS = {
     # The default encoding of timestamps has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
+    # Cached rows are read once or twice and then dropped, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Let streams, each of which has a session of its own, reuse code that is already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""Compute a DataFrame once and use it several times, in ways that survive a lost executor."""
+"""Where a DataFrame's rows are computed and kept, in ways that survive a lost executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,23 @@ from tickloom.sources.files import output_folder, shared_folder
 BROADCAST_ROWS_SETTING = "spark.tickloom.broadcastRows"
 BROADCAST_ROWS = 500_000
 
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+SMALLEST_SHARE_BYTES = 128 * 2**10
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a short input out over idle cores, ahead of costly work on each row.
+
+    Spark gives a scan one task per few megabytes of compressed file, which is seconds of parsing.
+    An input that keeps most cores busy anyway, or that is a stream, is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (size // SMALLEST_SPLIT_BYTES + 1) else rows
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keeping their order, into a checkpoint in the shared folder."""

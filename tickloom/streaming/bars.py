@@ -10,8 +10,7 @@ from tickloom.schemas import BOOLEAN, DATE, LONG, STRING, TRADE_KEY, TRADES, sch
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming.clock import Clock, days_awaiting, later
-from tickloom.streaming.runner import for_each_batch
-from tickloom.streaming.views import LiveTable
+from tickloom.streaming.runner import LiveTable, for_each_batch
 
 GRACE_MS = MINUTE_MS
 COUNTED = schema(symbol=STRING, agg_trade_id=LONG, trade_date=DATE)

@@ -9,8 +9,7 @@ from tickloom.operators.futures import LIQUIDATION_KEY, liquidation_frames
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming.clock import days_awaiting
-from tickloom.streaming.runner import for_each_batch
-from tickloom.streaming.views import LiveTable
+from tickloom.streaming.runner import LiveTable, for_each_batch
 
 
 def keep_cascades(

@@ -1,6 +1,7 @@
 """Consumers: decode the message log into the trade and book tables."""
 
 import socket
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,11 @@ from tickloom.operators.books import flatten_books
 from tickloom.operators.logs import acknowledgements, of_stream
 from tickloom.operators.payloads import accepted, rejected, without_accepted_payloads
 from tickloom.operators.trades import decode_trades
-from tickloom.schemas import ENTRY_KEY, STOCK_STREAM, TRADE_STREAM
+from tickloom.schemas import STOCK_STREAM, TRADE_STREAM
 from tickloom.sources import warehouse
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
-from tickloom.streaming.runner import for_each_batch
-
-DEAD_LETTER_COLUMNS = [*ENTRY_KEY, "reason", "payload"]
+from tickloom.streaming.runner import LiveTable, for_each_batch
 
 
 def with_host_name(books: DataFrame, host_name: str | None = None) -> DataFrame:
@@ -26,9 +25,9 @@ def with_host_name(books: DataFrame, host_name: str | None = None) -> DataFrame:
 
 def start_trade_consumer(log: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
     """Keep appending the valid trades of the log to the trade table, late and repeated ones too."""
-    trades = decode_trades(of_stream(log, TRADE_STREAM))
     table = warehouse.trade_table(log.sparkSession, folder)
-    return _start_consumer("trade_consumer", trades, table, folder, follow)
+    entries = of_stream(log, TRADE_STREAM)
+    return _start_consumer("trade_consumer", entries, decode_trades, table, folder, follow)
 
 
 def start_book_consumer(
@@ -39,30 +38,44 @@ def start_book_consumer(
     zone: str = "UTC",
 ) -> StreamingQuery:
     """Keep appending the valid books of the log to the book table, late and repeated ones too."""
-    books = with_host_name(flatten_books(of_stream(log, STOCK_STREAM), zone), host_name)
+
+    def decode(batch: DataFrame) -> DataFrame:
+        return with_host_name(flatten_books(batch, zone), host_name)
+
     table = warehouse.book_table(log.sparkSession, folder)
-    return _start_consumer("book_consumer", books, table, folder, follow)
+    entries = of_stream(log, STOCK_STREAM)
+    return _start_consumer("book_consumer", entries, decode, table, folder, follow)
 
 
-def dead_letters(log: DataFrame) -> DataFrame:
+def keep_dead_letters(log: DataFrame, folder: str, follow: bool = False) -> LiveTable:
     """The entries that neither consumer can store, each with its reason."""
-    trades = rejected(decode_trades(of_stream(log, TRADE_STREAM)))
-    books = rejected(flatten_books(of_stream(log, STOCK_STREAM)))
-    return trades.select(DEAD_LETTER_COLUMNS).unionByName(books.select(DEAD_LETTER_COLUMNS))
+    table = warehouse.entry_quarantine(log.sparkSession, folder, "dead_letters")
+
+    def set_aside(batch: DataFrame, load: str) -> None:
+        trades = decode_trades(of_stream(batch, TRADE_STREAM)).select(table.schema.names)
+        books = flatten_books(of_stream(batch, STOCK_STREAM)).select(table.schema.names)
+        table.append(rejected(trades.union(books)), load)
+
+    checkpoint = f"{folder}/checkpoints/dead_letters"
+    return LiveTable(table, for_each_batch(log, set_aside, checkpoint, follow))
 
 
 def _start_consumer(
-    name: str, decoded: DataFrame, table: Table, folder: str, follow: bool
+    name: str,
+    entries: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
+    table: Table,
+    folder: str,
+    follow: bool,
 ) -> StreamingQuery:
     quarantine = warehouse.entry_quarantine(table.spark, folder, name)
     acks = warehouse.ack_table(table.spark, folder)
 
     def store(batch: DataFrame, load: str) -> None:
-        with cached(batch) as entries:
-            table.append(accepted(entries), load)
-            quarantine.append(rejected(entries), load)
+        with cached(without_accepted_payloads(decode(batch))) as judged:
+            table.append(accepted(judged), load)
+            quarantine.append(rejected(judged), load)
             # Last, so that nothing is ever acknowledged before its row is stored.
-            acks.append(acknowledgements(accepted(entries), name), load)
+            acks.append(acknowledgements(accepted(judged), name), load)
 
-    checkpoint = f"{folder}/checkpoints/{name}"
-    return for_each_batch(without_accepted_payloads(decoded), store, checkpoint, follow)
+    return for_each_batch(entries, store, f"{folder}/checkpoints/{name}", follow)

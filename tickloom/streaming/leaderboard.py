@@ -17,8 +17,7 @@ from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming.bars import distinct_within
 from tickloom.streaming.clock import later
-from tickloom.streaming.runner import for_each_batch
-from tickloom.streaming.views import LiveTable
+from tickloom.streaming.runner import LiveTable, for_each_batch
 
 MINUTE_KEY = ["symbol", "end_ms"]
 

@@ -1,5 +1,7 @@
 """Producers: append screened frames to the message log, in one load or continuously."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,12 +32,16 @@ def log_frames(screened: DataFrame, stream_name: str, folder: str, load: str = "
 
 
 def start_producer(
-    screened: DataFrame, stream_name: str, folder: str, follow: bool = False
+    frames: DataFrame,
+    screen: Callable[[DataFrame], DataFrame],
+    stream_name: str,
+    folder: str,
+    follow: bool = False,
 ) -> StreamingQuery:
-    """Keep appending a stream of screened frames to the log."""
+    """Keep screening a stream of frames and appending them to the log."""
     return for_each_batch(
-        screened,
-        lambda batch, load: log_frames(batch, stream_name, folder, load),
+        frames,
+        lambda batch, load: log_frames(screen(batch), stream_name, folder, load),
         f"{folder}/checkpoints/{stream_name}_producer",
         follow,
     )

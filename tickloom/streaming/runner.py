@@ -6,9 +6,12 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+
+from tickloom.sources.table import Table
 
 WRITE_ATTEMPTS = 3
 RETRY_DELAY_SECONDS = 0.5
@@ -18,10 +21,17 @@ STOP_GRACE_SECONDS = 60
 logger = logging.getLogger(__name__)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, follow: bool = False) -> StreamingQuery:
-    """Start a query that ends when it has caught up, or with ``follow`` waits for more input."""
-    trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+@dataclass(frozen=True)
+class LiveTable:
+    """A table and the running query that keeps it current."""
+
+    table: Table
+    query: StreamingQuery
+
+    def result(self) -> DataFrame:
+        """The table's rows once the query has ended."""
+        wait_for(self.query)
+        return self.table.read()
 
 
 def for_each_batch(
@@ -34,7 +44,8 @@ def for_each_batch(
     """Call ``write(batch, load)`` for every batch, trying a failed one three times in all.
 
     ``load`` is the same whenever a batch is retried or replayed, and differs between all others.
-    Tables skip a load that they already hold, so each batch takes effect exactly once.
+    Tables skip a load that they already hold, so each batch takes effect exactly once. The query
+    ends when it has caught up with its input, or with ``follow`` waits for more.
     """
 
     def attempt_batch(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +60,8 @@ def for_each_batch(
         return write(batch, load)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(attempt_batch)
-    return start(writer, checkpoint, follow)
+    trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -8,8 +8,7 @@ from tickloom.operators.logs import entries_and_acks, settle
 from tickloom.schemas import DATE, LONG, STRING, schema
 from tickloom.sources.table import Table
 from tickloom.streaming.clock import Clock, days_awaiting, later
-from tickloom.streaming.runner import for_each_batch
-from tickloom.streaming.views import LiveTable
+from tickloom.streaming.runner import LiveTable, for_each_batch
 
 ACK_TIMEOUT_MS = MINUTE_MS
 ALERTS = schema(stream_name=STRING, id_ms=LONG, id_seq=LONG, deadline_ms=LONG, day=DATE)

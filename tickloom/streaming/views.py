@@ -5,7 +5,6 @@ batches changes a result, and no row is dropped for being late.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +20,7 @@ from tickloom.operators.trades import latest_per_symbol
 from tickloom.schemas import BOOKS, LEVEL_COLUMNS, STOCK_STREAM
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
-from tickloom.streaming.runner import for_each_batch, wait_for
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A table and the running query that keeps it current."""
-
-    table: Table
-    query: StreamingQuery
-
-    def result(self) -> DataFrame:
-        """The table's rows once the query has ended."""
-        wait_for(self.query)
-        return self.table.read()
+from tickloom.streaming.runner import LiveTable, for_each_batch
 
 
 def keep_latest_trades(trades: DataFrame, path: str, limit: int, follow: bool = False) -> LiveTable:
