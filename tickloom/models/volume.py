@@ -14,7 +14,10 @@ WEEK = 7 * DAY
 FEWEST_EXAMPLES = 200
 
 # The model corrects the mean of the last day, from how far each of these lies off that mean.
-FEATURES = ("last_hour", "last_3_hours", "last_6_hours", "same_time_yesterday", "last_week")
+OWN_FEATURES = ("last_hour", "last_3_hours", "last_6_hours", "same_time_yesterday", "last_week")
+# A thinly traded symbol shows the daily rhythm poorly, so two are also averaged over the market.
+MARKET_FEATURES = {"market_last_hour": "last_hour", "market_yesterday": "same_time_yesterday"}
+FEATURES = (*OWN_FEATURES, *MARKET_FEATURES)
 
 
 def hourly_examples(trades: DataFrame, test_hour: int) -> DataFrame:
@@ -49,23 +52,31 @@ def hourly_examples(trades: DataFrame, test_hour: int) -> DataFrame:
 
     week_mean = mean(WEEK) * WEEK / F.greatest(F.least(age, F.lit(WEEK)), F.lit(DAY))
     levels = (mean(1), mean(3), mean(6), mean(DAY + 1, DAY - 1), week_mean)
-    return hours.withColumns(
+    own = hours.withColumns(
         {"day_mean": mean(DAY), "has_history": age >= DAY}
-        | {name: level - mean(DAY) for name, level in zip(FEATURES, levels)}
+        | {name: level - mean(DAY) for name, level in zip(OWN_FEATURES, levels)}
+    )
+    market = Window.partitionBy("hour")
+    return own.withColumns(
+        {
+            name: F.avg(F.when(_is_trading(), F.col(source))).over(market)
+            for name, source in MARKET_FEATURES.items()
+        }
     )
 
 
 def train(examples: DataFrame) -> LinearModel:
     """Learn one correction for all symbols. With too few examples there is none."""
-    usable = examples.filter("has_history")
+    usable = examples.filter(F.col("has_history") & _is_trading())
     if usable.count() < FEWEST_EXAMPLES:
         return LinearModel()
     return fit_least_squares(usable, FEATURES, F.col("actual") - F.col("day_mean"))
 
 
 def with_forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
-    """Add ``forecast``, which is never negative."""
-    return examples.withColumn("forecast", F.greatest(F.col("day_mean") + model.value(), F.lit(0.0)))
+    """Add ``forecast``, which is never negative, and 0 after a whole day without trades."""
+    corrected = F.when(_is_trading(), F.col("day_mean") + model.value())
+    return examples.withColumn("forecast", F.greatest(corrected, F.lit(0.0)))
 
 
 def held_out_errors(forecasts: DataFrame) -> DataFrame:
@@ -82,3 +93,7 @@ def held_out_errors(forecasts: DataFrame) -> DataFrame:
             for name, predicted in predictions.items()
         ],
     )
+
+
+def _is_trading() -> Column:
+    return F.col("day_mean") > 0

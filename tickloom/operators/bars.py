@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import floor_to, whole
+from tickloom.functions.numbers import whole
 from tickloom.functions.times import (
     DAY_MS,
     HOUR_MS,
@@ -14,8 +14,9 @@ from tickloom.functions.times import (
     date_of_ms,
     epoch_ms,
     period_start_ms,
+    utc_date,
 )
-from tickloom.operators.trades import usable_trades
+from tickloom.operators.trades import is_priced, usable_trades
 
 # The exchange's intervals that lie on the epoch grid. Weeks and months follow the calendar.
 GRID_INTERVALS = {
@@ -143,6 +144,25 @@ def interval_bars(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> Da
     )
 
 
+def in_hours(trades: DataFrame) -> DataFrame:
+    """Add the ``bar_start`` and ``bar_date`` of each trade's hourly bar."""
+    hour = F.timestamp_millis(period_start_ms("trade_time", HOUR_MS))
+    return trades.withColumns({"bar_start": hour, "bar_date": utc_date("trade_time")})
+
+
+def hourly_bars(placed: DataFrame) -> DataFrame:
+    """Bars over ``in_hours``, with a ``change`` for whether none, some or all trades are new."""
+    same_trade = placed.drop("event_type", "event_time", "is_new").columns
+    distinct = placed.filter(is_priced()).groupBy(same_trade)
+    parts = as_bars(distinct.agg(F.bool_and("is_new").alias("is_new")))
+    change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
+    return (
+        parts.groupBy("symbol", "bar_start", "bar_date")
+        .agg(*bar_totals(parts), change.otherwise("unchanged").alias("change"))
+        .select("symbol", "bar_start", *PRICES, *VOLUMES, "change", "bar_date")
+    )
+
+
 def unbroken_bars(trades: DataFrame, start: datetime, bar_count: int, length_ms: int) -> DataFrame:
     """Every bar of a period from each symbol's first trade on; quiet bars repeat the last price."""
     start_ms = epoch_ms(start)

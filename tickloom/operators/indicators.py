@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import DAY_MS, MINUTE_MS, date_of_ms, period_start_ms
-from tickloom.operators.bars import grid_bars
-from tickloom.operators.sequences import trailing_totals
+from tickloom.operators.bars import grid_bars, trade_order
+from tickloom.operators.sequences import has_hot_group, trailing_totals, with_preceding
 from tickloom.operators.trades import is_priced, usable_trades
 from tickloom.schemas import TRADE_KEY
 from tickloom.sources.reuse import spool
@@ -21,36 +21,42 @@ FEWEST_FITTED_BARS = 10
 
 
 def rolling_statistics(trades: DataFrame, minutes: int) -> DataFrame:
-    """For every trade, its symbol's statistics over the minutes up to it, both ends included."""
-    stored = spool(
-        usable_trades(trades).select(
-            *TRADE_KEY, F.unix_micros("trade_time").alias("micros"), "price", "quantity"
-        )
-    )
-    instants = stored.groupBy("micros", "symbol").agg(
-        F.sum("price").alias("price_sum"),
-        F.sum("quantity").alias("volume"),
-        F.count("*").alias("trade_count"),
-        F.min("price").alias("low_price"),
-        F.max("price").alias("high_price"),
-    )
-    totals = trailing_totals(
-        instants,
-        ["symbol"],
-        "micros",
-        minutes * MINUTE_MS * 1_000 + 1,
-        sums=["price_sum", "volume", "trade_count"],
-        lows=["low_price"],
-        highs=["high_price"],
+    """For every trade, its symbol's statistics over the minutes up to it, both ends included.
+
+    If some span has too many trades for one task, the statistics are worked out once per instant
+    and joined back to the trades.
+    """
+    span_ms = minutes * MINUTE_MS
+    sums, extremes = ["price_sum", "volume", "trade_count"], ["low_price", "high_price"]
+    singles = usable_trades(trades).select(
+        *TRADE_KEY,
+        F.unix_micros("trade_time").alias("micros"),
+        *[F.col("price").alias(name) for name in ("price_sum", *extremes)],
+        F.col("quantity").alias("volume"),
+        F.lit(1).alias("trade_count"),
     )
-    return stored.join(totals, ["micros", "symbol"]).select(
+
+    def trailing(rows: DataFrame) -> DataFrame:
+        measures = {"sums": sums, "lows": ["low_price"], "highs": ["high_price"]}
+        return trailing_totals(rows, ["symbol"], "micros", span_ms * 1_000 + 1, **measures)
+
+    if not has_hot_group(trades, "symbol", period_start_ms("trade_time", span_ms)):
+        totals = trailing(singles)
+    else:
+        singles = spool(singles)
+        instants = singles.groupBy("micros", "symbol").agg(
+            *[F.sum(name).alias(name) for name in sums],
+            F.min("low_price").alias("low_price"),
+            F.max("high_price").alias("high_price"),
+        )
+        totals = singles.drop(*sums, *extremes).join(trailing(instants), ["micros", "symbol"])
+    return totals.select(
         *TRADE_KEY,
         F.timestamp_micros("micros").alias("trade_time"),
         (F.col("price_sum") / F.col("trade_count")).alias("avg_price"),
         "volume",
         "trade_count",
-        "low_price",
-        "high_price",
+        *extremes,
     )
 
 
@@ -60,23 +66,7 @@ def daily_risk(trades: DataFrame) -> DataFrame:
     A fall from the day's peak either lies within one minute, or runs from the high of an earlier
     minute to the low of a later one. So trades are only ever ordered within their minute.
     """
-    price = F.col("price")
-    order = ["trade_time", "agg_trade_id"]
-    in_minute = Window.partitionBy("minute", "symbol").orderBy(*order)
-    so_far = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    minutes = (
-        usable_trades(trades)
-        .withColumn("minute", period_start_ms("trade_time", MINUTE_MS))
-        .withColumns({"peak": F.max(price).over(so_far), "place": F.row_number().over(in_minute)})
-        .groupBy("minute", "symbol")
-        .agg(
-            F.max(price).alias("high"),
-            F.min(price).alias("low"),
-            F.max_by(price, "place").alias("close"),
-            F.max(1 - price / F.col("peak")).alias("fall"),
-        )
-        .withColumn("trade_date", date_of_ms(F.col("minute")))
-    )
+    minutes = _minute_falls(trades).withColumn("trade_date", date_of_ms(F.col("minute")))
     day = Window.partitionBy("trade_date", "symbol")
     earlier = day.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     fall = F.greatest("fall", 1 - F.col("low") / F.max("high").over(earlier))
@@ -97,6 +87,25 @@ def daily_risk(trades: DataFrame) -> DataFrame:
     )
 
 
+def _minute_falls(trades: DataFrame) -> DataFrame:
+    """Each minute's high, low and close, and the deepest fall from a peak within that minute."""
+    keys, order = ["minute", "symbol"], ["trade_time", "agg_trade_id"]
+    minute, price = period_start_ms("trade_time", MINUTE_MS).alias("minute"), F.col("price")
+    priced = trades.filter(is_priced()).select(minute, "symbol", *order, price)
+    if has_hot_group(priced, *keys):
+        peaks = with_preceding(spool(priced.distinct()), keys, order, greatest={"peak": price})
+    else:
+        # Copies move no peak, so they can stay as long as they crowd no minute.
+        in_minute = Window.partitionBy(*keys).orderBy(*order)
+        peaks = priced.withColumn("peak", F.max(price).over(in_minute))
+    return peaks.groupBy(keys).agg(
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        F.max_by(price, trade_order()).alias("close"),
+        F.max(1 - price / F.greatest("peak", price)).alias("fall"),
+    )
+
+
 def macd(trades: DataFrame) -> DataFrame:
     """Exponential averages, MACD and its signal over each symbol's one-minute closes."""
     # Copies of a trade change no close, so they need not be removed.

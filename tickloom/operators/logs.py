@@ -48,9 +48,13 @@ def of_stream(log: DataFrame, stream_name: str) -> DataFrame:
     return log.filter(F.col("stream_name") == stream_name)
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("id_ms"), F.desc("id_seq")]
+
+
 def last_id(entries: DataFrame) -> EntryId | None:
     """The greatest id, or ``None`` if there are no entries."""
-    newest = entries.select("id_ms", "id_seq").orderBy(F.desc("id_ms"), F.desc("id_seq")).first()
+    newest = entries.select("id_ms", "id_seq").orderBy(_newest_first()).first()
     return newest and EntryId(*newest)
 
 
@@ -81,7 +85,7 @@ def as_entries(frames: DataFrame, stream_name: str, after: EntryId | None) -> Da
 
 def tail(log: DataFrame, stream_name: str, limit: int) -> DataFrame:
     """The newest entries of one stream, with their ``position`` from 1."""
-    return top(of_stream(log, stream_name), [F.desc("id_ms"), F.desc("id_seq")], limit)
+    return top(of_stream(log, stream_name), _newest_first(), limit)
 
 
 def summarize(
@@ -124,18 +128,27 @@ def pending_entries(log: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def retain_latest(log: DataFrame, max_size: int = MAX_SIZE, slack: int = TRIM_SLACK) -> DataFrame:
-    """Cut each stream of more than ``max_size + slack`` entries down to its newest ``max_size``."""
-    newest_first = [F.desc("id_ms"), F.desc("id_seq")]
-    newest = top_per_group(log.select(ENTRY_KEY), ["stream_name"], newest_first, max_size + slack + 1)
-    cutoffs = (
-        newest.filter(F.col("position") > max_size)
+    """Cut each stream of more than ``max_size + slack`` entries down to its newest ``max_size``.
+
+    Counts per minute show how far back those entries reach, so only the last minutes are ranked.
+    """
+    minute = floor_to(F.col("id_ms"), MINUTE_MS).alias("minute")
+    minutes = log.groupBy("stream_name", minute).count()
+    backwards = Window.partitionBy("stream_name").orderBy(F.desc("minute"))
+    overgrown = (
+        minutes.withColumn("newer", F.sum("count").over(backwards) - F.col("count"))
         .groupBy("stream_name")
-        .agg(F.max(entry_id()).alias("last_dropped"), F.count("*").alias("excess"))
-        .filter(F.col("excess") > slack)
+        .agg(
+            F.min(F.when(F.col("newer") <= max_size, F.col("minute"))).alias("reach_ms"),
+            F.sum("count").alias("length"),
+        )
+        .filter(F.col("length") > max_size + slack)
     )
-    is_kept = F.col("last_dropped").isNull() | (entry_id() > F.col("last_dropped"))
-    trimmed = log.join(broadcast_if_small(cutoffs), "stream_name", "left").filter(is_kept)
-    return trimmed.select(log.columns)
+    marked = log.join(broadcast_if_small(overgrown), "stream_name", "left")
+    within_limit = marked.filter(F.col("reach_ms").isNull()).select(log.columns)
+    recent = marked.filter(F.col("id_ms") >= F.col("reach_ms"))
+    newest = top_per_group(recent, ["stream_name"], _newest_first(), max_size)
+    return within_limit.union(newest.select(log.columns))
 
 
 def retain_from_pending(log: DataFrame, acks: DataFrame) -> DataFrame:

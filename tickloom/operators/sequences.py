@@ -4,6 +4,8 @@ A plain window sends a whole group to one task. Each operator here cuts groups i
 bounded size, and passes between the pieces only what the result needs.
 """
 
+import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +14,22 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_div
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
-SLICE_ROWS = 200_000
+SLICE_ROWS = 20_000
+FEWEST_SLICES = 5
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 8
 
 HORIZONS_PER_BLOCK = 8
 
 
+def has_hot_group(rows: DataFrame, *keys: Column | str) -> bool:
+    """Whether some group is worth cutting up, and larger than one core's share of all rows."""
+    sizes = rows.groupBy(*keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    share = total / rows.sparkSession.sparkContext.defaultParallelism
+    return largest >= max(share, FEWEST_SLICES * _slice_rows(rows))
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -26,20 +37,20 @@ def with_preceding(
     *,
     last: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
+    greatest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add figures over the rows that come before each row in its group.
 
-    Each column in ``last`` gets the nearest earlier value that is not null, and each in ``total``
-    the sum of the earlier values. That covers lags, as-of matches, row numbers and running sums.
-    ``order`` has to be unique within a group. The rows are read up to four times, so costly ones
-    should be cached or materialized.
+    Each column in ``last`` gets the nearest earlier value that is not null, each in ``total`` the
+    sum of the earlier values, and each in ``greatest`` their maximum. That covers lags, as-of
+    matches, row numbers, running sums and peaks. ``order`` has to be unique within a group. The
+    rows are read up to four times, so costly ones should be cached or spooled.
 
-    A large table is cut into even slices at sampled points of the order. Each slice is scanned
-    alone, and a group that spans slices is continued from summaries of its earlier slices. A slice
-    has at most two such groups, so the summaries that are broadcast never exceed twice
-    ``MAX_SLICES`` rows.
+    Large groups are cut into even slices at sampled points of the order. Each slice is scanned
+    alone, and then continued from one summary row per earlier slice. There are fewer than twice
+    ``MAX_SLICES`` summaries whatever the data, which makes them safe to broadcast.
     """
-    last, total = last or {}, total or {}
+    last, total, greatest = last or {}, total or {}, greatest or {}
 
     def scanned(frame: DataFrame, partition: Sequence[str], ordering: Sequence[str]) -> DataFrame:
         before = Window.partitionBy(*partition).orderBy(*ordering)
@@ -47,68 +58,83 @@ def with_preceding(
         return frame.withColumns(
             {name: F.last(name, ignorenulls=True).over(before) for name in last}
             | {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in total}
+            | {name: F.max(name).over(before) for name in greatest}
         )
 
-    place = F.struct(*keys, *order)
-    measured = rows.withColumns({**last, **total})
-    cuts = _cut_points(rows, place)
+    measured = rows.withColumns({**last, **total, **greatest})
+    cuts = _cut_points(rows, keys, order)
     if not cuts:
         return scanned(measured, keys, order)
 
-    def constant(places: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(places)}]"), array_of_places)
-
-    array_of_places = rows.select(F.array(place)).schema[0].dataType
     group = F.struct(*keys) if keys else F.lit(0)
-    sliced = measured.withColumns({"_group": group, "_place": place, "_slice": F.lit(0)})
-    for power in reversed(range(len(cuts).bit_length())):
-        # One step of a binary search, among the cuts that this step can reach.
-        pivot = F.get(constant(cuts[2**power - 1 :: 2 ** (power + 1)]), F.col("_slice"))
-        is_beyond = F.coalesce(pivot <= F.col("_place"), F.lit(False))
-        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + is_beyond.cast("int"))
-
-    cut_places = rows.sparkSession.range(1).select(F.inline(constant(cuts)))
-    split_groups = cut_places.select(group.alias("_group"))
+    sliced, cut_places = _in_slices(measured, F.struct(*keys, *order), cuts)
     summaries = (
-        sliced.join(F.broadcast(split_groups), "_group", "left_semi")
-        .groupBy("_group", "_slice")
+        sliced.withColumn("_group", group)
+        .join(F.broadcast(cut_places.select(group.alias("_group"))), "_group", "left_semi")
+        .groupBy("_slice", "_group")
         .agg(
             *[F.max_by(n, F.when(F.col(n).isNotNull(), F.struct(*order))).alias(n) for n in last],
             *[F.sum(name).alias(name) for name in total],
+            *[F.max(name).alias(name) for name in greatest],
         )
     )
     carried = scanned(summaries, ["_group"], ["_slice"]).select(
-        "_group", "_slice", F.struct(*last, *total).alias("_carried")
+        "_group", "_slice", F.struct(*last, *total, *greatest).alias("_carried")
     )
-    within_slices = scanned(sliced.drop("_group"), ["_slice", *keys], order)
     return (
-        within_slices.withColumn("_group", group)
+        scanned(sliced, ["_slice", *keys], order)
+        .withColumn("_group", group)
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .withColumns(
             {name: F.coalesce(name, f"_carried.{name}") for name in last}
             | {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in total}
+            | {name: F.greatest(name, f"_carried.{name}") for name in greatest}
         )
         .select(measured.columns)
     )
 
 
-def _cut_points(rows: DataFrame, place: Column) -> list[str]:
-    """Fewer than ``MAX_SLICES`` places, in order and as JSON, that cut the rows into even slices.
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
+    """Fewer than ``MAX_SLICES`` places, in order and as JSON, that cut large groups evenly.
 
     The sample only balances the work. As constants, the cuts put a row in the same slice however
     often its task is retried.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     row_count = rows.count()
-    slices = min(row_count // slice_rows, MAX_SLICES)
-    if slices < 2:
+    slices = min(row_count // _slice_rows(rows), MAX_SLICES)
+    if slices < FEWEST_SLICES:
         return []
     share = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
-    sample = rows.select(place.alias("place")).sample(share, seed=0)
+    sample = rows.select(F.struct(*keys, *order).alias("place")).sample(share, seed=0)
     ordered = F.sort_array(F.collect_set("place"))
     evenly = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     as_json = F.transform(F.slice(evenly, 1, MAX_SLICES - 1), lambda cut: F.to_json(cut))
-    return sample.agg(as_json).first()[0]
+    cuts = sample.agg(as_json).first()[0]
+
+    # A group that only one cut falls into is about as small as a slice, and stays whole.
+    groups = [tuple(map(json.loads(cut).get, keys)) for cut in cuts]
+    hits = Counter(groups)
+    return [cut for cut, group in zip(cuts, groups) if hits[group] > 1]
+
+
+def _in_slices(rows: DataFrame, place: Column, cuts: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``_slice``, the number of cuts at or before their place; and the cuts."""
+    array_of_places = rows.select(F.array(place)).schema[0].dataType
+
+    def constant(places: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), array_of_places)
+
+    sliced = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        # One step of a binary search, among the cuts that this step can reach.
+        pivot = F.get(constant(cuts[2**power - 1 :: 2 ** (power + 1)]), F.col("_slice"))
+        is_beyond = F.coalesce(pivot <= F.col("_place"), F.lit(False))
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + is_beyond.cast("int"))
+    return sliced, rows.sparkSession.range(1).select(F.inline(constant(cuts)))
 
 
 def with_next_within(
@@ -135,7 +161,7 @@ def with_next_within(
 
 
 def trailing_totals(
-    instants: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
     width: int,
@@ -146,19 +172,18 @@ def trailing_totals(
 ) -> DataFrame:
     """Replace each row's measures by their totals over ``(time - width, time]`` in its group.
 
-    ``time`` is an integer that is unique within a group. Spark's sliding frames re-add the whole
-    frame for every row. Instead time is cut into blocks of ``width``: a span is then the start of
-    its own block plus the end of the block before, and both parts are running totals. Nothing is
-    subtracted, so a huge value does not blur the totals once it has left the span.
+    Spark's sliding frames re-add the whole frame for every row. Instead time is cut into blocks of
+    ``width``: a span is then the start of its own block plus the end of the block before, and both
+    parts are running totals. Nothing is subtracted, so a huge value does not blur the totals once
+    it has left the span. ``time`` is an integer; summing rows per time first bounds the blocks.
     """
     moment = F.col(time)
     entering = F.struct(moment.alias("_edge"), F.lit(True).alias("_enters"))
     leaving = F.struct((moment + width).alias("_edge"), F.lit(False).alias("_enters"))
-    edges = instants.select("*", F.inline(F.array(entering, leaving))).drop(time)
+    edges = rows.select("*", F.inline(F.array(entering, leaving))).drop(time)
     block = Window.partitionBy("_block", *keys)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    forward = block.orderBy("_edge").rowsBetween(*so_far)
-    backward = block.orderBy(F.desc("_edge"), F.desc("_enters")).rowsBetween(*so_far)
+    forward = block.orderBy("_edge").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    backward = block.orderBy(F.desc("_edge")).rangeBetween(Window.unboundedPreceding, -1)
 
     def parts(aggregate, name: str) -> list[Column]:
         entered = aggregate(F.when(F.col("_enters"), F.col(name))).over(forward)
@@ -175,5 +200,5 @@ def trailing_totals(
         .withColumns(totals)
         .filter("_enters")
         .withColumnRenamed("_edge", time)
-        .select(instants.columns)
+        .select(rows.columns)
     )

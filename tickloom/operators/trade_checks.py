@@ -1,8 +1,9 @@
 """Find holes and bad ticks in the trade table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import floor_to
 from tickloom.functions.times import MINUTE_MS, period_start_ms
 from tickloom.operators.sequences import with_preceding
 from tickloom.operators.trades import is_priced, usable_trades
@@ -15,17 +16,50 @@ FEWEST_JUDGED_TRADES = 3
 
 def id_gaps(trades: DataFrame) -> DataFrame:
     """The ranges of ids that are absent between each symbol's stored trades."""
-    stored = spool(trades.select(*TRADE_KEY, "trade_time").distinct())
-    before = {"before": F.struct("agg_trade_id", "trade_time")}
-    neighbours = with_preceding(stored, ["symbol"], ["agg_trade_id"], last=before)
-    first, last = F.col("before.agg_trade_id") + 1, F.col("agg_trade_id") - 1
-    return neighbours.filter(first < F.col("agg_trade_id")).select(
-        "symbol",
-        first.alias("first_missing_id"),
-        last.alias("last_missing_id"),
-        (last - first + 1).alias("missing_count"),
-        F.col("before.trade_time").alias("time_before"),
-        F.col("trade_time").alias("time_after"),
+    ends = _gap_neighbours(trades).withColumn("agg_trade_id", F.explode(F.array("below", "above")))
+    below, above = F.col("below"), F.col("above")
+
+    def time_of(neighbour: Column) -> Column:
+        return F.max(F.when(F.col("agg_trade_id") == neighbour, F.col("trade_time")))
+
+    return (
+        trades.join(broadcast_if_small(ends), TRADE_KEY)
+        .groupBy(
+            "symbol",
+            (below + 1).alias("first_missing_id"),
+            (above - 1).alias("last_missing_id"),
+            (above - below - 1).alias("missing_count"),
+        )
+        .agg(time_of(below).alias("time_before"), time_of(above).alias("time_after"))
+    )
+
+
+def _gap_neighbours(trades: DataFrame) -> DataFrame:
+    """The stored ids ``below`` and ``above`` each gap.
+
+    Ids are dense, so they are folded into bitmaps of 64 before the shuffle. That also removes
+    copies, and only bitmaps that are incomplete or follow a gap are taken apart again.
+    """
+    base, bits, offset = F.col("base"), F.col("bits"), F.col("offset")
+
+    def highest_id(bitmap: Column) -> Column:
+        return F.when(bitmap != 0, base + (F.length(F.bin(bitmap)) - 1))
+
+    bitmaps = trades.groupBy("symbol", floor_to(F.col("agg_trade_id"), 64).alias("base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(agg_trade_id & 63)))").alias("bits")
+    )
+    chained = with_preceding(spool(bitmaps), ["symbol"], ["base"], last={"last": highest_id(bits)})
+    lower_bits = F.expr("bits & ~shiftleft(-1L, offset)")
+    return (
+        chained.filter((bits != -1) | (F.col("last") + 1 < base))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .filter(F.bit_get(F.expr("bits & ~shiftleft(bits, 1)"), offset) == 1)
+        .select(
+            "symbol",
+            F.coalesce(highest_id(lower_bits), "last").alias("below"),
+            (base + offset).alias("above"),
+        )
+        .filter(F.col("below") + 1 < F.col("above"))
     )
 
 

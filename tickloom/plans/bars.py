@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR_MS, MINUTE_MS, period_start_ms, utc_date
+from tickloom.functions.times import MINUTE_MS
 from tickloom.operators import bars, correlation, indicators, logs, trades
 from tickloom.operators.bars import PRICES, VOLUMES
 from tickloom.operators.payloads import accepted
 from tickloom.plans.defaults import HOURS_PER_WEEK, LAST_WEEK_START
-from tickloom.schemas import TRADE_STREAM, TRADES
+from tickloom.schemas import TRADE_KEY, TRADE_STREAM
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
@@ -60,7 +60,7 @@ def kline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     path = f"{output_folder(spark, output_dir)}/hourly_bars"
     stored = read_input(spark, data_dir, "agg_trades").withColumn("is_new", F.lit(False))
-    first_bars = _hourly_bars(_in_hours(stored))
+    first_bars = bars.hourly_bars(bars.in_hours(stored))
     table = Table(spark, path, first_bars.schema, "bar_date", BAR_KEY)
     table.seed(table.clustered(first_bars))
 
@@ -68,12 +68,13 @@ def kline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     with cached(accepted(trades.decode_trades(entries)).drop("payload")) as logged:
         new = materialize(trades.missing_trades(logged, stored).filter(trades.is_priced()))
     kept = warehouse.trade_table(spark, f"{path}/_logged")
-    kept.append(kept.clustered(trades.with_trade_date(new).subtract(kept.read())))
+    kept.append_absent(trades.with_trade_date(new), TRADE_KEY)
 
-    touched = broadcast_if_small(_in_hours(new).select(*BAR_KEY, "bar_date").distinct())
+    touched = broadcast_if_small(bars.in_hours(new).select(*BAR_KEY, "bar_date").distinct())
     days = table.partitions_of(touched)
-    all_trades = stored.unionByName(kept.read(days).select(*TRADES.names, F.lit(True).alias("is_new")))
-    rebuilt = _hourly_bars(_in_hours(all_trades).join(touched, BAR_KEY, "left_semi"))
+    from_logs = kept.read(days).drop("trade_date").withColumn("is_new", F.lit(True))
+    all_trades = bars.in_hours(stored.unionByName(from_logs))
+    rebuilt = bars.hourly_bars(all_trades.join(touched, BAR_KEY, "left_semi"))
 
     def with_rebuilt(old_bars: DataFrame) -> DataFrame:
         return table.clustered(old_bars.join(touched, BAR_KEY, "left_anti").unionByName(rebuilt))
@@ -153,21 +154,3 @@ def stream_closed_bars(
     table = Table(spark, f"{output_folder(spark, output_dir)}/closed_bars_{interval}", closed.schema)
     wait_for(for_each_batch(closed, table.append, f"{table.path}/_checkpoint", follow))
     return table.read()
-
-
-def _in_hours(some_trades: DataFrame) -> DataFrame:
-    hour = F.timestamp_millis(period_start_ms("trade_time", HOUR_MS))
-    return some_trades.withColumns({"bar_start": hour, "bar_date": utc_date("trade_time")})
-
-
-def _hourly_bars(placed: DataFrame) -> DataFrame:
-    """Bars with a ``change`` that says whether none, some or all of their trades are new."""
-    counted = placed.drop("event_type", "event_time", "is_new").columns
-    distinct = placed.filter(trades.is_priced()).groupBy(counted)
-    parts = bars.as_bars(distinct.agg(F.bool_and("is_new").alias("is_new")))
-    change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
-    return (
-        parts.groupBy(*BAR_KEY, "bar_date")
-        .agg(*bars.bar_totals(parts), change.otherwise("unchanged").alias("change"))
-        .select(*BAR_KEY, *PRICES, *VOLUMES, "change", "bar_date")
-    )

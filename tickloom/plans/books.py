@@ -25,8 +25,7 @@ def book_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rewrite the book table with each snapshot once, in few files that do not overlap in time."""
     table = warehouse.book_table(spark, output_folder(spark, output_dir), read_from=STRING, copies=LONG)
     table.seed(read_input(spark, data_dir, "book_snapshots"))
-    order = [table.partition_by, *table.sort_by]
-    table.rewrite(lambda stored: books.distinct_snapshots(stored).repartitionByRange(*order))
+    table.rewrite(lambda stored: table.clustered(books.distinct_snapshots(stored)))
     return table.read()
 
 

@@ -13,7 +13,7 @@ from tickloom.streaming.clock import Clock, days_awaiting, later
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 GRACE_MS = MINUTE_MS
-COUNTED = schema(symbol=STRING, agg_trade_id=LONG, trade_date=DATE)
+COUNTED = schema(symbol=STRING, agg_trade_id=LONG, start_ms=LONG, trade_date=DATE)
 
 
 def keep_minute_bars(
@@ -27,10 +27,12 @@ def keep_minute_bars(
     """
     spark = trades.sparkSession
     open_ms = MINUTE_MS + grace_ms
-    bar_start = F.timestamp_millis(period_start_ms("trade_time", MINUTE_MS))
+    start_ms = period_start_ms("trade_time", MINUTE_MS)
     deadline_ms = F.unix_millis("bar_start") + open_ms
     is_late = F.unix_millis("event_time") >= deadline_ms
-    placed = with_trade_date(trades).withColumn("bar_start", bar_start)
+    placed = with_trade_date(trades).withColumns(
+        {"start_ms": start_ms, "bar_start": F.timestamp_millis(start_ms)}
+    )
 
     def merged(parts: DataFrame) -> DataFrame:
         return merge_bars(parts, "bar_start", "trade_date")
@@ -38,20 +40,24 @@ def keep_minute_bars(
     columns = schema(merged(as_bars(placed)).schema, is_closed=BOOLEAN)
     bars = Table(spark, f"{folder}/minute_bars", columns, "trade_date", ["symbol", "bar_start"])
     late = Table(spark, f"{folder}/late_trades", TRADES)
-    counted = Table(spark, f"{bars.path}/_counted", COUNTED, "trade_date")
+    counted = Table(spark, f"{bars.path}/_counted", COUNTED, "trade_date", ["start_ms"])
     clock = Clock(spark, f"{bars.path}/_clock")
 
     def update(batch: DataFrame, load: str) -> None:
-        sent_ms, days = batch.agg(
+        counts = is_priced() & ~is_late
+        sent_ms, earliest_ms, days = batch.agg(
             F.max(F.unix_millis("event_time")),
-            F.collect_set(F.when(is_priced() & ~is_late, F.col("trade_date"))).cast("array<string>"),
+            F.min(F.when(counts, F.col("start_ms"))),
+            F.collect_set(F.when(counts, F.col("trade_date"))).cast("array<string>"),
         ).first()
         before_ms = clock.read()
         now_ms = later(before_ms, sent_ms)
-        priced = batch.filter(is_priced())
-        late.append(priced.filter(is_late), load)
-        on_time = priced.filter(~is_late).drop("event_type").dropDuplicates(TRADE_KEY)
-        with cached(on_time.join(counted.read(days), TRADE_KEY, "left_anti")) as fresh:
+        late.append(batch.filter(is_priced() & is_late), load)
+
+        # A copy lies in the same minute as its original, so older files need not be read.
+        known = counted.read(days).filter(F.col("start_ms") >= F.lit(earliest_ms))
+        on_time = batch.filter(counts).drop("event_type", "event_time").dropDuplicates(TRADE_KEY)
+        with cached(on_time.join(known, TRADE_KEY, "left_anti")) as fresh:
 
             def with_fresh(stored: DataFrame) -> DataFrame:
                 parts = stored.drop("is_closed")
@@ -59,7 +65,7 @@ def keep_minute_bars(
                 return bars.clustered(current.withColumn("is_closed", deadline_ms <= F.lit(now_ms)))
 
             bars.rewrite(with_fresh, days_awaiting(bars, before_ms, open_ms).union(days), load)
-            counted.append(counted.clustered(fresh), load)
+            counted.append(fresh, load)
         clock.set(now_ms)
 
     return LiveTable(bars, for_each_batch(placed, update, f"{bars.path}/_checkpoint", follow))

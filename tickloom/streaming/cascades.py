@@ -23,7 +23,7 @@ def keep_cascades(
     spark = frames.sparkSession
     day = utc_date("liquidation_time").alias("day")
     orders = liquidation_frames(frames).select(*LIQUIDATION_KEY, day)
-    counted = Table(spark, f"{path}/_counted", orders.schema, "day")
+    counted = Table(spark, f"{path}/_counted", orders.schema, "day", LIQUIDATION_KEY)
     columns = cascade_pieces(orders).schema
     cascades = Table(spark, path, columns, "end_date", ["symbol", "start_time"])
 

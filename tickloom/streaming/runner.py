@@ -15,7 +15,7 @@ from tickloom.sources.table import Table
 
 WRITE_ATTEMPTS = 3
 RETRY_DELAY_SECONDS = 0.5
-POLL_INTERVAL = "1 second"
+POLL_INTERVAL = "10 seconds"
 STOP_GRACE_SECONDS = 60
 
 logger = logging.getLogger(__name__)

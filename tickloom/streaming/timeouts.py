@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE_MS, date_of_ms
 from tickloom.operators.logs import entries_and_acks, settle
-from tickloom.schemas import DATE, LONG, STRING, schema
+from tickloom.schemas import DATE, ENTRY_KEY, LONG, STRING, schema
 from tickloom.sources.table import Table
 from tickloom.streaming.clock import Clock, days_awaiting, later
 from tickloom.streaming.runner import LiveTable, for_each_batch
@@ -28,7 +28,8 @@ def keep_timeout_alerts(
     day = date_of_ms(F.col("id_ms"))
     timely_acks = acks.filter(F.col("acked_at") <= F.timestamp_millis(deadline_ms))
     arrivals = entries_and_acks(log, timely_acks)
-    unmatched = Table(spark, f"{path}/_unmatched", schema(arrivals.schema, day=DATE), "day")
+    columns = schema(arrivals.schema, day=DATE)
+    unmatched = Table(spark, f"{path}/_unmatched", columns, "day", ENTRY_KEY)
     alerts = Table(spark, path, ALERTS, "day")
     clock = Clock(spark, f"{path}/_clock")
 

@@ -8,7 +8,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import MINUTE_MS, period_start_ms, utc_date
