@@ -63,12 +63,19 @@ def settings(spark, values):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large tables: groups are sliced, and no join side counts as small."""
+    """Take the paths meant for large tables: groups are sliced, and no join side is small."""
     with settings(spark, {SLICE_ROWS_SETTING: "10", BROADCAST_ROWS_SETTING: "0"}):
         yield
 
 
+@pytest.fixture
+def out(tmp_path):
+    """A folder for a job's output."""
+    return str(tmp_path / "out")
+
+
 @pytest.fixture(autouse=True)
-def quick_retries(monkeypatch):
-    """Failed batches are tried again at once."""
+def impatient_streams(monkeypatch):
+    """Failed batches are tried again at once, and followers look for input often."""
+    monkeypatch.setattr(runner, "POLL_INTERVAL", "500 milliseconds")
     monkeypatch.setattr(runner, "RETRY_DELAY_SECONDS", 0)

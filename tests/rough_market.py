@@ -13,9 +13,11 @@ from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from tickloom.schemas import LEVEL_COLUMNS, STRING, TICKER_POLLS
 
 FILES = 3
+OPENING_MS = NOW_MS - DAY_MS + 90 * MINUTE_MS
 PAIRS = ["BTCUSDT"] * 4 + ["ETHUSDT", "btcusdt", "ETHUSDC", "币安USDT", "ETHUSDT_240329", ""]
 STOCKS = ["740000.SH"] * 4 + ["750001.SZ", "750001.sz", " 750001.SZ", "123", ""]
 SERVERS = ["x-0-1-0", "x-1-0-0", "1-01-z", "x-2-2-0", "spare-node-b", "loadbox", ""]
+CHANGE_TYPES = ["subscribe"] * 4 + ["unsubscribe"] * 2 + ["Subscribe", None]
 JUNK = [None, "", "NaN", "1,204.5", " 7 ", "+7", "1d", "0x1p3", "1e999", "true", 5.0, 12, True]
 JUNK += [[], [1, 2], {"k": 1}, -1, 10**16, str(2**63), "1.5e1", ".5"]
 
@@ -69,17 +71,18 @@ def _trades(rng):
             price, quantity = rng.choice([(broken, quantity), (price, broken)])
         sent = at(ms + rng.choice([5, 5, 59_999, 60_000, 90_000, 120_000, HOUR_MS]))
         side = rng.random() < 0.5
-        rows.append(trade(trade_id, ms, price, quantity, symbol, event_time=sent, is_buyer_maker=side))
+        details = {"event_time": sent, "is_buyer_maker": side}
+        rows.append(trade(trade_id, ms, price, quantity, symbol, **details))
     return rows + rng.sample(rows, 40) + [rows[len(rows) // 3]] * 150
 
 
 def _books(rng):
-    opening = NOW_MS - DAY_MS + 90 * MINUTE_MS
-    anchors = [opening, opening + 2 * HOUR_MS, opening - DAY_MS, opening + 870 * MINUTE_MS]
+    anchors = [OPENING_MS + later for later in (0, 2 * HOUR_MS, -DAY_MS, 870 * MINUTE_MS)]
     rows = []
     for _ in range(500):
         ms = 0 if rng.random() < 0.02 else _near(rng, *anchors)
-        row = book(rng.choice(STOCKS), ms, host_name=rng.choice(SERVERS), read_from=rng.choice(SERVERS))
+        row = book(rng.choice(STOCKS), ms)
+        row |= {"host_name": rng.choice(SERVERS), "read_from": rng.choice(SERVERS)}
         row["bid_price1"] = rng.choice([10.0, 10.005, 10.01, 10.02, 10.03])
         row["bid_size1"] = rng.choice([0.5, 2.5, 300.0, 1.2e7])
         if rng.random() < 0.4:
@@ -98,13 +101,15 @@ def _futures_event(rng):
 
     def changes():
         prices = ["1.5", "1.50", *map(str, range(-1, 12))]
-        return [[rng.choice(prices), rng.choice(["0", "1", "2.5", "-1"])] for _ in range(rng.randint(0, 8))]
+        quantities = ["0", "1", "2.5", "-1"]
+        return [[rng.choice(prices), rng.choice(quantities)] for _ in range(rng.randint(0, 8))]
 
     head = {"E": ms, "s": symbol}
     bar = {"t": ms - ms % 30_000, "T": ms, "s": symbol, "i": rng.choice(["1m", "1m", "1M"])}
     bar |= numbers("ochlvqVQ") | {"f": 1, "L": 2, "n": rng.randint(0, 8), "x": rng.random() < 0.6}
     update = rng.randint(1, 60)
-    depth = {"E": ms + HOUR_MS * rng.randint(0, 12), "U": 1, "u": update, "pu": update - rng.randint(1, 3)}
+    depth = {"E": ms + HOUR_MS * rng.randint(0, 12)}
+    depth |= {"U": 1, "u": update, "pu": update - rng.randint(1, 3)}
     order = {"s": symbol, "S": rng.choice(["BUY", "SELL"]), "o": "LIMIT", "f": "IOC"}
     order |= {"T": _near(rng, NOW_MS + DAY_MS, NOW_MS + 2 * DAY_MS), "p": "1.5"} | numbers("q")
     day = {"O": ms - DAY_MS, "C": ms, "F": 1, "L": 9, "n": 9}
@@ -186,7 +191,8 @@ def _polls(rng):
         symbols = [f"C{number}USDT" for number in rng.sample(range(150), 130)] if poll != 2 else []
         for symbol in [*symbols, "ETHUSDC", "btcusdt"]:
             row = {name: rng.choice(numerals * 5 + broken) for name in texts}
-            row |= {name: rng.choice([NOW_MS + 999, 0, -1, None]) for name in ("open_time", "close_time")}
+            for name in ("open_time", "close_time"):
+                row[name] = rng.choice([NOW_MS + 999, 0, -1, None])
             rows.append(row | {"fetched_at": at(NOW_MS - poll * HOUR_MS), "symbol": symbol})
     return rows + rng.sample(rows, 30)
 
@@ -195,9 +201,9 @@ def _changes(rng):
     return [
         {
             "change_id": number,
-            "changed_at": at(_near(rng, NOW_MS - DAY_MS + 90 * MINUTE_MS) + rng.choice([0, 0, 0.5])),
+            "changed_at": at(_near(rng, OPENING_MS) + rng.choice([0, 0, 0.5])),
             "symbol": rng.choice([*STOCKS, None]),
-            "change_type": rng.choice(["subscribe"] * 4 + ["unsubscribe"] * 2 + ["Subscribe", None]),
+            "change_type": rng.choice(CHANGE_TYPES),
             "depth_level": rng.choice([None, -1, 0, 1, 6, 10]),
         }
         for number in range(150)

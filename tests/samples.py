@@ -63,7 +63,8 @@ def book(symbol="740000.SH", ms=NOW_MS, **changes):
         "read_from": "store-1-0-0",
     }
     for level in LEVELS:
-        row |= {f"bid_price{level}": (1001 - level) / 100, f"ask_price{level}": (1001 + level) / 100}
+        row[f"bid_price{level}"] = (1001 - level) / 100
+        row[f"ask_price{level}"] = (1001 + level) / 100
         row |= {f"bid_size{level}": 100.0, f"ask_size{level}": 200.0}
     return row | changes
 
@@ -76,14 +77,19 @@ def as_payload(event):
 def frames(*events, first_id=1, ms=NOW_MS, step_ms=1):
     """Captured frames that hold these events, in order."""
     return [
-        {"frame_id": first_id + i, "received_at": at(ms + i * step_ms), "payload": as_payload(event)}
+        {
+            "frame_id": first_id + i,
+            "received_at": at(ms + i * step_ms),
+            "payload": as_payload(event),
+        }
         for i, event in enumerate(events)
     ]
 
 
 def entry(id_ms, id_seq=0, event="{}", stream_name="trades"):
     """A log entry."""
-    return {"stream_name": stream_name, "id_ms": id_ms, "id_seq": id_seq, "payload": as_payload(event)}
+    key = {"stream_name": stream_name, "id_ms": id_ms, "id_seq": id_seq}
+    return key | {"payload": as_payload(event)}
 
 
 def ack(id_ms, id_seq=0, after_ms=1, stream_name="trades"):

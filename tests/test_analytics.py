@@ -3,12 +3,12 @@
 import math
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 import pytest
 
-from tests.samples import NOW_MS, add_files, dataframe, frames, records, trade, values
+from tests.samples import NOW_MS, add_files, at, dataframe, frames, records, trade, values
 from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
 from tickloom.operators import correlation
 from tickloom.operators.components import least_connected
@@ -21,11 +21,8 @@ WEEK_START_MS = epoch_ms(LAST_WEEK_START)
 
 def with_odd_rows(rows):
     """Add copies, and trades whose price or quantity rules them out."""
-    odd = [
-        row | {"agg_trade_id": -number, name: value}
-        for number, row in enumerate(rows[::37], 1)
-        for name, value in [[("price", math.nan), ("price", 0.0), ("quantity", math.inf)][number % 3]]
-    ]
+    defects = cycle([{"price": math.nan}, {"price": 0.0}, {"quantity": math.inf}])
+    odd = [row | {"agg_trade_id": -n} | next(defects) for n, row in enumerate(rows[::37], 1)]
     return rows + rows[::11] + odd
 
 
@@ -45,14 +42,15 @@ def test_macd_equals_the_recurrence_over_full_and_sparse_days(spark, tmp_path):
     }
     closes = {name: [rng.uniform(1, 50_000) for _ in bars] for name, bars in minutes.items()}
     rows = [
-        trade(2 * minute + 20 + last, NOW_MS + minute * MINUTE_MS, close if last else 1.0, 1.0, name)
+        trade(2 * minute + 20 + last, NOW_MS + minute * MINUTE_MS, close if last else 1, 1, name)
         for name in minutes
         for minute, close in zip(minutes[name], closes[name])
         for last in (1, 0)
     ]
     result = records(bars.kline_macd(spark, add_files(tmp_path, agg_trades=with_odd_rows(rows))))
     for name, series in closes.items():
-        found = sorted((row for row in result if row["symbol"] == name), key=lambda r: r["bar_start"])
+        found = [row for row in result if row["symbol"] == name]
+        found.sort(key=lambda row: row["bar_start"])
         fast, slow = exponential(series, 12), exponential(series, 26)
         macd = list(np.subtract(fast, slow))
         expected = {"ema_12": fast, "ema_26": slow, "macd": macd, "signal": exponential(macd, 9)}
@@ -85,7 +83,10 @@ def market(tmp_path_factory):
 
 def correlations(returns):
     matrix = np.corrcoef(list(returns.values()))
-    return {a: {b: matrix[i, j] for j, b in enumerate(returns) if a != b} for i, a in enumerate(returns)}
+    return {
+        symbol: {peer: matrix[i, j] for j, peer in enumerate(returns) if peer != symbol}
+        for i, symbol in enumerate(returns)
+    }
 
 
 def returns_of(spark, folder):
@@ -131,6 +132,18 @@ def test_components_follow_a_long_shuffled_chain(spark):
     assert values(roots, "high", "low") == [(node, 0) for node in range(1, 150)] + [(201, 200)]
 
 
+def test_id_gaps_across_full_empty_and_negative_bitmaps(spark, tmp_path, as_if_large):
+    ids = {*range(-130, 256), *range(320, 447), *range(448, 513), 575, 2**62, 2**63 - 1}
+    ids = sorted(ids.union(random.Random(11).sample(range(600, 9_000), 300)) - {-64, -1, 63})
+    rows = [trade(1, NOW_MS + n % 997, agg_trade_id=n) for n in ids]
+    gaps = trades.trade_id_gaps(spark, add_files(tmp_path, agg_trades=rows + rows[::5]))
+    assert values(gaps, *gaps.columns[1:]) == [
+        (low + 1, high - 1, high - low - 1, at(NOW_MS + low % 997), at(NOW_MS + high % 997))
+        for low, high in pairwise(ids)
+        if high - low > 1
+    ]
+
+
 def assert_near_rank(ordered, share, found):
     least = max(1, math.floor((share - 0.001) * len(ordered)))
     greatest = min(len(ordered), math.ceil((share + 0.001) * len(ordered)))
@@ -146,7 +159,8 @@ def test_trade_size_quantiles_are_near_their_ranks(spark, tmp_path):
         for period in ("all", f"{row['trade_time']:%Y-%m-%d}"):
             groups[row["symbol"], period].append(row["price"] * row["quantity"])
 
-    result = records(trades.trade_size_quantiles(spark, add_files(tmp_path, agg_trades=with_odd_rows(rows))))
+    data = add_files(tmp_path, agg_trades=with_odd_rows(rows))
+    result = records(trades.trade_size_quantiles(spark, data))
     assert len(result) == len(groups)
     for row in result:
         ordered = sorted(groups[row["symbol"], row["period"]])

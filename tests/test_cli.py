@@ -8,7 +8,7 @@ from tickloom import cli
 
 @pytest.fixture
 def data(tmp_path):
-    rows = [trade(1, NOW_MS - 60_001, 1.0), trade(2, NOW_MS - 60_000, 2.0), trade(3, NOW_MS + 9, 2.01)]
+    rows = [trade(1, NOW_MS - 60_001, 1), trade(2, NOW_MS - 60_000, 2), trade(3, NOW_MS + 9, 2.01)]
     return add_files(tmp_path, agg_trades=rows)
 
 
@@ -33,5 +33,6 @@ def test_a_report_goes_to_the_output_folder(spark, data, tmp_path, capsys):
 def test_lists_and_times_are_options_and_any_result_can_be_saved(spark, data, tmp_path):
     options = "--symbols btcusdt none --intervals 1 --now 2024-03-05T08:00+08:00 --save-as json"
     cli.main(["trade_statistics", "--input", data, "--save", f"{tmp_path}/saved", *options.split()])
-    saved = {row["symbol"]: (row["trade_count"], row["avg_price"]) for row in json_records(tmp_path / "saved")}
+    rows = json_records(tmp_path / "saved")
+    saved = {row["symbol"]: (row["trade_count"], row["avg_price"]) for row in rows}
     assert saved == {"BTCUSDT": (2, 2.0), "NONE": (0, None)}

@@ -85,7 +85,8 @@ def test_book_dates_follow_the_chosen_zone(spark):
 def test_only_numeric_control_commands_are_dropped(spark):
     commands = [{"cmd_id": value} for value in (22003, 20003, 22003.0, "22003", None, 1)]
     screened = books.screen_stock_frames(captured(spark, *commands, {}, "{"))
-    assert values(screened, "frame_id", "reason") == [(4, None), (5, None), (6, None), (8, "malformed")]
+    expected = [(4, None), (5, None), (6, None), (8, "malformed")]
+    assert values(screened, "frame_id", "reason") == expected
 
 
 def test_keys_that_differ_by_case_reach_their_own_columns(spark):

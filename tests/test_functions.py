@@ -36,7 +36,8 @@ def test_integers_are_plain_digits_within_64_bits(spark):
 
 def test_times_and_flags(spark):
     check(spark, parsing.parse_ms, "string", {"0": 0, "-1": None, "1709596800000000": None})
-    check(spark, parsing.parse_flag, "string", {"true": True, "false": False, "True": None, "1": None})
+    flags = {"true": True, "false": False, "True": None, "1": None}
+    check(spark, parsing.parse_flag, "string", flags)
 
 
 def test_truncation_stops_at_64_bits(spark):
@@ -92,7 +93,8 @@ def test_zero_has_no_sign_and_other_oddities_are_null(spark):
 
 
 def test_fixed_and_grouped_decimals(spark):
-    fixed = {1.005: "1.01", -0.001: "0.00", 1234.5: "1234.50", 1e40: f"1{'0' * 40}.00", math.inf: None}
+    fixed = {1.005: "1.01", -0.001: "0.00", 1234.5: "1234.50"}
+    fixed |= {1e40: f"1{'0' * 40}.00", math.inf: None}
     check(spark, lambda value: text.fixed_decimals(value, 2), "double", fixed)
     grouped = {"1.005": "1.01", "-0.001": "0.00", " 1.2E+7 ": "12,000,000.00", "n/a": None}
     check(spark, lambda value: text.grouped_decimals(value, 2), "string", grouped)

@@ -28,11 +28,6 @@ from tickloom.plans import events, ingest, logs, trades
 from tickloom.sources import warehouse
 
 
-@pytest.fixture
-def out(tmp_path):
-    return str(tmp_path / "out")
-
-
 def logged_trades(first, last):
     return [entry(NOW_MS + number, 0, trade_event(number)) for number in range(first, last + 1)]
 
@@ -42,12 +37,13 @@ def test_new_ids_continue_the_log_and_a_rerun_adds_only_new_frames(spark, tmp_pa
     data = add_files(
         tmp_path,
         futures_frames=frames(*payloads, trade_event(4)),
-        stream_log=[entry(NOW_MS + 1, 9), entry(NOW_MS + 1, 10), entry(NOW_MS + 99, 0, "{}", "other")],
+        stream_log=[entry(NOW_MS + 1, 9), entry(NOW_MS + 1, 10), entry(NOW_MS + 99, 0, "{}", "x")],
     )
     expected = [(1, NOW_MS + 1, 11), (2, NOW_MS + 1, 12), (6, NOW_MS + 5, 0)]
     with crash_at("stream_log", after=1):
         ingest.futures_feed_to_log(spark, data, out)
-    assert values(ingest.futures_feed_to_log(spark, data, out), "frame_id", "id_ms", "id_seq") == expected
+    appended = ingest.futures_feed_to_log(spark, data, out)
+    assert values(appended, "frame_id", "id_ms", "id_seq") == expected
 
     add_files(data, futures_frames=frames(trade_event(5), first_id=7))
     again = ingest.futures_feed_to_log(spark, data, out)
@@ -77,7 +73,8 @@ def test_a_backfill_of_a_grown_capture_adds_only_the_new_files(spark, tmp_path,
 def test_book_files_are_partitioned_by_day_and_sorted(spark, tmp_path, out):
     ticks = [("B", NOW_MS + 1), ("B", NOW_MS), ("A", NOW_MS), ("A", NOW_MS - 1)]
     data = add_files(tmp_path, stock_frames=frames(*[book_event(*tick) for tick in ticks]))
-    assert set(values(ingest.book_backfill(spark, data, out, host_name="w1"), "host_name")) == {"w1"}
+    table = ingest.book_backfill(spark, data, out, host_name="w1")
+    assert set(values(table, "host_name")) == {"w1"}
     [file] = Path(out).glob("book_snapshots/commit=*/book_date=2024-03-05/*.parquet")
     stored = pq.ParquetFile(file).read().to_pydict()
     assert list(zip(stored["symbol"], stored["long_timestamp"])) == [ticks[2], ticks[1], ticks[0]]
@@ -85,7 +82,7 @@ def test_book_files_are_partitioned_by_day_and_sorted(spark, tmp_path, out):
 
 def test_a_failed_write_is_tried_three_times_and_never_acknowledged(spark, tmp_path, out):
     data = add_files(tmp_path, stream_log=logged_trades(1, 2))
-    with failing_commits("agg_trades") as refused, pytest.raises(Exception, match="simulated outage"):
+    with failing_commits("agg_trades") as refused, pytest.raises(Exception, match="outage"):
         ingest.stream_trade_ingest(spark, data, out)
     assert len(refused) == 3
     assert warehouse.ack_table(spark, out).read().count() == 0
@@ -109,17 +106,18 @@ def test_a_consumer_that_dies_before_acknowledging_stores_nothing_twice(spark, t
     assert values(quarantine, "id_ms", "reason", "payload") == [(NOW_MS + 4, "malformed", "{")]
 
 
-def test_a_following_consumer_takes_new_files_and_stops_on_a_signal(spark, tmp_path, out):
-    data = add_files(tmp_path, stream_log=logged_trades(1, 1))
+def test_a_following_flow_takes_new_files_and_stops_on_a_signal(spark, tmp_path, out):
+    data = add_files(tmp_path, agg_trades=[], futures_frames=frames(trade_event(1)))
 
     def wait_for_acks(batches):
         deadline = time.monotonic() + 120
-        while len(list(Path(out).glob("log_acks/commit=*"))) < batches and time.monotonic() < deadline:
+        acks = Path(out, "log_acks")
+        while len(list(acks.glob("commit=*"))) < batches and time.monotonic() < deadline:
             time.sleep(0.1)
 
     def feed_then_stop():
         wait_for_acks(1)
-        add_files(data, stream_log=logged_trades(2, 2))
+        add_files(data, futures_frames=frames(trade_event(2), first_id=2))
         wait_for_acks(2)
         os.kill(os.getpid(), signal.SIGTERM)
 
@@ -128,7 +126,7 @@ def test_a_following_consumer_takes_new_files_and_stops_on_a_signal(spark, tmp_p
     feeder = threading.Thread(target=feed_then_stop)
     feeder.start()
     try:
-        stored = ingest.stream_trade_ingest(spark, data, out, follow=True)
+        stored = ingest.trade_feed_to_report(spark, data, out, follow=True)
     finally:
         feeder.join()
         signal.signal(signal.SIGTERM, earlier)
@@ -166,9 +164,11 @@ def test_the_futures_flow_resumes_and_its_output_feeds_other_jobs(spark, tmp_pat
         ingest.trade_feed_to_report(spark, data, out, max_files=1)
 
     report = ingest.trade_feed_to_report(spark, data, out, max_files=1)
-    assert values(report, "position", "agg_trade_id", "symbol_rows") == [(1, 3, 3), (2, 2, 3), (3, 1, 3)]
+    expected = [(1, 3, 3), (2, 2, 3), (3, 1, 3)]
+    assert values(report, "position", "agg_trade_id", "symbol_rows") == expected
     assert [record["agg_trade_id"] for record in json_records(f"{out}/trade_report")] == [3, 2, 1]
     assert values(trades.latest_trades(spark, out, limit=1), "agg_trade_id") == [3]
+    assert values(trades.stream_latest_trades(spark, out), "agg_trade_id") == [1, 2, 3]
     [pending] = values(logs.log_pending(spark, out), "payload")
     assert json.loads(pending)["p"] == "?"
 
@@ -183,9 +183,11 @@ def test_the_stock_flow_resumes_and_reports_names_unescaped(spark, tmp_path, out
     with crash_at("quarantine/book_consumer"):
         ingest.book_feed_to_report(spark, data, out)
     report = ingest.book_feed_to_report(spark, data, out)
-    assert values(report, "position", "long_timestamp", "table_rows") == [(1, NOW_MS, 2), (2, NOW_MS - 1, 2)]
+    expected = [(1, NOW_MS, 2), (2, NOW_MS - 1, 2)]
+    assert values(report, "position", "long_timestamp", "table_rows") == expected
     assert all("云岭酒业" in line for line in json_lines(f"{out}/book_report"))
-    assert values(warehouse.entry_quarantine(spark, out, "book_consumer").read(), "reason") == ["short_book"]
+    quarantine = warehouse.entry_quarantine(spark, out, "book_consumer").read()
+    assert values(quarantine, "reason") == ["short_book"]
 
 
 def test_routes_get_folders_and_counts_and_decoders_a_quarantine(spark, tmp_path, out):

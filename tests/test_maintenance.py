@@ -3,8 +3,6 @@
 import math
 from pathlib import Path
 
-import pytest
-
 from tests.faults import crash_at
 from tests.samples import NOW_MS, ack, add_files, at, book, entry, trade, trade_event, values
 from tickloom.functions.times import DAY_MS, HOUR_MS
@@ -12,11 +10,6 @@ from tickloom.plans import bars, books, logs, trades, users
 from tickloom.sources import warehouse
 
 
-@pytest.fixture
-def out(tmp_path):
-    return str(tmp_path / "out")
-
-
 def test_a_log_is_trimmed_only_beyond_its_slack(spark, tmp_path, out):
     log = [entry(5, seq, "{}", "full") for seq in range(3_000)]
     log += [entry(5, seq, "{}", "over") for seq in range(3_001)]
@@ -27,7 +20,8 @@ def test_a_log_is_trimmed_only_beyond_its_slack(spark, tmp_path, out):
 
     for _ in range(2):
         logs.log_retain_latest(spark, data, out)
-        assert values(logs.log_summary(spark, out), "stream_name", "length", "first_id", "last_id") == [
+        summary = logs.log_summary(spark, out)
+        assert values(summary, "stream_name", "length", "first_id", "last_id") == [
             ("cn_stock", 0, None, None),
             ("full", 3_000, "5-0", "5-2999"),
             ("over", 2_000, "5-1001", "5-3000"),
@@ -47,9 +41,11 @@ def test_a_log_is_kept_from_its_oldest_pending_entry(spark, tmp_path, out):
 
 def test_a_merge_removes_copies_fills_holes_and_can_be_repeated(spark, tmp_path, out):
     stored = [trade(1, NOW_MS), trade(1, NOW_MS), trade(3, NOW_MS - DAY_MS)]
-    log = [trade_event(1, p="99"), trade_event(2, p="?"), trade_event(2, p="7"), trade_event(2, p="8")]
+    events = [trade_event(1, p="99"), *[trade_event(2, p=price) for price in ("?", "7", "8")]]
     data = add_files(
-        tmp_path, agg_trades=stored, stream_log=[entry(5, 7 + i, event) for i, event in enumerate(log)]
+        tmp_path,
+        agg_trades=stored,
+        stream_log=[entry(5, seq, event) for seq, event in enumerate(events, 7)],
     )
     trades.trades_write(spark, data, out)
     clean_day = warehouse.trade_table(spark, out).partitions()["2024-03-04"]
@@ -76,10 +72,12 @@ def test_a_refresh_rewrites_only_touched_days_and_remembers_earlier_logs(spark,
         (at(NOW_MS + HOUR_MS), 2.0, "inserted"),
     ]
     for _ in range(2):
-        assert values(bars.kline_refresh(spark, data, out), "bar_start", "volume", "change") == expected
+        refreshed = bars.kline_refresh(spark, data, out)
+        assert values(refreshed, "bar_start", "volume", "change") == expected
     assert len(list(Path(out).glob("hourly_bars/commit=*/bar_date=2024-03-04"))) == 1
 
-    later = add_files(tmp_path / "later", agg_trades=stored, stream_log=[entry(3, 0, trade_event(5))])
+    second = [entry(3, 0, trade_event(5))]
+    later = add_files(tmp_path / "later", agg_trades=stored, stream_log=second)
     assert values(bars.kline_refresh(spark, later, out), "volume") == [1.0, 2.0, 5.0]
 
 
@@ -109,7 +107,8 @@ def test_signups_load_once_and_refusals_hold_no_hashes(spark, tmp_path, out):
     )
     for _ in range(2):
         table = users.user_insert_absent(spark, data, out)
-        assert values(table, *table.columns) == [(40, "ana", "old", False), (42, "bo", "first", True)]
+        expected = [(40, "ana", "old", False), (42, "bo", "first", True)]
+        assert values(table, *table.columns) == expected
     refused = spark.read.parquet(f"{out}/refused_signups")
     assert "password_hash" not in refused.columns
     assert values(refused, "request_id", "reason") == [

@@ -24,12 +24,14 @@ def priced(ms, bid, **changes):
 
 
 def test_the_move_classifier_matches_its_baselines_on_the_last_day(spark, medium_market, tmp_path):
-    scored = pd.DataFrame(records(learning.mid_move_classifier(spark, medium_market, str(tmp_path))))
+    result = learning.mid_move_classifier(spark, medium_market, str(tmp_path))
+    scored = pd.DataFrame(records(result))
     quality = {row["predictor"]: row for row in json_records(tmp_path / "mid_move/quality")}
     model = quality["model"]
     assert model["examples"] == len(scored) >= 300
     assert model["roc_area"] == pytest.approx(roc_area(scored.went_up, scored.p_up))
-    assert model["mean_squared_error"] == pytest.approx(((scored.p_up - scored.went_up) ** 2).mean())
+    squared_errors = (scored.p_up - scored.went_up) ** 2
+    assert model["mean_squared_error"] == pytest.approx(squared_errors.mean())
     assert model["roc_area"] >= quality["bid_share"]["roc_area"] - 0.03 > 0.5
     assert model["mean_squared_error"] < quality["training_up_rate"]["mean_squared_error"]
 
@@ -73,9 +75,10 @@ def test_a_forecast_uses_no_trade_from_its_own_hour_on(spark, tmp_path):
     rows += [trade(1, 0, symbol="ANCIENT"), trade(1, TEST_DAY_MS, symbol="NEW"), rows[-1]]
     noon = at(TEST_DAY_MS + 12 * HOUR_MS)
     data = add_files(tmp_path, agg_trades=rows)
-    before = values(learning.volume_forecast(spark, data), "hour_start", "symbol", "actual", "forecast")
+    columns = ("hour_start", "symbol", "actual", "forecast")
+    before = values(learning.volume_forecast(spark, data), *columns)
     add_files(data, agg_trades=[trade(999, TEST_DAY_MS + 12 * HOUR_MS, 1e6, 1.0, "A")])
-    after = values(learning.volume_forecast(spark, data), "hour_start", "symbol", "actual", "forecast")
+    after = values(learning.volume_forecast(spark, data), *columns)
 
     assert {row[1] for row in after} == {"A", "B", "C", "ANCIENT"}
     assert [row[2] for row in after if row[0] == noon] == [pytest.approx(math.log1p(1e6)), 0, 0, 0]

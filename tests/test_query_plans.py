@@ -8,6 +8,7 @@ from tests.conftest import settings
 from tickloom.operators import trades as trade_operators
 from tickloom.plans import books, futures, ingest, subscriptions, tickers
 from tickloom.sources.inputs import read_input
+from tickloom.sources.reuse import spread
 
 
 def plan_of(result):
@@ -15,15 +16,24 @@ def plan_of(result):
         return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [ingest.decode_trades, ingest.flatten_book, ingest.drop_control_frames])
+@pytest.mark.parametrize(
+    "job", [ingest.decode_trades, ingest.flatten_book, ingest.drop_control_frames]
+)
 def test_decoding_parses_once_and_shuffles_nothing(spark, small_market, job):
     plan = plan_of(job(spark, small_market))
     assert plan.count("from_json(") == 1
     assert "Exchange" not in plan
 
 
+def test_only_a_short_input_is_spread_over_the_cores(spark):
+    is_worth_it = spark.sparkContext.defaultParallelism > 2
+    assert ("Exchange" in plan_of(spread(spark.range(200_000)))) == is_worth_it
+    assert "Exchange" not in plan_of(spread(spark.range(10**12)))
+
+
 def test_frames_of_other_types_are_not_parsed(spark, small_market):
-    assert "StringContains(payload,markPriceUpdate)" in plan_of(futures.funding_history(spark, small_market))
+    plan = plan_of(futures.funding_history(spark, small_market))
+    assert "StringContains(payload,markPriceUpdate)" in plan
 
 
 def test_latest_trades_filter_in_the_scan_and_never_sort_the_table(spark, small_market):

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tests.conftest import settings
 from tests.samples import dataframe, values
 from tickloom.operators.ranking import only_page, top_per_group, with_pages
-from tickloom.operators.sequences import trailing_totals, with_next_within, with_preceding
+from tickloom.operators.sequences import (
+    has_hot_group,
+    trailing_totals,
+    with_next_within,
+    with_preceding,
+)
 
 SCHEMA = "key string, time long, value double"
 
@@ -25,13 +30,19 @@ def rows():
 def check_preceding(spark, rows):
     value = F.col("value")
     result = with_preceding(
-        dataframe(spark, SCHEMA, rows), ["key"], ["time"], last={"last": value}, total={"sum": value}
+        dataframe(spark, SCHEMA, rows),
+        ["key"],
+        ["time"],
+        last={"last": value},
+        total={"sum": value},
+        greatest={"max": value},
     )
     expected = []
     for key, time, _ in rows:
         earlier = [v for k, t, v in rows if k == key and t < time and v is not None]
-        expected.append((key, time, earlier[-1] if earlier else None, sum(earlier)))
-    assert values(result, "key", "time", "last", "sum") == expected
+        last, greatest = (earlier[-1], max(earlier)) if earlier else (None, None)
+        expected.append((key, time, last, sum(earlier), greatest))
+    assert values(result, "key", "time", "last", "sum", "max") == expected
 
 
 def test_preceding_in_whole_groups(spark, rows):
@@ -55,12 +66,19 @@ def test_one_group_is_spread_over_tasks(spark, as_if_large):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_a_group_is_hot_only_if_it_dwarfs_a_fair_share(spark, as_if_large):
+    numbers = spark.range(1_000)
+    assert has_hot_group(numbers, F.col("id") >= 0)
+    assert not has_hot_group(numbers, "id")
+    assert not has_hot_group(numbers.limit(0), "id")
+
+
 @pytest.mark.parametrize("horizon", [1, 3])
 def test_next_within_a_horizon(spark, rows, horizon):
     frame = dataframe(spark, SCHEMA, rows)
     result = with_next_within(frame, ["key"], "time", horizon, {"next": F.col("time")})
     expected = [
-        (key, time, min((t for k, t, _ in rows if k == key and 0 < t - time <= horizon), default=None))
+        (key, time, next((t for k, t, _ in rows if k == key and 0 < t - time <= horizon), None))
         for key, time, _ in rows
     ]
     assert values(result, "key", "time", "next") == expected
@@ -68,8 +86,9 @@ def test_next_within_a_horizon(spark, rows, horizon):
 
 @pytest.mark.parametrize("width", [1, 7])
 def test_trailing_totals(spark, rows, width):
-    frame = dataframe(spark, SCHEMA, rows).withColumns(dict.fromkeys(("low", "high"), F.col("value")))
-    result = trailing_totals(frame, ["key"], "time", width, sums=["value"], lows=["low"], highs=["high"])
+    frame = dataframe(spark, SCHEMA, rows).selectExpr("*", "value AS low", "value AS high")
+    measures = {"sums": ["value"], "lows": ["low"], "highs": ["high"]}
+    result = trailing_totals(frame, ["key"], "time", width, **measures)
     expected = []
     for key, time, _ in rows:
         span = [v for k, t, v in rows if k == key and 0 <= time - t < width and v is not None]

@@ -9,7 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.samples import NOW_MS, add_files, at, book, dataframe, json_lines, json_records, trade, values
+from tests.samples import (
+    NOW_MS,
+    add_files,
+    at,
+    book,
+    dataframe,
+    json_lines,
+    json_records,
+    trade,
+    values,
+)
 from tickloom.plans import books, events, storage, tickers
 from tickloom.schemas import LONG, STRING, schema
 from tickloom.sources import catalog
@@ -78,7 +88,8 @@ def test_appends_match_by_name_come_in_chunks_and_outlive_a_drop(spark, tmp_path
     assert catalog.describe_table(spark, "appends.pairs") == {"name": "string", "size": "bigint"}
     assert values(spark.table("appends.pairs"), "size", "name")[:2] == [(1, "a"), (2, None)]
     catalog.drop_table(spark, "appends.pairs")
-    assert sorted(pq.read_metadata(file).num_rows for file in location.glob("*.parquet")) == [1, 1, 2, 2]
+    chunks = [pq.read_metadata(file).num_rows for file in location.glob("*.parquet")]
+    assert sorted(chunks) == [1, 1, 2, 2]
 
 
 def test_sql_parameters_are_data_and_errors_are_raised(spark, tmp_path):
@@ -115,7 +126,8 @@ def test_shards_are_read_whole_or_not_at_all(spark, tmp_path):
 def test_a_hot_stock_is_spread_evenly_and_repeatably(spark, tmp_path):
     rows = [book(ms=NOW_MS + 3_000 * number) for number in range(900)]
     whole = storage.shard_assign(spark, add_files(tmp_path / "a", book_snapshots=rows), shards=3)
-    part = storage.shard_assign(spark, add_files(tmp_path / "b", book_snapshots=rows[::-7]), shards=3)
+    fewer = add_files(tmp_path / "b", book_snapshots=rows[::-7])
+    part = storage.shard_assign(spark, fewer, shards=3)
     assigned = values(whole, "long_timestamp", "shard")
     assert set(values(part, "long_timestamp", "shard")) < set(assigned)
     sizes = Counter(shard for _, shard in assigned)
@@ -125,7 +137,8 @@ def test_a_hot_stock_is_spread_evenly_and_repeatably(spark, tmp_path):
 def test_the_inventory_matches_the_files_on_disk(spark, small_market, tmp_path):
     inventory = storage.partition_inventory(spark, small_market, str(tmp_path))
     folders = {"book": "book_snapshots/*/book_date", "agg_trades": "agg_trades/*/trade_date"}
-    for table, day, count, size in values(inventory, "table_name", "partition_id", "file_count", "byte_count"):
+    columns = ("table_name", "partition_id", "file_count", "byte_count")
+    for table, day, count, size in values(inventory, *columns):
         files = list(tmp_path.glob(f"{folders[table]}={day}/*.parquet"))
         assert (count, size) == (len(files), sum(file.stat().st_size for file in files))
     assert {row["table_name"] for row in json_records(tmp_path / "table_list")} == set(folders)

@@ -13,11 +13,6 @@ from tickloom.schemas import LONG, STRING, TRADES, schema
 from tickloom.sources.table import Table
 
 
-@pytest.fixture
-def out(tmp_path):
-    return str(tmp_path / "out")
-
-
 @pytest.mark.parametrize(
     ("name", "table"),
     [

@@ -37,7 +37,7 @@ def test_a_load_or_seed_takes_effect_once(spark, table):
 
 def test_a_failed_rewrite_changes_nothing(table):
     with pytest.raises(Exception, match="disk full"):
-        table.rewrite(lambda rows: rows.withColumn("value", F.raise_error("disk full").cast("long")))
+        table.rewrite(lambda rows: rows.filter(F.raise_error("disk full").isNull()))
     assert content(table) == [("mon", 1), ("tue", 2)]
 
 

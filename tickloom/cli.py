@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="data_dir", required=True, help="folder of tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name == "output_dir":
-                command.add_argument("--output", dest="output_dir", help="folder to write tables to")
+                command.add_argument("--output", dest="output_dir", help="folder to write to")
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="DIR", help="also store the result as a table here")
@@ -80,7 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save, save_as, show = map(arguments.pop, ("job", "save", "save_as", "show"))
     result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if save:
-        result = write_json_records(result, save).read() if save_as == "json" else store(result, save)
+        is_json = save_as == "json"
+        result = write_json_records(result, save).read() if is_json else store(result, save)
     if show:
         result.show(show, truncate=False)
 

@@ -63,7 +63,7 @@ def learn_baselines(minutes: DataFrame) -> DataFrame:
 def score_minutes(
     minutes: DataFrame, baselines: DataFrame, alert_score: float = ALERT_SCORE
 ) -> DataFrame:
-    """Each minute's deviations in spreads. ``score`` is the largest in size, and ``cause`` names it.
+    """Each minute's deviations in spreads. ``score`` is the largest, and ``cause`` names it.
 
     A symbol with too short a history, or none, raises no alert.
     """

@@ -45,7 +45,8 @@ class LinearModel:
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """Least squares by the normal equations, with just enough penalty for collinear features."""
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(_assemble(examples, features, label))
+    estimator = LinearRegression(solver="normal", regParam=1e-3)
+    fitted = estimator.fit(_assemble(examples, features, label))
     return _as_model(fitted, features)
 
 
@@ -67,4 +68,5 @@ def _assemble(examples: DataFrame, features: Sequence[str], label: Column) -> Da
 
 
 def _as_model(fitted, features: Sequence[str]) -> LinearModel:
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

@@ -30,7 +30,8 @@ def join_cascades(pieces: DataFrame, pause_ms: int = LONGEST_PAUSE_MS) -> DataFr
     A symbol has at most one of each per stretch of time, however many liquidations it has.
     """
     in_order = Window.partitionBy("symbol").orderBy("start_time", "end_time")
-    reach = F.max(F.unix_millis("end_time")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max(F.unix_millis("end_time")).over(earlier)
     marked = pieces.withColumn("opens", F.unix_millis("start_time") - reach > pause_ms)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return _combined(marked, F.count_if("opens").over(so_far))

@@ -71,9 +71,13 @@ def closest_peers(
         return pd.concat(found)
 
     candidates = _reduce_tiles(
-        materialize(returns), block_size, best_in_tile, "symbol string, peer string, correlation double"
+        materialize(returns),
+        block_size,
+        best_in_tile,
+        "symbol string, peer string, correlation double",
     ).filter(F.col("symbol") != F.col("peer"))
-    ranked = top_per_small_group(candidates, ["symbol"], [F.desc("correlation"), "peer"], peers, "rank")
+    closest_first = [F.desc("correlation"), "peer"]
+    ranked = top_per_small_group(candidates, ["symbol"], closest_first, peers, "rank")
     return ranked.select("symbol", "rank", "peer", "correlation")
 
 

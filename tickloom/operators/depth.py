@@ -1,4 +1,4 @@
-"""Depth updates of the futures feed: their changes, their chain of ids, and the books they build."""
+"""Depth updates of the futures feed: their changes, their chain of ids, and their books."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +19,11 @@ HOUR_BITS = 27
 
 def side_entries(rows: DataFrame, limit: Column | int | None = None) -> DataFrame:
     """One row per entry of ``bids`` and ``asks``, with ``side``, ``position`` and ``entry``."""
-    sides = [
-        F.struct(
-            F.lit(side).alias("side"),
-            (F.col(f"{side}s") if limit is None else F.slice(f"{side}s", 1, limit)).alias("entries"),
-        )
-        for side in SIDES
-    ]
+
+    def entries(side: str) -> Column:
+        return F.col(f"{side}s") if limit is None else F.slice(f"{side}s", 1, limit)
+
+    sides = [F.struct(F.lit(side).alias("side"), entries(side).alias("entries")) for side in SIDES]
     others = [name for name in rows.columns if name not in ("bids", "asks")]
     return (
         rows.select(*others, F.inline(F.array(*sides)))
@@ -118,7 +116,7 @@ def _last_changes(updates: DataFrame) -> DataFrame:
 
 
 def _edge_blocks() -> Column:
-    """The blocks of one size, at most two, that lie in ``[hour, until)`` while no larger one does."""
+    """The blocks of one size, at most two, that lie in ``[hour, until)`` but in no larger one."""
     first, end = F.expr("(hour + size - 1) div size"), F.expr("until div size")
     return F.array(
         F.when((first < end) & (first % 2 == 1), first),

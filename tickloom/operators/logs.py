@@ -178,7 +178,8 @@ def backlog_by_minute(log: DataFrame, acks: DataFrame) -> DataFrame:
     """Entries appended and settled per stream and minute, and how many were left waiting."""
     entries = settle(entries_and_acks(log, acks)).filter("is_logged")
     appended_ms = F.col("id_ms")
-    settled_ms = F.when(F.col("acked_at").isNotNull(), F.greatest(F.unix_millis("acked_at"), "id_ms"))
+    acked_ms = F.unix_millis("acked_at")
+    settled_ms = F.when(acked_ms.isNotNull(), F.greatest(acked_ms, appended_ms))
     append = F.struct(appended_ms.alias("ms"), F.lit(None).cast("long").alias("lag"))
     settlement = F.struct(settled_ms.alias("ms"), (settled_ms - appended_ms).alias("lag"))
     minute = F.timestamp_millis(floor_to(F.col("ms"), MINUTE_MS))

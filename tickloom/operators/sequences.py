@@ -152,9 +152,10 @@ def with_next_within(
     blocks = F.when(is_lent, F.array(own_block, own_block - 1)).otherwise(F.array(own_block))
     onward = Window.partitionBy("_block", *keys).orderBy(time)
     is_near = F.lead(time).over(onward) - moment <= horizon
+    following = {n: F.when(is_near, F.lead(value).over(onward)) for n, value in values.items()}
     return (
         rows.withColumn("_block", F.explode(blocks))
-        .withColumns({n: F.when(is_near, F.lead(value).over(onward)) for n, value in values.items()})
+        .withColumns(following)
         .filter(F.col("_block") == own_block)
         .drop("_block")
     )

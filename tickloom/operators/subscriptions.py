@@ -76,7 +76,10 @@ def periods(changes: DataFrame) -> DataFrame:
         )
         .filter(F.col("opening").isNotNull())
         .select(
-            "symbol", "opening.change_id", F.col("opening.changed_at").alias("valid_from"), "valid_to"
+            "symbol",
+            "opening.change_id",
+            F.col("opening.changed_at").alias("valid_from"),
+            "valid_to",
         )
     )
 
@@ -97,7 +100,9 @@ def coverage(changes: DataFrame, books: DataFrame) -> DataFrame:
     )
     snapshots = books.groupBy("symbol", F.col("long_timestamp").alias("ms")).count()
     timeline = spool(openings.unionByName(snapshots, allowMissingColumns=True))
-    matched = with_preceding(timeline, ["symbol"], ["ms", "count"], last={"period": F.col("period")})
+    # An opening counts no snapshots, which puts it before those of its own millisecond.
+    order = ["ms", "count"]
+    matched = with_preceding(timeline, ["symbol"], order, last={"period": F.col("period")})
     is_inside = F.col("period").isNotNull() & F.coalesce(
         F.col("ms") < F.col("period.end_ms"), F.lit(True)
     )

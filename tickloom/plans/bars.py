@@ -149,8 +149,10 @@ def stream_closed_bars(
     max_files: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Append each bar of one interval to a table once, after waiting ``patience`` for late trades."""
-    closed = windowed_bars(stream_input(spark, data_dir, "agg_trades", max_files), interval, patience)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/closed_bars_{interval}", closed.schema)
+    """Append each bar of one interval to a table once, after waiting for its late trades."""
+    arriving = stream_input(spark, data_dir, "agg_trades", max_files)
+    closed = windowed_bars(arriving, interval, patience)
+    path = f"{output_folder(spark, output_dir)}/closed_bars_{interval}"
+    table = Table(spark, path, closed.schema)
     wait_for(for_each_batch(closed, table.append, f"{table.path}/_checkpoint", follow))
     return table.read()

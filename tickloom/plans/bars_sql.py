@@ -28,7 +28,8 @@ _MINUTE = period_of("trade_time", 60_000)
 _HOUR = period_of("trade_time", 3_600_000)
 
 KLINE_BARS_SQL = f"WITH usable AS MATERIALIZED {USABLE_TRADES} " + " UNION ALL ".join(
-    f"""SELECT symbol, '{name}' AS bar_interval, {start} AS bar_start, {start} + {length} AS bar_end,
+    f"""SELECT symbol, '{name}' AS bar_interval,
+               {start} AS bar_start, {start} + {length} AS bar_end,
                {BAR_PRICES}, {BAR_VOLUMES}, {TAKER_VOLUME}, {TAKER_QUOTE_VOLUME},
                min(first_trade_id) AS first_trade_id, max(last_trade_id) AS last_trade_id
         FROM usable GROUP BY 1, 2, 3, 4"""
@@ -61,10 +62,12 @@ WITH falls AS (
            1 - price / max(price) OVER (PARTITION BY symbol, trade_time::DATE
                                         ORDER BY trade_time, agg_trade_id) AS fall
     FROM {USABLE_TRADES}),
-bars AS (SELECT symbol, trade_date, {period_of("trade_time", 300_000)} AS bar, {LAST_PRICE} AS close,
+bars AS (SELECT symbol, trade_date, {period_of("trade_time", 300_000)} AS bar,
+                {LAST_PRICE} AS close,
                 max(fall) AS fall
          FROM falls GROUP BY 1, 2, 3),
-changes AS (SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY bar)) AS r
+changes AS (SELECT *,
+                   ln(close / lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY bar)) AS r
             FROM bars)
 SELECT symbol, trade_date, count(*)::INT AS bar_count, sqrt(sum(r * r)) AS volatility,
        max(fall) AS max_drawdown

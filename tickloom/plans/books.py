@@ -23,7 +23,8 @@ def book_write(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def book_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the book table with each snapshot once, in few files that do not overlap in time."""
-    table = warehouse.book_table(spark, output_folder(spark, output_dir), read_from=STRING, copies=LONG)
+    folder = output_folder(spark, output_dir)
+    table = warehouse.book_table(spark, folder, read_from=STRING, copies=LONG)
     table.seed(read_input(spark, data_dir, "book_snapshots"))
     table.rewrite(lambda stored: table.clustered(books.distinct_snapshots(stored)))
     return table.read()
@@ -129,7 +130,7 @@ def stream_latest_view(
     max_files: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the newest snapshots across all stocks current, so that pages need not query for them."""
+    """Keep the newest snapshots across all stocks current, so that pages need not query them."""
     log = stream_input(spark, data_dir, "stream_log", max_files)
     path = f"{output_folder(spark, output_dir)}/live_latest_books"
     return keep_latest_books(log, path, limit, follow).result()

@@ -21,7 +21,8 @@ def _filled(column: str) -> str:
 
 def _label(column: str) -> str:
     shard, replica = (f"string_split({column}, '-')[{index}]" for index in (-3, -2))
-    return f"""CASE WHEN regexp_full_match({shard}, '[0-9]+') AND regexp_full_match({replica}, '[0-9]+')
+    return f"""CASE
+        WHEN regexp_full_match({shard}, '[0-9]+') AND regexp_full_match({replica}, '[0-9]+')
         THEN 'shard' || if(ltrim({shard}, '0') = '1', 2, 1)
              || ', replica' || if(ltrim({replica}, '0') = '1', 2, 1)
         ELSE {column} END AS {column}"""
@@ -29,10 +30,11 @@ def _label(column: str) -> str:
 
 def _cell(side: str, level: int) -> str:
     price, size = (
-        f"rtrim(rtrim(TRY_CAST({side}_{measure}{level}::VARCHAR AS DECIMAL(38, 20))::VARCHAR, '0'), '.')"
+        f"TRY_CAST({side}_{measure}{level}::VARCHAR AS DECIMAL(38, 20))::VARCHAR"
         for measure in ("price", "size")
     )
-    return f"coalesce({price} || '|' || {size}, '-') AS {side}{level}"
+    joined = f"rtrim(rtrim({price}, '0'), '.') || '|' || rtrim(rtrim({size}, '0'), '.')"
+    return f"coalesce({joined}, '-') AS {side}{level}"
 
 
 _RELABELLED = f"* REPLACE ({_label('host_name')}, {_label('read_from')})"
@@ -45,7 +47,8 @@ SELECT first(host_name ORDER BY read_from, host_name) AS host_name, {BOOK_CONTEN
 FROM book_snapshots GROUP BY {BOOK_CONTENT}"""
 
 LATEST_BOOK_SQL = f"""
-SELECT (row_number() OVER (ORDER BY date_time_str DESC, symbol, host_name, book_date, long_timestamp,
+SELECT (row_number() OVER (ORDER BY date_time_str DESC, symbol,
+                                    host_name, book_date, long_timestamp,
                                     {_LEVELS_ASCENDING}, read_from))::INT AS position, *
 FROM book_snapshots QUALIFY position <= 100"""
 
@@ -61,11 +64,12 @@ SELECT read_from AS server, count(*) AS row_count, min(book_date) AS min_date,
 FROM book_snapshots GROUP BY 1"""
 
 JSON_RECORDS_EXPORT_SQL = f"""
-SELECT * REPLACE ({", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in LEVEL_NAMES)})
+SELECT * REPLACE ({", ".join(f"if(isfinite({n}), {n}, NULL) AS {n}" for n in LEVEL_NAMES)})
 FROM {named("book_snapshots")}"""
 
 BOOK_DISPLAY_SQL = f"""
-SELECT coalesce(nullif(stock_name, ''), '-') AS stock_name, coalesce(nullif(symbol, ''), '-') AS symbol,
+SELECT coalesce(nullif(stock_name, ''), '-') AS stock_name,
+       coalesce(nullif(symbol, ''), '-') AS symbol,
        coalesce({clock_text("nullif(long_timestamp, 0)", "%m/%d/%Y, %H:%M:%S.%g", 8)}, 'N/A')
            AS shown_time,
        {", ".join(_cell("bid", level) for level in (5, 4, 3, 2, 1))},
@@ -106,7 +110,8 @@ WITH placed AS (
 stepped AS (
     SELECT *, {_filled("bid_price1")} AND {_filled("ask_price1")} AS two_sided,
            long_timestamp - lag(long_timestamp)
-               OVER (PARTITION BY book_date, symbol, local_day, session ORDER BY long_timestamp) AS step
+               OVER (PARTITION BY book_date, symbol, local_day, session ORDER BY long_timestamp)
+               AS step
     FROM placed)
 SELECT book_date, symbol, count(*) AS row_count,
        count(*) - count(DISTINCT long_timestamp) AS repeated_times,
@@ -114,7 +119,8 @@ SELECT book_date, symbol, count(*) AS row_count,
            AS incomplete,
        count(*) FILTER (NOT two_sided) AS one_sided,
        count(*) FILTER (two_sided AND bid_price1 >= ask_price1) AS crossed,
-       count(*) FILTER ({_IS_UNSORTED}) AS unsorted, count(*) FILTER (session IS NULL) AS off_session,
+       count(*) FILTER ({_IS_UNSORTED}) AS unsorted,
+       count(*) FILTER (session IS NULL) AS off_session,
        max(step) FILTER (session IS NOT NULL) AS longest_gap_ms
 FROM stepped GROUP BY 1, 2"""
 

@@ -11,7 +11,12 @@ TRADE_COLUMNS = (
     "event_type, event_time, symbol, agg_trade_id, price, quantity, first_trade_id, last_trade_id, "
     "trade_time, is_buyer_maker"
 )
-LEVEL_NAMES = [f"{s}_{m}{n}" for m in ("price", "size") for s in ("bid", "ask") for n in range(1, 6)]
+LEVEL_NAMES = [
+    f"{side}_{measure}{level}"
+    for measure in ("price", "size")
+    for side in ("bid", "ask")
+    for level in range(1, 6)
+]
 LEVELS = ", ".join(LEVEL_NAMES)
 BOOK_CONTENT = f"book_date, date_time_str, long_timestamp, symbol, {LEVELS}"
 
@@ -41,7 +46,8 @@ def numeral(text: str) -> str:
     """Text as a finite double, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_numeral = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_numeral} AND isfinite({value}) THEN {value} END"
 
 
 def units(value: str) -> str:
@@ -92,7 +98,7 @@ def flag(path: str) -> str:
 
 def documents(table: str) -> str:
     """A table with ``doc``: the payload if it is one JSON object, otherwise null."""
-    doc = "CASE WHEN json_valid(payload) THEN CASE json_type(payload) WHEN 'OBJECT' THEN payload END END"
+    doc = "CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END"
     return f"(SELECT *, {doc} AS doc FROM {table})"
 
 
@@ -122,7 +128,8 @@ def read_books(table: str) -> str:
         for side in ("bid", "ask")
         for index in range(5)
     )
-    is_complete = " AND ".join(f"{n} IS NOT NULL" for n in ("symbol", "long_timestamp", *LEVEL_NAMES))
+    needed = ("symbol", "long_timestamp", *LEVEL_NAMES)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in needed)
     return f"""(
         SELECT *, {clock_text("long_timestamp", "%Y-%m-%d")} AS book_date,
                {clock_text("long_timestamp", "%Y-%m-%d %H:%M:%S.%g")} AS date_time_str,

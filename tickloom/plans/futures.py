@@ -32,16 +32,20 @@ def kline_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def depth_sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breaks in each symbol's chain of depth updates, after which a rebuilt book is in doubt."""
+    """The breaks in each symbol's chain of depth updates, which put a rebuilt book in doubt."""
     return depth.sequence_breaks(read_input(spark, data_dir, "futures_frames"))
 
 
-def depth_book_rebuild(spark: SparkSession, data_dir: str, *, levels: int = BOOK_DEPTH) -> DataFrame:
+def depth_book_rebuild(
+    spark: SparkSession, data_dir: str, *, levels: int = BOOK_DEPTH
+) -> DataFrame:
     """The best levels of each futures book at the end of every hour with an update."""
     return depth.hourly_books(read_input(spark, data_dir, "futures_frames"), levels)
 
 
-def trade_quote_asof(spark: SparkSession, data_dir: str, *, max_age_ms: int = MINUTE_MS) -> DataFrame:
+def trade_quote_asof(
+    spark: SparkSession, data_dir: str, *, max_age_ms: int = MINUTE_MS
+) -> DataFrame:
     """Every captured trade with the best bid and ask that were known when it arrived."""
     return futures.trades_with_quotes(read_input(spark, data_dir, "futures_frames"), max_age_ms)
 
@@ -51,7 +55,9 @@ def funding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return futures.funding_rates(read_input(spark, data_dir, "futures_frames"))
 
 
-def liquidation_impact(spark: SparkSession, data_dir: str, *, span_ms: int = MINUTE_MS) -> DataFrame:
+def liquidation_impact(
+    spark: SparkSession, data_dir: str, *, span_ms: int = MINUTE_MS
+) -> DataFrame:
     """The trading just before and just after every forced liquidation."""
     frames = read_input(spark, data_dir, "futures_frames")
     return futures.trading_around_liquidations(frames, span_ms)

@@ -41,7 +41,8 @@ WITH bars AS (
     WHERE COLUMNS(*) IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol, bar_start ORDER BY frame_id DESC) = 1),
 compared AS (
-    SELECT bars.symbol, bar_start, exchange_trades, coalesce(sum(fills), 0)::BIGINT AS captured_trades,
+    SELECT bars.symbol, bar_start,
+           exchange_trades, coalesce(sum(fills), 0)::BIGINT AS captured_trades,
            exchange_volume, coalesce(sum(quantity), 0) AS captured_volume
     FROM bars LEFT JOIN {_TRADES} t ON t.symbol = bars.symbol AND trade_time >= bar_start
                                    AND trade_time < bar_start + INTERVAL 1 MINUTE
@@ -65,7 +66,8 @@ FROM (SELECT symbol, last_update_id, previous_update_id,
 WHERE previous_update_id <> expected_update_id"""
 
 _CHANGES = " UNION ALL ".join(
-    f"""SELECT * EXCLUDE (doc), '{side}' AS side, unnest(json_extract(doc, '$.{side[0]}[*]')) AS pair,
+    f"""SELECT * EXCLUDE (doc), '{side}' AS side,
+               unnest(json_extract(doc, '$.{side[0]}[*]')) AS pair,
                generate_subscripts(json_extract(doc, '$.{side[0]}[*]'), 1) AS place FROM updates"""
     for side in ("bid", "ask")
 )
@@ -97,14 +99,16 @@ WITH quotes AS (
                           {number("a")} AS ask_price
                    FROM {events("bookTicker")})
     WHERE 0 < bid_price AND bid_price < ask_price)
-SELECT t.frame_id, t.symbol, agg_trade_id, price, q.frame_id AS quote_frame_id, bid_price, ask_price,
+SELECT t.frame_id, t.symbol, agg_trade_id, price,
+       q.frame_id AS quote_frame_id, bid_price, ask_price,
        10000 * (ask_price - bid_price) / ((ask_price + bid_price) / 2) AS spread_bps,
        CASE WHEN price >= ask_price THEN 'ask' WHEN price <= bid_price THEN 'bid'
             WHEN q.frame_id IS NOT NULL THEN 'inside' END AS placement
 FROM (SELECT * FROM {read_trades("futures_frames")} WHERE is_valid) t
 LEFT JOIN quotes q ON q.symbol = t.symbol AND q.received_at >= t.received_at - INTERVAL 60 SECOND
                   AND (q.received_at, q.frame_id) < (t.received_at, t.frame_id)
-QUALIFY row_number() OVER (PARTITION BY t.frame_id ORDER BY q.received_at DESC, q.frame_id DESC) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY t.frame_id ORDER BY q.received_at DESC, q.frame_id DESC) = 1"""
 
 FUNDING_HISTORY_SQL = f"""
 WITH updates AS (
@@ -130,7 +134,8 @@ WITH pairs AS (
                          AND trade_time >= liquidation_time - INTERVAL 60 SECOND
                          AND trade_time < liquidation_time + INTERVAL 60 SECOND)
 SELECT frame_id, symbol, side, liquidation_time, price, quantity,
-       count(*) FILTER (is_before) AS trades_before, count(*) FILTER (NOT is_before) AS trades_after,
+       count(*) FILTER (is_before) AS trades_before,
+       count(*) FILTER (NOT is_before) AS trades_after,
        coalesce(sum(traded) FILTER (is_before), 0) AS volume_before,
        coalesce(sum(traded) FILTER (NOT is_before), 0) AS volume_after,
        sum(value) FILTER (is_before) / sum(traded) FILTER (is_before) AS vwap_before,
@@ -140,7 +145,8 @@ FROM pairs GROUP BY ALL"""
 STREAM_LIQUIDATION_CASCADES_SQL = f"""
 WITH marked AS (
     SELECT *, liquidation_time > INTERVAL 60 SECOND
-                  + lag(liquidation_time) OVER (PARTITION BY symbol ORDER BY liquidation_time) AS opens
+                  + lag(liquidation_time) OVER (PARTITION BY symbol ORDER BY liquidation_time)
+              AS opens
     FROM {_LIQUIDATIONS}),
 numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY liquidation_time) AS run

@@ -197,7 +197,8 @@ def trade_feed_to_report(
     latest = trades.latest_per_symbol(stored, limit)
     sizes = stored.groupBy("symbol").agg(F.count("*").alias("symbol_rows"))
     report = latest.join(sizes, "symbol").select(*latest.columns, "symbol_rows")
-    return publish_report(report.sortWithinPartitions("symbol", "position"), f"{folder}/trade_report")
+    ordered = report.sortWithinPartitions("symbol", "position")
+    return publish_report(ordered, f"{folder}/trade_report")
 
 
 def book_feed_to_report(

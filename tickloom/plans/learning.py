@@ -23,7 +23,7 @@ def mid_move_classifier(
     *,
     test_from: datetime = LAST_DAY_START,
 ) -> DataFrame:
-    """Learn from earlier books whether the next move is up, and score those from ``test_from`` on."""
+    """Learn from earlier books whether the next move is up, and score the later ones."""
     folder = f"{output_folder(spark, output_dir)}/mid_move"
     examples = spool(mid_move.move_examples(read_input(spark, data_dir, "book_snapshots")))
     is_held_out = F.col("long_timestamp") >= epoch_ms(test_from)
@@ -46,7 +46,8 @@ def volume_forecast(
     """Learn to forecast quote volume an hour ahead, and forecast the day from ``test_from`` on."""
     folder = f"{output_folder(spark, output_dir)}/volume_forecast"
     test_hour = epoch_ms(test_from) // HOUR_MS
-    examples = materialize(volume.hourly_examples(read_input(spark, data_dir, "agg_trades"), test_hour))
+    stored = read_input(spark, data_dir, "agg_trades")
+    examples = materialize(volume.hourly_examples(stored, test_hour))
     is_held_out = F.col("hour") >= test_hour
     volume.train(examples.filter(~is_held_out)).save(spark, f"{folder}/model")
 
@@ -81,4 +82,5 @@ def trade_anomaly_scores(
     """Learn each symbol's normal minute, and score its minutes for price, volume and order flow."""
     path = f"{output_folder(spark, output_dir)}/trade_anomalies/baselines"
     minutes = spool(anomaly.minute_measures(read_input(spark, data_dir, "agg_trades")))
-    return anomaly.score_minutes(minutes, store(anomaly.learn_baselines(minutes), path), alert_score)
+    baselines = store(anomaly.learn_baselines(minutes), path)
+    return anomaly.score_minutes(minutes, baselines, alert_score)

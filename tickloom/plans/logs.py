@@ -51,7 +51,7 @@ def log_retain_latest(
     max_size: int = logs.MAX_SIZE,
     slack: int = logs.TRIM_SLACK,
 ) -> DataFrame:
-    """Trim each stream to its newest ``max_size`` entries once it is over by more than ``slack``."""
+    """Trim each stream to its newest ``max_size`` entries once it is more than ``slack`` over."""
     return _trim(spark, data_dir, output_dir, lambda log: logs.retain_latest(log, max_size, slack))
 
 
@@ -84,7 +84,7 @@ def stream_log_read(
     max_files: int = FILES_PER_BATCH,
     follow: bool = False,
 ) -> DataFrame:
-    """Deliver the whole log to the group ``archive``, and what follows ``live_since`` to ``live``."""
+    """Deliver the whole log to the group ``archive``, and its later part to the group ``live``."""
     folder = output_folder(spark, output_dir)
     groups = {name: ConsumerGroup(spark, f"{folder}/groups/{name}") for name in ("archive", "live")}
     log = read_input(spark, data_dir, "stream_log")

@@ -8,7 +8,8 @@ LOG_SUMMARY_SQL = """
 SELECT stream_name, count(id_ms) AS length,
        first(id_ms || '-' || id_seq ORDER BY id_ms, id_seq) AS first_id,
        last(id_ms || '-' || id_seq ORDER BY id_ms, id_seq) AS last_id, 2000 AS max_size
-FROM (VALUES ('trades'), ('cn_stock')) expected(stream_name) FULL JOIN stream_log USING (stream_name)
+FROM (VALUES ('trades'), ('cn_stock')) expected(stream_name)
+FULL JOIN stream_log USING (stream_name)
 GROUP BY stream_name"""
 
 LOG_TAIL_SQL = f"""
@@ -16,7 +17,8 @@ SELECT (row_number() OVER (ORDER BY id_ms DESC, id_seq DESC))::INT AS position,
 FROM {STOCK_ENTRIES} QUALIFY position <= 100"""
 
 LOG_PENDING_SQL = f"""
-SELECT stream_name, id_ms, id_seq, coalesce(reached > [id_ms, id_seq], false) AS passed_over, payload
+SELECT stream_name, id_ms, id_seq,
+       coalesce(reached > [id_ms, id_seq], false) AS passed_over, payload
 FROM {_PENDING}
 LEFT JOIN (SELECT stream_name, max([id_ms, id_seq]) AS reached FROM log_acks GROUP BY 1)
     USING (stream_name)"""

@@ -129,4 +129,5 @@ def _stored_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     books.seed(read_input(spark, data_dir, "book_snapshots"))
     trades = warehouse.trade_table(spark, folder)
     trades.seed(with_trade_date(read_input(spark, data_dir, "agg_trades")))
-    return inventory.data_files(books, "book").unionByName(inventory.data_files(trades, "agg_trades"))
+    book_files = inventory.data_files(books, "book")
+    return book_files.unionByName(inventory.data_files(trades, "agg_trades"))

@@ -4,10 +4,11 @@
 def _readable(size: str) -> str:
     def shown(power: int, unit: str) -> str:
         hundredths = f"(({size}::HUGEINT * 200 + {1024**power}) // {2 * 1024**power})"
-        return f"{hundredths} // 100 || '.' || lpad(({hundredths} % 100)::VARCHAR, 2, '0') || ' {unit}'"
+        decimals = f"lpad(({hundredths} % 100)::VARCHAR, 2, '0')"
+        return f"{hundredths} // 100 || '.' || {decimals} || ' {unit}'"
 
     larger = reversed(list(enumerate(("KiB", "MiB", "GiB", "TiB", "PiB", "EiB"), 1)))
-    cases = " ".join(f"WHEN {size} >= {1024**power} THEN {shown(power, unit)}" for power, unit in larger)
+    cases = " ".join(f"WHEN {size} >= {1024**n} THEN {shown(n, unit)}" for n, unit in larger)
     return f"CASE {cases} ELSE {shown(0, 'B')} END"
 
 

@@ -19,7 +19,8 @@ _BOARDS = f"""(
     SELECT *, (row_number() OVER (PARTITION BY fetched_at ORDER BY amt DESC, symbol))::INT AS rank
     FROM {_AMOUNTS} WHERE ends_with(symbol, 'USDT') AND amt IS NOT NULL QUALIFY rank <= 100)"""
 
-_TYPED = f"""symbol, {numeral("last_price")} AS last_price, {numeral("price_change_percent")} AS ret,
+_TYPED = f"""symbol,
+    {numeral("last_price")} AS last_price, {numeral("price_change_percent")} AS ret,
     {numeral("weighted_avg_price")} AS vwap, {numeral("open_price")} AS open,
     {numeral("high_price")} AS high, {numeral("low_price")} AS low, amt,
     {clock_text("open_time", "%Y-%m-%d %H:%M:%S")} AS open_time,

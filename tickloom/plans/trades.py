@@ -96,7 +96,8 @@ def latest_trades_from_log(
 ) -> DataFrame:
     """Report the valid trades among the newest log entries. Only those entries are parsed."""
     newest = logs.tail(read_input(spark, data_dir, "stream_log"), TRADE_STREAM, limit)
-    valid = accepted(trades.decode_trades(newest)).select("position", "id_ms", "id_seq", *TRADES.names)
+    columns = ["position", "id_ms", "id_seq", *TRADES.names]
+    valid = accepted(trades.decode_trades(newest)).select(columns).orderBy("position").limit(limit)
     path = f"{output_folder(spark, output_dir)}/latest_logged_trades"
     return publish_report(display.with_http_times(valid), path)
 
@@ -130,7 +131,8 @@ def trade_statistics(
     now: datetime = REPORT_TIME,
 ) -> DataFrame:
     """Mean price, volume, count and price range of the last minutes, for some or all symbols."""
-    return trades.trailing_statistics(read_input(spark, data_dir, "agg_trades"), now, intervals, symbols)
+    stored = read_input(spark, data_dir, "agg_trades")
+    return trades.trailing_statistics(stored, now, intervals, symbols)
 
 
 def rolling_trade_statistics(

@@ -45,7 +45,8 @@ LATEST_TRADES_FROM_LOG_SQL = f"""
 WITH newest AS (SELECT (row_number() OVER (ORDER BY id_ms DESC, id_seq DESC))::INT AS position, *
                 FROM {TRADE_ENTRIES} QUALIFY position <= 100)
 SELECT {_WITH_HTTP_TIMES}
-FROM (SELECT position, id_ms, id_seq, {TRADE_COLUMNS} FROM {read_trades("newest")} WHERE is_valid)"""
+FROM (SELECT position, id_ms, id_seq, {TRADE_COLUMNS}
+      FROM {read_trades("newest")} WHERE is_valid)"""
 
 FORMAT_TRADES_SQL = f"""
 SELECT {_WITH_HTTP_TIMES}

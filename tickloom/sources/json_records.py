@@ -46,7 +46,8 @@ def publish_report(rows: DataFrame, path: str) -> DataFrame:
 def write_json_record(spark: SparkSession, path: str, schema: StructType, record: dict) -> None:
     """Make one small record, such as a model, the content of the JSON table at ``path``."""
     parsed = F.from_json(F.lit(json.dumps(record)), schema).alias("record")
-    json_table(spark, path, schema).replace(spark.range(0, 1, 1, 1).select(parsed).select("record.*"))
+    row = spark.range(1, numPartitions=1).select(parsed).select("record.*")
+    json_table(spark, path, schema).replace(row)
 
 
 def read_json_record(spark: SparkSession, path: str, schema: StructType) -> dict | None:

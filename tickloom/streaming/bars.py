@@ -77,8 +77,8 @@ def windowed_bars(trades: DataFrame, interval: str, patience: str) -> DataFrame:
     In append mode each bar is emitted once, when a trade more than ``patience`` past its end has
     been seen. Trades that fall further behind than that may be ignored, which bounds the state.
     """
-    length_ms, offset_ms = fixed_grid(interval)
-    window = F.window("trade_time", f"{length_ms} milliseconds", startTime=f"{offset_ms} milliseconds")
+    length, offset = (f"{ms} milliseconds" for ms in fixed_grid(interval))
+    window = F.window("trade_time", length, startTime=offset)
     return merge_bars(as_bars(distinct_within(trades, patience)), window).select(
         "symbol",
         F.col("window.start").alias("bar_start"),

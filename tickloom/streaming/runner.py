@@ -77,7 +77,7 @@ def wait_for(*queries: StreamingQuery) -> None:
                     return
         deadline = time.monotonic() + STOP_GRACE_SECONDS
         for query in queries:
-            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
                 time.sleep(0.05)
             query.stop()
     finally:

@@ -15,7 +15,11 @@ ALERTS = schema(stream_name=STRING, id_ms=LONG, id_seq=LONG, deadline_ms=LONG, d
 
 
 def keep_timeout_alerts(
-    log: DataFrame, acks: DataFrame, path: str, timeout_ms: int = ACK_TIMEOUT_MS, follow: bool = False
+    log: DataFrame,
+    acks: DataFrame,
+    path: str,
+    timeout_ms: int = ACK_TIMEOUT_MS,
+    follow: bool = False,
 ) -> LiveTable:
     """One alert for each entry without a timely acknowledgement, once the log passes its deadline.
 
@@ -35,7 +39,8 @@ def keep_timeout_alerts(
 
     def update(batch: DataFrame, load: str) -> None:
         logged_ms, days = batch.agg(
-            F.max(F.when(F.col("is_logged"), F.col("id_ms"))), F.collect_set(day).cast("array<string>")
+            F.max(F.when(F.col("is_logged"), F.col("id_ms"))),
+            F.collect_set(day).cast("array<string>"),
         ).first()
         before_ms = clock.read()
         now_ms = later(before_ms, logged_ms)

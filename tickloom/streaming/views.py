@@ -63,9 +63,10 @@ def keep_window_statistics(
 ) -> LiveTable:
     """Each symbol's trade statistics over the ``minutes`` before every whole minute."""
     price, quantity = F.col("price"), F.col("quantity")
+    minute_ms = period_start_ms("trade_time", MINUTE_MS)
     singles = trades.filter(is_finite(price) & is_finite(quantity)).select(
         "symbol",
-        F.timestamp_millis(period_start_ms("trade_time", MINUTE_MS) + MINUTE_MS).alias("window_end"),
+        F.timestamp_millis(minute_ms + MINUTE_MS).alias("window_end"),
         price.alias("price_sum"),
         quantity.alias("volume"),
         F.lit(1).alias("trade_count"),
