@@ -14,7 +14,7 @@ from tickloom.schemas import LEVEL_COLUMNS, STRING, TICKER_POLLS
 
 FILES = 3
 OPENING_MS = NOW_MS - DAY_MS + 90 * MINUTE_MS
-PAIRS = ["BTCUSDT"] * 4 + ["ETHUSDT", "btcusdt", "ETHUSDC", "币安USDT", "ETHUSDT_240329", ""]
+PAIRS = ["BTCUSDT"] * 4 + ["ETHUSDT", "btcusdt", "ETHUSDC", "星云USDT", "ETHUSDT_240329", ""]
 STOCKS = ["740000.SH"] * 4 + ["750001.SZ", "750001.sz", " 750001.SZ", "123", ""]
 SERVERS = ["x-0-1-0", "x-1-0-0", "1-01-z", "x-2-2-0", "spare-node-b", "loadbox", ""]
 CHANGE_TYPES = ["subscribe"] * 4 + ["unsubscribe"] * 2 + ["Subscribe", None]

@@ -11,13 +11,14 @@ from tickloom.functions.times import DAY_MS, MINUTE_MS
 from tickloom.plans import bars, futures, logs, tickers
 from tickloom.schemas import LONG, STRING, TRADES, schema
 from tickloom.sources.table import Table
+from tickloom.streaming.counted import CountedTrades
 
 
 @pytest.mark.parametrize(
     ("name", "table"),
     [
         ("stream_kline_bars", "_counted"),
-        ("stream_leaderboard", "live_leaderboard"),
+        ("stream_leaderboard", "_counted"),
         ("stream_liquidation_cascades", "_counted"),
         ("stream_ack_timeouts", "ack_alerts"),
         ("stream_trade_statistics", "live_trade_statistics"),
@@ -68,6 +69,11 @@ def test_the_leaderboard_forgets_what_has_left_its_window(spark, tmp_path, out):
     minutes = Table(spark, f"{out}/live_leaderboard/_minutes", schema(symbol=STRING, end_ms=LONG))
     assert values(minutes.read(), "end_ms") == [edge + MINUTE_MS, NOW_MS + MINUTE_MS]
 
+    add_files(data, agg_trades=[trade(6, NOW_MS + DAY_MS)])
+    assert values(tickers.stream_leaderboard(spark, data, out), "amt") == [10]
+    counted = CountedTrades(spark, f"{out}/live_leaderboard/_counted")
+    assert values(counted.table.read(), "agg_trade_id") == [3, 6]
+
 
 def test_a_late_liquidation_joins_two_cascades_across_midnight(spark, tmp_path, out):
     def order(ms):

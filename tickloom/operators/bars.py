@@ -41,6 +41,7 @@ INTERVALS = (*GRID_INTERVALS, WEEK, MONTH)
 FIRST_MONDAY_MS = 4 * DAY_MS
 
 PRICES = ["open", "high", "low", "close"]
+ORDERS = ["open_order", "close_order"]
 VOLUMES = ["volume", "quote_volume", "trade_count"]
 TAKER_VOLUMES = ["taker_buy_volume", "taker_buy_quote_volume"]
 
@@ -100,7 +101,7 @@ def grid_bars(trades: DataFrame, length_ms: int) -> DataFrame:
     """Bars of one length over distinct, priced trades, by ``symbol`` and ``start_ms``."""
     bars = merge_bars(as_bars(trades), period_start_ms("trade_time", length_ms).alias("start_ms"))
     # Whole bars do not overlap, so their starts order them, which is much cheaper to compare.
-    return bars.withColumns(dict.fromkeys(("open_order", "close_order"), F.col("start_ms")))
+    return bars.withColumns(dict.fromkeys(ORDERS, F.col("start_ms")))
 
 
 def fixed_grid(interval: str) -> tuple[int, int]:

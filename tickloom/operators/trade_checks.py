@@ -1,12 +1,12 @@
 """Find holes and bad ticks in the trade table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import floor_to
+from tickloom.functions.numbers import floor_div, floor_to
 from tickloom.functions.times import MINUTE_MS, period_start_ms
 from tickloom.operators.sequences import with_preceding
-from tickloom.operators.trades import is_priced, usable_trades
+from tickloom.operators.trades import is_priced
 from tickloom.schemas import TRADE_KEY
 from tickloom.sources.reuse import broadcast_if_small, spool
 
@@ -66,35 +66,27 @@ def _gap_neighbours(trades: DataFrame) -> DataFrame:
 def outliers(trades: DataFrame, tolerance: float = OUTLIER_TOLERANCE) -> DataFrame:
     """The trades whose price is off their minute's lower median by more than ``tolerance``.
 
-    Medians come from counts per price, which stay few however busy a minute is. Only the minutes
-    whose extremes are too far off are then matched with their trades.
+    A minute whose whole range is within the tolerance can hold none. So only the trades of the
+    few other minutes are shuffled and put in order.
     """
     keys = ["minute", "symbol"]
-    timed = trades.withColumn("minute", period_start_ms("trade_time", MINUTE_MS))
-    price, median = F.col("price"), F.col("median_price")
-    minute = Window.partitionBy(*keys)
-    reaches_half = 2 * F.sum("count").over(minute.orderBy(price)) >= F.sum("count").over(minute)
-    suspect_minutes = (
-        usable_trades(timed)
-        .groupBy(*keys, price)
-        .count()
-        .withColumn("reaches_half", reaches_half)
-        .groupBy(keys)
-        .agg(
-            F.min(F.when(F.col("reaches_half"), price)).alias("median_price"),
-            F.sum("count").alias("minute_trades"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-        )
-        .filter(F.col("minute_trades") >= FEWEST_JUDGED_TRADES)
-        .filter(F.greatest(F.col("high") - median, median - F.col("low")) > tolerance * median)
-        .drop("low", "high")
+    price, median, count = F.col("price"), F.col("median_price"), F.col("minute_trades")
+    minute = period_start_ms("trade_time", MINUTE_MS).alias("minute")
+    timed = trades.filter(is_priced()).select(minute, *TRADE_KEY, "trade_time", price)
+    is_wide = F.max(price) - F.min(price) > tolerance * F.min(price)
+    wide = timed.groupBy(keys).agg(is_wide.alias("is_wide")).filter("is_wide")
+    suspects = spool(timed.join(broadcast_if_small(wide), keys, "left_semi").distinct())
+
+    sizes = suspects.groupBy(keys).agg(F.count("*").alias("minute_trades"))
+    medians = (
+        with_preceding(suspects, keys, ["price", "agg_trade_id"], total={"cheaper": F.lit(1)})
+        .join(broadcast_if_small(sizes.filter(count >= FEWEST_JUDGED_TRADES)), keys)
+        .filter(F.col("cheaper") == floor_div(count - 1, 2))
+        .select(*keys, price.alias("median_price"), count)
     )
     deviation = (price / median - 1).alias("deviation")
     return (
-        timed.filter(is_priced())
-        .join(broadcast_if_small(suspect_minutes), keys)
+        suspects.join(broadcast_if_small(medians), keys)
         .filter(F.abs(price - median) > tolerance * median)
-        .select(*TRADE_KEY, "trade_time", price, median, deviation, "minute_trades")
-        .distinct()
+        .select(*TRADE_KEY, "trade_time", price, median, deviation, count)
     )

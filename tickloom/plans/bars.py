@@ -33,7 +33,8 @@ def kline_bars(
     """Write every symbol's bars at the exchange's intervals, from one minute to one month."""
     built = bars.interval_bars(read_input(spark, data_dir, "agg_trades"), intervals)
     # The interval is no partition: "1m" and "1M" are one folder where names ignore case.
-    table = Table(spark, f"{output_folder(spark, output_dir)}/kline_bars", built.schema)
+    path = f"{output_folder(spark, output_dir)}/kline_bars"
+    table = Table(spark, path, built.schema, sort_by=["bar_interval", *BAR_KEY])
     table.replace(built)
     return table.read()
 

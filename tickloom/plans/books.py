@@ -1,9 +1,10 @@
 """Jobs that store, show, check and measure the stock order books."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import book_metrics, books, display
-from tickloom.schemas import LONG, STRING
+from tickloom.schemas import LEVEL_COLUMNS, LONG, STRING
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
 from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
@@ -26,7 +27,8 @@ def book_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     table = warehouse.book_table(spark, folder, read_from=STRING, copies=LONG)
     table.seed(read_input(spark, data_dir, "book_snapshots"))
-    table.rewrite(lambda stored: table.clustered(books.distinct_snapshots(stored)))
+    by_content = F.xxhash64(*LEVEL_COLUMNS)
+    table.rewrite(lambda stored: table.clustered(books.distinct_snapshots(stored), by_content))
     return table.read()
 
 

@@ -11,7 +11,8 @@ from tickloom.sources.table import Table
 def trade_table(spark: SparkSession, folder: str, **extra: DataType) -> Table:
     """Trades by UTC day, sorted so that a scan for one symbol skips most of each file."""
     columns = schema(schemas.TRADES, **extra, trade_date=schemas.DATE)
-    return Table(spark, f"{folder}/agg_trades", columns, "trade_date", ["symbol", "trade_time"])
+    order = ["symbol", "trade_time", "agg_trade_id"]
+    return Table(spark, f"{folder}/agg_trades", columns, "trade_date", order)
 
 
 def book_table(spark: SparkSession, folder: str, **extra: DataType) -> Table:

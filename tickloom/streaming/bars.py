@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE_MS, period_start_ms
 from tickloom.operators.bars import PRICES, TAKER_VOLUMES, VOLUMES, as_bars, fixed_grid, merge_bars
-from tickloom.operators.trades import is_priced, with_trade_date
-from tickloom.schemas import BOOLEAN, DATE, LONG, STRING, TRADE_KEY, TRADES, schema
-from tickloom.sources.reuse import cached
+from tickloom.operators.trades import TRADE_DETAILS, is_priced, with_trade_date
+from tickloom.schemas import BOOLEAN, TRADE_KEY, TRADES, schema
 from tickloom.sources.table import Table
 from tickloom.streaming.clock import Clock, days_awaiting, later
+from tickloom.streaming.counted import CountedTrades
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 GRACE_MS = MINUTE_MS
-COUNTED = schema(symbol=STRING, agg_trade_id=LONG, start_ms=LONG, trade_date=DATE)
 
 
 def keep_minute_bars(
@@ -27,12 +26,10 @@ def keep_minute_bars(
     """
     spark = trades.sparkSession
     open_ms = MINUTE_MS + grace_ms
-    start_ms = period_start_ms("trade_time", MINUTE_MS)
+    bar_start = F.timestamp_millis(period_start_ms("trade_time", MINUTE_MS))
     deadline_ms = F.unix_millis("bar_start") + open_ms
     is_late = F.unix_millis("event_time") >= deadline_ms
-    placed = with_trade_date(trades).withColumns(
-        {"start_ms": start_ms, "bar_start": F.timestamp_millis(start_ms)}
-    )
+    placed = with_trade_date(trades).withColumn("bar_start", bar_start)
 
     def merged(parts: DataFrame) -> DataFrame:
         return merge_bars(parts, "bar_start", "trade_date")
@@ -40,24 +37,20 @@ def keep_minute_bars(
     columns = schema(merged(as_bars(placed)).schema, is_closed=BOOLEAN)
     bars = Table(spark, f"{folder}/minute_bars", columns, "trade_date", ["symbol", "bar_start"])
     late = Table(spark, f"{folder}/late_trades", TRADES)
-    counted = Table(spark, f"{bars.path}/_counted", COUNTED, "trade_date", ["start_ms"])
+    counted = CountedTrades(spark, f"{bars.path}/_counted")
     clock = Clock(spark, f"{bars.path}/_clock")
 
     def update(batch: DataFrame, load: str) -> None:
         counts = is_priced() & ~is_late
         sent_ms, earliest_ms, days = batch.agg(
             F.max(F.unix_millis("event_time")),
-            F.min(F.when(counts, F.col("start_ms"))),
+            F.min(F.when(counts, F.unix_millis("trade_time"))),
             F.collect_set(F.when(counts, F.col("trade_date"))).cast("array<string>"),
         ).first()
         before_ms = clock.read()
         now_ms = later(before_ms, sent_ms)
         late.append(batch.filter(is_priced() & is_late), load)
-
-        # A copy lies in the same minute as its original, so older files need not be read.
-        known = counted.read(days).filter(F.col("start_ms") >= F.lit(earliest_ms))
-        on_time = batch.filter(counts).drop("event_type", "event_time").dropDuplicates(TRADE_KEY)
-        with cached(on_time.join(known, TRADE_KEY, "left_anti")) as fresh:
+        with counted.counting(batch.filter(counts), earliest_ms, load) as fresh:
 
             def with_fresh(stored: DataFrame) -> DataFrame:
                 parts = stored.drop("is_closed")
@@ -65,7 +58,6 @@ def keep_minute_bars(
                 return bars.clustered(current.withColumn("is_closed", deadline_ms <= F.lit(now_ms)))
 
             bars.rewrite(with_fresh, days_awaiting(bars, before_ms, open_ms).union(days), load)
-            counted.append(fresh, load)
         clock.set(now_ms)
 
     return LiveTable(bars, for_each_batch(placed, update, f"{bars.path}/_checkpoint", follow))
@@ -79,7 +71,14 @@ def windowed_bars(trades: DataFrame, interval: str, patience: str) -> DataFrame:
     """
     length, offset = (f"{ms} milliseconds" for ms in fixed_grid(interval))
     window = F.window("trade_time", length, startTime=offset)
-    return merge_bars(as_bars(distinct_within(trades, patience)), window).select(
+    # Copies are merged by an aggregate, which unlike dropDuplicates starts before the shuffle.
+    distinct = (
+        trades.filter(is_priced())
+        .withWatermark("trade_time", patience)
+        .groupBy(*TRADE_KEY, window)
+        .agg(*[F.max(name).alias(name) for name in TRADE_DETAILS])
+    )
+    return merge_bars(as_bars(distinct), "window").select(
         "symbol",
         F.col("window.start").alias("bar_start"),
         F.col("window.end").alias("bar_end"),
@@ -87,9 +86,3 @@ def windowed_bars(trades: DataFrame, interval: str, patience: str) -> DataFrame:
         *VOLUMES,
         *TAKER_VOLUMES,
     )
-
-
-def distinct_within(trades: DataFrame, patience: str) -> DataFrame:
-    """Each priced trade of a stream once, for trades at most ``patience`` behind the newest."""
-    watched = trades.filter(is_priced()).withWatermark("trade_time", patience)
-    return watched.dropDuplicates([*TRADE_KEY, "trade_time"])

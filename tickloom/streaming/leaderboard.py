@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY_MS
-from tickloom.operators.bars import PRICES, as_bars, bar_totals
+from tickloom.functions.times import DAY_MS, MINUTE_MS, period_start_ms
+from tickloom.operators.bars import ORDERS, PRICES, as_bars, bar_totals
 from tickloom.operators.tickers import (
     BOARD_SIZE,
     QUOTE_ASSET,
@@ -13,14 +13,12 @@ from tickloom.operators.tickers import (
     top_by_exact_value,
     with_exact_value,
 )
-from tickloom.sources.reuse import cached
+from tickloom.operators.trades import is_priced, traded_between
 from tickloom.sources.table import Table
-from tickloom.streaming.bars import distinct_within
 from tickloom.streaming.clock import later
+from tickloom.streaming.counted import CountedTrades
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
-MINUTE_KEY = ["symbol", "end_ms"]
-
 
 def keep_leaderboard(
     trades: DataFrame,
@@ -31,46 +29,49 @@ def keep_leaderboard(
 ) -> LiveTable:
     """The leaders of the 24 hours that end with the minute of the newest trade.
 
-    Spark keeps one total per symbol and minute. Its watermark trails by the window's length, so it
-    releases exactly what has left the window and loses no trade that could still count.
+    Each batch is merged into one total per symbol and minute. Minutes that have left the window
+    are dropped, and trades from before it are not even shuffled.
     """
-    counted = distinct_within(quoted_in(trades, quote_asset), "24 hours")
-    singles = with_exact_value(as_bars(counted)).select(
-        "symbol", "trade_time", *PRICES, "open_order", "close_order", "exact_value"
-    )
-    changing_minutes = (
-        singles.groupBy("symbol", F.window("trade_time", "1 minute"))
-        .agg(*bar_totals(singles), exact_value_total())
-        .withColumn("end_ms", F.unix_millis("window.end"))
-        .drop("window")
-    )
-    minutes = Table(trades.sparkSession, f"{path}/_minutes", changing_minutes.schema)
-    board = Table(trades.sparkSession, path, _leaders(minutes.read(), 0, size).schema)
+    spark = trades.sparkSession
+    minute_end = (period_start_ms("trade_time", MINUTE_MS) + MINUTE_MS).alias("end_ms")
+
+    def as_minutes(distinct: DataFrame) -> DataFrame:
+        singles = with_exact_value(as_bars(distinct))
+        return singles.select("symbol", minute_end, *PRICES, *ORDERS, "exact_value")
+
+    eligible = quoted_in(trades, quote_asset).filter(is_priced())
+    minutes = Table(spark, f"{path}/_minutes", as_minutes(eligible).schema)
+    board = Table(spark, path, _leaders(minutes.read(), 0, size).schema)
+    counted = CountedTrades(spark, f"{path}/_counted")
 
     def update(batch: DataFrame, load: str) -> None:
-        with cached(batch) as changed:
-            if (newest_ms := _last_end_ms(changed)) is None:
-                return
-            end_ms = later(newest_ms, _last_end_ms(minutes.read()))
+        earliest_ms, newest_ms = batch.agg(
+            F.min(F.unix_millis("trade_time")), F.max(minute_end)
+        ).first()
+        if newest_ms is None:
+            return
+        end_ms = later(newest_ms, minutes.read().agg(F.max("end_ms")).first()[0])
+        start_ms = end_ms - DAY_MS
+        in_window = batch.filter(traded_between(start_ms, end_ms))
+        with counted.counting(in_window, earliest_ms, load) as fresh:
 
-            def in_window(stored: DataFrame) -> DataFrame:
-                current = stored.join(changed, MINUTE_KEY, "left_anti").unionByName(changed)
-                return current.filter(F.col("end_ms") > end_ms - DAY_MS)
+            def with_fresh(stored: DataFrame) -> DataFrame:
+                parts = stored.filter(F.col("end_ms") > start_ms).union(as_minutes(fresh))
+                return _totals(parts, "symbol", "end_ms")
 
-            minutes.rewrite(in_window, load=load)
+            minutes.rewrite(with_fresh, load=load)
         board.replace(_leaders(minutes.read(), end_ms, size), load)
+        counted.forget_days_before(start_ms)
 
-    query = for_each_batch(changing_minutes, update, f"{path}/_checkpoint", follow, "update")
-    return LiveTable(board, query)
+    return LiveTable(board, for_each_batch(eligible, update, f"{path}/_checkpoint", follow))
 
 
-def _last_end_ms(minutes: DataFrame) -> int | None:
-    return minutes.agg(F.max("end_ms")).first()[0]
+def _totals(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(*bar_totals(parts), exact_value_total())
 
 
 def _leaders(minutes: DataFrame, end_ms: int, size: int) -> DataFrame:
-    totals = minutes.groupBy("symbol").agg(*bar_totals(minutes), exact_value_total())
-    return top_by_exact_value(totals, size).select(
+    return top_by_exact_value(_totals(minutes, "symbol"), size).select(
         "rank",
         "symbol",
         F.col("close").alias("last_price"),

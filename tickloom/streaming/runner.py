@@ -35,11 +35,7 @@ class LiveTable:
 
 
 def for_each_batch(
-    stream: DataFrame,
-    write: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    follow: bool = False,
-    output_mode: str = "append",
+    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, follow: bool
 ) -> StreamingQuery:
     """Call ``write(batch, load)`` for every batch, trying a failed one three times in all.
 
@@ -59,7 +55,7 @@ def for_each_batch(
                 time.sleep(RETRY_DELAY_SECONDS)
         return write(batch, load)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(attempt_batch)
+    writer = stream.writeStream.foreachBatch(attempt_batch)
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
