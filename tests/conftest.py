@@ -1,14 +1,12 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.rough_market import write_rough_market
-from tickloom.operators.sequences import SLICE_ROWS_SETTING
+from tests.settings import AS_IF_LARGE, settings
 from tickloom.session import build_session
-from tickloom.sources.reuse import BROADCAST_ROWS_SETTING
 from tickloom.streaming import runner
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -48,23 +46,10 @@ def rough_market(tmp_path_factory):
     return write_rough_market(tmp_path_factory.mktemp("rough"))
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large tables: groups are sliced, and no join side is small."""
-    with settings(spark, {SLICE_ROWS_SETTING: "10", BROADCAST_ROWS_SETTING: "0"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.conftest import settings
+from tests.settings import settings
 from tickloom.operators import trades as trade_operators
 from tickloom.plans import books, futures, ingest, subscriptions, tickers
 from tickloom.sources.inputs import read_input

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import settings
 from tests.samples import dataframe, values
+from tests.settings import settings
 from tickloom.operators.ranking import only_page, top_per_group, with_pages
 from tickloom.operators.sequences import (
     has_hot_group,

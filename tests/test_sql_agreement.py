@@ -1,11 +1,13 @@
 """Every job that SQL can state returns what its statement returns."""
 
-import importlib
+import importlib.util
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_agrees
+from tests.settings import AS_IF_LARGE
 from tickloom.cli import jobs
 from tickloom.plans import ingest_sql, storage_sql
 
@@ -37,19 +39,44 @@ def stated_jobs():
 STATED = stated_jobs()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_rough_tables_in_slices_and_shuffled_batches(spark, rough_market, as_if_large, name):
+def check(spark, folder, name, in_batches):
     job, (statement, left_out) = jobs()[name], STATED[name]
-    is_batched = "max_files" in inspect.signature(job).parameters
-    options = {"max_files": 1} if is_batched and name not in NEEDS_ORDERED_BATCHES else {}
-    assert_agrees(job(spark, rough_market, **options).drop(*left_out), rough_market, statement)
+    takes_batches = "max_files" in inspect.signature(job).parameters
+    is_batched = in_batches and takes_batches and name not in NEEDS_ORDERED_BATCHES
+    result = job(spark, folder, **({"max_files": 1} if is_batched else {})).drop(*left_out)
+    assert_agrees(result, folder, statement)
+
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
+
+
+def checks_ahead(request, *arguments, in_batches):
+    """Run the selected checks side by side, since jobs this small each keep one core busy."""
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(check, *arguments, name, in_batches) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def rough_checks(request, spark, rough_market):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    yield from checks_ahead(request, session, rough_market, in_batches=True)
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, small_market):
+    yield from checks_ahead(request, spark, small_market, in_batches=False)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_market, name):
-    statement, left_out = STATED[name]
-    result = jobs()[name](spark, small_market).drop(*left_out)
-    assert_agrees(result, small_market, statement)
+def test_on_rough_tables_in_slices_and_shuffled_batches(rough_checks, name):
+    rough_checks[name].result()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan]
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()

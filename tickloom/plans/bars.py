@@ -71,8 +71,8 @@ def kline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     kept = warehouse.trade_table(spark, f"{path}/_logged")
     kept.append_absent(trades.with_trade_date(new), TRADE_KEY)
 
-    touched = broadcast_if_small(bars.in_hours(new).select(*BAR_KEY, "bar_date").distinct())
-    days = table.partitions_of(touched)
+    touched = broadcast_if_small(bars.in_hours(new).select(BAR_KEY).distinct())
+    days = table.partitions_of(bars.in_hours(new))
     from_logs = kept.read(days).drop("trade_date").withColumn("is_new", F.lit(True))
     all_trades = bars.in_hours(stored.unionByName(from_logs))
     rebuilt = bars.hourly_bars(all_trades.join(touched, BAR_KEY, "left_semi"))
