@@ -9,7 +9,7 @@ import math
 import random
 
 from tests.samples import NOW_MS, ack, add_files, at, book, book_event, entry, trade, trade_event
-from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from tickloom.functions.times import DAY_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from tickloom.schemas import LEVEL_COLUMNS, STRING, TICKER_POLLS
 
 FILES = 3
@@ -19,7 +19,7 @@ STOCKS = ["740000.SH"] * 4 + ["750001.SZ", "750001.sz", " 750001.SZ", "123", ""]
 SERVERS = ["x-0-1-0", "x-1-0-0", "1-01-z", "x-2-2-0", "spare-node-b", "loadbox", ""]
 CHANGE_TYPES = ["subscribe"] * 4 + ["unsubscribe"] * 2 + ["Subscribe", None]
 JUNK = [None, "", "NaN", "1,204.5", " 7 ", "+7", "1d", "0x1p3", "1e999", "true", 5.0, 12, True]
-JUNK += [[], [1, 2], {"k": 1}, -1, 10**16, str(2**63), "1.5e1", ".5"]
+JUNK += [[], [1, 2], {"k": 1}, -1, 10**16, str(2**63), "1.5e1", ".5", 0, LATEST_MS]
 
 
 def write_rough_market(folder, seed=7):
@@ -63,7 +63,7 @@ def _trades(rng):
     anchors = [NOW_MS - days * DAY_MS for days in (0, 0, 1, 4, 7, 40)] + [NOW_MS - 3 * HOUR_MS]
     rows = []
     for symbol, trade_id in sorted({(rng.choice(PAIRS), rng.randint(1, 400)) for _ in range(800)}):
-        ms = _near(rng, *anchors)
+        ms = _near(rng, *anchors) + rng.choice([0, 0, 0, 0.001, 0.75])
         price = rng.choice([10.0, 10.005, 10.125, 10.015, 10.02, 10.7, 9.123456785, 0.000000004])
         quantity = rng.choice([1.0, 0.1, 0.00005, 2.5, 1234.56789])
         if rng.random() < 0.1:
@@ -73,6 +73,9 @@ def _trades(rng):
         side = rng.random() < 0.5
         details = {"event_time": sent, "is_buyer_maker": side}
         rows.append(trade(trade_id, ms, price, quantity, symbol, **details))
+    # Quote volumes just within 64 bits, just beyond them, and one that doubles would sum to 0.99.
+    rows += [trade(1, NOW_MS - 5, price, 1e9, f"{price:.0f}USDT") for price in (9.2e9, 9.3e9)]
+    rows += [trade(number, NOW_MS - 5, 0.1, 1.0, "DIMEUSDT") for number in range(10)]
     return rows + rng.sample(rows, 40) + [rows[len(rows) // 3]] * 150
 
 
@@ -85,6 +88,8 @@ def _books(rng):
         row |= {"host_name": rng.choice(SERVERS), "read_from": rng.choice(SERVERS)}
         row["bid_price1"] = rng.choice([10.0, 10.005, 10.01, 10.02, 10.03])
         row["bid_size1"] = rng.choice([0.5, 2.5, 300.0, 1.2e7])
+        if rng.random() < 0.03:
+            row["long_timestamp"] = rng.choice([-5, ms * 1_000])
         if rng.random() < 0.4:
             broken = [None, math.nan, math.inf, 0.0, -1.0, 0.00001, 1.005, 25e9]
             row[rng.choice(LEVEL_COLUMNS)] = rng.choice(broken)

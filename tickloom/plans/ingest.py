@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators import books, logs, trades
 from tickloom.operators.events import screen_any_frames, screen_trade_frames
@@ -18,7 +17,7 @@ from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming import consumers
 from tickloom.streaming.producers import log_frames, start_producer
-from tickloom.streaming.runner import wait_for
+from tickloom.streaming.runner import Run, wait_for
 
 BOOK_CONTENT = [name for name in BOOKS.names if name != "host_name"]
 
@@ -261,8 +260,8 @@ def _append_up_to(last_id: logs.EntryId | None, entries: DataFrame, table: Table
 
 
 def _consume_behind(
-    producer: StreamingQuery,
-    start_consumer: Callable[[DataFrame, str, bool], StreamingQuery],
+    producer: Run,
+    start_consumer: Callable[[DataFrame, str, bool], Run],
     spark: SparkSession,
     folder: str,
     max_files: int,

@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.books import flatten_books
 from tickloom.operators.logs import acknowledgements, of_stream
@@ -15,7 +14,7 @@ from tickloom.schemas import STOCK_STREAM, TRADE_STREAM
 from tickloom.sources import warehouse
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
-from tickloom.streaming.runner import LiveTable, for_each_batch
+from tickloom.streaming.runner import LiveTable, Run, for_each_batch
 
 
 def with_host_name(books: DataFrame, host_name: str | None = None) -> DataFrame:
@@ -23,7 +22,7 @@ def with_host_name(books: DataFrame, host_name: str | None = None) -> DataFrame:
     return books.withColumn("host_name", F.lit(host_name or socket.gethostname() or "localhost"))
 
 
-def start_trade_consumer(log: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
+def start_trade_consumer(log: DataFrame, folder: str, follow: bool = False) -> Run:
     """Keep appending the valid trades of the log to the trade table, late and repeated ones too."""
     table = warehouse.trade_table(log.sparkSession, folder)
     entries = of_stream(log, TRADE_STREAM)
@@ -36,7 +35,7 @@ def start_book_consumer(
     follow: bool = False,
     host_name: str | None = None,
     zone: str = "UTC",
-) -> StreamingQuery:
+) -> Run:
     """Keep appending the valid books of the log to the book table, late and repeated ones too."""
 
     def decode(batch: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def _start_consumer(
     table: Table,
     folder: str,
     follow: bool,
-) -> StreamingQuery:
+) -> Run:
     quarantine = warehouse.entry_quarantine(table.spark, folder, name)
     acks = warehouse.ack_table(table.spark, folder)
 

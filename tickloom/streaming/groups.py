@@ -4,12 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.logs import entry_id
 from tickloom.schemas import LOG, LONG, STRING, schema
 from tickloom.sources.table import Table
-from tickloom.streaming.runner import for_each_batch
+from tickloom.streaming.runner import Run, for_each_batch
 
 START = schema(stream_name=STRING, after=schema(id_ms=LONG, id_seq=LONG))
 
@@ -37,7 +36,7 @@ class ConsumerGroup:
         """
         self._start.seed(log.groupBy("stream_name").agg(F.max(entry_id()).alias("after")))
 
-    def start_delivery(self, log: DataFrame, follow: bool = False) -> StreamingQuery:
+    def start_delivery(self, log: DataFrame, follow: bool = False) -> Run:
         """Deliver the entries of a log stream that the group has not had yet."""
         is_due = F.col("after").isNull() | (entry_id() > F.col("after"))
         due = log.join(self._start.read(), "stream_name", "left").filter(is_due)

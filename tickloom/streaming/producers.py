@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.logs import as_entries, last_id, of_stream
 from tickloom.operators.payloads import accepted, rejected
 from tickloom.sources import warehouse
 from tickloom.sources.reuse import cached
-from tickloom.streaming.runner import for_each_batch
+from tickloom.streaming.runner import Run, for_each_batch
 
 
 def log_frames(screened: DataFrame, stream_name: str, folder: str, load: str = "") -> None:
@@ -37,7 +36,7 @@ def start_producer(
     stream_name: str,
     folder: str,
     follow: bool = False,
-) -> StreamingQuery:
+) -> Run:
     """Keep screening a stream of frames and appending them to the log."""
     return for_each_batch(
         frames,

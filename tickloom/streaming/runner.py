@@ -21,72 +21,84 @@ STOP_GRACE_SECONDS = 60
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Run:
+    """A started query. It ends when it has caught up with its input, unless it ``follows``."""
+
+    query: StreamingQuery
+    follows: bool
+
+    def stop(self) -> None:
+        """Stop once the running batch is done. One that takes too long is cut off and replayed."""
+        deadline = time.monotonic() + STOP_GRACE_SECONDS
+        while self.query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.05)
+        self.query.stop()
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """A table and the running query that keeps it current."""
+    """A table and the run that keeps it current."""
 
     table: Table
-    query: StreamingQuery
+    run: Run
 
     def result(self) -> DataFrame:
-        """The table's rows once the query has ended."""
-        wait_for(self.query)
+        """The table's rows once the run has ended."""
+        wait_for(self.run)
         return self.table.read()
 
 
 def for_each_batch(
     stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, follow: bool
-) -> StreamingQuery:
+) -> Run:
     """Call ``write(batch, load)`` for every batch, trying a failed one three times in all.
 
     ``load`` is the same whenever a batch is retried or replayed, and differs between all others.
-    Tables skip a load that they already hold, so each batch takes effect exactly once. The query
-    ends when it has caught up with its input, or with ``follow`` waits for more.
+    Tables skip a load that they already hold, so each batch takes effect exactly once.
     """
 
     def attempt_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = f"{query_id}_{batch_id}"
-        for _ in range(WRITE_ATTEMPTS - 1):
+        for attempt in range(1, WRITE_ATTEMPTS + 1):
             try:
-                return write(batch, load)
+                write(batch, f"{query_id}_{batch_id}")
+                return
             except Exception:
+                if attempt == WRITE_ATTEMPTS:
+                    raise
                 logger.warning("batch %d failed and will be tried again", batch_id, exc_info=True)
                 time.sleep(RETRY_DELAY_SECONDS)
-        return write(batch, load)
 
-    writer = stream.writeStream.foreachBatch(attempt_batch)
+    writer = stream.writeStream.foreachBatch(attempt_batch).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return Run(writer.trigger(**trigger).start(), follow)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until the queries end, one fails, or the process is told to stop; then stop them all.
+def wait_for(*runs: Run) -> None:
+    """Wait until the runs end, and stop them all if one fails.
 
-    On SIGINT or SIGTERM a running batch gets a minute to finish. One that is cut off is replayed
-    at the next start.
+    SIGINT or SIGTERM is the regular end of runs that follow. It aborts other runs like any
+    program, so that a half-read input is never taken for a result.
     """
     try:
-        with _stop_requests() as asked_to_stop:
+        with _stop_requests(listen=any(run.follows for run in runs)) as asked_to_stop:
             while not asked_to_stop.is_set():
-                if all([query.awaitTermination(0.5) for query in queries]):
+                if all([run.query.awaitTermination(0.5) for run in runs]):
                     return
-        deadline = time.monotonic() + STOP_GRACE_SECONDS
-        for query in queries:
-            while query.status["isTriggerActive"] and time.monotonic() < deadline:
-                time.sleep(0.05)
-            query.stop()
+        for run in runs:
+            run.stop()
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        for run in runs:
+            if run.query.isActive:
+                run.query.stop()
 
 
 @contextmanager
-def _stop_requests() -> Iterator[threading.Event]:
+def _stop_requests(listen: bool) -> Iterator[threading.Event]:
     asked = threading.Event()
     is_main = threading.current_thread() is threading.main_thread()
-    signals = (signal.SIGINT, signal.SIGTERM) if is_main else ()
+    signals = (signal.SIGINT, signal.SIGTERM) if listen and is_main else ()
     earlier = {number: signal.signal(number, lambda *_: asked.set()) for number in signals}
     try:
         yield asked
