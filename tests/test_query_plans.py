@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.comparison import assert_agrees
 from tests.settings import settings
 from tickloom.operators import trades as trade_operators
-from tickloom.plans import books, futures, ingest, subscriptions, tickers
+from tickloom.plans import books, futures, ingest, subscriptions, tickers, trades
+from tickloom.plans.tickers_sql import TICKER_24H_SQL
 from tickloom.sources.inputs import read_input
 from tickloom.sources.reuse import spread
 
@@ -50,6 +52,13 @@ def test_the_day_ticker_scans_one_day_and_aggregates_hashed(spark, small_market)
     assert "Sort" not in plan
 
 
+def test_a_written_trade_table_is_pruned_to_the_days_asked_for(spark, small_market, out):
+    trades.trades_write(spark, small_market, out)
+    ticker = tickers.ticker_24h(spark, out)
+    assert re.search(r"PartitionFilters: \[[^]]*trade_date#\d+ >= 2024-03-04", plan_of(ticker))
+    assert_agrees(ticker, small_market, TICKER_24H_SQL)
+
+
 def test_stock_names_are_added_without_shuffling_books(spark, small_market):
     assert "Exchange hashpartitioning" not in plan_of(books.book_display(spark, small_market))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import dataframe, values
 from tests.settings import settings
-from tickloom.operators.ranking import only_page, top_per_group, with_pages
+from tickloom.operators.ranking import among_newest, only_page, top_per_group, with_pages
 from tickloom.operators.sequences import (
     has_hot_group,
     trailing_totals,
@@ -102,6 +102,11 @@ def test_a_huge_value_leaves_no_trace_in_later_totals(spark):
     assert values(totals, "time", "value")[-1] == (11, 0.75)
 
 
+def test_the_newest_of_a_long_table_include_all_ties(spark):
+    ticks = spark.range(2_000_000).withColumn("time", F.expr("id div 4"))
+    assert values(among_newest(ticks, "time", 5), "id") == list(range(1_999_992, 2_000_000))
+
+
 def test_top_per_group_in_pages(spark, rows):
     frame = dataframe(spark, SCHEMA, rows).repartition(5)
     paged = with_pages(top_per_group(frame, ["key"], [F.desc("time")], 41), ["key"], "position")

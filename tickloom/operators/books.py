@@ -20,7 +20,7 @@ from tickloom.operators.payloads import (
     json_type,
     read_fields,
 )
-from tickloom.operators.ranking import top
+from tickloom.operators.ranking import among_newest, top
 from tickloom.schemas import BOOK_DEPTH, BOOK_SNAPSHOTS, LEVELS, SIDES, STRING, schema
 
 SHORT_BOOK = "short_book"
@@ -132,6 +132,11 @@ def latest_books(books: DataFrame, limit: int = LATEST_BOOKS) -> DataFrame:
     return top(books, [F.desc("date_time_str"), "symbol", *others], limit)
 
 
+def latest_stored(books: DataFrame, limit: int = LATEST_BOOKS) -> DataFrame:
+    """``latest_books`` for a long table, whose older files are then read in one column only."""
+    return latest_books(among_newest(books, "date_time_str", limit), limit)
+
+
 def current_books(books: DataFrame) -> DataFrame:
     """The newest logged book of each symbol; the later log entry wins a tie."""
     details = [name for name in books.columns if name != "symbol"]

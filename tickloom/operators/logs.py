@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import floor_div, floor_to
 from tickloom.functions.times import MINUTE_MS
-from tickloom.operators.ranking import top, top_per_group
+from tickloom.operators.ranking import among_newest, reach_of_newest, top, top_per_group
 from tickloom.operators.sequences import with_preceding
 from tickloom.schemas import ENTRY_KEY, STOCK_STREAM, TRADE_STREAM
 from tickloom.sources.reuse import broadcast_if_small, materialize, spool
@@ -85,7 +85,7 @@ def as_entries(frames: DataFrame, stream_name: str, after: EntryId | None) -> Da
 
 def tail(log: DataFrame, stream_name: str, limit: int) -> DataFrame:
     """The newest entries of one stream, with their ``position`` from 1."""
-    return top(of_stream(log, stream_name), _newest_first(), limit)
+    return top(among_newest(of_stream(log, stream_name), "id_ms", limit), _newest_first(), limit)
 
 
 def summarize(
@@ -128,25 +128,12 @@ def pending_entries(log: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def retain_latest(log: DataFrame, max_size: int = MAX_SIZE, slack: int = TRIM_SLACK) -> DataFrame:
-    """Cut each stream of more than ``max_size + slack`` entries down to its newest ``max_size``.
-
-    Counts per minute show how far back those entries reach, so only the last minutes are ranked.
-    """
-    minute = floor_to(F.col("id_ms"), MINUTE_MS).alias("minute")
-    minutes = log.groupBy("stream_name", minute).count()
-    backwards = Window.partitionBy("stream_name").orderBy(F.desc("minute"))
-    overgrown = (
-        minutes.withColumn("newer", F.sum("count").over(backwards) - F.col("count"))
-        .groupBy("stream_name")
-        .agg(
-            F.min(F.when(F.col("newer") <= max_size, F.col("minute"))).alias("reach_ms"),
-            F.sum("count").alias("length"),
-        )
-        .filter(F.col("length") > max_size + slack)
-    )
+    """Cut each stream of more than ``max_size + slack`` entries down to its newest ``max_size``."""
+    streams = reach_of_newest(log, ["stream_name"], floor_to(F.col("id_ms"), MINUTE_MS), max_size)
+    overgrown = streams.filter(F.col("group_rows") > max_size + slack)
     marked = log.join(broadcast_if_small(overgrown), "stream_name", "left")
-    within_limit = marked.filter(F.col("reach_ms").isNull()).select(log.columns)
-    recent = marked.filter(F.col("id_ms") >= F.col("reach_ms"))
+    within_limit = marked.filter(F.col("reach").isNull()).select(log.columns)
+    recent = marked.filter(F.col("id_ms") >= F.col("reach"))
     newest = top_per_group(recent, ["stream_name"], _newest_first(), max_size)
     return within_limit.union(newest.select(log.columns))
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.sources.reuse import SMALLEST_SPLIT_BYTES, estimated_bytes
+
 PAGE_SIZE = 20
 LANES = 64
 
@@ -47,6 +49,35 @@ def top_per_group(
     return top_per_small_group(finalists.drop("_lane", name), keys, order, limit, name)
 
 
+def among_newest(rows: DataFrame, time: str, limit: int) -> DataFrame:
+    """The rows whose ``time`` is one of the ``limit`` greatest, as candidates for ``top``.
+
+    Only that column is read in full. The bound found in it lets the scan skip the rest. A table
+    of a split or two is returned whole, since reading it twice would cost more.
+    """
+    if estimated_bytes(rows) < 2 * SMALLEST_SPLIT_BYTES:
+        return rows
+    bound = rows.select(time).orderBy(F.desc(time)).limit(limit).agg(F.min(time))
+    return rows.filter(F.col(time) >= bound.scalar())
+
+
+def reach_of_newest(rows: DataFrame, keys: Sequence[str], period: Column, limit: int) -> DataFrame:
+    """Per group, its ``group_rows`` and the ``reach``: the period where its newest rows begin.
+
+    It takes only counts per period, so that older rows never have to be sorted.
+    """
+    counts = rows.groupBy(*keys, period.alias("period")).count()
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("period"))
+    return (
+        counts.withColumn("newer", F.sum("count").over(backwards) - F.col("count"))
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(F.col("newer") <= limit, F.col("period"))).alias("reach"),
+            F.sum("count").alias("group_rows"),
+        )
+    )
+
+
 def with_pages(
     ranked: DataFrame, keys: Sequence[str], position: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:

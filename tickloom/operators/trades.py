@@ -15,7 +15,7 @@ from tickloom.functions.numbers import (
     strict_sum,
     to_units,
 )
-from tickloom.functions.times import MINUTE_MS, epoch_ms, utc_date
+from tickloom.functions.times import HOUR_MS, MINUTE_MS, epoch_ms, period_start_ms, utc_date
 from tickloom.operators.event_fields import EVENT_FIELDS, EVENT_TYPE, TRADE
 from tickloom.operators.events import readable_events
 from tickloom.operators.payloads import (
@@ -26,7 +26,7 @@ from tickloom.operators.payloads import (
     all_readable,
     read_fields,
 )
-from tickloom.operators.ranking import top, top_per_group
+from tickloom.operators.ranking import among_newest, reach_of_newest, top, top_per_group
 from tickloom.schemas import TRADE_KEY, TRADES
 from tickloom.sources.reuse import broadcast_if_small
 
@@ -115,13 +115,23 @@ def newest_first() -> list[Column]:
 
 def latest_of_symbol(trades: DataFrame, symbol: str, limit: int = LATEST_TRADES) -> DataFrame:
     """The newest trades of one symbol, which may be given in any case."""
-    return top(trades.filter(F.col("symbol") == symbol.upper()), newest_first(), limit)
+    own = trades.filter(F.col("symbol") == symbol.upper())
+    return top(among_newest(own, "trade_time", limit), newest_first(), limit)
 
 
 def latest_per_symbol(trades: DataFrame, limit: int = LATEST_TRADES) -> DataFrame:
     """The newest trades of every symbol, with their ``position`` from 1."""
-    ranked = top_per_group(trades.select(TRADES.names), ["symbol"], newest_first(), limit)
-    return ranked.select("position", *TRADES.names)
+    ranked = top_per_group(trades, ["symbol"], newest_first(), limit)
+    return ranked.select("position", *trades.columns)
+
+
+def latest_of_history(trades: DataFrame, limit: int = LATEST_TRADES) -> DataFrame:
+    """``latest_per_symbol`` for a long table, with each symbol's total of ``symbol_rows``."""
+    hour = period_start_ms("trade_time", HOUR_MS)
+    symbols = broadcast_if_small(reach_of_newest(trades, ["symbol"], hour, limit))
+    recent = trades.join(symbols, "symbol").filter(hour >= F.col("reach"))
+    size = F.col("group_rows").alias("symbol_rows")
+    return latest_per_symbol(recent.select(*TRADES.names, size), limit)
 
 
 def trailing_statistics(

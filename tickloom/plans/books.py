@@ -34,7 +34,7 @@ def book_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def latest_book(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
     """The newest stored snapshots across all stocks."""
-    return books.latest_books(read_input(spark, data_dir, "book_snapshots"), limit)
+    return books.latest_stored(read_input(spark, data_dir, "book_snapshots"), limit)
 
 
 def enrich_symbol_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def book_report(
 ) -> DataFrame:
     """Write the book page's JSON document: the newest named snapshots and per-server statistics."""
     snapshots, names = _books_and_names(spark, data_dir)
-    labelled = books.with_server_labels(books.latest_books(snapshots, limit))
+    labelled = books.with_server_labels(books.latest_stored(snapshots, limit))
     latest = materialize(books.with_stock_names(labelled, names))
     document = books.report_document(with_json_numbers(latest), books.server_statistics(snapshots))
     write_json_records(document, f"{output_folder(spark, output_dir)}/book_page")

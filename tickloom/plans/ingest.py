@@ -192,12 +192,7 @@ def trade_feed_to_report(
     producer = start_producer(frames, screen_trade_frames, TRADE_STREAM, folder, follow)
     _consume_behind(producer, consumers.start_trade_consumer, spark, folder, max_files, follow)
 
-    stored = table.read()
-    latest = trades.latest_per_symbol(stored, limit)
-    sizes = stored.groupBy("symbol").agg(F.count("*").alias("symbol_rows"))
-    report = latest.join(sizes, "symbol").select(*latest.columns, "symbol_rows")
-    ordered = report.sortWithinPartitions("symbol", "position")
-    return publish_report(ordered, f"{folder}/trade_report")
+    return publish_report(trades.latest_of_history(table.read(), limit), f"{folder}/trade_report")
 
 
 def book_feed_to_report(
@@ -219,9 +214,8 @@ def book_feed_to_report(
 
     stored = table.read().select(BOOK_CONTENT)
     names = read_input(spark, data_dir, "stock_names")
-    report = books.with_stock_names(books.latest_books(stored, limit), names).withColumn(
-        "table_rows", F.lit(stored.count()).cast("long")
-    )
+    named = books.with_stock_names(books.latest_stored(stored, limit), names)
+    report = named.withColumn("table_rows", F.lit(stored.count()).cast("long"))
     return publish_report(report.orderBy("position").limit(limit), f"{folder}/book_report")
 
 

@@ -1,7 +1,7 @@
 """Jobs that store, list, check and summarise futures trades."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tickloom.plans.defaults import REPORT_TIME
 from tickloom.schemas import ENTRY_KEY, STRING, TRADE_KEY, TRADE_STREAM, TRADES
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
+from tickloom.sources.inputs import FILES_PER_BATCH, read_input, read_trades_since, stream_input
 from tickloom.sources.json_records import publish_report
 from tickloom.sources.reuse import cached
 from tickloom.streaming.views import keep_latest_trades, keep_window_statistics
@@ -118,7 +118,7 @@ def trade_display(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Every symbol's newest trades, formatted for display: all pages, or only ``page``."""
-    latest = trades.latest_per_symbol(read_input(spark, data_dir, "agg_trades"), limit)
+    latest = trades.latest_of_history(read_input(spark, data_dir, "agg_trades"), limit)
     return only_page(display.trade_rows(latest, page_size), page)
 
 
@@ -131,7 +131,10 @@ def trade_statistics(
     now: datetime = REPORT_TIME,
 ) -> DataFrame:
     """Mean price, volume, count and price range of the last minutes, for some or all symbols."""
-    stored = read_input(spark, data_dir, "agg_trades")
+    if symbols:
+        stored = read_trades_since(spark, data_dir, now - timedelta(minutes=max(intervals)))
+    else:
+        stored = read_input(spark, data_dir, "agg_trades")
     return trades.trailing_statistics(stored, now, intervals, symbols)
 
 

@@ -8,10 +8,14 @@ A table called ``name`` is looked for in this order:
 * for ticker polls in batch, ``ticker_polls.json``, a folder of saved answers of the exchange.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.times import day_of, epoch_ms
+from tickloom.schemas import INPUTS
 from tickloom.sources import files, warehouse
 from tickloom.sources.table import Table
 from tickloom.sources.ticker_files import read_ticker_files
@@ -31,20 +35,15 @@ WRITTEN_TABLES = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """A table with its declared schema. One that is absent is an error, or empty if optional."""
-    declared = schemas.INPUTS[name]
-    if plain := _plain_files(spark, data_dir, name):
-        return spark.read.load(*plain, schema=declared, timeZone="UTC")
-    if table := _written_table(spark, data_dir, name):
-        rows = table.read().select(declared.names)
-        if name == "book_snapshots":
-            # A book that no shard claims is held by the host that wrote it.
-            return rows.withColumn("read_from", F.coalesce("read_from", "host_name"))
-        return rows
-    if name == "ticker_polls" and files.exists(spark, f"{data_dir}/{name}.json"):
-        return read_ticker_files(spark, f"{data_dir}/{name}.json")
-    if optional:
-        return spark.read.schema(declared).parquet()
-    raise FileNotFoundError(f"no table {name} in {data_dir}")
+    return _with_partition_columns(spark, data_dir, name, optional).select(INPUTS[name].names)
+
+
+def read_trades_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+    """At least the trades from ``since`` on: earlier days are skipped where they are partitions."""
+    trades = _with_partition_columns(spark, data_dir, "agg_trades")
+    if "trade_date" in trades.columns:
+        trades = trades.filter(F.col("trade_date") >= day_of(epoch_ms(since)))
+    return trades.select(schemas.TRADES.names)
 
 
 def stream_input(
@@ -56,11 +55,10 @@ def stream_input(
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return spark.readStream.load(
-            path, file_format, schemas.INPUTS[name], maxFilesPerTrigger=max_files, timeZone="UTC"
-        )
+        reader = spark.readStream.options(maxFilesPerTrigger=max_files, timeZone="UTC")
+        return reader.load(path, file_format, INPUTS[name]).select(INPUTS[name].names)
     if table := _written_table(spark, data_dir, name):
-        return stream_table(table, max_files).select(schemas.INPUTS[name].names)
+        return stream_table(table, max_files).select(INPUTS[name].names)
     raise FileNotFoundError(f"no table {name} in {data_dir}")
 
 
@@ -71,6 +69,23 @@ def stream_table(table: Table, max_files: int = FILES_PER_BATCH) -> DataFrame:
     return reader.load(table.appended_files(), table.file_format, maxFilesPerTrigger=max_files)
 
 
+def _with_partition_columns(
+    spark: SparkSession, data_dir: str, name: str, optional: bool = False
+) -> DataFrame:
+    if plain := _plain_files(spark, data_dir, name):
+        return spark.read.load(*plain, schema=INPUTS[name], timeZone="UTC")
+    if table := _written_table(spark, data_dir, name):
+        if name == "book_snapshots":
+            # A book that no shard claims is held by the host that wrote it.
+            return table.read().withColumn("read_from", F.coalesce("read_from", "host_name"))
+        return table.read()
+    if name == "ticker_polls" and files.exists(spark, f"{data_dir}/{name}.json"):
+        return read_ticker_files(spark, f"{data_dir}/{name}.json")
+    if optional:
+        return spark.read.schema(INPUTS[name]).parquet()
+    raise FileNotFoundError(f"no table {name} in {data_dir}")
+
+
 def _plain_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str] | None:
     for extension, file_format in FORMATS.items():
         path = f"{data_dir}/{name}.{extension}"

@@ -15,6 +15,11 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_SHARE_BYTES = 128 * 2**10
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of the rows, which for a scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a short input out over idle cores, ahead of costly work on each row.
 
@@ -24,7 +29,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     tasks = min(cores, size // SMALLEST_SHARE_BYTES)
     return rows.repartition(tasks) if tasks > 2 * (size // SMALLEST_SPLIT_BYTES + 1) else rows
 
