@@ -68,21 +68,22 @@ FLAG = Kind(lambda raw, _: parse_flag(raw))
 
 def read_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column for each field, and ``is_object``: whether the payload is one JSON object."""
-    # Spark stops parsing after the first value. Inside an envelope, trailing text is an error.
-    wrapped = F.concat(F.lit('{"frame":'), "payload", F.lit(',"closed":true}'))
+    # Spark stops parsing after the first value. Inside an envelope, trailing text shows up.
+    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit('],"closed":true}'))
     shape = _shape([(field.path.split("."), field.kind.shape) for field in fields])
-    envelope = schema(frame=shape, closed=BOOLEAN, misfit=STRING)
+    envelope = schema(values=T.ArrayType(shape), closed=BOOLEAN, misfit=STRING)
     addressable = _with_distinct_names(envelope)
 
     # The fast parser gives up on a value of the wrong shape; the slower one loses only that value.
     fast = F.from_json(wrapped, envelope, STRICT_JSON).cast(addressable)
     tolerant = F.try_parse_json(wrapped).try_cast(envelope).cast(addressable)
     parsed = F.when(F.col("_fast.misfit").isNull(), F.col("_fast")).otherwise(tolerant)
+    is_single = F.col("_parsed.closed") & (F.array_size("_parsed.values") == 1)
     documents = (
         spread(rows)
         .withColumn("_fast", fast)
         .withColumn("_parsed", parsed)
-        .withColumn("_document", F.when(F.col("_parsed.closed"), F.col("_parsed.frame")))
+        .withColumn("_document", F.when(is_single, F.get("_parsed.values", 0)))
     )
 
     def raw(field: Field) -> Column:

@@ -1,7 +1,7 @@
 """Jobs that build price bars from trades, keep them current, and derive indicators from them."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +71,8 @@ def kline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     kept = warehouse.trade_table(spark, f"{path}/_logged")
     kept.append_absent(trades.with_trade_date(new), TRADE_KEY)
 
-    touched = broadcast_if_small(bars.in_hours(new).select(BAR_KEY).distinct())
-    days = table.partitions_of(bars.in_hours(new))
-    from_logs = kept.read(days).drop("trade_date").withColumn("is_new", F.lit(True))
-    all_trades = bars.in_hours(stored.unionByName(from_logs))
-    rebuilt = bars.hourly_bars(all_trades.join(touched, BAR_KEY, "left_semi"))
-
-    def with_rebuilt(old_bars: DataFrame) -> DataFrame:
-        return table.clustered(old_bars.join(touched, BAR_KEY, "left_anti").unionByName(rebuilt))
-
-    table.rewrite(with_rebuilt, days)
+    from_logs = kept.read().drop("trade_date").withColumn("is_new", F.lit(True))
+    _rebuild_bars(table, bars.in_hours(new), stored.unionByName(from_logs))
     return table.read().drop("bar_date")
 
 
@@ -157,3 +149,19 @@ def stream_closed_bars(
     table = Table(spark, path, closed.schema)
     wait_for(for_each_batch(closed, table.append, f"{table.path}/_checkpoint", follow))
     return table.read()
+
+
+def _rebuild_bars(table: Table, changed: DataFrame, all_trades: DataFrame) -> None:
+    """Replace the hourly bars that hold the ``changed`` trades, rewriting only their days."""
+    days = table.partitions_of(changed)
+    if not days:
+        return
+    since = datetime.fromisoformat(min(days)).replace(tzinfo=UTC)
+    recent = bars.in_hours(all_trades.filter(F.col("trade_time") >= since))
+    touched = broadcast_if_small(changed.select(BAR_KEY).distinct())
+    rebuilt = bars.hourly_bars(recent.join(touched, BAR_KEY, "left_semi"))
+
+    def with_rebuilt(old_bars: DataFrame) -> DataFrame:
+        return table.clustered(old_bars.join(touched, BAR_KEY, "left_anti").unionByName(rebuilt))
+
+    table.rewrite(with_rebuilt, days)
