@@ -3,7 +3,8 @@
 import json
 import math
 from collections import Counter
-from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,12 +24,23 @@ from tests.samples import (
 from tickloom.plans import books, events, storage, tickers
 from tickloom.schemas import LONG, STRING, schema
 from tickloom.sources import catalog
+from tickloom.sources.files import output_folder, shared_folder
 from tickloom.sources.inputs import read_input
 from tickloom.sources.shards import read_shards, write_shards
 
 PAIRS = schema(name=STRING, size=LONG)
 
 
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=Mock())
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
+    assert output_folder(session, None).startswith("/shared/")
+    context.setCheckpointDir.assert_called_once_with("/shared")
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="agg_trades"):
         read_input(spark, str(tmp_path), "agg_trades")
@@ -144,5 +156,5 @@ def test_the_inventory_matches_the_files_on_disk(spark, small_market, tmp_path):
     assert {row["table_name"] for row in json_records(tmp_path / "table_list")} == set(folders)
 
     stored = [file for path in folders.values() for file in tmp_path.glob(f"{path}=*/*.parquet")]
-    newest = sorted(at(Path.stat(file).st_mtime_ns // 10**6) for file in stored)[-5:]
+    newest = sorted(at(file.stat().st_mtime_ns // 10**6) for file in stored)[-5:]
     assert values(storage.recent_parts(spark, small_market, str(tmp_path)), "modified_at") == newest

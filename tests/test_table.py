@@ -1,5 +1,9 @@
 """Tables change by whole commits."""
 
+import shutil
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +80,23 @@ def test_the_slower_of_two_rewrites_is_refused(table):
     assert content(table) == [("mon", 1)]
 
 
+def test_loaded_files_are_remembered_beyond_their_commits(spark, table, tmp_path):
+    def offer(folder, value):
+        (tmp_path / folder).mkdir(parents=True)
+        row = pa.table({"day": ["wed"], "value": [value]})
+        pq.write_table(row, tmp_path / folder / "same name.parquet")
+        return table.unloaded(spark.read.parquet(f"{tmp_path}/in/*"))
+
+    rows, new_files = offer("in/first", 3)
+    table.append(rows, sources=new_files)
+    table.rewrite(lambda same: same)
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    assert values(offer("in/second", 4)[0], "value") == [4]
+    assert content(table) == [("mon", 1), ("tue", 2), ("wed", 3)]
+
+
 def test_odd_partition_values_read_back_unchanged(spark, table):
     rows = [(day, 1) for day in ("", "007", "a b", "a/b=c%", "x*[1]{y}")]
     table.replace(dataframe(spark, SCHEMA, rows))

@@ -25,7 +25,8 @@ SYMBOLS_PER_BLOCK = 1_000
 PEERS = 5
 LINK_CORRELATION = 0.5
 
-# Takes a tile's sorted symbols, the indexes of its two blocks, and their correlations.
+# Takes a tile's sorted symbols, the indexes of its two blocks' symbols, and their correlations.
+# Reducers are nested functions, which Spark sends whole, so executors need not have this package.
 TileReducer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
 
 
@@ -55,6 +56,7 @@ def closest_peers(
     """For each symbol whose returns vary, the others that correlate with it most."""
 
     def best_in_tile(symbols, left, right, correlations):
+        """Each symbol's closest peers in the tile's other block."""
         views = [(left, right, correlations)]
         if left[0] != right[0]:
             views.append((right, left, correlations.T))
@@ -87,6 +89,7 @@ def linked_groups(
     """Group the symbols that chains of correlations of at least ``threshold`` connect."""
 
     def forest_of_tile(symbols, left, right, correlations):
+        """Link each symbol to the least one that it reaches within the tile."""
         linked = np.zeros((len(symbols), len(symbols)), dtype=bool)
         linked[np.ix_(left, right)] = correlations >= threshold
         linked |= linked.T

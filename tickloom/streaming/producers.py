@@ -16,7 +16,7 @@ def log_frames(screened: DataFrame, stream_name: str, folder: str, load: str = "
     """Append the frames without a ``reason`` to a stream of the log, and quarantine the others.
 
     A frame that the log or the quarantine still holds is passed over, so a load can be repeated.
-    Each stream takes one producer at a time.
+    Frame ids therefore must not recur in later captures. Each stream takes one producer at a time.
     """
     spark = screened.sparkSession
     log = warehouse.log_table(spark, folder)
