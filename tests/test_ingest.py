@@ -53,6 +53,13 @@ def test_new_ids_continue_the_log_and_a_rerun_adds_only_new_frames(spark, tmp_pa
     assert values(quarantine, "frame_id", "reason") == [(4, "malformed"), (5, "bad_time")]
 
 
+def test_frames_are_not_appended_again_after_their_entries_were_trimmed(spark, tmp_path, out):
+    data = add_files(tmp_path, stock_frames=frames(book_event(), book_event()))
+    ingest.stock_feed_to_log(spark, data, out)
+    logs.log_retain_latest(spark, out, out, max_size=1, slack=0)
+    assert values(ingest.stock_feed_to_log(spark, data, out), "frame_id") == [2]
+
+
 def test_a_backfill_accounts_for_every_frame_and_survives_a_stop(spark, tmp_path, out):
     payloads = [trade_event(1), trade_event(1), trade_event(2, q="n/a"), None, {"e": "kline"}, {}]
     data = add_files(tmp_path, futures_frames=frames(*payloads))

@@ -66,6 +66,10 @@ def test_polls_may_be_saved_json_lists(spark, tmp_path):
         (at(NOW_MS), 2, "BUSDT", 12, "2024-03-05 00:00:00"),
     ]
 
+    (tmp_path / "ticker_polls.json/cut-off.json").write_text(json.dumps(poll)[:-5])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        tickers.normalize_tickers(spark, str(tmp_path))
+
 
 def test_json_output_is_strict_complete_and_unescaped(spark, tmp_path):
     rows = [book(ms=NOW_MS + 1, bid_size1=math.nan, read_from="b"), book("", read_from="a")]

@@ -16,7 +16,7 @@ from tickloom.sources.json_records import publish_report
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming import consumers
-from tickloom.streaming.producers import log_frames, start_producer
+from tickloom.streaming.producers import Screen, log_frames, start_producer
 from tickloom.streaming.runner import Run, wait_for
 
 BOOK_CONTENT = [name for name in BOOKS.names if name != "host_name"]
@@ -30,8 +30,8 @@ def futures_feed_to_log(
     stream_name: str = TRADE_STREAM,
 ) -> DataFrame:
     """Append the captured trades to the log under rising ids, and list the new entries."""
-    screened = screen_trade_frames(read_input(spark, data_dir, "futures_frames"))
-    return _feed_to_log(screened, stream_name, data_dir, output_dir)
+    capture = read_input(spark, data_dir, "futures_frames")
+    return _feed_to_log(capture, screen_trade_frames, stream_name, data_dir, output_dir)
 
 
 def stock_feed_to_log(
@@ -42,8 +42,8 @@ def stock_feed_to_log(
     stream_name: str = STOCK_STREAM,
 ) -> DataFrame:
     """Append the captured stock frames, less control replies, to the log and list the entries."""
-    screened = books.screen_stock_frames(read_input(spark, data_dir, "stock_frames"))
-    return _feed_to_log(screened, stream_name, data_dir, output_dir)
+    capture = read_input(spark, data_dir, "stock_frames")
+    return _feed_to_log(capture, books.screen_stock_frames, stream_name, data_dir, output_dir)
 
 
 def log_append(
@@ -55,8 +55,8 @@ def log_append(
     stream_name: str = "futures",
 ) -> DataFrame:
     """Append every JSON object of a capture, whatever it holds, to a stream of the log."""
-    screened = screen_any_frames(read_input(spark, data_dir, frames))
-    return _feed_to_log(screened, stream_name, data_dir, output_dir)
+    capture = read_input(spark, data_dir, frames)
+    return _feed_to_log(capture, screen_any_frames, stream_name, data_dir, output_dir)
 
 
 def drop_control_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +220,13 @@ def book_feed_to_report(
 
 
 def _feed_to_log(
-    screened: DataFrame, stream_name: str, data_dir: str, output_dir: str | None
+    capture: DataFrame, screen: Screen, stream_name: str, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    spark = screened.sparkSession
+    spark = capture.sparkSession
     folder = output_folder(spark, output_dir)
     log = warehouse.log_table(spark, folder)
     log.seed(read_input(spark, data_dir, "stream_log", optional=True))
-    log_frames(screened, stream_name, folder)
+    log_frames(capture, screen, stream_name, folder)
     appended = logs.of_stream(log.read(), stream_name).filter(F.col("frame_id").isNotNull())
     return appended.select("frame_id", *LOG.names)
 

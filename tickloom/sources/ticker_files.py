@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickloom import schemas
 from tickloom.functions.parsing import parse_integer, parse_ms
@@ -34,11 +35,14 @@ def read_ticker_files(spark: SparkSession, path: str) -> DataFrame:
     ``poll-1709596800000.json``, or of its folder, as in ``poll=1709596800000``. Without either it
     is the time at which the file was written.
     """
-    as_text = schemas.schema(**dict.fromkeys(TICKER_KEYS, schemas.STRING))
-    tickers = spark.read.json(path, as_text, multiLine=True, mode="FAILFAST")
+    as_text = ArrayType(schemas.schema(**dict.fromkeys(TICKER_KEYS, schemas.STRING)))
     named_time = parse_ms(F.regexp_extract("_metadata.file_path", r".*/poll[-=]([0-9]+)", 1))
     fetched_at = F.coalesce(F.timestamp_millis(named_time), "_metadata.file_modification_time")
-    integers = [f.name for f in schemas.TICKER_POLLS if f.dataType == schemas.LONG]
-    return tickers.select(
-        fetched_at.alias("fetched_at"), *[F.col(key).alias(to) for key, to in TICKER_KEYS.items()]
-    ).withColumns({name: parse_integer(F.col(name)) for name in integers})
+    integers = [field.name for field in schemas.TICKER_POLLS if field.dataType == schemas.LONG]
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(fetched_at.alias("fetched_at"), "value")
+        .select("fetched_at", F.inline(F.from_json("value", as_text, {"mode": "FAILFAST"})))
+        .withColumnsRenamed(TICKER_KEYS)
+        .withColumns({name: parse_integer(F.col(name)) for name in integers})
+    )

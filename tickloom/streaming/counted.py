@@ -33,7 +33,8 @@ class CountedTrades:
         known = self.table.read().filter(is_recent)
         with cached(distinct.join(known, TRADE_KEY, "left_anti")) as fresh:
             yield fresh
-            self.table.append(with_trade_date(fresh), load)
+            # Cached rows keep every shuffle partition, each of which would become a tiny file.
+            self.table.append(with_trade_date(fresh).hint("rebalance"), load)
 
     def forget_days_before(self, ms: int) -> None:
         """Drop the keys of the days that ended by this time."""

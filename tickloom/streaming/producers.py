@@ -11,36 +11,41 @@ from tickloom.sources import warehouse
 from tickloom.sources.reuse import cached
 from tickloom.streaming.runner import Run, for_each_batch
 
+# Keeps the frames that concern a stream, and adds a ``reason`` for those that may not enter it.
+Screen = Callable[[DataFrame], DataFrame]
 
-def log_frames(screened: DataFrame, stream_name: str, folder: str, load: str = "") -> None:
-    """Append the frames without a ``reason`` to a stream of the log, and quarantine the others.
 
-    A frame that the log or the quarantine still holds is passed over, so a load can be repeated.
-    Frame ids therefore must not recur in later captures. Each stream takes one producer at a time.
+def log_frames(
+    capture: DataFrame, screen: Screen, stream_name: str, folder: str, load: str = ""
+) -> None:
+    """Append the frames that pass ``screen`` to a stream of the log, and quarantine the rejects.
+
+    Files that an earlier call has finished are skipped, and so are frames that the log holds, so a
+    load can be repeated. Frame ids must not recur, and a stream takes one producer at a time.
     """
-    spark = screened.sparkSession
+    spark = capture.sparkSession
     log = warehouse.log_table(spark, folder)
     quarantine = warehouse.frame_quarantine(spark, folder, f"{stream_name}_producer")
+    frames, new_files = quarantine.unloaded(capture)
+    screened = screen(frames)
+
     logged = of_stream(log.read(), stream_name)
     logged_frames = logged.select("frame_id").filter(F.col("frame_id").isNotNull())
     if not logged_frames.isEmpty():
         screened = screened.join(logged_frames, "frame_id", "left_anti")
-    with cached(screened) as frames:
-        quarantine.append_absent(rejected(frames), ["frame_id"], load)
-        log.append(as_entries(accepted(frames), stream_name, last_id(logged)), load)
+    with cached(screened) as judged:
+        log.append(as_entries(accepted(judged), stream_name, last_id(logged)), load)
+        # Last, since this commit also marks the files as finished.
+        quarantine.append(rejected(judged), load, new_files)
 
 
 def start_producer(
-    frames: DataFrame,
-    screen: Callable[[DataFrame], DataFrame],
-    stream_name: str,
-    folder: str,
-    follow: bool = False,
+    frames: DataFrame, screen: Screen, stream_name: str, folder: str, follow: bool = False
 ) -> Run:
     """Keep screening a stream of frames and appending them to the log."""
     return for_each_batch(
         frames,
-        lambda batch, load: log_frames(screen(batch), stream_name, folder, load),
+        lambda batch, load: log_frames(batch, screen, stream_name, folder, load),
         f"{folder}/checkpoints/{stream_name}_producer",
         follow,
     )
