@@ -36,7 +36,8 @@ def floor_div(value: Column, step: int) -> Column:
 
 def truncate_to_long(value: Column) -> Column:
     """A double cut toward zero, or null if that does not fit 64 bits."""
-    return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.cast("long"))
+    # The cast alone would take 2**63 for the greatest long.
+    return F.when(value < 2.0**63, value.try_cast("long"))
 
 
 def to_places(value: Column, places: int) -> Column:

@@ -16,6 +16,8 @@ SETTINGS = {
     # The default encoding of timestamps has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
+    # A stream makes checkpoints in every batch; let Spark release those that are out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Cached rows are read once or twice and then dropped, which does not repay compressing them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Let streams, each of which has a session of its own, reuse code that is already compiled.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc_date
 from tickloom.operators.cascades import LONGEST_PAUSE_MS, cascade_pieces, join_cascades
 from tickloom.operators.futures import LIQUIDATION_KEY, liquidation_frames
-from tickloom.sources.reuse import cached
+from tickloom.sources.reuse import materialize
 from tickloom.sources.table import Table
 from tickloom.streaming.clock import days_awaiting
 from tickloom.streaming.runner import LiveTable, for_each_batch
@@ -23,24 +23,24 @@ def keep_cascades(
     spark = frames.sparkSession
     day = utc_date("liquidation_time").alias("day")
     orders = liquidation_frames(frames).select(*LIQUIDATION_KEY, day)
-    counted = Table(spark, f"{path}/_counted", orders.schema, "day", LIQUIDATION_KEY)
+    counted = Table(spark, f"{path}/_counted", orders.schema, "day")
     columns = cascade_pieces(orders).schema
     cascades = Table(spark, path, columns, "end_date", ["symbol", "start_time"])
 
     def update(batch: DataFrame, load: str) -> None:
-        with cached(batch.distinct()) as distinct:
-            earliest_ms, days = distinct.agg(
-                F.min(F.unix_millis("liquidation_time")), F.collect_set("day").cast("array<string>")
-            ).first()
-            if not days:
-                return
-            fresh = distinct.join(counted.read(days), LIQUIDATION_KEY, "left_anti")
-
-            def with_fresh(stored: DataFrame) -> DataFrame:
-                pieces = stored.unionByName(cascade_pieces(fresh, pause_ms))
-                return cascades.clustered(join_cascades(pieces, pause_ms))
-
-            cascades.rewrite(with_fresh, days_awaiting(cascades, earliest_ms, pause_ms), load)
-            counted.append(counted.clustered(fresh), load)
+        distinct = materialize(batch.distinct())
+        earliest_ms, days = distinct.agg(
+            F.min(F.unix_millis("liquidation_time")), F.collect_set("day").cast("array<string>")
+        ).first()
+        if not days:
+            return
+        fresh = distinct.join(counted.read(days), LIQUIDATION_KEY, "left_anti")
+
+        def with_fresh(stored: DataFrame) -> DataFrame:
+            pieces = stored.unionByName(cascade_pieces(fresh, pause_ms))
+            return cascades.clustered(join_cascades(pieces, pause_ms))
+
+        cascades.rewrite(with_fresh, days_awaiting(cascades, earliest_ms, pause_ms), load)
+        counted.append(fresh, load)
 
     return LiveTable(cascades, for_each_batch(orders, update, f"{path}/_checkpoint", follow))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import day_of, utc_date
 from tickloom.operators.trades import with_trade_date
 from tickloom.schemas import DATE, LONG, STRING, TIMESTAMP, TRADE_KEY, schema
-from tickloom.sources.reuse import cached
+from tickloom.sources.reuse import materialize
 from tickloom.sources.table import Table
 
 COUNTED = schema(symbol=STRING, agg_trade_id=LONG, trade_time=TIMESTAMP, trade_date=DATE)
@@ -31,10 +31,9 @@ class CountedTrades:
         is_recent = (F.col("trade_date") >= utc_date(since)) & (F.col("trade_time") >= since)
         distinct = batch.drop("event_type", "event_time").dropDuplicates(TRADE_KEY)
         known = self.table.read().filter(is_recent)
-        with cached(distinct.join(known, TRADE_KEY, "left_anti")) as fresh:
-            yield fresh
-            # Cached rows keep every shuffle partition, each of which would become a tiny file.
-            self.table.append(with_trade_date(fresh).hint("rebalance"), load)
+        fresh = materialize(distinct.join(known, TRADE_KEY, "left_anti"))
+        yield fresh
+        self.table.append(with_trade_date(fresh), load)
 
     def forget_days_before(self, ms: int) -> None:
         """Drop the keys of the days that ended by this time."""

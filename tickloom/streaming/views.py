@@ -17,7 +17,7 @@ from tickloom.operators.logs import of_stream
 from tickloom.operators.payloads import accepted
 from tickloom.operators.trades import latest_per_symbol
 from tickloom.schemas import BOOKS, LEVEL_COLUMNS, STOCK_STREAM
-from tickloom.sources.reuse import cached
+from tickloom.sources.reuse import materialize
 from tickloom.sources.table import Table
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
@@ -43,8 +43,7 @@ def keep_latest_books(log: DataFrame, path: str, limit: int, follow: bool = Fals
 
 def upsert_klines(updates: DataFrame, table: Table, load: str = "") -> None:
     """Merge one load of bar updates into the days that it touches."""
-    with cached(final_klines(updates)) as changes:
-        table.upsert(changes, final_klines, load)
+    table.upsert(materialize(final_klines(updates)), final_klines, load)
 
 
 def keep_exchange_bars(frames: DataFrame, path: str, follow: bool = False) -> LiveTable:
@@ -81,8 +80,7 @@ def keep_window_statistics(
         first_end = F.unix_millis("window_end")
         ends = [F.timestamp_millis(first_end + step * MINUTE_MS) for step in range(minutes)]
         windows = _merge_windows(batch).withColumn("window_end", F.explode(F.array(*ends)))
-        with cached(_merge_windows(windows)) as changes:
-            table.upsert(changes, _merge_windows, load)
+        table.upsert(materialize(_merge_windows(windows)), _merge_windows, load)
 
     return LiveTable(table, for_each_batch(singles, upsert, f"{path}/_checkpoint", follow))
 
