@@ -66,16 +66,16 @@ def book_reason(event):
 
 
 @pytest.mark.parametrize(
-    ("event", "decode", "judge"),
+    ("event", "decode", "reason_of"),
     [(trade_event(7), decode_trades, trade_reason), (book_event(), flatten_books, book_reason)],
     ids=["trades", "books"],
 )
-def test_damaged_payloads(spark, event, decode, judge):
+def test_damaged_payloads(spark, event, decode, reason_of):
     rng = random.Random(12)
     payloads = sorted({damaged(rng, json.dumps(event)) for _ in range(6_000)})
     found = values(decode(dataframe(spark, FRAMES, frames(*payloads))), "payload", "reason")
     for text, reason in found:
         document = parsed(text)
-        assert reason == ("malformed" if document is None else judge(document)), text
+        assert reason == ("malformed" if document is None else reason_of(document)), text
     assert len(found) == len(payloads)
     assert len({reason for _, reason in found}) >= 4
