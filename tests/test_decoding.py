@@ -27,6 +27,30 @@ def test_only_one_strict_json_object_is_well_formed(spark):
     assert set(column(events.route_frames(captured(spark, *broken)), "route")) == {"malformed"}
 
 
+def test_no_payload_can_close_and_reopen_the_list_around_it(spark):
+    tails = ['],"x":[1', ',{}],"x":[1', '],"values":[{}', "]}", ',{"closed":true}]} ', ',{"x":[']
+    crafted = captured(spark, *[json.dumps(trade_event(1)) + tail for tail in tails])
+    assert set(column(events.route_frames(crafted), "route")) == {"malformed"}
+    assert set(column(trades.decode_trades(crafted), "reason")) == {"malformed"}
+
+
+def test_a_misshapen_value_changes_how_no_other_field_is_read(spark):
+    numbers = ["5", '"5"', "5.0", "5e0", "50e-1", '"5.0"', "-0", "true", "9223372036854775808"]
+    updates = [
+        f'{{"e":"depthUpdate","E":{n},"s":{n},"U":1,"u":{n},"pu":0,"b":[],"a":{asks}}}'
+        for asks in ("[]", '"x"')
+        for n in numbers
+    ]
+    decoded = events.decode_events(captured(spark, *updates), DEPTH)
+    assert column(decoded, "last_update_id") == [5, 5, None, None, None, None, 0, None, None] * 2
+    for name in ("event_time", "symbol", "reason"):
+        assert column(decoded, name)[: len(numbers)] == column(decoded, name)[len(numbers) :]
+
+    bids = [*book_event()["data"]["bids"], "junk"]
+    flat = books.flatten_books(captured(spark, book_event(bids=bids, tick_time=float(NOW_MS))))
+    assert column(flat, "reason") == ["bad_value"]
+
+
 def test_routes(spark):
     routes = {
         ' {"e" :\n"kline"} ': "kline",

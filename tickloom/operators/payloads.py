@@ -4,6 +4,7 @@ Keys are case-sensitive, and a value that is missing, null or not of its kind re
 operators work on any DataFrame or stream with a ``payload`` column, whatever its source.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +30,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Keys of the envelope around a payload. No sender can know them, so none can close or forge it.
+VALUES_KEY, END_KEY = (f"k{secrets.token_hex(6)}" for _ in range(2))
+
 # Text that may be a JSON string, but may also be how the parser shows a value of another type.
 AMBIGUOUS_TEXT = r'^(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)'
 
@@ -58,32 +62,39 @@ def _only_strings(raw: Column, path: str) -> Column:
     return F.when(~raw.rlike(AMBIGUOUS_TEXT), raw).when(json_type(path) == "STRING", raw)
 
 
+def _only_whole(value: Column, path: str) -> Column:
+    """The slower parser shows the number 5.0 as 5, so its rows are asked for the type as well."""
+    is_whole = json_type(path).isin("BIGINT", "STRING")
+    return F.when(F.when(F.col("_fast.misfit").isNull(), True).otherwise(is_whole), value)
+
+
 TEXT = Kind(_only_strings)
 NUMBER = Kind(lambda raw, _: parse_number(raw))
-INTEGER = Kind(lambda raw, _: parse_integer(raw))
-MILLISECONDS = Kind(lambda raw, _: parse_ms(raw))
-TIME = Kind(lambda raw, _: F.timestamp_millis(parse_ms(raw)))
+INTEGER = Kind(lambda raw, path: _only_whole(parse_integer(raw), path))
+MILLISECONDS = Kind(lambda raw, path: _only_whole(parse_ms(raw), path))
+TIME = Kind(lambda raw, path: F.timestamp_millis(_only_whole(parse_ms(raw), path)))
 FLAG = Kind(lambda raw, _: parse_flag(raw))
 
 
 def read_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column for each field, and ``is_object``: whether the payload is one JSON object."""
-    # Spark stops parsing after the first value. Inside an envelope, trailing text shows up.
-    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit('],"closed":true}'))
-    shape = _shape([(field.path.split("."), field.kind.shape) for field in fields])
-    envelope = schema(values=T.ArrayType(shape), closed=BOOLEAN, misfit=STRING)
+    # Spark stops parsing after the first value. In a list before an end marker, trailing text shows.
+    wrapped = F.concat(F.lit(f'{{"{VALUES_KEY}":['), "payload", F.lit(f',{{"{END_KEY}":true}}]}}'))
+    leaves = [(field.path.split("."), field.kind.shape) for field in fields]
+    shape = _shape([*leaves, ([END_KEY], BOOLEAN)])
+    envelope = schema(**{VALUES_KEY: T.ArrayType(shape)}, misfit=STRING)
     addressable = _with_distinct_names(envelope)
 
     # The fast parser gives up on a value of the wrong shape; the slower one loses only that value.
     fast = F.from_json(wrapped, envelope, STRICT_JSON).cast(addressable)
     tolerant = F.try_parse_json(wrapped).try_cast(envelope).cast(addressable)
     parsed = F.when(F.col("_fast.misfit").isNull(), F.col("_fast")).otherwise(tolerant)
-    is_single = F.col("_parsed.closed") & (F.array_size("_parsed.values") == 1)
+    listed = F.col("_parsed")[VALUES_KEY]
     documents = (
         spread(rows)
         .withColumn("_fast", fast)
         .withColumn("_parsed", parsed)
-        .withColumn("_document", F.when(is_single, F.get("_parsed.values", 0)))
+        .withColumn("_document", F.when(F.get(listed, 1)[END_KEY], F.get(listed, 0)))
     )
 
     def raw(field: Field) -> Column:
