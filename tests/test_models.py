@@ -132,3 +132,20 @@ def test_planted_anomalies_are_found_with_their_causes(spark, tmp_path):
         (at(NOW_MS + minute * MINUTE_MS), cause)
         for minute, cause in [(100, "price"), (200, "volume"), (300, "flow")]
     ]
+
+
+def test_a_spike_in_a_history_of_ten_minutes_is_flagged(spark, tmp_path):
+    sizes = [1.0, 1.2, 0.9, 1.1, 0.8, 900.0, 1.0, 1.3, 0.9, 1.1]
+    rows = [trade(n, NOW_MS + n * MINUTE_MS, 100.0, size) for n, size in enumerate(sizes)]
+    scores = learning.trade_anomaly_scores(spark, add_files(tmp_path, agg_trades=rows))
+    flagged = values(scores.filter("is_anomaly"), "minute_start", "cause")
+    assert flagged == [(at(NOW_MS + 5 * MINUTE_MS), "volume")]
+
+
+@pytest.mark.parametrize("hours", [25, 26, 144])
+def test_a_forecast_is_fitted_however_short_the_history(spark, tmp_path, out, hours):
+    rows = [trade(n, TEST_DAY_MS + n * HOUR_MS, 2.0 ** (n % 24)) for n in range(-hours, 24)]
+    learning.volume_forecast(spark, add_files(tmp_path, agg_trades=rows), out)
+    [saved], [errors] = (json_records(f"{out}/volume_forecast/{n}") for n in ("model", "quality"))
+    assert len(saved["weights"]) == 7
+    assert hours < 48 or errors["model_rmse"] < errors["previous_day_mean_rmse"] * 0.7

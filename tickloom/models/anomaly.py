@@ -1,7 +1,8 @@
 """Score each symbol's minutes against its own normal trading.
 
 Normal is the median of each measure, and its spread is taken from quantiles, so the unusual
-minutes that the scores are meant to find barely move either.
+minutes that the scores are meant to find barely move either. A short history says little about a
+spread, so each symbol's is drawn towards that of the whole market.
 """
 
 from statistics import NormalDist
@@ -14,15 +15,17 @@ from tickloom.operators.bars import grid_bars
 from tickloom.operators.distributions import QUANTILE_ACCURACY
 from tickloom.operators.sequences import with_next_within
 from tickloom.operators.trades import usable_trades
+from tickloom.sources.reuse import materialize
 
 ALERT_SCORE = 4.0
-FEWEST_MINUTES = 20
+
+# The market's spread weighs as much as this many of a symbol's own minutes.
+PRIOR_MINUTES = 20
 
 # The measures, and the least spread of each: a symbol that never varies must not alert on noise.
 LEAST_SPREADS = {"price": 1.0, "volume": 0.1, "flow": 0.5}
 
 TAIL_SHARE = 0.05
-TAIL_DEVIATIONS = NormalDist().inv_cdf(1 - TAIL_SHARE)
 
 
 def minute_measures(trades: DataFrame) -> DataFrame:
@@ -52,12 +55,27 @@ def minute_measures(trades: DataFrame) -> DataFrame:
 
 def learn_baselines(minutes: DataFrame) -> DataFrame:
     """Per symbol, the number of minutes seen, and the centre and spread of each measure."""
+
+    def spread(name: str, share: float) -> Column:
+        """The deviation of a normal measure with these two quantiles."""
+        ends = F.percentile_approx(name, [share, 1 - share], QUANTILE_ACCURACY)
+        return (ends[1] - ends[0]) / (2 * NormalDist().inv_cdf(1 - share))
+
     figures = [F.count("*").alias("minutes_seen")]
-    for name, least in LEAST_SPREADS.items():
-        quantiles = F.percentile_approx(name, [TAIL_SHARE, 0.5, 1 - TAIL_SHARE], QUANTILE_ACCURACY)
-        spread = F.greatest((quantiles[2] - quantiles[0]) / (2 * TAIL_DEVIATIONS), F.lit(least))
-        figures += [quantiles[1].alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
-    return minutes.groupBy("symbol").agg(*figures)
+    for name in LEAST_SPREADS:
+        centre = F.percentile_approx(name, 0.5, QUANTILE_ACCURACY)
+        figures += [centre.alias(f"{name}_centre"), spread(name, TAIL_SHARE).alias(f"{name}_spread")]
+        # Quartiles, since in a short history the tails are the very minutes to be found.
+        figures.append(spread(name, 0.25).alias(name))
+    symbols = materialize(minutes.groupBy("symbol").agg(*figures))
+
+    weight = F.col("minutes_seen") - 1
+    market = symbols.agg(*[F.try_divide(F.sum(weight * F.col(n)), F.sum(weight)) for n in LEAST_SPREADS])
+    for (name, least), pooled in zip(LEAST_SPREADS.items(), market.first()):
+        weighted = weight * F.col(f"{name}_spread") + PRIOR_MINUTES * (pooled or 0.0)
+        shrunk = F.greatest(weighted / (weight + PRIOR_MINUTES), F.lit(least))
+        symbols = symbols.withColumn(f"{name}_spread", shrunk)
+    return symbols.drop(*LEAST_SPREADS)
 
 
 def score_minutes(
@@ -65,7 +83,7 @@ def score_minutes(
 ) -> DataFrame:
     """Each minute's deviations in spreads. ``score`` is the largest, and ``cause`` names it.
 
-    A symbol with too short a history, or none, raises no alert.
+    A symbol without a baseline has no score and raises no alert.
     """
 
     def deviation(name: str) -> Column:
@@ -73,7 +91,6 @@ def score_minutes(
 
     score = F.greatest(*[F.abs(deviation(name)) for name in LEAST_SPREADS])
     cause = F.coalesce(*[F.when(F.abs(deviation(name)) == score, name) for name in LEAST_SPREADS])
-    is_anomaly = (score >= alert_score) & (F.col("minutes_seen") >= FEWEST_MINUTES)
     return minutes.join(baselines, "symbol", "left").select(
         "symbol",
         "minute_start",
@@ -81,5 +98,5 @@ def score_minutes(
         *[deviation(name).alias(f"{name}_z") for name in LEAST_SPREADS],
         score.alias("score"),
         cause.alias("cause"),
-        F.coalesce(is_anomaly, F.lit(False)).alias("is_anomaly"),
+        F.coalesce(score >= alert_score, F.lit(False)).alias("is_anomaly"),
     )

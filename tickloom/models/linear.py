@@ -14,6 +14,9 @@ from pyspark.sql.types import MapType
 from tickloom.schemas import DOUBLE, STRING, schema
 from tickloom.sources.json_records import read_json_record, write_json_record
 
+# A ridge penalty weighs about as much as this many examples that say every weight is 0.
+PRIOR_EXAMPLES = 50
+
 SAVED = schema(intercept=DOUBLE, weights=MapType(STRING, DOUBLE))
 
 
@@ -44,10 +47,11 @@ class LinearModel:
 
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Least squares by the normal equations, with just enough penalty for collinear features."""
-    estimator = LinearRegression(solver="normal", regParam=1e-3)
-    fitted = estimator.fit(_assemble(examples, features, label))
-    return _as_model(fitted, features)
+    """Ridge regression whose penalty fades as examples grow. No examples give the model 0."""
+    if not (count := examples.count()):
+        return LinearModel()
+    estimator = LinearRegression(solver="normal", regParam=PRIOR_EXAMPLES / count)
+    return _as_model(estimator.fit(_assemble(examples, features, label)), features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:

@@ -11,7 +11,6 @@ from tickloom.sources.reuse import materialize
 
 DAY = 24
 WEEK = 7 * DAY
-FEWEST_EXAMPLES = 200
 
 # The model corrects the mean of the last day, from how far each of these lies off that mean.
 OWN_FEATURES = ("last_hour", "last_3_hours", "last_6_hours", "same_time_yesterday", "last_week")
@@ -66,10 +65,8 @@ def hourly_examples(trades: DataFrame, test_hour: int) -> DataFrame:
 
 
 def train(examples: DataFrame) -> LinearModel:
-    """Learn one correction for all symbols. With too few examples there is none."""
+    """Learn one correction for all symbols. The fewer the examples, the smaller it is."""
     usable = examples.filter(F.col("has_history") & _is_trading())
-    if usable.count() < FEWEST_EXAMPLES:
-        return LinearModel()
     return fit_least_squares(usable, FEATURES, F.col("actual") - F.col("day_mean"))
 
 
