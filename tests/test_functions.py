@@ -47,7 +47,7 @@ def test_truncation_stops_at_64_bits(spark):
 
 def test_units_follow_the_shortest_decimal_form(spark):
     rng = random.Random(1)
-    doubles = [0.000000005, -0.000000015, 1.000000005, 123456789012.345, 0.0]
+    doubles = [0.000000005, -0.000000015, 1.000000005, 123456789012.345, 0.0, 1.5e18]
     doubles += [round(rng.uniform(-1e4, 1e4), rng.randint(0, 11)) for _ in range(300)]
     expected = [Decimal(repr(x)).scaleb(8).quantize(Decimal(1), ROUND_HALF_UP) for x in doubles]
     assert applied(spark, numbers.to_units, "double", doubles) == expected

@@ -55,7 +55,7 @@ def whole(value: int) -> Column:
 
 
 def to_units(value: Column) -> Column:
-    """A double as a whole number of 1e-8 units, or null from 1e24 on.
+    """A double as a whole number of 1e-8 units, or null from 1e30 on.
 
     The double counts as its shortest decimal form, with halves going away from zero. Getting that
     form means printing the double, so the usual case of at most 15 digits and 8 decimals is
@@ -63,8 +63,14 @@ def to_units(value: Column) -> Column:
     """
     scaled = F.rint(value * float(UNITS_PER_ONE))
     is_short = (F.abs(scaled) < 1e15) & (scaled / float(UNITS_PER_ONE) == value)
-    printed = F.try_multiply(value.try_cast("decimal(38,8)"), whole(UNITS_PER_ONE))
-    return F.when(is_short, scaled.cast("long").cast(WHOLE)).otherwise(printed.cast(WHOLE))
+
+    def printed(places: int) -> Column:
+        shown = value.try_cast(f"decimal(38,{places})")
+        return F.try_multiply(shown, whole(UNITS_PER_ONE)).cast(WHOLE)
+
+    # Large doubles have no decimals, and need all 38 digits before the point.
+    large_or_long = F.when(F.abs(value) >= 1e18, printed(0)).otherwise(printed(8))
+    return F.when(is_short, scaled.cast("long").cast(WHOLE)).otherwise(large_or_long)
 
 
 def strict_sum(value: Column) -> Column:
