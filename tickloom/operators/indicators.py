@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import DAY_MS, MINUTE_MS, date_of_ms, period_start_ms
 from tickloom.operators.bars import grid_bars, trade_order
-from tickloom.operators.sequences import has_hot_group, trailing_totals, with_preceding
+from tickloom.operators.sequences import trailing_totals, with_preceding
 from tickloom.operators.trades import is_priced, usable_trades
 from tickloom.schemas import TRADE_KEY
 from tickloom.sources.reuse import spool
@@ -23,34 +23,23 @@ FEWEST_FITTED_BARS = 10
 def rolling_statistics(trades: DataFrame, minutes: int) -> DataFrame:
     """For every trade, its symbol's statistics over the minutes up to it, both ends included.
 
-    If some span has too many trades for one task, the statistics are worked out once per instant
-    and joined back to the trades.
+    The statistics are worked out once per instant and joined back to the trades, so a task sees a
+    bounded number of rows however many trades a span holds.
     """
     span_ms = minutes * MINUTE_MS
     sums, extremes = ["price_sum", "volume", "trade_count"], ["low_price", "high_price"]
-    singles = usable_trades(trades).select(
-        *TRADE_KEY,
-        F.unix_micros("trade_time").alias("micros"),
-        *[F.col("price").alias(name) for name in ("price_sum", *extremes)],
-        F.col("quantity").alias("volume"),
-        F.lit(1).alias("trade_count"),
+    micros = F.unix_micros("trade_time").alias("micros")
+    singles = spool(usable_trades(trades).select(*TRADE_KEY, micros, "price", "quantity"))
+    instants = singles.groupBy("micros", "symbol").agg(
+        F.sum("price").alias("price_sum"),
+        F.sum("quantity").alias("volume"),
+        F.count("*").alias("trade_count"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
     )
-
-    def trailing(rows: DataFrame) -> DataFrame:
-        measures = {"sums": sums, "lows": ["low_price"], "highs": ["high_price"]}
-        return trailing_totals(rows, ["symbol"], "micros", span_ms * 1_000 + 1, **measures)
-
-    if not has_hot_group(trades, "symbol", period_start_ms("trade_time", span_ms)):
-        totals = trailing(singles)
-    else:
-        singles = spool(singles)
-        instants = singles.groupBy("micros", "symbol").agg(
-            *[F.sum(name).alias(name) for name in sums],
-            F.min("low_price").alias("low_price"),
-            F.max("high_price").alias("high_price"),
-        )
-        totals = singles.drop(*sums, *extremes).join(trailing(instants), ["micros", "symbol"])
-    return totals.select(
+    measures = {"sums": sums, "lows": ["low_price"], "highs": ["high_price"]}
+    totals = trailing_totals(instants, ["symbol"], "micros", span_ms * 1_000 + 1, **measures)
+    return singles.join(totals, ["micros", "symbol"]).select(
         *TRADE_KEY,
         F.timestamp_micros("micros").alias("trade_time"),
         (F.col("price_sum") / F.col("trade_count")).alias("avg_price"),
@@ -92,12 +81,7 @@ def _minute_falls(trades: DataFrame) -> DataFrame:
     keys, order = ["minute", "symbol"], ["trade_time", "agg_trade_id"]
     minute, price = period_start_ms("trade_time", MINUTE_MS).alias("minute"), F.col("price")
     priced = trades.filter(is_priced()).select(minute, "symbol", *order, price)
-    if has_hot_group(priced, *keys):
-        peaks = with_preceding(spool(priced.distinct()), keys, order, greatest={"peak": price})
-    else:
-        # Copies move no peak, so they can stay as long as they crowd no minute.
-        in_minute = Window.partitionBy(*keys).orderBy(*order)
-        peaks = priced.withColumn("peak", F.max(price).over(in_minute))
+    peaks = with_preceding(spool(priced.distinct()), keys, order, greatest={"peak": price})
     return peaks.groupBy(keys).agg(
         F.max(price).alias("high"),
         F.min(price).alias("low"),
@@ -138,7 +122,7 @@ def with_exponential_averages(closes: DataFrame, spans: tuple[int, ...]) -> Data
 
     An average is a weighted sum of the day's closes so far, plus the faded average with which the
     day began. The first part is a running sum over at most 1,440 rows, and the second is folded
-    from one summary row per earlier day.
+    once per symbol from one summary row per day.
     """
     in_day = Window.partitionBy("day", "symbol").orderBy("start_ms")
     placed = closes.withColumn("day", floor_div(F.col("start_ms"), DAY_MS)).withColumn(
@@ -155,30 +139,26 @@ def with_exponential_averages(closes: DataFrame, spans: tuple[int, ...]) -> Data
     parts = spool(placed.withColumns({f"own_{span}": own_part(span) for span in spans}))
     days = parts.groupBy("day", "symbol").agg(
         F.struct(
+            "day",
             F.min_by("close", "place").alias("first_close"),
             F.max("place").alias("bars"),
             *[F.max_by(f"own_{span}", "place").alias(f"own_{span}") for span in spans],
         ).alias("summary")
     )
 
-    def at_day_start(span: int) -> Column:
-        return F.aggregate(
-            "earlier",
-            "first_close",
-            lambda average, day: average * fading(span, day["bars"]) + day[f"own_{span}"],
-        )
+    def at_day_starts(span: int) -> Column:
+        def with_next(averages: Column, day: Column) -> Column:
+            carried = F.element_at(averages, -1) * fading(span, day["bars"])
+            return F.array_append(averages, carried + day[f"own_{span}"])
 
-    history = Window.partitionBy("symbol").orderBy("day")
-    before = history.rowsBetween(Window.unboundedPreceding, -1)
+        return F.aggregate("days", F.array(F.col("days")[0]["first_close"]), with_next)
+
+    by_day = F.arrays_zip("days", *[at_day_starts(span).alias(f"start_{span}") for span in spans])
     starts = (
-        days.withColumn("first_close", F.first("summary.first_close").over(history))
-        .withColumn("earlier", F.collect_list("summary").over(before))
-        .select(
-            "day",
-            "symbol",
-            (F.size("earlier") == 0).alias("is_first_day"),
-            *[at_day_start(span).alias(f"start_{span}") for span in spans],
-        )
+        days.groupBy("symbol")
+        .agg(F.sort_array(F.collect_list("summary")).alias("days"))
+        .select("symbol", F.posexplode(by_day))
+        .select("symbol", "col.days.day", (F.col("pos") == 0).alias("is_first_day"), "col.*")
     )
 
     def average(span: int) -> Column:

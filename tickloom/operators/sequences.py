@@ -22,14 +22,6 @@ SAMPLES_PER_SLICE = 8
 HORIZONS_PER_BLOCK = 8
 
 
-def has_hot_group(rows: DataFrame, *keys: Column | str) -> bool:
-    """Whether some group is worth cutting up, and larger than one core's share of all rows."""
-    sizes = rows.groupBy(*keys).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    share = total / rows.sparkSession.sparkContext.defaultParallelism
-    return largest >= max(share, FEWEST_SLICES * _slice_rows(rows))
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
