@@ -53,7 +53,8 @@ def append_rows(rows: DataFrame, name: str, rows_per_chunk: int = ROWS_PER_CHUNK
 
     Columns that the frame leaves out become null. A column that the table lacks is an error.
     """
-    stored = rows.sparkSession.table(_identifier(name)).schema
+    spark, table = rows.sparkSession, _identifier(name)
+    stored = spark.table(table).schema
     if unknown := sorted(set(rows.columns) - set(stored.names)):
         raise ValueError(f"table {name} has no column {', '.join(unknown)}")
     aligned = rows.select(
@@ -62,14 +63,15 @@ def append_rows(rows: DataFrame, name: str, rows_per_chunk: int = ROWS_PER_CHUNK
             for f in stored
         ]
     )
-    setting = "spark.sql.files.maxRecordsPerFile"
-    conf = rows.sparkSession.conf
-    before = conf.get(setting)
-    conf.set(setting, rows_per_chunk)
-    try:
-        aligned.write.insertInto(_identifier(name))
-    finally:
-        conf.set(setting, before)
+    # Spark honours a writer's options only for a path, not for a named table.
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    location = {row.col_name: row.data_type for row in described}["Location"]
+    partitions = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    writer = aligned.toDF(*stored.names).write.option("maxRecordsPerFile", rows_per_chunk)
+    writer.parquet(location, "append", partitions or None)
+    if partitions:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
