@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import whole
+from tickloom.functions.numbers import floor_div, floor_to, whole
 from tickloom.functions.times import (
     DAY_MS,
     HOUR_MS,
@@ -17,6 +18,7 @@ from tickloom.functions.times import (
     utc_date,
 )
 from tickloom.operators.trades import is_priced, usable_trades
+from tickloom.schemas import TRADES
 
 # The exchange's intervals that lie on the epoch grid. Weeks and months follow the calendar.
 GRID_INTERVALS = {
@@ -40,6 +42,8 @@ INTERVALS = (*GRID_INTERVALS, WEEK, MONTH)
 
 FIRST_MONDAY_MS = 4 * DAY_MS
 
+IDS_PER_BUNDLE = 4_096
+
 PRICES = ["open", "high", "low", "close"]
 ORDERS = ["open_order", "close_order"]
 VOLUMES = ["volume", "quote_volume", "trade_count"]
@@ -114,7 +118,39 @@ def fixed_grid(interval: str) -> tuple[int, int]:
 
 
 def interval_bars(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
-    """Bars at several intervals. Trades are read once, and longer bars are merged from minutes."""
+    """Bars at several intervals: those up to an hour from minutes, and longer ones from hours.
+
+    The trades are shuffled once. Their minutes are then shuffled once, for both kinds of bar.
+    """
+    hour = floor_to(F.col("start_ms"), HOUR_MS)
+    minutes = _minute_parts(trades).withColumn("hour", hour).repartition("symbol", "hour")
+    # Any minute places an hour. With the same columns in use, both kinds share the shuffle.
+    any_minute = F.min("start_ms").alias("start_ms")
+    hours = minutes.groupBy("symbol", "hour").agg(any_minute, *bar_totals(minutes))
+    short = [name for name in intervals if GRID_INTERVALS.get(name, DAY_MS) <= HOUR_MS]
+    long = [name for name in intervals if name not in short]
+    levels = [(minutes, short, ["hour"]), (hours, long, [])]
+    return reduce(DataFrame.union, [_merged_into(*level) for level in levels if level[1]])
+
+
+def _minute_parts(trades: DataFrame) -> DataFrame:
+    """Bars over the distinct, priced trades of each symbol, minute and range of ids.
+
+    Copies share their time and id, so one shuffle of such bundles serves both to drop them and to
+    sum the rest. As sets, the bundles lose a flood of copies before that shuffle, and stay small.
+    """
+    details = [name for name in TRADES.names if name not in ("event_type", "event_time", "symbol")]
+    keys = {
+        "start_ms": period_start_ms("trade_time", MINUTE_MS),
+        "bundle": floor_div(F.col("agg_trade_id"), IDS_PER_BUNDLE),
+    }
+    bundles = trades.filter(is_priced()).withColumns(keys).groupBy("symbol", *keys)
+    distinct = bundles.agg(F.inline(F.collect_set(F.struct(*details))))
+    return merge_bars(as_bars(distinct), *keys)
+
+
+def _merged_into(bars: DataFrame, intervals: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Merge bars by ``start_ms`` into those of longer intervals, none of which crosses ``within``."""
 
     def grid(interval: str) -> Column:
         length, origin = (None, None) if interval == MONTH else fixed_grid(interval)
@@ -125,22 +161,18 @@ def interval_bars(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> Da
         )
 
     def month_start(months_on: int) -> Column:
-        first_day = F.add_months(F.trunc(date_of_ms(minute), "month"), months_on)
+        first_day = F.add_months(F.trunc(date_of_ms(moment), "month"), months_on)
         return F.unix_date(first_day).cast("long") * DAY_MS
 
-    minute, length = F.col("start_ms"), F.col("length")
-    start = minute - F.pmod(minute - F.col("origin"), length)
+    moment, length = F.col("start_ms"), F.col("length")
+    start = moment - F.pmod(moment - F.col("origin"), length)
     bounds = {
         "bar_start": F.timestamp_millis(F.coalesce(start, month_start(0))),
         "bar_end": F.timestamp_millis(F.coalesce(start + length, month_start(1))),
     }
-    spread = (
-        grid_bars(usable_trades(trades), MINUTE_MS)
-        .select("*", F.inline(F.array(*map(grid, dict.fromkeys(intervals)))))
-        .withColumns(bounds)
-    )
+    copies = bars.select("*", F.inline(F.array(*map(grid, dict.fromkeys(intervals)))))
     keys = ["bar_interval", *bounds]
-    return merge_bars(spread, *keys).select(
+    return merge_bars(copies.withColumns(bounds), *within, *keys).select(
         "symbol", *keys, *PRICES, *VOLUMES, *TAKER_VOLUMES, "first_trade_id", "last_trade_id"
     )
 
