@@ -16,7 +16,7 @@ def failing_commits(table_suffix, after=0, times=None):
     publish, passed, refused = files.publish_folder, [], []
 
     def unreliable(spark, staged, target):
-        if target.rsplit("/", 1)[0].endswith(table_suffix):
+        if target.rsplit("/", 1)[0].removesuffix("/_log").endswith(table_suffix):
             if len(passed) >= after and (times is None or len(refused) < times):
                 refused.append(target)
                 raise OSError("simulated outage")

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 import signal
 import threading
 import time
@@ -13,9 +14,11 @@ import pytest
 from tests.faults import crash_at, failing_commits
 from tests.samples import (
     NOW_MS,
+    ack,
     add_files,
     book,
     book_event,
+    dataframe,
     entry,
     frames,
     json_lines,
@@ -24,7 +27,9 @@ from tests.samples import (
     trade_event,
     values,
 )
+from tickloom.functions.times import DAY_MS
 from tickloom.plans import events, ingest, logs, trades
+from tickloom.schemas import LOG
 from tickloom.sources import warehouse
 
 
@@ -113,34 +118,138 @@ def test_a_consumer_that_dies_before_acknowledging_stores_nothing_twice(spark, t
     assert values(quarantine, "id_ms", "reason", "payload") == [(NOW_MS + 4, "malformed", "{")]
 
 
-def test_a_following_flow_takes_new_files_and_stops_on_a_signal(spark, tmp_path, out):
-    data = add_files(tmp_path, agg_trades=[], futures_frames=frames(trade_event(1)))
-
-    def wait_for_acks(batches):
-        deadline = time.monotonic() + 120
-        acks = Path(out, "log_acks")
-        while len(list(acks.glob("commit=*"))) < batches and time.monotonic() < deadline:
-            time.sleep(0.1)
+def followed(job, *steps):
+    """Run a following job. Each step is a test to wait for and an action; the last one stops it."""
+    reached = []
 
-    def feed_then_stop():
-        wait_for_acks(1)
-        add_files(data, futures_frames=frames(trade_event(2), first_id=2))
-        wait_for_acks(2)
+    def take_steps():
+        for is_reached, action in [*steps[:-1], (steps[-1], lambda: None)]:
+            deadline = time.monotonic() + 90
+            while not (done := is_reached()) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            reached.append(done)
+            action()
         os.kill(os.getpid(), signal.SIGTERM)
 
     # Should the job fail early, the signal must not end the test run.
     earlier = signal.signal(signal.SIGTERM, signal.SIG_IGN)
-    feeder = threading.Thread(target=feed_then_stop)
+    feeder = threading.Thread(target=take_steps)
     feeder.start()
     try:
-        stored = ingest.trade_feed_to_report(spark, data, out, follow=True)
+        result = job()
     finally:
         feeder.join()
         signal.signal(signal.SIGTERM, earlier)
+    assert all(reached)
+    return result
+
+
+def shows(path, column, expected):
+    """A test of whether a JSON report exists and has these values."""
+    return lambda: any(Path(path).glob("commit=*")) and (
+        [record[column] for record in json_records(path)] == expected
+    )
+
+
+def test_a_following_flow_refreshes_its_report_and_stops_on_a_signal(spark, tmp_path, out):
+    data = add_files(tmp_path, agg_trades=[], futures_frames=frames(trade_event(1)))
+    more = frames(trade_event(2), first_id=2)
+    stored = followed(
+        lambda: ingest.trade_feed_to_report(spark, data, out, follow=True),
+        (shows(f"{out}/trade_report", "symbol_rows", [1]), lambda: add_files(data, futures_frames=more)),
+        shows(f"{out}/trade_report", "symbol_rows", [2, 2]),
+    )
     assert values(stored, "agg_trade_id") == [1, 2]
     assert not spark.streams.active
 
 
+def test_a_following_stock_flow_refreshes_its_report(spark, tmp_path, out):
+    data = add_files(tmp_path, book_snapshots=[book()], stock_frames=[], stock_names=[])
+    more = frames(book_event(ms=NOW_MS + DAY_MS))
+    followed(
+        lambda: ingest.book_feed_to_report(spark, data, out, follow=True),
+        (shows(f"{out}/book_report", "table_rows", [1]), lambda: add_files(data, stock_frames=more)),
+        shows(f"{out}/book_report", "book_date", ["2024-03-06", "2024-03-05"]),
+    )
+
+
+def test_a_following_producer_keeps_its_symbols_and_its_log_bounded(spark, tmp_path, out):
+    data = add_files(tmp_path, futures_frames=frames(*map(trade_event, range(3))))
+    more = frames(trade_event(4), trade_event(5, s="ETHUSDT"), first_id=4, ms=NOW_MS + 9)
+    log = warehouse.log_table(spark, out)
+
+    def holds(frame_ids):
+        return lambda: values(log.read(), "frame_id") == frame_ids
+
+    options = {"symbols": ["btcusdt"], "max_size": 2, "slack": 1, "follow": True}
+    followed(
+        lambda: ingest.futures_feed_to_log(spark, data, out, **options),
+        (holds([1, 2, 3]), lambda: add_files(data, futures_frames=more)),
+        holds([3, 4]),
+    )
+
+
+def test_a_producer_opens_no_old_file_of_the_log(spark, tmp_path, out):
+    data = add_files(tmp_path, stream_log=[entry(NOW_MS + 5)], futures_frames=frames(trade_event(1)))
+    ingest.futures_feed_to_log(spark, data, out)
+    for file in Path(out).glob("stream_log/commit=*/*/*.parquet"):
+        file.write_text("spoiled for this test, so that reading it would fail")
+    add_files(data, futures_frames=frames(trade_event(2), first_id=2))
+    ingest.futures_feed_to_log(spark, data, out)
+    assert values(warehouse.log_table(spark, out).read(since=2), "frame_id", "id_seq") == [(2, 2)]
+
+
+def test_a_file_that_is_a_month_older_than_the_others_is_ingested_once(spark, tmp_path, out):
+    data = add_files(tmp_path, stream_log=logged_trades(1, 1))
+    ingest.stream_trade_ingest(spark, data, out)
+    add_files(data, stream_log=logged_trades(2, 2))
+    os.utime(tmp_path / "stream_log.parquet/part-1.parquet", ((NOW_MS - 30 * DAY_MS) // 1000,) * 2)
+    for _ in range(2):
+        assert values(ingest.stream_trade_ingest(spark, data, out), "agg_trade_id") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("trim", "options", "kept"),
+    [
+        (logs.log_retain_latest, {"max_size": 2, "slack": 0}, [3, 4]),
+        (logs.log_retain_pending, {}, [3, 4]),
+        (logs.log_delete_stream, {"stream_name": "trades"}, []),
+    ],
+)
+def test_new_and_lagging_consumers_see_the_trimmed_log(spark, tmp_path, out, trim, options, kept):
+    times = [NOW_MS - DAY_MS, NOW_MS, NOW_MS + 1, NOW_MS + DAY_MS]
+    entries = [entry(ms, 0, trade_event(number)) for number, ms in enumerate(times, 1)]
+    data = add_files(tmp_path, stream_log=[], log_acks=[ack(ms) for ms in times[:2]])
+    log = warehouse.log_table(spark, out)
+    log.append(dataframe(spark, LOG, [entries[0], entry(0, 0, "{}", "other")]))
+    ingest.stream_trade_ingest(spark, out, f"{out}/lagging")
+    log.append(dataframe(spark, LOG, entries[1:]))
+
+    written = set(Path(log.path).glob("commit=*/*/*.parquet"))
+    assert trim(spark, data, out, **options).count() == len(kept) + 1
+    assert set(Path(log.path).glob("commit=*/*/*.parquet")) == written
+    assert values(ingest.stream_trade_ingest(spark, out), "agg_trade_id") == kept
+
+    assert len(log.superseded_folders()) == (1 if kept else 3)
+    for folder in log.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert values(ingest.stream_trade_ingest(spark, out), "agg_trade_id") == kept
+    lagging = ingest.stream_trade_ingest(spark, out, f"{out}/lagging")
+    assert values(lagging, "agg_trade_id") == [1, *kept]
+
+
+def test_a_stored_short_batch_is_not_reopened_by_growth_or_a_trim(spark, tmp_path, out):
+    data = add_files(tmp_path / "whole", stream_log=logged_trades(1, 50))
+    ingest.trade_ingest_strict_batches(spark, data, out)
+    later = [*logged_trades(49, 51), entry(NOW_MS + 52, 0, "{")]
+    trimmed = add_files(tmp_path / "trimmed", stream_log=later)
+    for _ in range(2):
+        outcomes = ingest.trade_ingest_strict_batches(spark, trimmed, out)
+        assert values(outcomes, "batch_no", "entry_count", "stored") == [(1, 50, True), (2, 2, False)]
+        assert warehouse.trade_table(spark, out).read().count() == 50
+        assert warehouse.ack_table(spark, out).read().count() == 50
+
+
 def test_strict_batches_are_stored_whole_or_not_at_all(spark, tmp_path, out):
     log = logged_trades(1, 7)
     log[3]["payload"] = log[4]["payload"] = "{}"
@@ -153,7 +262,8 @@ def test_strict_batches_are_stored_whole_or_not_at_all(spark, tmp_path, out):
     assert values(outcomes, "batch_no", "entry_count", "first_bad_id", "stored") == [
         (1, 3, None, True),
         (2, 3, f"{NOW_MS + 4}-0", False),
-        (3, 2, None, True),
+        (3, 1, None, True),
+        (4, 1, None, True),
     ]
     kept = [1, 2, 3, 7, 8]
     assert values(warehouse.trade_table(spark, out).read(), "agg_trade_id") == kept

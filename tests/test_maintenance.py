@@ -81,6 +81,16 @@ def test_a_refresh_rewrites_only_touched_days_and_remembers_earlier_logs(spark,
     assert values(bars.kline_refresh(spark, later, out), "volume") == [1.0, 2.0, 5.0]
 
 
+def test_a_refresh_after_ingest_equals_a_rebuild(spark, tmp_path, out):
+    logged = [entry(1, 0, trade_event(2)), entry(2, 0, trade_event(3, NOW_MS + HOUR_MS))]
+    data = add_files(tmp_path, agg_trades=[trade(1, NOW_MS)], stream_log=logged)
+    bars.kline_refresh(spark, data, out)
+    add_files(data, agg_trades=[trade(3, NOW_MS), trade(4, NOW_MS - DAY_MS)])
+    refreshed, rebuilt = bars.kline_refresh(spark, data, out), bars.kline_refresh(spark, data)
+    assert values(refreshed, *rebuilt.columns) == values(rebuilt, *rebuilt.columns)
+    assert values(refreshed, "volume", "change") == [(1.0, "unchanged"), (4.0, "updated")]
+
+
 def test_compaction_keeps_null_and_nan_apart_and_counts_across_runs(spark, tmp_path, out):
     rows = [book(bid_size1=size, read_from=server) for size in (None, math.nan) for server in "ba"]
     data = add_files(tmp_path, book_snapshots=[*rows, book()])

@@ -5,10 +5,14 @@ import re
 import pytest
 
 from tests.comparison import assert_agrees
+from tests.samples import NOW_MS, add_files, book, trade, values
 from tests.settings import settings
+from tickloom.functions.times import DAY_MS
 from tickloom.operators import trades as trade_operators
+from tickloom.operators.bars import interval_bars
 from tickloom.plans import books, futures, ingest, subscriptions, tickers, trades
 from tickloom.plans.tickers_sql import TICKER_24H_SQL
+from tickloom.plans.trades_sql import TRADE_STATISTICS_SQL
 from tickloom.sources.inputs import read_input
 from tickloom.sources.reuse import spread
 
@@ -59,6 +63,35 @@ def test_a_written_trade_table_is_pruned_to_the_days_asked_for(spark, small_mark
     assert_agrees(ticker, small_market, TICKER_24H_SQL)
 
 
+def test_statistics_of_all_symbols_sum_only_the_days_asked_for(spark, small_market, out):
+    trades.trades_write(spark, small_market, out)
+    statistics = trades.trade_statistics(spark, out)
+    assert re.search(r"PartitionFilters: \[[^]]*trade_date#\d+ >= 2024-03-04", plan_of(statistics))
+    assert_agrees(statistics, small_market, TRADE_STATISTICS_SQL)
+
+
+def test_the_newest_rows_are_read_from_as_few_days_as_hold_them(spark, tmp_path, out):
+    times = [NOW_MS - age * DAY_MS for age in range(9)]
+    stored = [*[trade(ms, ms) for ms in times], trade(1, times[-1], symbol="OLD")]
+    data = add_files(tmp_path, agg_trades=stored, book_snapshots=[book(ms=ms) for ms in times])
+    trades.trades_write(spark, data, out)
+    books.book_write(spark, data, out)
+
+    for newest in (trades.paginate(spark, out, limit=2), books.latest_book(spark, out, limit=2)):
+        assert re.search(r"PartitionFilters: \[[^]]*_date#[^]]* > 2024-03-02", plan_of(newest))
+        assert (len(newest.inputFiles()), newest.count()) == (3, 2)
+    assert values(trades.latest_trades(spark, out, limit=2), "agg_trade_id") == times[1::-1]
+    assert values(trades.latest_trades(spark, out, symbol="old"), "agg_trade_id") == [1]
+
+
+def test_bars_shuffle_the_trades_once_and_without_their_copies(spark, small_market):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(interval_bars(read_input(spark, small_market, "agg_trades")))
+    keys = re.findall(r"- Exchange hashpartitioning\(symbol#\d+, (\w+)", plan)
+    assert sorted(keys) == ["bar_interval", "hour", "start_ms"]
+    assert plan.count("FileScan") == 1 and "partial_collect_set" in plan
+
+
 def test_stock_names_are_added_without_shuffling_books(spark, small_market):
     assert "Exchange hashpartitioning" not in plan_of(books.book_display(spark, small_market))
 

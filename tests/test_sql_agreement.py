@@ -22,9 +22,6 @@ PARTLY_STATED = {
     ),
 }
 
-# This job's watermark is allowed to ignore trades that arrive hours out of order.
-NEEDS_ORDERED_BATCHES = {"stream_closed_bars"}
-
 
 def stated_jobs():
     stated = dict(PARTLY_STATED)
@@ -42,7 +39,7 @@ STATED = stated_jobs()
 def check(spark, folder, name, in_batches):
     job, (statement, left_out) = jobs()[name], STATED[name]
     takes_batches = "max_files" in inspect.signature(job).parameters
-    is_batched = in_batches and takes_batches and name not in NEEDS_ORDERED_BATCHES
+    is_batched = in_batches and takes_batches
     result = job(spark, folder, **({"max_files": 1} if is_batched else {})).drop(*left_out)
     assert_agrees(result, folder, statement)
 

@@ -1,24 +1,40 @@
 """Live tables: a crash between their writes, late rows, and what must never change."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_agrees
 from tests.faults import crash_at
-from tests.samples import NOW_MS, ack, add_files, at, entry, frames, records, trade, values
+from tests.samples import (
+    NOW_MS,
+    ack,
+    add_files,
+    at,
+    entry,
+    frames,
+    json_records,
+    records,
+    trade,
+    values,
+)
 from tests.test_sql_agreement import STATED
 from tickloom.cli import jobs
-from tickloom.functions.times import DAY_MS, MINUTE_MS
-from tickloom.plans import bars, futures, logs, tickers
-from tickloom.schemas import LONG, STRING, TRADES, schema
+from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from tickloom.plans import bars, books, futures, logs, tickers
+from tickloom.schemas import DATE, LONG, STRING, TRADES, schema
 from tickloom.sources.table import Table
-from tickloom.streaming.counted import CountedTrades
+from tickloom.streaming import merged
 
 
 @pytest.mark.parametrize(
     ("name", "table"),
     [
         ("stream_kline_bars", "_counted"),
+        ("stream_closed_bars", "closed_bars_1h"),
         ("stream_leaderboard", "_counted"),
+        ("stream_book_page", "_totals"),
         ("stream_liquidation_cascades", "_counted"),
         ("stream_ack_timeouts", "ack_alerts"),
         ("stream_trade_statistics", "live_trade_statistics"),
@@ -50,13 +66,15 @@ def test_a_closed_bar_never_changes_and_its_late_trades_are_set_aside(spark, tmp
     assert values(Table(spark, f"{out}/late_trades", TRADES).read(), "agg_trade_id") == [3]
 
 
-def test_a_bar_behind_the_watermark_is_emitted_once(spark, tmp_path, out):
+def test_every_trade_of_a_closed_bar_is_counted_or_late_in_any_order(spark, tmp_path, out):
+    deadline = at(NOW_MS + 7 * DAY_MS)
     data = add_files(tmp_path, agg_trades=[trade(1, NOW_MS), trade(2, NOW_MS + 9 * DAY_MS)])
     options = {"interval": "1w", "patience": "1 day"}
     bars.stream_closed_bars(spark, data, out, **options)
-    add_files(data, agg_trades=[trade(3, NOW_MS + 1)])
+    add_files(data, agg_trades=[trade(3, NOW_MS + 1), trade(4, NOW_MS, event_time=deadline)])
     closed = bars.stream_closed_bars(spark, data, out, **options)
-    assert values(closed, "bar_start", "volume") == [(at(NOW_MS - DAY_MS), 1.0)]
+    assert values(closed, "bar_start", "volume") == [(at(NOW_MS - DAY_MS), 2.0)]
+    assert values(Table(spark, f"{out}/late_trades_1w", TRADES).read(), "agg_trade_id") == [4]
 
 
 def test_the_leaderboard_forgets_what_has_left_its_window(spark, tmp_path, out):
@@ -66,13 +84,14 @@ def test_the_leaderboard_forgets_what_has_left_its_window(spark, tmp_path, out):
     add_files(data, agg_trades=[trade(2, edge), trade(4, edge), trade(5, edge - 1)])
     board = tickers.stream_leaderboard(spark, data, out, max_files=1)
     assert values(board, "symbol", "amt") == [("BTCUSDT", 30)]
-    minutes = Table(spark, f"{out}/live_leaderboard/_minutes", schema(symbol=STRING, end_ms=LONG))
-    assert values(minutes.read(), "end_ms") == [edge + MINUTE_MS, NOW_MS + MINUTE_MS]
 
     add_files(data, agg_trades=[trade(6, NOW_MS + DAY_MS)])
     assert values(tickers.stream_leaderboard(spark, data, out), "amt") == [10]
-    counted = CountedTrades(spark, f"{out}/live_leaderboard/_counted")
-    assert values(counted.table.read(), "agg_trade_id") == [3, 6]
+    path = f"{out}/live_leaderboard"
+    minutes = Table(spark, f"{path}/_minutes", schema(symbol=STRING, end_ms=LONG))
+    assert values(minutes.read(), "end_ms") == [NOW_MS + DAY_MS + MINUTE_MS]
+    counted = Table(spark, f"{path}/_counted", schema(agg_trade_id=LONG, day=DATE), "day")
+    assert values(counted.read(), "agg_trade_id") == [3, 6]
 
 
 def test_a_late_liquidation_joins_two_cascades_across_midnight(spark, tmp_path, out):
@@ -108,3 +127,55 @@ def test_a_late_open_update_never_reopens_a_bar(spark, tmp_path, out):
     add_files(data, futures_frames=first_load)
     table = futures.kline_upsert(spark, data, out, max_files=1)
     assert values(table, "event_time", "is_closed") == [(at(2), True)]
+
+
+@pytest.fixture(scope="module")
+def steady_day(tmp_path_factory):
+    """One day in eight files of each table, every file with 20 minutes of its own."""
+    folder = tmp_path_factory.mktemp("steady")
+    for number in range(8):
+        times = [NOW_MS + number * HOUR_MS + 2 * step * MINUTE_MS for step in range(20)]
+        bar = dict.fromkeys("TfLochlvnqVQ", 1) | {"s": "X", "i": "1m", "x": True}
+        order = {"s": "X", "S": "SELL", "p": "2", "q": "1"}
+        events = [{"e": "kline", "E": ms, "s": "X", "k": bar | {"t": ms}} for ms in times]
+        events += [{"e": "liquidationOrder", "o": order | {"T": ms}} for ms in times]
+        add_files(
+            folder,
+            agg_trades=[trade(ms, ms) for ms in times],
+            futures_frames=frames(*events, first_id=100 * number),
+            stream_log=[entry(ms) for ms in times],
+            log_acks=[],
+        )
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [
+        ("stream_kline_bars", "minute_bars", 160),
+        ("stream_trade_statistics", "live_trade_statistics", 344),
+        ("kline_upsert", "exchange_bars", 160),
+        ("stream_leaderboard", "live_leaderboard/_minutes", 160),
+        ("stream_ack_timeouts", "ack_alerts", 159),
+        ("stream_liquidation_cascades", "liquidation_cascades", 160),
+    ],
+)
+def test_a_batch_writes_only_its_changes(spark, steady_day, out, monkeypatch, name, table, rows):
+    monkeypatch.setattr(merged, "FOLDED_PARTS", 3)
+    assert_agrees(jobs()[name](spark, steady_day, out, max_files=1), steady_day, STATED[name][0])
+    written = Path(out, table).glob("commit=*/**/*.parquet")
+    assert rows < sum(pq.read_metadata(file).num_rows for file in written) <= 2 * rows
+
+
+def test_a_day_that_is_over_is_merged_into_one_row_per_bar(spark, tmp_path, out):
+    for number, day in enumerate([0, 0, 1, 2]):
+        add_files(tmp_path, agg_trades=[trade(number, NOW_MS + day * DAY_MS)])
+    assert values(bars.stream_kline_bars(spark, tmp_path, out, max_files=1), "volume") == [1, 1, 2]
+    [whole_day] = Path(out).glob("minute_bars/commit=*-rewrite/bar_date=2024-03-05")
+    assert values(spark.read.parquet(str(whole_day)), "volume") == [2.0]
+
+
+def test_the_live_book_page_equals_the_batch_one(spark, rough_market, out):
+    books.book_report(spark, rough_market, out)
+    books.stream_book_page(spark, rough_market, out, max_files=2)
+    assert json_records(f"{out}/live_book_page") == json_records(f"{out}/book_page")

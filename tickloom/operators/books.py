@@ -147,11 +147,17 @@ def current_books(books: DataFrame) -> DataFrame:
 def server_statistics(books: DataFrame) -> DataFrame:
     """Rows and date range per holding server."""
     # Counting per day first keeps the large step hashed; extremes of text would need a sort.
-    days = books.groupBy(F.col("read_from").alias("server"), "book_date").count()
-    return days.groupBy("server").agg(
-        F.sum("count").alias("row_count"),
-        F.min("book_date").alias("min_date"),
-        F.max("book_date").alias("max_date"),
+    days = books.groupBy("read_from", "book_date").count()
+    parts = days.select("read_from", "count", "book_date", "book_date")
+    return merge_server_statistics(parts.toDF("server", "row_count", "min_date", "max_date"))
+
+
+def merge_server_statistics(parts: DataFrame) -> DataFrame:
+    """The ``server_statistics`` of a table, from those of its parts."""
+    return parts.groupBy("server").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
     )
 
 

@@ -9,6 +9,7 @@ from tickloom.operators.event_fields import EVENT_FIELDS, EVENT_TYPE, TRADE
 from tickloom.operators.payloads import (
     MALFORMED,
     MISSING_FIELD,
+    TEXT,
     TIME,
     Field,
     all_present,
@@ -63,20 +64,47 @@ def readable_events(
     return events.filter(all_readable(needed))
 
 
-def screen_trade_frames(frames: DataFrame) -> DataFrame:
+def screen_trade_frames(frames: DataFrame, symbols: Sequence[str] = ()) -> DataFrame:
     """The frames that concern the trades log, with a ``reason`` where one may not enter it.
 
-    Trades need all their keys and readable times. Frames of other types are passed over.
+    Trades need all their keys and readable times. Frames of other types are passed over, and so
+    are, if ``symbols`` are given in any case, the trades of other symbols.
     """
     fields = EVENT_FIELDS[TRADE]
     reason = F.when(~F.col("is_object"), MALFORMED).otherwise(_defect(fields))
+    is_wanted = F.col("event_type") == TRADE
+    if symbols:
+        is_wanted &= F.upper("symbol").isin([symbol.upper() for symbol in symbols])
     return (
         read_fields(frames, [EVENT_TYPE, *fields])
-        .filter(~F.col("is_object") | (F.col("event_type") == TRADE))
+        .filter(~F.col("is_object") | is_wanted)
         .select(*frames.columns, reason.alias("reason"))
     )
 
 
+def subscribed_frames(frames: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """The frames of some channels, with their ``event_type`` and ``symbol``.
+
+    A channel is written ``symbol@event type``. The symbol may be in any case, or ``*`` for all.
+    """
+    symbols: dict[str, list[str]] = {}
+    for channel in channels:
+        symbol, _, event_type = channel.rpartition("@")
+        if not symbol or event_type not in EVENT_FIELDS:
+            raise ValueError(f"{channel} is not symbol@type for a type of {' '.join(EVENT_FIELDS)}")
+        symbols.setdefault(event_type, []).append(symbol.upper())
+
+    fields, named, is_wanted = {EVENT_TYPE}, F.lit(None).cast("string"), F.lit(False)
+    for event_type, names in symbols.items():
+        path = next(field.path for field in EVENT_FIELDS[event_type] if field.kind is TEXT)
+        fields.add(field := Field(f"symbol_{path.replace('.', '_')}", path, TEXT))
+        is_of_type = F.col("event_type") == event_type
+        named = F.when(is_of_type, F.col(field.name)).otherwise(named)
+        is_wanted |= is_of_type & (F.lit("*" in names) | F.upper("symbol").isin(names))
+    read = read_fields(frames.filter(may_mention(*symbols)), list(fields))
+    return read.select(*frames.columns, "event_type", named.alias("symbol")).filter(is_wanted)
+
+
 def screen_any_frames(frames: DataFrame) -> DataFrame:
     """All frames, with a ``reason`` for those that are not one JSON object."""
     reason = F.when(~F.col("is_object"), MALFORMED)

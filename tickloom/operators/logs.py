@@ -5,7 +5,6 @@ only a few streams, so nothing here groups whole entries by stream alone.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,30 +13,25 @@ from tickloom.functions.numbers import floor_div, floor_to
 from tickloom.functions.times import MINUTE_MS
 from tickloom.operators.ranking import among_newest, reach_of_newest, top, top_per_group
 from tickloom.operators.sequences import with_preceding
-from tickloom.schemas import ENTRY_KEY, STOCK_STREAM, TRADE_STREAM
-from tickloom.sources.reuse import broadcast_if_small, materialize, spool
+from tickloom.schemas import ENTRY_KEY, STOCK_STREAM, TRADE_STREAM, EntryId
+from tickloom.sources.reuse import broadcast_if_small, materialize
 
 MAX_SIZE = 2_000
 TRIM_SLACK = 1_000
 BATCH_SIZE = 100
 
 
-class EntryId(NamedTuple):
-    """The id of one log entry."""
-
-    id_ms: int
-    id_seq: int
-
-    def literal(self) -> Column:
-        """The id as a column that compares with ``entry_id()``."""
-        return F.struct(*[F.lit(part).cast("long").alias(n) for n, part in self._asdict().items()])
-
-
 def entry_id() -> Column:
     """An entry's id as one comparable value."""
     return F.struct("id_ms", "id_seq")
 
 
+def is_after(known: EntryId) -> Column:
+    """Whether an entry's id is greater than a known one, in a form that a scan can apply."""
+    id_ms, id_seq = F.col("id_ms"), F.col("id_seq")
+    return (id_ms > known.id_ms) | ((id_ms == known.id_ms) & (id_seq > known.id_seq))
+
+
 def id_text(entry: Column) -> Column:
     """An id written as ``id_ms-id_seq``."""
     return F.concat(entry["id_ms"].cast("string"), F.lit("-"), entry["id_seq"].cast("string"))
@@ -127,23 +121,23 @@ def pending_entries(log: DataFrame, acks: DataFrame) -> DataFrame:
     )
 
 
-def retain_latest(log: DataFrame, max_size: int = MAX_SIZE, slack: int = TRIM_SLACK) -> DataFrame:
-    """Cut each stream of more than ``max_size + slack`` entries down to its newest ``max_size``."""
-    streams = reach_of_newest(log, ["stream_name"], floor_to(F.col("id_ms"), MINUTE_MS), max_size)
-    overgrown = streams.filter(F.col("group_rows") > max_size + slack)
-    marked = log.join(broadcast_if_small(overgrown), "stream_name", "left")
-    within_limit = marked.filter(F.col("reach").isNull()).select(log.columns)
-    recent = marked.filter(F.col("id_ms") >= F.col("reach"))
-    newest = top_per_group(recent, ["stream_name"], _newest_first(), max_size)
-    return within_limit.union(newest.select(log.columns))
+def first_of_latest(
+    log: DataFrame, max_size: int = MAX_SIZE, slack: int = TRIM_SLACK
+) -> dict[str, EntryId]:
+    """Where the newest ``max_size`` entries begin in each stream of over ``max_size + slack``."""
+    ids = log.select(ENTRY_KEY)
+    streams = reach_of_newest(ids, ["stream_name"], floor_to(F.col("id_ms"), MINUTE_MS), max_size)
+    overgrown = broadcast_if_small(streams.filter(F.col("group_rows") > max_size + slack))
+    recent = ids.join(overgrown, "stream_name").filter(F.col("id_ms") >= F.col("reach"))
+    newest = top_per_group(recent, ["stream_name"], _newest_first(), max_size + 1)
+    last_dropped = newest.filter(F.col("position") > max_size).select(ENTRY_KEY).collect()
+    return {name: EntryId(id_ms, id_seq + 1) for name, id_ms, id_seq in last_dropped}
 
 
-def retain_from_pending(log: DataFrame, acks: DataFrame) -> DataFrame:
-    """Drop what precedes each stream's oldest pending entry. With none pending, all is kept."""
-    cutoffs = pending_ids(log, acks).groupBy("stream_name").agg(F.min(entry_id()).alias("oldest"))
-    is_kept = F.col("oldest").isNull() | (entry_id() >= F.col("oldest"))
-    trimmed = log.join(broadcast_if_small(cutoffs), "stream_name", "left").filter(is_kept)
-    return trimmed.select(log.columns)
+def first_pending(log: DataFrame, acks: DataFrame) -> dict[str, EntryId]:
+    """The oldest pending id of each stream that has one."""
+    oldest = pending_ids(log, acks).groupBy("stream_name").agg(F.min(entry_id())).collect()
+    return {name: EntryId(*entry) for name, entry in oldest}
 
 
 def entries_and_acks(log: DataFrame, acks: DataFrame) -> DataFrame:
@@ -193,13 +187,13 @@ def backlog_by_minute(log: DataFrame, acks: DataFrame) -> DataFrame:
     )
 
 
-def in_strict_batches(judged: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def in_strict_batches(judged: DataFrame, batch_size: int = BATCH_SIZE, first_no: int = 1) -> DataFrame:
     """Add ``batch_no`` in id order, and the batch's ``first_bad_id`` if an entry has a reason."""
     counted = with_preceding(judged, [], ["id_ms", "id_seq"], total={"earlier": F.lit(1)})
-    batched = counted.withColumn("batch_no", floor_div(F.col("earlier"), batch_size) + 1)
+    batched = counted.withColumn("batch_no", floor_div(F.col("earlier"), batch_size) + first_no)
     bad_id = F.when(F.col("reason").isNotNull(), entry_id())
     first_bad_id = F.min(bad_id).over(Window.partitionBy("batch_no"))
-    return spool(batched.withColumn("first_bad_id", first_bad_id).drop("earlier"))
+    return batched.withColumn("first_bad_id", first_bad_id).drop("earlier")
 
 
 def batch_outcomes(batched: DataFrame) -> DataFrame:

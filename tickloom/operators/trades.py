@@ -65,6 +65,11 @@ def is_priced() -> Column:
     return is_positive(F.col("price")) & is_positive(F.col("quantity"))
 
 
+def is_of_symbol(symbol: str) -> Column:
+    """Whether a trade is of a symbol, which may be given in any case."""
+    return F.col("symbol") == symbol.upper()
+
+
 def traded_between(start_ms: int, end_ms: int) -> Column:
     """Whether ``trade_time`` lies in ``[start_ms, end_ms)``, in a form that a scan can apply."""
     start, end = (F.timestamp_millis(F.lit(bound)) for bound in (start_ms, end_ms))
@@ -85,13 +90,13 @@ def captured_trades(frames: DataFrame) -> DataFrame:
     return trades.groupBy(TRADE_KEY).agg(*[F.min_by(n, "frame_id").alias(n) for n in TRADE_DETAILS])
 
 
-def missing_trades(logged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The decoded log entries whose trade is not stored, each trade from its earliest entry.
+def unstored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candidates whose symbol and id are not stored.
 
-    ``logged`` is read twice. Only stored ids within each symbol's logged range are shuffled, so
-    a short log is cheap to check against a long history.
+    ``candidates`` is read twice. Only stored ids within each symbol's range of candidates are
+    shuffled, so a few are cheap to check against a long history.
     """
-    ranges = logged.groupBy("symbol").agg(
+    ranges = candidates.groupBy("symbol").agg(
         F.min("agg_trade_id").alias("least"), F.max("agg_trade_id").alias("greatest")
     )
     known = (
@@ -100,10 +105,13 @@ def missing_trades(logged: DataFrame, stored: DataFrame) -> DataFrame:
         .filter(F.col("agg_trade_id").between(F.col("least"), F.col("greatest")))
         .dropDuplicates(TRADE_KEY)
     )
-    earliest = logged.groupBy(TRADE_KEY).agg(
-        F.min_by(F.struct(*TRADE_DETAILS), F.struct("id_ms", "id_seq")).alias("trade")
-    )
-    absent = earliest.join(known, TRADE_KEY, "left_anti")
+    return candidates.join(known, TRADE_KEY, "left_anti")
+
+
+def missing_trades(logged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The decoded log entries whose trade is ``unstored``, each trade from its earliest entry."""
+    earliest = F.min_by(F.struct(*TRADE_DETAILS), F.struct("id_ms", "id_seq")).alias("trade")
+    absent = unstored(logged, stored).groupBy(TRADE_KEY).agg(earliest)
     return absent.select(*TRADE_KEY, "trade.*").select(TRADES.names)
 
 
@@ -115,7 +123,7 @@ def newest_first() -> list[Column]:
 
 def latest_of_symbol(trades: DataFrame, symbol: str, limit: int = LATEST_TRADES) -> DataFrame:
     """The newest trades of one symbol, which may be given in any case."""
-    own = trades.filter(F.col("symbol") == symbol.upper())
+    own = trades.filter(is_of_symbol(symbol))
     return top(among_newest(own, "trade_time", limit), newest_first(), limit)
 
 
@@ -135,23 +143,23 @@ def latest_of_history(trades: DataFrame, limit: int = LATEST_TRADES) -> DataFram
 
 
 def trailing_statistics(
-    trades: DataFrame, now: datetime, intervals: Sequence[int], symbols: Sequence[str] = ()
+    trades: DataFrame, now: datetime, intervals: Sequence[int], symbols: Sequence[str] | DataFrame
 ) -> DataFrame:
     """Mean price, volume, count and price range since each number of minutes before ``now``.
 
-    Symbols are asked for in upper case; without ``symbols``, every stored one is. Each gets a row
-    per interval, also if it has not traded. Means and volumes are summed exactly before halves go
-    to the even neighbour, so they do not depend on the order of the rows.
+    ``symbols`` are names, or a table with such a column, and are asked for in upper case. Each gets
+    a row per interval, also if it has not traded. Means and volumes are summed exactly before
+    halves go to the even neighbour, so they do not depend on the order of the rows.
     """
     price, quantity = F.col("price"), F.col("quantity")
     interval = F.explode(F.lit(sorted(set(intervals)))).alias("interval_minutes")
-    if symbols:
+    if isinstance(symbols, DataFrame):
+        listed = symbols.select("symbol").distinct()
+        asked = listed.groupBy(F.upper("symbol").alias("symbol")).count().drop("count")
+    else:
         names = sorted({symbol.upper() for symbol in symbols})
         asked = trades.sparkSession.range(1).select(F.explode(F.lit(names)).alias("symbol"))
         trades = trades.filter(F.col("symbol").isin(names))
-    else:
-        stored = trades.select("symbol").distinct()
-        asked = stored.groupBy(F.upper("symbol").alias("symbol")).count().drop("count")
 
     def within(minutes: Column) -> Column:
         start = F.lit(epoch_ms(now)) - minutes.cast("long") * MINUTE_MS

@@ -3,22 +3,22 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE_MS
 from tickloom.operators import bars, correlation, indicators, logs, trades
-from tickloom.operators.bars import PRICES, VOLUMES
+from tickloom.operators.bars import PRICES, TAKER_VOLUMES, VOLUMES
 from tickloom.operators.payloads import accepted
 from tickloom.plans.defaults import HOURS_PER_WEEK, LAST_WEEK_START
 from tickloom.schemas import TRADE_KEY, TRADE_STREAM
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
+from tickloom.sources.inputs import read_input, stream_input
 from tickloom.sources.reuse import broadcast_if_small, cached, materialize
 from tickloom.sources.table import Table
-from tickloom.streaming.bars import GRACE_MS, keep_minute_bars, windowed_bars
-from tickloom.streaming.runner import for_each_batch, wait_for
+from tickloom.streaming.bars import GRACE_MS, keep_bars
 
 BAR_KEY = ["symbol", "bar_start"]
 
@@ -56,14 +56,16 @@ def kline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Bring the table of hourly bars up to date with the trades that only the log has.
 
     The first run builds the table from the stored trades. Every run then rebuilds just the bars
-    that logged trades touch, so repeating it changes nothing. Those trades are kept beside the
-    bars, since the log will be trimmed before the next run.
+    that logged trades and newly stored files touch, so repeating it changes nothing. Logged trades
+    are kept beside the bars, since the log will be trimmed before the next run.
     """
     path = f"{output_folder(spark, output_dir)}/hourly_bars"
-    stored = read_input(spark, data_dir, "agg_trades").withColumn("is_new", F.lit(False))
-    first_bars = bars.hourly_bars(bars.in_hours(stored))
+    stored = read_input(spark, data_dir, "agg_trades")
+    old = stored.withColumn("is_new", F.lit(False))
+    first_bars = bars.hourly_bars(bars.in_hours(old))
     table = Table(spark, path, first_bars.schema, "bar_date", BAR_KEY)
-    table.seed(table.clustered(first_bars))
+    table.seed(table.clustered(first_bars), sources=stored.inputFiles())
+    newly_stored, new_files = table.unloaded(stored)
 
     entries = logs.of_stream(read_input(spark, data_dir, "stream_log"), TRADE_STREAM)
     with cached(accepted(trades.decode_trades(entries)).drop("payload")) as logged:
@@ -71,8 +73,11 @@ def kline_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     kept = warehouse.trade_table(spark, f"{path}/_logged")
     kept.append_absent(trades.with_trade_date(new), TRADE_KEY)
 
-    from_logs = kept.read().drop("trade_date").withColumn("is_new", F.lit(True))
-    _rebuild_bars(table, bars.in_hours(new), stored.unionByName(from_logs))
+    from_logs = kept.read().drop("trade_date")
+    now_stored = from_logs.join(newly_stored, TRADE_KEY, "left_semi")
+    changed = bars.in_hours(new.unionByName(newly_stored).unionByName(now_stored))
+    still_new = trades.unstored(from_logs, stored).withColumn("is_new", F.lit(True))
+    _rebuild_bars(table, changed, old.unionByName(still_new), new_files)
     return table.read().drop("bar_date")
 
 
@@ -123,12 +128,14 @@ def stream_kline_bars(
     output_dir: str | None = None,
     *,
     grace_ms: int = GRACE_MS,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep live one-minute bars that close after a grace period, and set later trades aside."""
     arriving = stream_input(spark, data_dir, "agg_trades", max_files)
-    live = keep_minute_bars(arriving, output_folder(spark, output_dir), grace_ms, follow)
+    folder = output_folder(spark, output_dir)
+    paths = f"{folder}/minute_bars", f"{folder}/late_trades"
+    live = keep_bars(arriving, *paths, "1m", grace_ms, follow)
     return live.result().select(*BAR_KEY, *PRICES, *VOLUMES, "taker_buy_volume", "is_closed")
 
 
@@ -139,29 +146,32 @@ def stream_closed_bars(
     *,
     interval: str = "1h",
     patience: str = "4 hours",
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Append each bar of one interval to a table once, after waiting for its late trades."""
+    """Keep the bars of one interval, close each after waiting for late trades, and list those.
+
+    Trades that the exchange sent more than ``patience`` after their bar are kept in a table apart.
+    """
     arriving = stream_input(spark, data_dir, "agg_trades", max_files)
-    closed = windowed_bars(arriving, interval, patience)
-    path = f"{output_folder(spark, output_dir)}/closed_bars_{interval}"
-    table = Table(spark, path, closed.schema)
-    wait_for(for_each_batch(closed, table.append, f"{table.path}/_checkpoint", follow))
-    return table.read()
+    folder = output_folder(spark, output_dir)
+    paths = f"{folder}/closed_bars_{interval}", f"{folder}/late_trades_{interval}"
+    patience_ms = pd.Timedelta(patience) // pd.Timedelta(milliseconds=1)
+    closed = keep_bars(arriving, *paths, interval, patience_ms, follow).result().filter("is_closed")
+    return closed.select(*BAR_KEY, "bar_end", *PRICES, *VOLUMES, *TAKER_VOLUMES)
 
 
-def _rebuild_bars(table: Table, changed: DataFrame, all_trades: DataFrame) -> None:
+def _rebuild_bars(table: Table, changed: DataFrame, all_trades: DataFrame, files: set[str]) -> None:
     """Replace the hourly bars that hold the ``changed`` trades, rewriting only their days."""
-    days = table.partitions_of(changed)
+    touched = broadcast_if_small(changed.select(*BAR_KEY, "bar_date").distinct())
+    days = table.partitions_of(touched)
     if not days:
         return
     since = datetime.fromisoformat(min(days)).replace(tzinfo=UTC)
     recent = bars.in_hours(all_trades.filter(F.col("trade_time") >= since))
-    touched = broadcast_if_small(changed.select(BAR_KEY).distinct())
     rebuilt = bars.hourly_bars(recent.join(touched, BAR_KEY, "left_semi"))
 
     def with_rebuilt(old_bars: DataFrame) -> DataFrame:
         return table.clustered(old_bars.join(touched, BAR_KEY, "left_anti").unionByName(rebuilt))
 
-    table.rewrite(with_rebuilt, days)
+    table.rewrite(with_rebuilt, days, sources=files)

@@ -90,5 +90,6 @@ STREAM_CLOSED_BARS_SQL = f"""
 SELECT symbol, {_HOUR} AS bar_start, {_HOUR} + INTERVAL 1 HOUR AS bar_end, {BAR_PRICES},
        {BAR_VOLUMES}, {TAKER_VOLUME}, {TAKER_QUOTE_VOLUME}
 FROM {USABLE_TRADES}
-WHERE {_HOUR} + INTERVAL 5 HOUR <= (SELECT max(trade_time) FROM {USABLE_TRADES})
+WHERE event_time < {_HOUR} + INTERVAL 5 HOUR
+  AND {_HOUR} + INTERVAL 5 HOUR <= (SELECT max(event_time) FROM agg_trades)
 GROUP BY 1, 2, 3"""

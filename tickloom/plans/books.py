@@ -7,9 +7,10 @@ from tickloom.operators import book_metrics, books, display
 from tickloom.schemas import LEVEL_COLUMNS, LONG, STRING
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
+from tickloom.sources.inputs import read_input, read_newest_days, stream_input
 from tickloom.sources.json_records import publish_report, with_json_numbers, write_json_records
 from tickloom.sources.reuse import materialize, spread
+from tickloom.streaming.reports import keep_book_page
 from tickloom.streaming.views import keep_current_books, keep_latest_books
 
 
@@ -34,7 +35,7 @@ def book_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def latest_book(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
     """The newest stored snapshots across all stocks."""
-    return books.latest_stored(read_input(spark, data_dir, "book_snapshots"), limit)
+    return books.latest_stored(read_newest_days(spark, data_dir, "book_snapshots", limit), limit)
 
 
 def enrich_symbol_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def book_report(
 ) -> DataFrame:
     """Write the book page's JSON document: the newest named snapshots and per-server statistics."""
     snapshots, names = _books_and_names(spark, data_dir)
-    labelled = books.with_server_labels(books.latest_stored(snapshots, limit))
+    labelled = books.with_server_labels(latest_book(spark, data_dir, limit=limit))
     latest = materialize(books.with_stock_names(labelled, names))
     document = books.report_document(with_json_numbers(latest), books.server_statistics(snapshots))
     write_json_records(document, f"{output_folder(spark, output_dir)}/book_page")
@@ -112,7 +113,7 @@ def stream_latest_book(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep each stock's current book from the stock log. A late book never replaces a newer one."""
@@ -129,7 +130,7 @@ def stream_latest_view(
     output_dir: str | None = None,
     *,
     limit: int = books.LATEST_BOOKS,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep the newest snapshots across all stocks current, so that pages need not query them."""
@@ -138,5 +139,21 @@ def stream_latest_view(
     return keep_latest_books(log, path, limit, follow).result()
 
 
+def stream_book_page(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limit: int = books.LATEST_BOOKS,
+    max_files: int | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """Keep the document of ``book_report`` fresh as snapshots are stored, reading each only once."""
+    arriving = stream_input(spark, data_dir, "book_snapshots", max_files)
+    names = read_input(spark, data_dir, "stock_names")
+    path = f"{output_folder(spark, output_dir)}/live_book_page"
+    return keep_book_page(arriving, names, path, limit, follow).result()
+
+
 def _books_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "book_snapshots"), read_input(spark, data_dir, "stock_names")

@@ -58,6 +58,8 @@ SERVER_LABELS_SQL = f"SELECT {_RELABELLED} FROM book_snapshots"
 
 BOOK_REPORT_SQL = f"SELECT {_RELABELLED} FROM {named(f'({LATEST_BOOK_SQL})')} WHERE position <= 20"
 
+STREAM_BOOK_PAGE_SQL = BOOK_REPORT_SQL
+
 DATA_DISTRIBUTION_SQL = """
 SELECT read_from AS server, count(*) AS row_count, min(book_date) AS min_date,
        max(book_date) AS max_date

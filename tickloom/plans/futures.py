@@ -7,7 +7,7 @@ from tickloom.operators import depth, distributions, futures
 from tickloom.operators.cascades import LONGEST_PAUSE_MS
 from tickloom.schemas import BOOK_DEPTH
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
+from tickloom.sources.inputs import read_input, stream_input
 from tickloom.streaming.cascades import keep_cascades
 from tickloom.streaming.views import keep_exchange_bars
 
@@ -17,7 +17,7 @@ def kline_upsert(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Upsert each new load of frames into a table with one row per bar of the exchange."""
@@ -74,7 +74,7 @@ def stream_liquidation_cascades(
     output_dir: str | None = None,
     *,
     pause_ms: int = LONGEST_PAUSE_MS,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Group each symbol's forced liquidations into cascades as they arrive."""

@@ -1,6 +1,6 @@
 """Jobs that carry captured frames through the message log into the trade and book tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from tickloom.operators.payloads import accepted, rejected, without_accepted_pay
 from tickloom.schemas import BOOKS, ENTRY_KEY, LOG, STOCK_STREAM, STRING, TRADE_STREAM, TRADES
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input, stream_table
+from tickloom.sources.inputs import read_input, stream_input, stream_table
 from tickloom.sources.json_records import publish_report
 from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
 from tickloom.streaming import consumers
-from tickloom.streaming.producers import Screen, log_frames, start_producer
+from tickloom.streaming.producers import Producer
+from tickloom.streaming.reports import keep_book_report, keep_trade_report
 from tickloom.streaming.runner import Run, wait_for
+from tickloom.streaming.strict import consume_strictly
 
 BOOK_CONTENT = [name for name in BOOKS.names if name != "host_name"]
 
@@ -28,10 +30,22 @@ def futures_feed_to_log(
     output_dir: str | None = None,
     *,
     stream_name: str = TRADE_STREAM,
+    symbols: Sequence[str] = (),
+    max_size: int | None = None,
+    slack: int = logs.TRIM_SLACK,
+    follow: bool = False,
 ) -> DataFrame:
-    """Append the captured trades to the log under rising ids, and list the new entries."""
-    capture = read_input(spark, data_dir, "futures_frames")
-    return _feed_to_log(capture, screen_trade_frames, stream_name, data_dir, output_dir)
+    """Append the captured trades to the log under rising ids, and list the new entries.
+
+    With ``symbols``, only their trades are taken. With ``max_size``, the stream is trimmed after
+    each load as by ``log_retain_latest``.
+    """
+
+    def screen(frames: DataFrame) -> DataFrame:
+        return screen_trade_frames(frames, symbols)
+
+    producer = Producer(screen, stream_name, output_folder(spark, output_dir), max_size, slack)
+    return _feed_to_log(spark, data_dir, "futures_frames", producer, follow)
 
 
 def stock_feed_to_log(
@@ -40,10 +54,17 @@ def stock_feed_to_log(
     output_dir: str | None = None,
     *,
     stream_name: str = STOCK_STREAM,
+    max_size: int | None = None,
+    slack: int = logs.TRIM_SLACK,
+    follow: bool = False,
 ) -> DataFrame:
-    """Append the captured stock frames, less control replies, to the log and list the entries."""
-    capture = read_input(spark, data_dir, "stock_frames")
-    return _feed_to_log(capture, books.screen_stock_frames, stream_name, data_dir, output_dir)
+    """Append the captured stock frames, less control replies, to the log and list the entries.
+
+    With ``max_size``, the stream is trimmed after each load as by ``log_retain_latest``.
+    """
+    folder = output_folder(spark, output_dir)
+    producer = Producer(books.screen_stock_frames, stream_name, folder, max_size, slack)
+    return _feed_to_log(spark, data_dir, "stock_frames", producer, follow)
 
 
 def log_append(
@@ -53,10 +74,11 @@ def log_append(
     *,
     frames: str = "futures_frames",
     stream_name: str = "futures",
+    follow: bool = False,
 ) -> DataFrame:
     """Append every JSON object of a capture, whatever it holds, to a stream of the log."""
-    capture = read_input(spark, data_dir, frames)
-    return _feed_to_log(capture, screen_any_frames, stream_name, data_dir, output_dir)
+    producer = Producer(screen_any_frames, stream_name, output_folder(spark, output_dir))
+    return _feed_to_log(spark, data_dir, frames, producer, follow)
 
 
 def drop_control_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +133,7 @@ def stream_trade_ingest(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Consume the trades log into the trade table, acknowledging what has been stored."""
@@ -128,7 +150,7 @@ def stream_book_ingest(
     *,
     host_name: str | None = None,
     zone: str = "UTC",
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Consume the stock log into the book table, acknowledging what has been stored."""
@@ -143,7 +165,7 @@ def stream_dead_letters(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep a table of the log entries that the consumers cannot store, each with its reason."""
@@ -160,19 +182,8 @@ def trade_ingest_strict_batches(
     batch_size: int = logs.BATCH_SIZE,
 ) -> DataFrame:
     """Load the trades log in batches that are stored whole or not at all, and report on each."""
-    folder = output_folder(spark, output_dir)
-    name = "strict_trade_consumer"
     entries = logs.of_stream(read_input(spark, data_dir, "stream_log"), TRADE_STREAM)
-    last_id = logs.last_id(entries)
-    with cached(without_accepted_payloads(trades.decode_trades(entries))) as judged:
-        batched = logs.in_strict_batches(judged, batch_size)
-
-    stored = batched.filter(F.col("first_bad_id").isNull())
-    culprits = batched.filter(F.col("first_bad_id") == logs.entry_id())
-    _append_up_to(last_id, stored, warehouse.trade_table(spark, folder))
-    _append_up_to(last_id, culprits, warehouse.entry_quarantine(spark, folder, name))
-    _append_up_to(last_id, logs.acknowledgements(stored, name), warehouse.ack_table(spark, folder))
-    return logs.batch_outcomes(batched)
+    return consume_strictly(entries, output_folder(spark, output_dir), batch_size)
 
 
 def trade_feed_to_report(
@@ -181,18 +192,25 @@ def trade_feed_to_report(
     output_dir: str | None = None,
     *,
     limit: int = trades.LATEST_TRADES,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Run the futures producer and consumer, then report every symbol's latest trades."""
+    """Run the futures producer and consumer, then report every symbol's latest trades.
+
+    While it follows its input, the report is refreshed after every batch.
+    """
     folder = output_folder(spark, output_dir)
     table = warehouse.trade_table(spark, folder)
     table.seed(trades.with_trade_date(read_input(spark, data_dir, "agg_trades")))
     frames = stream_input(spark, data_dir, "futures_frames", max_files)
-    producer = start_producer(frames, screen_trade_frames, TRADE_STREAM, folder, follow)
-    _consume_behind(producer, consumers.start_trade_consumer, spark, folder, max_files, follow)
-
-    return publish_report(trades.latest_of_history(table.read(), limit), f"{folder}/trade_report")
+    producer = Producer(screen_trade_frames, TRADE_STREAM, folder)
+    runs = _start_flow(frames, producer, consumers.start_trade_consumer, max_files, follow)
+    path = f"{folder}/trade_report"
+    if follow:
+        arriving = stream_table(table).select(TRADES.names)
+        runs.append(keep_trade_report(arriving, path, limit, follow).run)
+    wait_for(*runs)
+    return publish_report(trades.latest_of_history(table.read(), limit), path)
 
 
 def book_feed_to_report(
@@ -201,33 +219,41 @@ def book_feed_to_report(
     output_dir: str | None = None,
     *,
     limit: int = books.LATEST_BOOKS,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Run the stock producer and consumer, then report the newest snapshots with their names."""
+    """Run the stock producer and consumer, then report the newest snapshots with their names.
+
+    While it follows its input, the report is refreshed after every batch.
+    """
     folder = output_folder(spark, output_dir)
     table = warehouse.book_table(spark, folder, read_from=STRING)
     table.seed(read_input(spark, data_dir, "book_snapshots"))
     frames = stream_input(spark, data_dir, "stock_frames", max_files)
-    producer = start_producer(frames, books.screen_stock_frames, STOCK_STREAM, folder, follow)
-    _consume_behind(producer, consumers.start_book_consumer, spark, folder, max_files, follow)
+    producer = Producer(books.screen_stock_frames, STOCK_STREAM, folder)
+    names, path = read_input(spark, data_dir, "stock_names"), f"{folder}/book_report"
+    runs = _start_flow(frames, producer, consumers.start_book_consumer, max_files, follow)
+    if follow:
+        arriving = stream_table(table).select(BOOK_CONTENT)
+        runs.append(keep_book_report(arriving, names, path, limit, follow).run)
+    wait_for(*runs)
 
     stored = table.read().select(BOOK_CONTENT)
-    names = read_input(spark, data_dir, "stock_names")
     named = books.with_stock_names(books.latest_stored(stored, limit), names)
     report = named.withColumn("table_rows", F.lit(stored.count()).cast("long"))
-    return publish_report(report.orderBy("position").limit(limit), f"{folder}/book_report")
+    return publish_report(report.orderBy("position").limit(limit), path)
 
 
 def _feed_to_log(
-    capture: DataFrame, screen: Screen, stream_name: str, data_dir: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, frames: str, producer: Producer, follow: bool
 ) -> DataFrame:
-    spark = capture.sparkSession
-    folder = output_folder(spark, output_dir)
-    log = warehouse.log_table(spark, folder)
+    log = warehouse.log_table(spark, producer.folder)
     log.seed(read_input(spark, data_dir, "stream_log", optional=True))
-    log_frames(capture, screen, stream_name, folder)
-    appended = logs.of_stream(log.read(), stream_name).filter(F.col("frame_id").isNotNull())
+    if follow:
+        wait_for(producer.start(stream_input(spark, data_dir, frames), follow))
+    else:
+        producer.append(read_input(spark, data_dir, frames))
+    appended = log.entries_of(producer.stream_name).filter(F.col("frame_id").isNotNull())
     return appended.select("frame_id", *LOG.names)
 
 
@@ -242,27 +268,16 @@ def _backfill(
     return table.read()
 
 
-def _append_up_to(last_id: logs.EntryId | None, entries: DataFrame, table: Table) -> None:
-    """Append the entries that the table has not had yet. Each load is named after its last id."""
-    if last_id is None:
-        return
-    prefix = "through_"
-    loads = (c.load.removeprefix(prefix) for c in table.commits() if c.load.startswith(prefix))
-    if reached := max((logs.EntryId(*map(int, load.split("_"))) for load in loads), default=None):
-        entries = entries.filter(logs.entry_id() > reached.literal())
-    table.append(entries, f"{prefix}{last_id.id_ms}_{last_id.id_seq}")
-
-
-def _consume_behind(
-    producer: Run,
+def _start_flow(
+    frames: DataFrame,
+    producer: Producer,
     start_consumer: Callable[[DataFrame, str, bool], Run],
-    spark: SparkSession,
-    folder: str,
-    max_files: int,
+    max_files: int | None,
     follow: bool,
-) -> None:
-    """Run a consumer on the folder's log: beside the producer if following, otherwise after it."""
+) -> list[Run]:
+    """Start a producer and a consumer of its log: side by side if following, otherwise in turn."""
+    producing = producer.start(frames, follow)
     if not follow:
-        wait_for(producer)
-    log = stream_table(warehouse.log_table(spark, folder), max_files)
-    wait_for(producer, start_consumer(log, folder, follow))
+        wait_for(producing)
+    log = stream_table(warehouse.log_table(frames.sparkSession, producer.folder), max_files)
+    return [producing, start_consumer(log, producer.folder, follow)]

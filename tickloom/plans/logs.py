@@ -1,6 +1,5 @@
 """Jobs that inspect, deliver and trim the message log."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -13,7 +12,8 @@ from tickloom.plans.defaults import REPORT_TIME
 from tickloom.schemas import LOG, STOCK_STREAM
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, stream_input
+from tickloom.sources.inputs import read_input, stream_input
+from tickloom.sources.message_log import MessageLog
 from tickloom.streaming.groups import ConsumerGroup
 from tickloom.streaming.runner import wait_for
 from tickloom.streaming.timeouts import ACK_TIMEOUT_MS, keep_timeout_alerts
@@ -52,15 +52,18 @@ def log_retain_latest(
     slack: int = logs.TRIM_SLACK,
 ) -> DataFrame:
     """Trim each stream to its newest ``max_size`` entries once it is more than ``slack`` over."""
-    return _trim(spark, data_dir, output_dir, lambda log: logs.retain_latest(log, max_size, slack))
+    log = _written_log(spark, data_dir, output_dir)
+    log.trim(logs.first_of_latest(log.read(), max_size, slack))
+    return log.read().select(LOG.names)
 
 
 def log_retain_pending(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Trim each stream up to its oldest pending entry, so that nothing unprocessed is lost."""
-    acks = read_input(spark, data_dir, "log_acks")
-    return _trim(spark, data_dir, output_dir, lambda log: logs.retain_from_pending(log, acks))
+    log = _written_log(spark, data_dir, output_dir)
+    log.trim(logs.first_pending(log.read(), read_input(spark, data_dir, "log_acks")))
+    return log.read().select(LOG.names)
 
 
 def log_delete_stream(
@@ -71,8 +74,9 @@ def log_delete_stream(
     stream_name: str = STOCK_STREAM,
 ) -> DataFrame:
     """Take one stream out of the log, if it is there, and leave the others as they are."""
-    is_kept = F.col("stream_name") != stream_name
-    return _trim(spark, data_dir, output_dir, lambda log: log.filter(is_kept))
+    log = _written_log(spark, data_dir, output_dir)
+    log.delete_stream(stream_name)
+    return log.read().select(LOG.names)
 
 
 def stream_log_read(
@@ -81,7 +85,7 @@ def stream_log_read(
     output_dir: str | None = None,
     *,
     live_since: datetime = REPORT_TIME,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Deliver the whole log to the group ``archive``, and its later part to the group ``live``."""
@@ -105,7 +109,7 @@ def stream_ack_timeouts(
     output_dir: str | None = None,
     *,
     timeout_ms: int = ACK_TIMEOUT_MS,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep a table of alerts for the entries that were not acknowledged in time."""
@@ -114,13 +118,7 @@ def stream_ack_timeouts(
     return keep_timeout_alerts(log, acks, path, timeout_ms, follow).result().drop("day")
 
 
-def _trim(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    retain: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _written_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> MessageLog:
     log = warehouse.log_table(spark, output_folder(spark, output_dir))
     log.seed(read_input(spark, data_dir, "stream_log"))
-    log.rewrite(retain)
-    return log.read().select(LOG.names)
+    return log

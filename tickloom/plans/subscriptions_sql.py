@@ -24,6 +24,13 @@ SELECT frame_id, side, level, symbol, {numeral("json_extract_string(entry, '$.pr
        {numeral("json_extract_string(entry, '$.volume')")} AS volume
 FROM ({_ENTRIES}) JOIN ({ACTIVE_SUBSCRIPTIONS_SQL}) USING (symbol) WHERE level <= depth_level"""
 
+SUBSCRIBED_FUTURES_FEED_SQL = f"""
+SELECT * FROM (SELECT frame_id, received_at, payload, {text("e")} AS event_type,
+                      if(event_type = 'liquidationOrder', {text("o.s")}, {text("s")}) AS symbol
+               FROM {documents("futures_frames")})
+WHERE event_type = 'liquidationOrder'
+   OR (event_type IN ('aggTrade', 'markPriceUpdate') AND upper(symbol) = 'BTCUSDT')"""
+
 SUBSCRIPTION_COVERAGE_SQL = f"""
 WITH switches AS (
     SELECT * FROM {_CHANGES} QUALIFY change_type <> lag(change_type, 1, 'unsubscribe')

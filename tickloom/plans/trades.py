@@ -13,7 +13,7 @@ from tickloom.plans.defaults import REPORT_TIME
 from tickloom.schemas import ENTRY_KEY, STRING, TRADE_KEY, TRADE_STREAM, TRADES
 from tickloom.sources import warehouse
 from tickloom.sources.files import output_folder
-from tickloom.sources.inputs import FILES_PER_BATCH, read_input, read_trades_since, stream_input
+from tickloom.sources.inputs import read_input, read_newest_days, read_trades_since, stream_input
 from tickloom.sources.json_records import publish_report
 from tickloom.sources.reuse import cached
 from tickloom.streaming.views import keep_latest_trades, keep_window_statistics
@@ -69,7 +69,7 @@ def latest_trades(
     limit: int = trades.LATEST_TRADES,
 ) -> DataFrame:
     """Report the newest stored trades of one symbol."""
-    latest = trades.latest_of_symbol(read_input(spark, data_dir, "agg_trades"), symbol, limit)
+    latest = _latest_of_symbol(spark, data_dir, symbol, limit)
     return publish_report(latest, f"{output_folder(spark, output_dir)}/latest_trades")
 
 
@@ -83,7 +83,7 @@ def paginate(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One page of a symbol's newest trades, with the number of pages."""
-    latest = trades.latest_of_symbol(read_input(spark, data_dir, "agg_trades"), symbol, limit)
+    latest = _latest_of_symbol(spark, data_dir, symbol, limit)
     return only_page(with_pages(latest, ["symbol"], "position", page_size), page)
 
 
@@ -131,11 +131,9 @@ def trade_statistics(
     now: datetime = REPORT_TIME,
 ) -> DataFrame:
     """Mean price, volume, count and price range of the last minutes, for some or all symbols."""
-    if symbols:
-        stored = read_trades_since(spark, data_dir, now - timedelta(minutes=max(intervals)))
-    else:
-        stored = read_input(spark, data_dir, "agg_trades")
-    return trades.trailing_statistics(stored, now, intervals, symbols)
+    recent = read_trades_since(spark, data_dir, now - timedelta(minutes=max(intervals)))
+    asked = symbols or read_input(spark, data_dir, "agg_trades")
+    return trades.trailing_statistics(recent, now, intervals, asked)
 
 
 def rolling_trade_statistics(
@@ -175,7 +173,7 @@ def stream_latest_trades(
     output_dir: str | None = None,
     *,
     limit: int = trades.LATEST_TRADES,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep the newest trades of every symbol current as trades arrive."""
@@ -190,7 +188,7 @@ def stream_trade_statistics(
     output_dir: str | None = None,
     *,
     minutes: int = STATISTICS_MINUTES,
-    max_files: int = FILES_PER_BATCH,
+    max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep each symbol's trailing statistics for every minute; late trades revise their windows."""
@@ -198,3 +196,8 @@ def stream_trade_statistics(
     path = f"{output_folder(spark, output_dir)}/live_trade_statistics"
     windows = keep_window_statistics(arriving, path, minutes, follow).result()
     return windows.drop("price_sum", "window_date")
+
+
+def _latest_of_symbol(spark: SparkSession, data_dir: str, symbol: str, limit: int) -> DataFrame:
+    recent = read_newest_days(spark, data_dir, "agg_trades", limit, trades.is_of_symbol(symbol))
+    return trades.latest_of_symbol(recent, symbol, limit)

@@ -1,5 +1,7 @@
 """Declared schemas of the market tables. Nothing in the library infers a schema from data."""
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 STRING = T.StringType()
@@ -27,6 +29,13 @@ ENTRY_KEY = ["stream_name", "id_ms", "id_seq"]
 TRADE_KEY = ["symbol", "agg_trade_id"]
 
 
+class EntryId(NamedTuple):
+    """The id of one entry of the message log."""
+
+    id_ms: int
+    id_seq: int
+
+
 def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     """The fields of ``bases``, followed by ``columns``."""
     inherited = [field for base in bases for field in base]

@@ -1,11 +1,12 @@
 """Folder operations through Hadoop's file system API, so they work wherever Spark can read."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,26 +41,52 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
-    """Create a small text file. It is an error if it exists."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write("\n".join(lines).encode())
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
-def read_lines(spark: SparkSession, path: str) -> list[str]:
-    """The lines of a small text file."""
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small JSON file."""
+    write_text(spark, path, json.dumps(value))
+
+
+def read_json(spark: SparkSession, path: str) -> dict | list:
+    """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode().splitlines()
+        return json.loads(stream.readAllBytes())
 
 
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Make a fully written folder visible under a new name, in one atomic step."""
+    """Give a fully written folder a new name in one atomic step, unless that name is taken.
+
+    Of several writers that want one name, all but one get a ``FileExistsError`` and keep their
+    staged folder.
+    """
     file_system, destination = _locate(spark, target)
     source = _locate(spark, staged)[1]
-    if file_system.exists(destination) or not file_system.rename(source, destination):
-        raise OSError(f"could not publish {staged} as {target}")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.exists(destination) and file_system.rename(source, destination):
+        # If a rival took the name in between, Hadoop has moved this folder into the rival's.
+        nested = destination.suffix(f"/{source.getName()}")
+        if not file_system.exists(nested):
+            return
+        file_system.rename(nested, source)
+    problem = FileExistsError if file_system.exists(destination) else OSError
+    raise problem(f"could not publish {staged} as {target}")
+
+
+def move_if_present(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder, unless it is absent or another process has just renamed it."""
+    file_system, source = _locate(spark, path)
+    if file_system.exists(source):
+        with suppress(Py4JJavaError):
+            file_system.rename(source, _locate(spark, target)[1])
+        if file_system.exists(source):
+            raise OSError(f"could not move {path} to {target}")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ A table called ``name`` is looked for in this order:
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -20,7 +20,10 @@ from tickloom.sources import files, warehouse
 from tickloom.sources.table import Table
 from tickloom.sources.ticker_files import read_ticker_files
 
-FILES_PER_BATCH = 1_000
+BATCH_BYTES = 16 * 2**30
+
+# By default a file stream skips, without a word, what is a week older than its newest file.
+ANY_FILE_AGE = "36500d"
 
 FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
@@ -46,27 +49,60 @@ def read_trades_since(spark: SparkSession, data_dir: str, since: datetime) -> Da
     return trades.select(schemas.TRADES.names)
 
 
+def read_newest_days(
+    spark: SparkSession, data_dir: str, name: str, limit: int, wanted: Column | None = None
+) -> DataFrame:
+    """Enough of a table's newest days to hold ``limit`` of the ``wanted`` rows, or else all days.
+
+    Days are counted from the newest back, twice as many each time. A table that is not stored by
+    day is returned whole.
+    """
+    table = None if _plain_files(spark, data_dir, name) else _written_table(spark, data_dir, name)
+    if not table:
+        return read_input(spark, data_dir, name)
+    days = sorted(table.partitions(), reverse=True)
+    taken = found = 0
+    while taken < len(days) and found < limit:
+        more = table.read(days[taken : 2 * taken + 1])
+        found += (more if wanted is None else more.filter(wanted)).limit(limit).count()
+        taken = 2 * taken + 1
+    rows = _as_input(table.read(days[:taken]), name)
+    if taken < len(days):
+        rows = rows.filter(F.col(table.partition_by) > days[taken])
+    return rows.select(INPUTS[name].names)
+
+
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, max_files: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
-    """A table as a stream, in batches of at most ``max_files`` files, oldest first."""
+    """A table as a stream, oldest files first: ``max_files`` a batch, or else ``BATCH_BYTES``."""
     if plain := _plain_files(spark, data_dir, name):
         path, file_format = plain
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = spark.readStream.options(maxFilesPerTrigger=max_files, timeZone="UTC")
+        reader = spark.readStream.options(**_stream_options(max_files), timeZone="UTC")
         return reader.load(path, file_format, INPUTS[name]).select(INPUTS[name].names)
     if table := _written_table(spark, data_dir, name):
-        return stream_table(table, max_files).select(INPUTS[name].names)
+        return _as_input(stream_table(table, max_files), name).select(INPUTS[name].names)
     raise FileNotFoundError(f"no table {name} in {data_dir}")
 
 
-def stream_table(table: Table, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """The rows appended to a table, now and later, without the partition column."""
-    stored = {f.name: f.dataType for f in table.schema if f.name != table.partition_by}
-    reader = table.spark.readStream.schema(schemas.schema(**stored))
-    return reader.load(table.appended_files(), table.file_format, maxFilesPerTrigger=max_files)
+def stream_table(table: Table, max_files: int | None = None) -> DataFrame:
+    """The rows appended to a written table, now and later, in batches as for ``stream_input``."""
+    return table.stream(**_stream_options(max_files))
+
+
+def _stream_options(max_files: int | None) -> dict[str, object]:
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
+    return bound | {"maxFileAge": ANY_FILE_AGE}
+
+
+def _as_input(written: DataFrame, name: str) -> DataFrame:
+    if name == "book_snapshots":
+        # A book that no shard claims is held by the host that wrote it.
+        return written.withColumn("read_from", F.coalesce("read_from", "host_name"))
+    return written
 
 
 def _with_partition_columns(
@@ -75,10 +111,7 @@ def _with_partition_columns(
     if plain := _plain_files(spark, data_dir, name):
         return spark.read.load(*plain, schema=INPUTS[name], timeZone="UTC")
     if table := _written_table(spark, data_dir, name):
-        if name == "book_snapshots":
-            # A book that no shard claims is held by the host that wrote it.
-            return table.read().withColumn("read_from", F.coalesce("read_from", "host_name"))
-        return table.read()
+        return _as_input(table.read(), name)
     if name == "ticker_polls" and files.exists(spark, f"{data_dir}/{name}.json"):
         return read_ticker_files(spark, f"{data_dir}/{name}.json")
     if optional:

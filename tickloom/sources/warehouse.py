@@ -5,6 +5,7 @@ from pyspark.sql.types import DataType
 
 from tickloom import schemas
 from tickloom.schemas import schema
+from tickloom.sources.message_log import MessageLog
 from tickloom.sources.table import Table
 
 
@@ -22,10 +23,10 @@ def book_table(spark: SparkSession, folder: str, **extra: DataType) -> Table:
     return Table(spark, f"{folder}/book_snapshots", columns, "book_date", order)
 
 
-def log_table(spark: SparkSession, folder: str) -> Table:
+def log_table(spark: SparkSession, folder: str) -> MessageLog:
     """The message log. Entries remember their frame, so that none is appended twice."""
-    columns = schema(schemas.LOG, frame_id=schemas.LONG)
-    return Table(spark, f"{folder}/stream_log", columns, sort_by=schemas.ENTRY_KEY)
+    columns = schema(schemas.LOG, frame_id=schemas.LONG, segment=schemas.STRING)
+    return MessageLog(spark, f"{folder}/stream_log", columns, "segment", ["id_ms", "id_seq"])
 
 
 def ack_table(spark: SparkSession, folder: str) -> Table:

@@ -3,86 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE_MS, period_start_ms
-from tickloom.operators.bars import PRICES, TAKER_VOLUMES, VOLUMES, as_bars, fixed_grid, merge_bars
-from tickloom.operators.trades import TRADE_DETAILS, is_priced, with_trade_date
-from tickloom.schemas import BOOLEAN, TRADE_KEY, TRADES, schema
+from tickloom.functions.numbers import floor_to
+from tickloom.functions.times import MINUTE_MS, utc_date
+from tickloom.operators.bars import as_bars, fixed_grid, merge_bars
+from tickloom.operators.trades import is_priced
+from tickloom.schemas import TRADE_KEY, TRADES
 from tickloom.sources.table import Table
-from tickloom.streaming.clock import Clock, days_awaiting, later
-from tickloom.streaming.counted import CountedTrades
+from tickloom.streaming.counted import CountedRows, time_span
+from tickloom.streaming.merged import MergedTable, advanced_clock, clock_ms
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 GRACE_MS = MINUTE_MS
 
 
-def keep_minute_bars(
-    trades: DataFrame, folder: str, grace_ms: int = GRACE_MS, follow: bool = False
+def keep_bars(
+    trades: DataFrame,
+    path: str,
+    late_path: str,
+    interval: str = "1m",
+    grace_ms: int = GRACE_MS,
+    follow: bool = False,
 ) -> LiveTable:
-    """One-minute bars, open and closed, in ``minute_bars``, and late trades in ``late_trades``.
+    """Open and closed bars of a fixed-length interval in ``path``, and late trades in ``late_path``.
 
     A bar closes ``grace_ms`` after its end, by the exchange's clock. Whether a trade is late is
     decided by its own ``event_time``; under a watermark it would depend on where batches are cut.
-    So as long as trades arrive in the order of that time, a closed bar never changes.
+    So every priced trade is either counted or set aside, and as long as trades arrive in the order
+    of that time, a closed bar never changes.
     """
     spark = trades.sparkSession
-    open_ms = MINUTE_MS + grace_ms
-    bar_start = F.timestamp_millis(period_start_ms("trade_time", MINUTE_MS))
-    deadline_ms = F.unix_millis("bar_start") + open_ms
-    is_late = F.unix_millis("event_time") >= deadline_ms
-    placed = with_trade_date(trades).withColumn("bar_start", bar_start)
+    length, origin = fixed_grid(interval)
+    start_ms = floor_to(F.unix_millis("trade_time") - origin, length) + origin
+    placed = trades.withColumn("bar_start", F.timestamp_millis(start_ms))
+    end_ms = F.unix_millis("bar_start") + length
+    is_late = F.unix_millis("event_time") >= end_ms + grace_ms
 
     def merged(parts: DataFrame) -> DataFrame:
-        return merge_bars(parts, "bar_start", "trade_date")
+        return merge_bars(parts, "bar_start").withColumn("bar_date", utc_date("bar_start"))
 
-    columns = schema(merged(as_bars(placed)).schema, is_closed=BOOLEAN)
-    bars = Table(spark, f"{folder}/minute_bars", columns, "trade_date", ["symbol", "bar_start"])
-    late = Table(spark, f"{folder}/late_trades", TRADES)
-    counted = CountedTrades(spark, f"{bars.path}/_counted")
-    clock = Clock(spark, f"{bars.path}/_clock")
+    table = Table(spark, path, merged(as_bars(placed)).schema, "bar_date", ["symbol", "bar_start"])
+    bars = MergedTable(table, merged)
+    late = Table(spark, late_path, TRADES)
+    counted = CountedRows(trades, f"{path}/_counted", TRADE_KEY, "trade_time")
 
     def update(batch: DataFrame, load: str) -> None:
         counts = is_priced() & ~is_late
-        sent_ms, earliest_ms, days = batch.agg(
-            F.max(F.unix_millis("event_time")),
-            F.min(F.when(counts, F.unix_millis("trade_time"))),
-            F.collect_set(F.when(counts, F.col("trade_date"))).cast("array<string>"),
+        sent_ms, *span = batch.agg(
+            F.max(F.unix_millis("event_time")), *time_span(F.when(counts, F.col("trade_time")))
         ).first()
-        before_ms = clock.read()
-        now_ms = later(before_ms, sent_ms)
         late.append(batch.filter(is_priced() & is_late), load)
-        with counted.counting(batch.filter(counts), earliest_ms, load) as fresh:
+        timely = batch.filter(counts).drop("event_type", "event_time")
+        with counted.counting(timely, span, load) as fresh:
+            bars.add(as_bars(fresh), load, notes=advanced_clock(table, sent_ms))
 
-            def with_fresh(stored: DataFrame) -> DataFrame:
-                parts = stored.drop("is_closed")
-                current = merged(parts.union(as_bars(fresh).select(parts.columns)))
-                return bars.clustered(current.withColumn("is_closed", deadline_ms <= F.lit(now_ms)))
+    def read() -> DataFrame:
+        is_closed = end_ms + grace_ms <= F.lit(clock_ms(table))
+        return bars.read().withColumns({"bar_end": F.timestamp_millis(end_ms), "is_closed": is_closed})
 
-            bars.rewrite(with_fresh, days_awaiting(bars, before_ms, open_ms).union(days), load)
-        clock.set(now_ms)
-
-    return LiveTable(bars, for_each_batch(placed, update, f"{bars.path}/_checkpoint", follow))
-
-
-def windowed_bars(trades: DataFrame, interval: str, patience: str) -> DataFrame:
-    """Streaming bars of any fixed-length interval, held in Spark's state under a watermark.
-
-    In append mode each bar is emitted once, when a trade more than ``patience`` past its end has
-    been seen. Trades that fall further behind than that may be ignored, which bounds the state.
-    """
-    length, offset = (f"{ms} milliseconds" for ms in fixed_grid(interval))
-    window = F.window("trade_time", length, startTime=offset)
-    # Copies are merged by an aggregate, which unlike dropDuplicates starts before the shuffle.
-    distinct = (
-        trades.filter(is_priced())
-        .withWatermark("trade_time", patience)
-        .groupBy(*TRADE_KEY, window)
-        .agg(*[F.max(name).alias(name) for name in TRADE_DETAILS])
-    )
-    return merge_bars(as_bars(distinct), "window").select(
-        "symbol",
-        F.col("window.start").alias("bar_start"),
-        F.col("window.end").alias("bar_end"),
-        *PRICES,
-        *VOLUMES,
-        *TAKER_VOLUMES,
-    )
+    return LiveTable(read, for_each_batch(placed, update, f"{path}/_checkpoint", follow))

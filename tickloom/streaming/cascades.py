@@ -1,14 +1,13 @@
 """Liquidation cascades, kept current from the futures feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date
 from tickloom.operators.cascades import LONGEST_PAUSE_MS, cascade_pieces, join_cascades
 from tickloom.operators.futures import LIQUIDATION_KEY, liquidation_frames
-from tickloom.sources.reuse import materialize
+from tickloom.sources.reuse import cached
 from tickloom.sources.table import Table
-from tickloom.streaming.clock import days_awaiting
+from tickloom.streaming.counted import CountedRows, time_span
+from tickloom.streaming.merged import MergedTable
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 
@@ -17,30 +16,19 @@ def keep_cascades(
 ) -> LiveTable:
     """All cascades, open ones included. A late liquidation may still join two of them.
 
-    Cascades are stored by the day on which they end, and a batch rewrites only the days from its
-    earliest liquidation on.
+    A batch writes only the cascades of its own liquidations. They are joined with their neighbours
+    when the table is read or its days are merged.
     """
-    spark = frames.sparkSession
-    day = utc_date("liquidation_time").alias("day")
-    orders = liquidation_frames(frames).select(*LIQUIDATION_KEY, day)
-    counted = Table(spark, f"{path}/_counted", orders.schema, "day")
+    orders = liquidation_frames(frames).select(LIQUIDATION_KEY)
+    counted = CountedRows(orders, f"{path}/_counted", LIQUIDATION_KEY, "liquidation_time")
     columns = cascade_pieces(orders).schema
-    cascades = Table(spark, path, columns, "end_date", ["symbol", "start_time"])
+    table = Table(frames.sparkSession, path, columns, "end_date", ["symbol", "start_time"])
+    cascades = MergedTable(table, lambda pieces: join_cascades(pieces, pause_ms))
 
     def update(batch: DataFrame, load: str) -> None:
-        distinct = materialize(batch.distinct())
-        earliest_ms, days = distinct.agg(
-            F.min(F.unix_millis("liquidation_time")), F.collect_set("day").cast("array<string>")
-        ).first()
-        if not days:
-            return
-        fresh = distinct.join(counted.read(days), LIQUIDATION_KEY, "left_anti")
+        with cached(batch):
+            span = batch.agg(*time_span("liquidation_time")).first()
+            with counted.counting(batch, span, load) as fresh:
+                cascades.add(cascade_pieces(fresh, pause_ms), load)
 
-        def with_fresh(stored: DataFrame) -> DataFrame:
-            pieces = stored.unionByName(cascade_pieces(fresh, pause_ms))
-            return cascades.clustered(join_cascades(pieces, pause_ms))
-
-        cascades.rewrite(with_fresh, days_awaiting(cascades, earliest_ms, pause_ms), load)
-        counted.append(fresh, load)
-
-    return LiveTable(cascades, for_each_batch(orders, update, f"{path}/_checkpoint", follow))
+    return LiveTable(cascades.read, for_each_batch(orders, update, f"{path}/_checkpoint", follow))

@@ -56,7 +56,7 @@ def keep_dead_letters(log: DataFrame, folder: str, follow: bool = False) -> Live
         table.append(rejected(trades.union(books)), load)
 
     checkpoint = f"{folder}/checkpoints/dead_letters"
-    return LiveTable(table, for_each_batch(log, set_aside, checkpoint, follow))
+    return LiveTable(table.read, for_each_batch(log, set_aside, checkpoint, follow))
 
 
 def _start_consumer(

@@ -1,42 +1,48 @@
-"""Count each trade of a stream once, however late or often its copies arrive."""
+"""Count each row of a stream once, however late or often its copies arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import day_of, utc_date
-from tickloom.operators.trades import with_trade_date
-from tickloom.schemas import DATE, LONG, STRING, TIMESTAMP, TRADE_KEY, schema
+from tickloom.schemas import DATE, schema
 from tickloom.sources.reuse import materialize
 from tickloom.sources.table import Table
+from tickloom.streaming.merged import MergedTable
 
-COUNTED = schema(symbol=STRING, agg_trade_id=LONG, trade_time=TIMESTAMP, trade_date=DATE)
 
+def time_span(time: Column | str) -> list[Column]:
+    """Aggregates: the earliest and the latest time, in epoch milliseconds."""
+    return [F.unix_millis(F.min(time)), F.unix_millis(F.max(time))]
 
-class CountedTrades:
-    """The keys of the trades that earlier batches have counted, in a table by day."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, COUNTED, "trade_date")
+class CountedRows:
+    """The keys of the rows that earlier batches have counted, in a table by day of their time."""
+
+    def __init__(self, rows: DataFrame, path: str, key: Sequence[str], time: str) -> None:
+        self._key, self._time = list(key), time
+        columns = schema(rows.select(*dict.fromkeys([*key, time])).schema, day=DATE)
+        self.table = Table(rows.sparkSession, path, columns, "day", [time])
 
     @contextmanager
-    def counting(self, batch: DataFrame, earliest_ms: int | None, load: str) -> Iterator[DataFrame]:
-        """Yield the batch's new trades, once each, and note them if the caller succeeds.
+    def counting(self, batch: DataFrame, span: Sequence[int | None], load: str) -> Iterator[DataFrame]:
+        """Yield the batch's new rows, once each, and note them if the caller succeeds.
 
-        A copy has the time of its original, so keys from before ``earliest_ms`` are not read.
+        A copy has the time of its original, so only keys from the batch's ``time_span`` are read.
         """
-        since = F.timestamp_millis(F.lit(earliest_ms).cast("long"))
-        is_recent = (F.col("trade_date") >= utc_date(since)) & (F.col("trade_time") >= since)
-        distinct = batch.drop("event_type", "event_time").dropDuplicates(TRADE_KEY)
-        known = self.table.read().filter(is_recent)
-        fresh = materialize(distinct.join(known, TRADE_KEY, "left_anti"))
+        earliest_ms, latest_ms = span
+        if earliest_ms is None:
+            yield batch.limit(0)
+            return
+        is_recent = F.col(self._time) >= F.timestamp_millis(F.lit(earliest_ms))
+        known = self.table.read(since=earliest_ms).filter(is_recent)
+        fresh = materialize(batch.dropDuplicates(self._key).join(known, self._key, "left_anti"))
         yield fresh
-        self.table.append(with_trade_date(fresh), load)
+        dated = fresh.withColumn("day", utc_date(self._time))
+        MergedTable(self.table).add(dated, load, high=latest_ms)
 
     def forget_days_before(self, ms: int) -> None:
         """Drop the keys of the days that ended by this time."""
-        held = self.table.partitions_of(self.table.read().filter(F.col("trade_date") < day_of(ms)))
-        if held:
-            self.table.rewrite(lambda keys: keys.limit(0), held)
+        self.table.forget(lambda part: part.partition < day_of(ms).isoformat())

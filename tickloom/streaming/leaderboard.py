@@ -14,9 +14,10 @@ from tickloom.operators.tickers import (
     with_exact_value,
 )
 from tickloom.operators.trades import is_priced, traded_between
+from tickloom.schemas import TRADE_KEY
 from tickloom.sources.table import Table
-from tickloom.streaming.clock import later
-from tickloom.streaming.counted import CountedTrades
+from tickloom.streaming.counted import CountedRows, time_span
+from tickloom.streaming.merged import MergedTable, advanced_clock
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 
@@ -29,8 +30,8 @@ def keep_leaderboard(
 ) -> LiveTable:
     """The leaders of the 24 hours that end with the minute of the newest trade.
 
-    Each batch is merged into one total per symbol and minute. Minutes that have left the window
-    are dropped, and trades from before it are not even shuffled.
+    Each batch adds one total per symbol and minute. Files whose minutes have all left the window
+    are forgotten, and trades from before it are not even shuffled.
     """
     spark = trades.sparkSession
     minute_end = (period_start_ms("trade_time", MINUTE_MS) + MINUTE_MS).alias("end_ms")
@@ -39,31 +40,25 @@ def keep_leaderboard(
         singles = with_exact_value(as_bars(distinct))
         return singles.select("symbol", minute_end, *PRICES, *ORDERS, "exact_value")
 
-    eligible = quoted_in(trades, quote_asset).filter(is_priced())
-    minutes = Table(spark, f"{path}/_minutes", as_minutes(eligible).schema)
-    board = Table(spark, path, _leaders(minutes.read(), 0, size).schema)
-    counted = CountedTrades(spark, f"{path}/_counted")
+    eligible = quoted_in(trades, quote_asset).filter(is_priced()).drop("event_type", "event_time")
+    stored = Table(spark, f"{path}/_minutes", as_minutes(eligible).schema)
+    minutes = MergedTable(stored, lambda parts: _totals(parts, "symbol", "end_ms"))
+    board = Table(spark, path, _leaders(stored.read(), 0, size).schema)
+    counted = CountedRows(trades, f"{path}/_counted", TRADE_KEY, "trade_time")
 
     def update(batch: DataFrame, load: str) -> None:
-        earliest_ms, newest_ms = batch.agg(
-            F.min(F.unix_millis("trade_time")), F.max(minute_end)
-        ).first()
-        if newest_ms is None:
+        newest_end_ms, *span = batch.agg(F.max(minute_end), *time_span("trade_time")).first()
+        if newest_end_ms is None:
             return
-        end_ms = later(newest_ms, minutes.read().agg(F.max("end_ms")).first()[0])
-        start_ms = end_ms - DAY_MS
-        in_window = batch.filter(traded_between(start_ms, end_ms))
-        with counted.counting(in_window, earliest_ms, load) as fresh:
-
-            def with_fresh(stored: DataFrame) -> DataFrame:
-                parts = stored.filter(F.col("end_ms") > start_ms).union(as_minutes(fresh))
-                return _totals(parts, "symbol", "end_ms")
-
-            minutes.rewrite(with_fresh, load=load)
-        board.replace(_leaders(minutes.read(), end_ms, size), load)
+        clock = advanced_clock(stored, newest_end_ms)
+        start_ms, end_ms = clock["clock_ms"] - DAY_MS, clock["clock_ms"]
+        with counted.counting(batch.filter(traded_between(start_ms, end_ms)), span, load) as fresh:
+            minutes.add(as_minutes(fresh), load, high=newest_end_ms, notes=clock)
+        stored.forget(lambda part: part.high <= start_ms)
         counted.forget_days_before(start_ms)
+        board.replace(_leaders(stored.read().filter(F.col("end_ms") > start_ms), end_ms, size), load)
 
-    return LiveTable(board, for_each_batch(eligible, update, f"{path}/_checkpoint", follow))
+    return LiveTable(board.read, for_each_batch(eligible, update, f"{path}/_checkpoint", follow))
 
 
 def _totals(parts: DataFrame, *keys: str) -> DataFrame:

@@ -1,51 +1,56 @@
 """Producers: append screened frames to the message log, in one load or continuously."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.logs import as_entries, last_id, of_stream
+from tickloom.operators.logs import TRIM_SLACK, as_entries, first_of_latest
 from tickloom.operators.payloads import accepted, rejected
 from tickloom.sources import warehouse
 from tickloom.sources.reuse import cached
 from tickloom.streaming.runner import Run, for_each_batch
 
-# Keeps the frames that concern a stream, and adds a ``reason`` for those that may not enter it.
-Screen = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Producer:
+    """Appends frames to one stream of the log in ``folder``, and quarantines the rejects.
 
-def log_frames(
-    capture: DataFrame, screen: Screen, stream_name: str, folder: str, load: str = ""
-) -> None:
-    """Append the frames that pass ``screen`` to a stream of the log, and quarantine the rejects.
-
-    Files that an earlier call has finished are skipped, and so are frames that the log holds, so a
-    load can be repeated. Frame ids must not recur, and a stream takes one producer at a time.
+    ``screen`` keeps the frames that concern the stream, and adds a ``reason`` for those that may
+    not enter it. With a ``max_size``, a stream that outgrows it by more than ``slack`` is cut back
+    to that many entries, read or not. Frame ids must not recur, and a stream takes one producer at
+    a time.
     """
-    spark = capture.sparkSession
-    log = warehouse.log_table(spark, folder)
-    quarantine = warehouse.frame_quarantine(spark, folder, f"{stream_name}_producer")
-    frames, new_files = quarantine.unloaded(capture)
-    screened = screen(frames)
-
-    logged = of_stream(log.read(), stream_name)
-    logged_frames = logged.select("frame_id").filter(F.col("frame_id").isNotNull())
-    if not logged_frames.isEmpty():
-        screened = screened.join(logged_frames, "frame_id", "left_anti")
-    with cached(screened) as judged:
-        log.append(as_entries(accepted(judged), stream_name, last_id(logged)), load)
-        # Last, since this commit also marks the files as finished.
-        quarantine.append(rejected(judged), load, new_files)
-
-
-def start_producer(
-    frames: DataFrame, screen: Screen, stream_name: str, folder: str, follow: bool = False
-) -> Run:
-    """Keep screening a stream of frames and appending them to the log."""
-    return for_each_batch(
-        frames,
-        lambda batch, load: log_frames(batch, screen, stream_name, folder, load),
-        f"{folder}/checkpoints/{stream_name}_producer",
-        follow,
-    )
+
+    screen: Callable[[DataFrame], DataFrame]
+    stream_name: str
+    folder: str
+    max_size: int | None = None
+    slack: int = TRIM_SLACK
+
+    def append(self, capture: DataFrame, load: str = "") -> None:
+        """Log one load. Finished files and logged frames are skipped, so it can be repeated.
+
+        While frame ids rise from load to load, no file of the log is opened for that.
+        """
+        spark, name = capture.sparkSession, self.stream_name
+        log = warehouse.log_table(spark, self.folder)
+        quarantine = warehouse.frame_quarantine(spark, self.folder, f"{name}_producer")
+        frames, new_files = quarantine.unloaded(capture)
+        screened = self.screen(frames)
+
+        if (least := frames.agg(F.min("frame_id")).first()[0]) is not None:
+            logged = log.entries_of(name, since=least).filter(F.col("frame_id") >= least)
+            screened = screened.join(logged.select("frame_id"), "frame_id", "left_anti")
+        with cached(screened) as judged:
+            log.append(as_entries(accepted(judged), name, log.last_id(name)), load)
+            # Second, since this commit also marks the files as finished.
+            quarantine.append(rejected(judged), load, sources=new_files)
+        if self.max_size is not None:
+            log.trim(first_of_latest(log.entries_of(name), self.max_size, self.slack))
+
+    def start(self, frames: DataFrame, follow: bool = False) -> Run:
+        """Keep logging a stream of frames."""
+        checkpoint = f"{self.folder}/checkpoints/{self.stream_name}_producer"
+        return for_each_batch(frames, self.append, checkpoint, follow)

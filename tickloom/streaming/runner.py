@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.sources.table import Table
-
 WRITE_ATTEMPTS = 3
 RETRY_DELAY_SECONDS = 0.5
 POLL_INTERVAL = "10 seconds"
@@ -38,15 +36,15 @@ class Run:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table and the run that keeps it current."""
+    """A way to ``read`` a table as of now, and the run that keeps it current."""
 
-    table: Table
+    read: Callable[[], DataFrame]
     run: Run
 
     def result(self) -> DataFrame:
         """The table's rows once the run has ended."""
         wait_for(self.run)
-        return self.table.read()
+        return self.read()
 
 
 def for_each_batch(
@@ -62,7 +60,7 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         for attempt in range(1, WRITE_ATTEMPTS + 1):
             try:
-                write(batch, f"{query_id}_{batch_id}")
+                write(batch, f"{query_id}#{batch_id}")
                 return
             except Exception:
                 if attempt == WRITE_ATTEMPTS:

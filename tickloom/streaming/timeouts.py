@@ -7,7 +7,7 @@ from tickloom.functions.times import MINUTE_MS, date_of_ms
 from tickloom.operators.logs import entries_and_acks, settle
 from tickloom.schemas import DATE, ENTRY_KEY, LONG, STRING, schema
 from tickloom.sources.table import Table
-from tickloom.streaming.clock import Clock, days_awaiting, later
+from tickloom.streaming.merged import MergedTable, advanced_clock, clock_ms
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 ACK_TIMEOUT_MS = MINUTE_MS
@@ -25,35 +25,41 @@ def keep_timeout_alerts(
 
     An entry and its timely acknowledgement cancel out, so only those still unmatched are
     remembered. Either may come first: an alert is withdrawn if its acknowledgement was given in
-    time and only read later.
+    time and only read later. That alone rewrites a day of alerts; new ones are appended.
     """
     spark = log.sparkSession
     deadline_ms = F.col("id_ms") + timeout_ms
-    day = date_of_ms(F.col("id_ms"))
     timely_acks = acks.filter(F.col("acked_at") <= F.timestamp_millis(deadline_ms))
     arrivals = entries_and_acks(log, timely_acks)
-    columns = schema(arrivals.schema, day=DATE)
-    unmatched = Table(spark, f"{path}/_unmatched", columns, "day", ENTRY_KEY)
-    alerts = Table(spark, path, ALERTS, "day")
-    clock = Clock(spark, f"{path}/_clock")
+    waiting = Table(spark, f"{path}/_unmatched", _left_over(arrivals).schema, "day", ENTRY_KEY)
+    unmatched = MergedTable(waiting, _left_over)
+    alerts = Table(spark, path, ALERTS, "day", ENTRY_KEY)
 
     def update(batch: DataFrame, load: str) -> None:
-        logged_ms, days = batch.agg(
-            F.max(F.when(F.col("is_logged"), F.col("id_ms"))),
-            F.collect_set(day).cast("array<string>"),
+        least_ms, greatest_ms, logged_ms = batch.agg(
+            F.min("id_ms"), F.max("id_ms"), F.max(F.when(F.col("is_logged"), F.col("id_ms")))
         ).first()
-        before_ms = clock.read()
-        now_ms = later(before_ms, logged_ms)
+        if least_ms is None:
+            return
+        unmatched.add(batch, load, high=greatest_ms)
 
-        def with_batch(stored: DataFrame) -> DataFrame:
-            ids = settle(stored.drop("day").unionByName(batch))
-            left_over = ids.filter(~F.col("is_logged") | F.col("acked_at").isNull())
-            return unmatched.clustered(left_over.withColumn("day", day))
+        answered = batch.filter(~F.col("is_logged")).select(ENTRY_KEY).distinct()
+        withdrawn = alerts.read(since=least_ms).join(answered, ENTRY_KEY, "left_semi")
+        if days := alerts.partitions_of(withdrawn):
+            alerts.rewrite(lambda raised: raised.join(answered, ENTRY_KEY, "left_anti"), days)
 
-        unmatched.rewrite(with_batch, days, load)
-        changed = days_awaiting(unmatched, before_ms, timeout_ms).union(days)
-        overdue = unmatched.read(changed).filter(F.col("is_logged") & (deadline_ms < F.lit(now_ms)))
-        alerts.rewrite(lambda _: overdue.withColumn("deadline_ms", deadline_ms), changed, load)
-        clock.set(now_ms)
+        # Older entries were decided by earlier batches, and this one says nothing about them.
+        before_ms, clock = clock_ms(alerts), advanced_clock(alerts, logged_ms)
+        since = least_ms if before_ms is None else min(least_ms, before_ms - timeout_ms)
+        is_due = (F.col("id_ms") >= since) & (deadline_ms < F.lit(clock["clock_ms"]))
+        overdue = unmatched.read(since).filter(F.col("is_logged") & is_due)
+        new = overdue.join(alerts.read(since=since), ENTRY_KEY, "left_anti")
+        dated = new.withColumn("deadline_ms", deadline_ms)
+        MergedTable(alerts).add(dated, load, high=clock["clock_ms"], notes=clock)
 
-    return LiveTable(alerts, for_each_batch(arrivals, update, f"{path}/_checkpoint", follow))
+    return LiveTable(alerts.read, for_each_batch(arrivals, update, f"{path}/_checkpoint", follow))
+
+
+def _left_over(rows: DataFrame) -> DataFrame:
+    is_matched = F.col("is_logged") & F.col("acked_at").isNotNull()
+    return settle(rows).filter(~is_matched).withColumn("day", date_of_ms(F.col("id_ms")))

@@ -17,8 +17,8 @@ from tickloom.operators.logs import of_stream
 from tickloom.operators.payloads import accepted
 from tickloom.operators.trades import latest_per_symbol
 from tickloom.schemas import BOOKS, LEVEL_COLUMNS, STOCK_STREAM
-from tickloom.sources.reuse import materialize
 from tickloom.sources.table import Table
+from tickloom.streaming.merged import MergedTable
 from tickloom.streaming.runner import LiveTable, for_each_batch
 
 
@@ -41,20 +41,12 @@ def keep_latest_books(log: DataFrame, path: str, limit: int, follow: bool = Fals
     return _keep_best(books.select(columns), lambda rows: latest_books(rows, limit), path, follow)
 
 
-def upsert_klines(updates: DataFrame, table: Table, load: str = "") -> None:
-    """Merge one load of bar updates into the days that it touches."""
-    table.upsert(materialize(final_klines(updates)), final_klines, load)
-
-
 def keep_exchange_bars(frames: DataFrame, path: str, follow: bool = False) -> LiveTable:
     """The exchange's own bars, each as its decisive update has it."""
     updates = kline_updates(frames)
     table = Table(frames.sparkSession, path, updates.schema, "bar_date", ["symbol", "bar_start"])
-
-    def upsert(batch: DataFrame, load: str) -> None:
-        upsert_klines(batch, table, load)
-
-    return LiveTable(table, for_each_batch(updates, upsert, f"{path}/_checkpoint", follow))
+    bars = MergedTable(table, final_klines)
+    return LiveTable(bars.read, for_each_batch(updates, bars.add, f"{path}/_checkpoint", follow))
 
 
 def keep_window_statistics(
@@ -74,15 +66,15 @@ def keep_window_statistics(
     )
     schema = _merge_windows(singles).schema
     table = Table(trades.sparkSession, path, schema, "window_date", ["symbol", "window_end"])
+    windows = MergedTable(table, _merge_windows)
 
     def upsert(batch: DataFrame, load: str) -> None:
         # Minutes are summed first, so that they and not the trades are copied into each window.
         first_end = F.unix_millis("window_end")
         ends = [F.timestamp_millis(first_end + step * MINUTE_MS) for step in range(minutes)]
-        windows = _merge_windows(batch).withColumn("window_end", F.explode(F.array(*ends)))
-        table.upsert(materialize(_merge_windows(windows)), _merge_windows, load)
+        windows.add(_merge_windows(batch).withColumn("window_end", F.explode(F.array(*ends))), load)
 
-    return LiveTable(table, for_each_batch(singles, upsert, f"{path}/_checkpoint", follow))
+    return LiveTable(windows.read, for_each_batch(singles, upsert, f"{path}/_checkpoint", follow))
 
 
 def _merge_windows(parts: DataFrame) -> DataFrame:
@@ -105,4 +97,4 @@ def _keep_best(
     def merge(batch: DataFrame, load: str) -> None:
         table.rewrite(lambda kept: choose(kept.select(batch.columns).union(batch)), load=load)
 
-    return LiveTable(table, for_each_batch(stream, merge, f"{path}/_checkpoint", follow))
+    return LiveTable(table.read, for_each_batch(stream, merge, f"{path}/_checkpoint", follow))
