@@ -11,7 +11,6 @@ and two levels of equal rank merge into one of the next, as the digits of a bina
 been rewritten at most that often.
 """
 
-import json
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -129,7 +128,7 @@ class SuffixIndex:
 
         staged = f"{self.folder}/_staging/{uuid.uuid4().hex}"
         grown.write.parquet(staged, compression="zstd", partitionBy="level")
-        files.write_lines(self.spark, f"{staged}/{STATE_FILE}", [json.dumps(state)])
+        files.write_json(self.spark, f"{staged}/{STATE_FILE}", state)
         files.publish_folder(self.spark, staged, self._load_folder(earlier + batches))
 
     def levels(self) -> DataFrame:
@@ -156,7 +155,7 @@ class SuffixIndex:
     def _state(self, load: int, texts: DataFrame) -> dict:
         if not load:
             return asdict(self.sampling) | {"shards": self.shards or _shards_for(texts)}
-        state = json.loads(*files.read_lines(self.spark, f"{self._load_folder(load)}/{STATE_FILE}"))
+        state = files.read_json(self.spark, f"{self._load_folder(load)}/{STATE_FILE}")
         if state != state | asdict(self.sampling):
             raise ValueError(f"{self.folder} was built with {state}")
         return state
