@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import slices_by_size
@@ -100,19 +101,22 @@ def _passes(docs: DataFrame, bucket_bytes: int) -> list[_Pass]:
         F.lit(1).cast("long").alias("group_size"),
         F.struct("*").alias("row"),
     )
-    schema = StructType.fromDDL(MERGED_COLUMNS).add("row", docs.schema)
+    schema = StructType.fromDDL(MERGED_COLUMNS).add("row", docs.schema.toNullable())
 
     def merge_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(batch["bytes"].to_numpy(), bucket_bytes):
                 yield from _merge(pa.table(batch[part])).to_batches()
 
+    def settle(bucket: pa.Table) -> pa.Table:
+        return _merge(bucket).cast(to_arrow_schema(schema))
+
     passes = []
     while records:
         spilled = spool(records.mapInArrow(merge_in_place, schema))
         left = spilled.filter(F.col("record") == F.col("keeper"))
         fitting, records = _partition(left, len(passes), bucket_bytes)
-        passes.append(_Pass(spilled, fitting.groupBy("bucket").applyInArrow(_merge, schema)))
+        passes.append(_Pass(spilled, fitting.groupBy("bucket").applyInArrow(settle, schema)))
     return passes
 
 
