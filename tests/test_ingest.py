@@ -153,11 +153,11 @@ def shows(path, column, expected):
 
 def test_a_following_flow_refreshes_its_report_and_stops_on_a_signal(spark, tmp_path, out):
     data = add_files(tmp_path, agg_trades=[], futures_frames=frames(trade_event(1)))
-    more = frames(trade_event(2), first_id=2)
+    more, report = frames(trade_event(2), first_id=2), f"{out}/trade_report"
     stored = followed(
         lambda: ingest.trade_feed_to_report(spark, data, out, follow=True),
-        (shows(f"{out}/trade_report", "symbol_rows", [1]), lambda: add_files(data, futures_frames=more)),
-        shows(f"{out}/trade_report", "symbol_rows", [2, 2]),
+        (shows(report, "symbol_rows", [1]), lambda: add_files(data, futures_frames=more)),
+        shows(report, "symbol_rows", [2, 2]),
     )
     assert values(stored, "agg_trade_id") == [1, 2]
     assert not spark.streams.active
@@ -165,11 +165,11 @@ def test_a_following_flow_refreshes_its_report_and_stops_on_a_signal(spark, tmp_
 
 def test_a_following_stock_flow_refreshes_its_report(spark, tmp_path, out):
     data = add_files(tmp_path, book_snapshots=[book()], stock_frames=[], stock_names=[])
-    more = frames(book_event(ms=NOW_MS + DAY_MS))
+    more, report = frames(book_event(ms=NOW_MS + DAY_MS)), f"{out}/book_report"
     followed(
         lambda: ingest.book_feed_to_report(spark, data, out, follow=True),
-        (shows(f"{out}/book_report", "table_rows", [1]), lambda: add_files(data, stock_frames=more)),
-        shows(f"{out}/book_report", "book_date", ["2024-03-06", "2024-03-05"]),
+        (shows(report, "table_rows", [1]), lambda: add_files(data, stock_frames=more)),
+        shows(report, "book_date", ["2024-03-06", "2024-03-05"]),
     )
 
 
@@ -190,7 +190,8 @@ def test_a_following_producer_keeps_its_symbols_and_its_log_bounded(spark, tmp_p
 
 
 def test_a_producer_opens_no_old_file_of_the_log(spark, tmp_path, out):
-    data = add_files(tmp_path, stream_log=[entry(NOW_MS + 5)], futures_frames=frames(trade_event(1)))
+    data = add_files(tmp_path, stream_log=[entry(NOW_MS + 5)])
+    add_files(data, futures_frames=frames(trade_event(1)))
     ingest.futures_feed_to_log(spark, data, out)
     for file in Path(out).glob("stream_log/commit=*/*/*.parquet"):
         file.write_text("spoiled for this test, so that reading it would fail")
@@ -245,7 +246,8 @@ def test_a_stored_short_batch_is_not_reopened_by_growth_or_a_trim(spark, tmp_pat
     trimmed = add_files(tmp_path / "trimmed", stream_log=later)
     for _ in range(2):
         outcomes = ingest.trade_ingest_strict_batches(spark, trimmed, out)
-        assert values(outcomes, "batch_no", "entry_count", "stored") == [(1, 50, True), (2, 2, False)]
+        reported = values(outcomes, "batch_no", "entry_count", "stored")
+        assert reported == [(1, 50, True), (2, 2, False)]
         assert warehouse.trade_table(spark, out).read().count() == 50
         assert warehouse.ack_table(spark, out).read().count() == 50
 

@@ -74,7 +74,8 @@ def test_a_quote_counts_for_exactly_sixty_seconds_and_never_backwards(rows_of):
 def test_the_minutes_around_a_liquidation_include_their_start_only(rows_of):
     order = {"s": "BTCUSDT", "S": "SELL", "T": NOW_MS, "p": "10", "q": "3"}
     orders = [{"e": "liquidationOrder", "o": o} for o in (order, order, order | {"s": "QUIET"})]
-    traded = [(-60_001, 99, 1), (-60_000, 10, 1), (-1, 20, 3), (0, 8, 2), (1, 0, 5), (60_000, 99, 1)]
+    traded = [(-60_001, 99, 1), (-60_000, 10, 1), (-1, 20, 3)]
+    traded += [(0, 8, 2), (1, 0, 5), (60_000, 99, 1)]
     events = [trade_event(n, NOW_MS + ms, p=p, q=q) for n, (ms, p, q) in enumerate(traded)]
     captured = frames(*orders, *events, trade_event(3, p=77))
     assert rows_of(futures.liquidation_impact, futures_frames=captured) == [
@@ -125,8 +126,8 @@ def test_the_audit_counts_each_defect_and_no_gap_over_lunch(rows_of):
 
 def test_a_spread_weighs_as_long_as_it_holds_and_at_most_a_minute(rows_of):
     midnight = NOW_MS + 16 * HOUR_MS
-    quotes = [(-90_000, 9, 11), (-90_000, 9, 12), (-90_000, 8, 9), (-50_000, 5, 5), (-20_000, 7, 13)]
-    quotes.append((0, 19, 21))
+    quotes = [(-90_000, 9, 11), (-90_000, 9, 12), (-90_000, 8, 9), (-50_000, 5, 5)]
+    quotes += [(-20_000, 7, 13), (0, 19, 21)]
     snapshots = [book(ms=midnight + ms, bid_price1=bid, ask_price1=ask) for ms, bid, ask in quotes]
     assert rows_of(books.book_spread_daily, book_snapshots=snapshots) == [
         ("740000.SH", date(2024, 3, 5), 2, 80_000, 3.0, 3000.0, 6.0),
@@ -158,14 +159,16 @@ def test_every_pair_leaves_at_a_poll_with_an_empty_board(rows_of):
 
 
 def test_huge_prices_drop_no_symbol_whose_amount_fits(spark, tmp_path):
-    prices = {"AUSDT": (1e24, 1e-8), "BUSDT": (4e29, 1e-9), "CUSDT": (1e99, 1e-9), "DUSDT": (1e40, 1)}
+    prices = {"AUSDT": (1e24, 1e-8), "BUSDT": (4e29, 1e-9)}
+    prices |= {"CUSDT": (1e99, 1e-9), "DUSDT": (1e40, 1)}
     stored = [
         trade(step, NOW_MS - 9 + step, step * price, quantity, symbol)
         for symbol, (price, quantity) in prices.items()
         for step in (1, 2)
     ]
     data = add_files(tmp_path, agg_trades=stored)
-    changes = values(tickers.ticker_24h(spark, data), "symbol", "price_change", "price_change_percent")
-    assert changes == [(symbol, pytest.approx(price), 100.0) for symbol, (price, _) in prices.items()]
+    doubled = [(symbol, pytest.approx(price), 100.0) for symbol, (price, _) in prices.items()]
+    day = tickers.ticker_24h(spark, data)
+    assert values(day, "symbol", "price_change", "price_change_percent") == doubled
     board = tickers.leaderboard_from_trades(spark, data)
     assert values(board, "symbol", "amt") == [("AUSDT", 3 * 10**16), ("BUSDT", 0), ("CUSDT", 0)]

@@ -63,15 +63,15 @@ def learn_baselines(minutes: DataFrame) -> DataFrame:
 
     figures = [F.count("*").alias("minutes_seen")]
     for name in LEAST_SPREADS:
-        centre = F.percentile_approx(name, 0.5, QUANTILE_ACCURACY)
-        figures += [centre.alias(f"{name}_centre"), spread(name, TAIL_SHARE).alias(f"{name}_spread")]
+        figures.append(F.percentile_approx(name, 0.5, QUANTILE_ACCURACY).alias(f"{name}_centre"))
+        figures.append(spread(name, TAIL_SHARE).alias(f"{name}_spread"))
         # Quartiles, since in a short history the tails are the very minutes to be found.
         figures.append(spread(name, 0.25).alias(name))
     symbols = materialize(minutes.groupBy("symbol").agg(*figures))
 
     weight = F.col("minutes_seen") - 1
-    market = symbols.agg(*[F.try_divide(F.sum(weight * F.col(n)), F.sum(weight)) for n in LEAST_SPREADS])
-    for (name, least), pooled in zip(LEAST_SPREADS.items(), market.first()):
+    market = [F.try_divide(F.sum(weight * F.col(name)), F.sum(weight)) for name in LEAST_SPREADS]
+    for (name, least), pooled in zip(LEAST_SPREADS.items(), symbols.agg(*market).first()):
         weighted = weight * F.col(f"{name}_spread") + PRIOR_MINUTES * (pooled or 0.0)
         shrunk = F.greatest(weighted / (weight + PRIOR_MINUTES), F.lit(least))
         symbols = symbols.withColumn(f"{name}_spread", shrunk)

@@ -150,7 +150,7 @@ def _minute_parts(trades: DataFrame) -> DataFrame:
 
 
 def _merged_into(bars: DataFrame, intervals: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Merge bars by ``start_ms`` into those of longer intervals, none of which crosses ``within``."""
+    """Merge bars by ``start_ms`` into longer ones, none of which crosses ``within``."""
 
     def grid(interval: str) -> Column:
         length, origin = (None, None) if interval == MONTH else fixed_grid(interval)

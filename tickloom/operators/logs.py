@@ -187,7 +187,9 @@ def backlog_by_minute(log: DataFrame, acks: DataFrame) -> DataFrame:
     )
 
 
-def in_strict_batches(judged: DataFrame, batch_size: int = BATCH_SIZE, first_no: int = 1) -> DataFrame:
+def in_strict_batches(
+    judged: DataFrame, batch_size: int = BATCH_SIZE, first_no: int = 1
+) -> DataFrame:
     """Add ``batch_no`` in id order, and the batch's ``first_bad_id`` if an entry has a reason."""
     counted = with_preceding(judged, [], ["id_ms", "id_seq"], total={"earlier": F.lit(1)})
     batched = counted.withColumn("batch_no", floor_div(F.col("earlier"), batch_size) + first_no)

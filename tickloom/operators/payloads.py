@@ -78,7 +78,7 @@ FLAG = Kind(lambda raw, _: parse_flag(raw))
 
 def read_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column for each field, and ``is_object``: whether the payload is one JSON object."""
-    # Spark stops parsing after the first value. In a list before an end marker, trailing text shows.
+    # Spark stops parsing after the first value. Before an end marker, trailing text shows.
     wrapped = F.concat(F.lit(f'{{"{VALUES_KEY}":['), "payload", F.lit(f',{{"{END_KEY}":true}}]}}'))
     leaves = [(field.path.split("."), field.kind.shape) for field in fields]
     shape = _shape([*leaves, ([END_KEY], BOOLEAN)])

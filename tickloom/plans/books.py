@@ -148,7 +148,7 @@ def stream_book_page(
     max_files: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the document of ``book_report`` fresh as snapshots are stored, reading each only once."""
+    """Keep the document of ``book_report`` fresh as snapshots are stored, reading each once."""
     arriving = stream_input(spark, data_dir, "book_snapshots", max_files)
     names = read_input(spark, data_dir, "stock_names")
     path = f"{output_folder(spark, output_dir)}/live_book_page"

@@ -22,7 +22,9 @@ NO_FRAME = -(2**63)
 class MessageLog(Table):
     """A table of entries that knows the first and the last id of each stream without reading it."""
 
-    def read(self, partitions: Collection[str] | None = None, since: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, since: int | None = None
+    ) -> DataFrame:
         """The retained entries. With ``since``, the files of earlier frame ids are not opened."""
         return super().read(partitions, since).filter(self._is_retained()).drop("segment")
 

@@ -24,7 +24,7 @@ def keep_bars(
     grace_ms: int = GRACE_MS,
     follow: bool = False,
 ) -> LiveTable:
-    """Open and closed bars of a fixed-length interval in ``path``, and late trades in ``late_path``.
+    """Open and closed bars of a fixed interval in ``path``, and late trades in ``late_path``.
 
     A bar closes ``grace_ms`` after its end, by the exchange's clock. Whether a trade is late is
     decided by its own ``event_time``; under a watermark it would depend on where batches are cut.
@@ -58,6 +58,7 @@ def keep_bars(
 
     def read() -> DataFrame:
         is_closed = end_ms + grace_ms <= F.lit(clock_ms(table))
-        return bars.read().withColumns({"bar_end": F.timestamp_millis(end_ms), "is_closed": is_closed})
+        bar_end = F.timestamp_millis(end_ms)
+        return bars.read().withColumns({"bar_end": bar_end, "is_closed": is_closed})
 
     return LiveTable(read, for_each_batch(placed, update, f"{path}/_checkpoint", follow))

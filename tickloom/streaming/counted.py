@@ -27,7 +27,9 @@ class CountedRows:
         self.table = Table(rows.sparkSession, path, columns, "day", [time])
 
     @contextmanager
-    def counting(self, batch: DataFrame, span: Sequence[int | None], load: str) -> Iterator[DataFrame]:
+    def counting(
+        self, batch: DataFrame, span: Sequence[int | None], load: str
+    ) -> Iterator[DataFrame]:
         """Yield the batch's new rows, once each, and note them if the caller succeeds.
 
         A copy has the time of its original, so only keys from the batch's ``time_span`` are read.

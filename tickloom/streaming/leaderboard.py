@@ -56,7 +56,8 @@ def keep_leaderboard(
             minutes.add(as_minutes(fresh), load, high=newest_end_ms, notes=clock)
         stored.forget(lambda part: part.high <= start_ms)
         counted.forget_days_before(start_ms)
-        board.replace(_leaders(stored.read().filter(F.col("end_ms") > start_ms), end_ms, size), load)
+        in_window = stored.read().filter(F.col("end_ms") > start_ms)
+        board.replace(_leaders(in_window, end_ms, size), load)
 
     return LiveTable(board.read, for_each_batch(eligible, update, f"{path}/_checkpoint", follow))
 

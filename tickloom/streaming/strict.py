@@ -22,7 +22,9 @@ BATCHED = schema(
 )
 
 
-def consume_strictly(entries: DataFrame, folder: str, batch_size: int = logs.BATCH_SIZE) -> DataFrame:
+def consume_strictly(
+    entries: DataFrame, folder: str, batch_size: int = logs.BATCH_SIZE
+) -> DataFrame:
     """Cut the entries after the last batch into new batches, and return the outcomes of all so far.
 
     The cut is written down before anything is stored, which closes its last batch even if that is
