@@ -4,7 +4,10 @@ The method is best-fit decreasing, as in Ding et al., "Fewer Truncations Improve
 (2024): pieces are taken longest first, and each goes to the fullest sequence that has room for it.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import re
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +28,16 @@ SHARD_PIECES = 50_000
 REMEMBERED_WORDS = 750_000
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
-TOKEN = np.dtype("<u4")
+ID_BYTES = 4
+
+# The Latin, Greek and Cyrillic letters.
+LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
+# An added token that no word of letters can hold, and no white space can split.
+SPECIAL_TOKEN = re.compile(r"[<\[]\S+")
+
+# A text on which a shortcut has to agree with the tokenizer itself before it is taken.
+PROBE = " One  two,\tthree. .\n\n4\v5\f's\r\nÉté?! ΟΔΟΣ straße: " + "".join(LETTERS)
 
 
 class OpenSequences:
@@ -91,15 +103,14 @@ def token_pieces(
     its own. Other columns are ignored whatever their names. An empty table gives no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end, width = np.array([end_id], TOKEN).tobytes(), TOKEN.itemsize
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         encode = _encoder(Tokenizer.from_str(definition))
         for doc_id, text in rows:
-            tokens = encode(text) + end
-            for piece, start in enumerate(range(0, len(tokens) // width, max_tokens)):
-                ids = tokens[start * width : (start + max_tokens) * width]
-                yield doc_id, piece, start, len(ids) // width, ids
+            tokens = encode(text) + _as_bytes([end_id])
+            for piece, start in enumerate(range(0, len(tokens) // ID_BYTES, max_tokens)):
+                ids = tokens[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
+                yield doc_id, piece, start, len(ids) // ID_BYTES, ids
 
     columns = "doc_id long, piece int, start long, length long, ids binary"
     return map_rows(docs.select(document_id(), text_bytes()), cut, columns)
@@ -148,13 +159,33 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class _WordIds(dict):
-    """The ids of the words met so far, up to a bounded number of words."""
+    """The ids of the words met so far, up to a bounded number of words.
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self._encode = encode
+    Most of a tokenizer's time goes into tracking offsets, which are not needed here. So a word of
+    letters is spelled as the tokenizer spells each of them, and handed straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spellings = {}
+        for letter in LETTERS:
+            normal = tokenizer.normalizer.normalize_str(letter)
+            if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
+                self._spellings[ord(letter)] = parts[0][0]
+        self._plain = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([.,;:!?]*)")
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text, word by word."""
+        return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        if not (plain := self._plain.fullmatch(word.decode(errors="replace"))):
+            ids = _encode_whole(self._tokenizer, word)
+        elif marks := len(plain[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = _as_bytes([token.id for token in tokens])
         if len(self) < REMEMBERED_WORDS and len(word) <= 32:
             self[word] = ids
         return ids
@@ -164,15 +195,18 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     """A function from a text to its ids. A tokenizer that drops white space sees each word once."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    whole = partial(_encode_whole, tokenizer)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.normalizer and tokenizer.pre_tokenizer and all(map(SPECIAL_TOKEN.fullmatch, added)):
+        by_word = _WordIds(tokenizer).encode
+        if by_word(PROBE.encode()) == whole(PROBE.encode()):
+            return by_word
+    return whole
 
-    def whole(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN).tobytes()
 
-    known = _WordIds(whole)
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
 
-    probe = b" one  two,\tthree .\n\n4\v5\f's\r\nsix "
-    return by_word if by_word(probe) == whole(probe) else whole
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
