@@ -79,8 +79,7 @@ def repeated_paragraphs(
         each = F.inline(F.arrays_zip("node", "first_word", "end_word"))
         return found.select("document", "doc_id", each)
 
-    lines = map_rows(texts.select("text"), paragraphs, "node long, text binary", batch_rows=2048)
-    linked = spool(link_similar(lines, similarity).drop("links"))
+    linked = spool(link_similar(texts.select("text"), similarity, paragraphs).drop("links"))
 
     # A linked paragraph may occur once; its row in ``linked`` then makes it recur all the same.
     offered = places(texts).unionByName(linked.select("node"), allowMissingColumns=True)

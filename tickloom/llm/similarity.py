@@ -11,7 +11,7 @@ Copies of a text count as one text with a weight. A large group of different tex
 still costs a comparison per pair, but in tiles of bounded size on all executors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -41,6 +41,8 @@ LARGE_BLOCK_KIB = 4_096
 
 PRUNING_STEP = 32
 
+Split = Callable[[Iterator[tuple]], Iterator[tuple[int, bytes]]]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,13 +68,15 @@ class Similarity:
         return Banding.tuned(self.threshold, self.recall, self.band_hashes)
 
 
-def link_similar(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the rows of ``texts``: a binary ``text``, and as ``node`` a 64-bit hash of it.
+def link_similar(rows: DataFrame, similarity: Similarity, split: Split | None = None) -> DataFrame:
+    """Link texts. Each is a ``node``, which is a 64-bit hash of it, and its binary ``text``.
 
+    These are the two columns of ``rows``, or else what ``split`` makes of the rows within a task.
     The result has a row for each node that is linked to another: its ``component``, which is the
-    least node that links lead to, and ``links``, the rows of other nodes that it is linked to.
+    least node that links lead to, and ``links``, the texts of other nodes that it is linked to.
     """
-    tiles = spool(_assign_tiles(spool(_collisions(texts, similarity))))
+    tiles = spool(_assign_tiles(spool(_collisions(rows, similarity, split or iter))))
+    texts = map_rows(rows, split, "node long, text binary", batch_rows=2048) if split else rows
     wanted = probably_among(texts, tiles, "node").groupBy("node")
     distinct = wanted.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     tile = F.array(F.least("block", "partner"), F.greatest("block", "partner"))
@@ -157,20 +161,20 @@ class TileComparer:
                 yield left, rights[jaccard >= self._similarity.threshold]
 
 
-def _collisions(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct ``(bucket, node, kib)`` of the buckets that hold more than one row."""
+def _collisions(rows: DataFrame, similarity: Similarity, split: Split) -> DataFrame:
+    """The distinct ``(bucket, node, kib)`` of the buckets that hold more than one text."""
     hasher = BandHasher(similarity.banding)
 
-    def band(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, text in rows:
+    def band(own_rows: Iterator[tuple]) -> Iterator[tuple]:
+        for node, text in split(own_rows):
             yield node, len(text) // 1024, hasher.buckets(shingles(text, similarity.shingle_words))
 
     def members(some: DataFrame) -> DataFrame:
-        banded = map_rows(some.select("node", "text"), band, "node long, kib int, all array<long>")
-        return banded.select(F.explode("all").alias("bucket"), "node", "kib")
+        banded = map_rows(some, band, "node long, kib int, buckets array<long>")
+        return banded.select(F.explode("buckets").alias("bucket"), "node", "kib")
 
-    sample = texts.sample(HOT_KEY_SAMPLE, seed=0)
-    return recurring(members(texts), members(sample), "bucket").distinct()
+    sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
+    return recurring(members(rows), members(sample), "bucket").distinct()
 
 
 def _assign_tiles(members: DataFrame) -> DataFrame:
