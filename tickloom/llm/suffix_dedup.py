@@ -32,7 +32,7 @@ BATCHES = 6
 LANE_CONTEXTS = 20_000
 REMEMBERED_CONTEXTS = 100_000
 
-# A core is crowded if it is met this often in this share of the documents.
+# A core is crowded if it has this many different contexts in this share of the documents.
 CROWD_SAMPLE = 0.015
 CROWD_HITS = 12
 CUTS_PER_CROWD = 6
@@ -96,7 +96,8 @@ def _crowded_cores(texts: DataFrame, sampling: Sampling) -> set[int]:
     crowded: set[int] = set()
     shifts = sampling.reach + 1
     while shifts > 1:
-        sizes = _contexts(sample, sampling, frozenset(crowded)).groupBy("core").count()
+        contexts = _contexts(sample, sampling, frozenset(crowded))
+        sizes = contexts.select("core", F.xxhash64("context")).distinct().groupBy("core").count()
         largest = sizes.filter(F.col("count") >= CROWD_HITS).orderBy(F.desc("count"))
         if not (found := {core for core, _ in largest.take(MAX_HOT_KEYS)}):
             break
@@ -108,40 +109,47 @@ def _crowded_cores(texts: DataFrame, sampling: Sampling) -> set[int]:
 def _contexts(texts: DataFrame, sampling: Sampling, crowded: Collection[int]) -> DataFrame:
     """The contexts of each text's ``anchors``, or of all if that is null, each window in one.
 
-    A context that a task has sent on twice is known to repeat. Further copies go without their
-    bytes, and to any task.
+    A context that a task has met twice before is known to repeat, and those two speak for it. Such
+    spans go on without their bytes, and to any task.
     """
-    length, reach = sampling.min_bytes, sampling.reach
+    length = sampling.min_bytes
 
-    def parts(text: bytes, anchor: int, own: range, shifts: range) -> Iterator[tuple[int, int, int]]:
-        """The core, start and end of the contexts for those of ``shifts`` that the anchor owns."""
+    def parts(text: bytes, anchor: int, own: range, shifts: range, met: Counter) -> Iterator[tuple]:
+        """The start, end and core, or no core if it repeats, of the anchor's own among ``shifts``."""
         least, most = max(own[0], shifts[0]), min(own[-1], shifts[-1])
         if least > most:
             return
+        start, end = anchor - most, anchor - least + length
+        key = len(shifts), text[start:end]
+        met[key] += 1
         core = xxh3_64_intdigest(text[anchor - shifts[0] : anchor - shifts[-1] + length]) >> 1
-        if core in crowded and len(shifts) > 1:
+        if met[key] > 2:
+            yield start, end, None
+        elif core in crowded and len(shifts) > 1:
             step = -(-len(shifts) // CUTS_PER_CROWD)
             for low, high in pairwise([*shifts[::step], shifts.stop]):
-                yield from parts(text, anchor, own, range(low, high))
+                yield from parts(text, anchor, own, range(low, high), met)
         else:
-            yield core, anchor - most, anchor - least + length
+            yield start, end, core
 
     def cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
-        sent: Counter[bytes] = Counter()
+        met: Counter[tuple[int, bytes]] = Counter()
         for document, doc_id, text, anchors in rows:
             wanted = range(len(text)) if anchors is None else set(anchors)
+            known = []
             for anchor, first, last in sampling.anchors(text):
                 if anchor not in wanted:
                     continue
                 own = range(anchor - last, anchor - first + 1)
-                for core, start, end in parts(text, anchor, own, range(reach + 1)):
-                    context = text[start:end]
-                    sent[context] += 1
-                    if sent[context] > 2:
-                        core, context = core ^ sent[context], None
-                    yield core, document, doc_id, start, end, anchor, context
-                if len(sent) > REMEMBERED_CONTEXTS:
-                    sent.clear()
+                for start, end, core in parts(text, anchor, own, range(sampling.reach + 1), met):
+                    if core is None:
+                        known.append((start, end))
+                    else:
+                        yield core, document, doc_id, start, end, anchor, text[start:end]
+                if len(met) > REMEMBERED_CONTEXTS:
+                    met.clear()
+            for start, end in merged_spans(known):
+                yield document, document, doc_id, start, end, None, None
 
     columns = texts.select("document", "doc_id", "text", "anchors")
     return map_rows(columns, cut_out, CONTEXT_COLUMNS, batch_rows=4096)
