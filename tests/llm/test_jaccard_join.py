@@ -11,7 +11,7 @@ from tests.samples import records, values
 from tickloom.llm import similarity
 from tickloom.llm.jaccard_join import drop_near_copies, jaccard_join
 from tickloom.llm.minhash import Banding, fewest_matches, hash_family, shingles, signature
-from tickloom.llm.similarity import Similarity, TileComparer
+from tickloom.llm.tiles import Similarity, TileComparer
 
 RESULT = ["doc_id", "class_id", "n_links", "class_size"]
 
@@ -55,7 +55,8 @@ def test_minhash_values_agree_at_the_rate_of_the_similarity():
     texts = [prose(1, 400), edited(prose(1, 400), 1, 20)]
     first, second = map(five_grams, texts)
     one, other = (signature(shingles(text.encode(), 5), hash_family(4_000, 0)) for text in texts)
-    assert (one == other).mean() == pytest.approx(len(first & second) / len(first | second), abs=0.03)
+    jaccard = len(first & second) / len(first | second)
+    assert (one == other).mean() == pytest.approx(jaccard, abs=0.03)
 
 
 def test_tuned_bands_reach_their_recall_within_their_budget():
@@ -85,13 +86,27 @@ def test_pruning_drops_unlikely_pairs_and_keeps_those_at_the_threshold():
 
 
 @pytest.mark.parametrize("block_texts", [similarity.SMALL_BLOCK_TEXTS, 7])
-def test_links_and_classes_match_all_pairs_however_groups_are_tiled(spark, monkeypatch, block_texts):
+def test_links_and_classes_match_all_pairs_however_they_are_tiled(spark, monkeypatch, block_texts):
     monkeypatch.setattr(similarity, "SMALL_BLOCK_TEXTS", block_texts)
     docs, expected = documents(spark, near_copies()), brute_force(near_copies())
     assert values(jaccard_join(docs), *RESULT) == expected
     assert values(drop_near_copies(docs), "doc_id") == sorted({row[1] for row in expected})
 
 
+def test_a_flood_of_near_copies_is_connected_with_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LARGE_BLOCK_TEXTS", 10)
+    compare, sent = similarity._compare, []
+
+    def counted(texts, tiles, comparer):
+        sent.extend(map(len, values(tiles, "partners")))
+        return compare(texts, tiles, comparer)
+
+    monkeypatch.setattr(similarity, "_compare", counted)
+    flood = [(n, f"{prose('template', 150)} visitor {n}") for n in range(1_000)]
+    assert values(drop_near_copies(documents(spark, flood)), "doc_id") == [0]
+    assert sum(sent) < 5 * len(flood)
+
+
 def test_a_similarity_equal_to_the_threshold_is_a_link(spark):
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
     assert values(jaccard_join(documents(spark, rows)), "class_id") == [1, 1, 3, 4]

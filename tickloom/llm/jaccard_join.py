@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import document_id, text_bytes, whole_text
 from tickloom.llm.joins import look_up
-from tickloom.llm.similarity import Similarity, link_similar
+from tickloom.llm.similarity import connect_similar, link_similar
+from tickloom.llm.tiles import Similarity
 from tickloom.sources.reuse import spool
 
 
@@ -27,14 +28,14 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     empty result.
     """
     rows = spool(docs.select(document_id(), _node()))
-    texts = _classified_texts(docs, rows, similarity)
+    texts = _distinct_texts(rows, link_similar(docs.select(_node(), text_bytes()), similarity))
     classes = texts.groupBy("component").agg(
         F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
     )
     return look_up(rows, look_up(texts, classes, "component"), "node").select(
         "doc_id",
         "class_id",
-        (F.col("links") + F.col("copies") - 1).alias("n_links"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         (F.col("copies") - 1).alias("n_copies"),
         "class_size",
     )
@@ -42,27 +43,26 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of ``jaccard_join``, that with the least id, unchanged."""
-    texts = _classified_texts(docs, docs.select(document_id(), _node()), similarity)
-    identity = F.struct(F.col("first_id").alias("doc_id"), "node")
-    first = F.min_by(identity, F.struct(F.col("first_id").isNull(), identity))
-    staying = texts.groupBy("component").agg(first.alias("identity"))
+    connected = connect_similar(docs.select(_node(), text_bytes()), similarity)
+    texts = _distinct_texts(docs.select(document_id(), _node()), connected)
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("first")
+    staying = texts.groupBy("component").agg(first).select("first.node")
 
-    rows = docs.select(F.struct(document_id(), _node()).alias("identity"), F.struct("*").alias("row"))
-    once = rows.dropDuplicates(["identity"])
-    return once.join(staying.hint("merge"), "identity").select("row.*")
+    # Of the copies of a text, each task sends on only the one with the least id.
+    least = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row.doc_id")).alias("row")
+    once = docs.select(_node(), F.struct("*").alias("row")).groupBy("node").agg(least)
+    return once.join(staying.hint("merge"), "node", "left_semi").select("row.*")
 
 
 def _node() -> Column:
     return F.xxhash64(whole_text()).alias("node")
 
 
-def _classified_texts(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text with its ``copies``, their ``first_id``, its component and its links."""
-    linked = link_similar(docs.select(_node(), text_bytes()), similarity)
+def _distinct_texts(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each distinct text with its ``copies``, their ``first_id``, and its ``component``."""
     return spool(
         rows.groupBy("node")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
         .join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
-        .fillna(0, ["links"])
     )

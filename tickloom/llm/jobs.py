@@ -1,8 +1,9 @@
-"""Each operator applied to the whole ``documents`` table of a folder, with a report as its result."""
+"""Jobs that apply one operator to the whole ``documents`` or ``conversations`` of a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.chat import format_conversations
 from tickloom.llm.corpus import vocabulary_file
 from tickloom.llm.exact_dedup import group_copies
 from tickloom.llm.jaccard_join import jaccard_join
@@ -14,16 +15,16 @@ from tickloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from tickloom.llm.quality import assess_quality
 from tickloom.llm.reports import packing_report
 from tickloom.llm.secret_scan import BASE_RULES, blob_ledger, scan_versions
-from tickloom.llm.similarity import Similarity
 from tickloom.llm.suffix_dedup import remove_repeated_strings
 from tickloom.llm.suffix_index import Sampling
+from tickloom.llm.tiles import Similarity
 from tickloom.sources.files import output_folder
 
 LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Locate the secrets of every document. With the same output folder, only new texts are scanned.
+    """Locate the secrets of every document. In a used output folder, only new texts are scanned.
 
     ``spans`` lists all findings as ``kind:start:end``; the counts and the digest cover the kinds of
     the base rules.
@@ -56,7 +57,7 @@ def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFram
 def similar_documents(
     spark: SparkSession, data_dir: str, *, threshold: float = Similarity.threshold
 ) -> DataFrame:
-    """Give each document its class of near copies, and count the documents that it is similar to."""
+    """Give each document its class of near copies, and count the documents similar to it."""
     return jaccard_join(_documents(spark, data_dir), Similarity(threshold))
 
 
@@ -105,6 +106,11 @@ def predicted_languages(
     return predicted.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as one training text with a loss mask, and judge its turn order."""
+    return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
 def deduplicated_bytes(
     spark: SparkSession, data_dir: str, *, min_bytes: int = Sampling.min_bytes
 ) -> DataFrame:

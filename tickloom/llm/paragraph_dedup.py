@@ -21,7 +21,8 @@ from tickloom.llm.arrays import map_rows, merged_spans, minimizers, without_span
 from tickloom.llm.corpus import WORD, document_id, document_key, text_bytes
 from tickloom.llm.joins import HOT_KEY_SAMPLE, look_up, recurring
 from tickloom.llm.minhash import run_hashes, word_hashes
-from tickloom.llm.similarity import Similarity, link_similar
+from tickloom.llm.similarity import connect_similar
+from tickloom.llm.tiles import Similarity
 from tickloom.sources.reuse import spool
 
 MIN_WORDS = 26
@@ -79,7 +80,7 @@ def repeated_paragraphs(
         each = F.inline(F.arrays_zip("node", "first_word", "end_word"))
         return found.select("document", "doc_id", each)
 
-    linked = spool(link_similar(texts.select("text"), similarity, paragraphs).drop("links"))
+    linked = spool(connect_similar(texts.select("text"), similarity, paragraphs))
 
     # A linked paragraph may occur once; its row in ``linked`` then makes it recur all the same.
     offered = places(texts).unionByName(linked.select("node"), allowMissingColumns=True)

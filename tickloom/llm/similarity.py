@@ -3,33 +3,22 @@
 1. MinHash bands put each text in a few buckets. Only the bucket numbers are shuffled.
 2. The texts that share a bucket with another text are dealt into small blocks, neighbours together.
 3. A *tile* is one block, or two blocks that share a bucket. A text is sent only to the tiles in
-   which it has a candidate, which for most texts is one. Each pair meets in exactly one tile.
+   which it has a candidate, which for most texts is one. A pair meets in one tile only.
 4. A task compares the candidates of a tile, and returns one row per text: its number of links
    there, and one edge that joins it to its component.
 
-Copies of a text count as one text with a weight. A large group of different texts that all collide
-still costs a comparison per pair, but in tiles of bounded size on all executors.
+A text is known by its ``node``, a 64-bit hash of it, so its copies count as one text with a weight.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import map_rows, run_starts
+from tickloom.llm.arrays import map_rows
 from tickloom.llm.joins import HOT_KEY_SAMPLE, look_up, probably_among, recurring
-from tickloom.llm.minhash import (
-    BandHasher,
-    Banding,
-    fewest_matches,
-    hash_family,
-    shingles,
-    signature,
-)
+from tickloom.llm.minhash import BandHasher, shingles
+from tickloom.llm.tiles import Similarity, TileComparer
 from tickloom.operators.components import least_connected
 from tickloom.sources.reuse import spool
 
@@ -39,165 +28,141 @@ WIDE_LANES = 16
 LARGE_BLOCK_TEXTS = 2_048
 LARGE_BLOCK_KIB = 4_096
 
-PRUNING_STEP = 32
-
 Split = Callable[[Iterator[tuple]], Iterator[tuple[int, bytes]]]
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how hard to look for them.
+def link_similar(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Find all links between rows of a ``node`` and its binary ``text``.
 
-    Texts are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words
-    is at least ``threshold``. Bands of at most ``band_hashes`` values in all are tuned so that a
-    pair just at the threshold collides with odds of ``recall``; closer pairs do so more surely.
-    Candidates are then compared in up to ``pruning_hashes`` further values, a step at a time, and
-    dropped once the posterior odds of reaching the threshold fall below ``tolerance``.
+    The result has a row for each node that is linked to another: its ``component``, which is the
+    least node that links lead to, and ``links``, the rows of other nodes that it is linked to.
+    Counting them takes a comparison per colliding pair of different texts, in bounded tiles.
     """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.99999
-    band_hashes: int = 160
-    pruning_hashes: int = 128
-    tolerance: float = 1e-6
-
-    @property
-    def banding(self) -> Banding:
-        """The tuned bands."""
-        return Banding.tuned(self.threshold, self.recall, self.band_hashes)
+    members = _in_blocks(_colliding(texts, similarity, iter))
+    found = _compare(texts, _tiles(members, members), TileComparer(similarity))
+    return _with_components(found.groupBy("node").agg(F.sum("links").alias("links")), found)
 
 
-def link_similar(rows: DataFrame, similarity: Similarity, split: Split | None = None) -> DataFrame:
-    """Link texts. Each is a ``node``, which is a 64-bit hash of it, and its binary ``text``.
+def connect_similar(
+    rows: DataFrame, similarity: Similarity, split: Split | None = None
+) -> DataFrame:
+    """The ``node`` and ``component`` of ``link_similar``, without counting links.
 
-    These are the two columns of ``rows``, or else what ``split`` makes of the rows within a task.
-    The result has a row for each node that is linked to another: its ``component``, which is the
-    least node that links lead to, and ``links``, the texts of other nodes that it is linked to.
+    The texts are ``rows``, or else what ``split`` makes of those within a task. Each block first
+    meets only one other block of a bucket, which connects a flood of near copies with linear work.
+    Only the texts that are then outside their bucket's largest component meet all its blocks.
     """
-    tiles = spool(_assign_tiles(spool(_collisions(rows, similarity, split or iter))))
     texts = map_rows(rows, split, "node long, text binary", batch_rows=2048) if split else rows
-    wanted = probably_among(texts, tiles, "node").groupBy("node")
-    distinct = wanted.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    tile = F.array(F.least("block", "partner"), F.greatest("block", "partner"))
-    dealt = (
-        distinct.join(tiles, "node")
-        .withColumn("partner", F.explode("partners"))
-        .select(tile.alias("tile"), "block", "node", "copies", "text")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "block")
-    )
-    found = spool(map_rows(dealt, TileComparer(similarity), "node long, root long, links long"))
-
-    edges = found.filter(F.col("node") != F.col("root"))
-    roots = least_connected(edges.select(F.col("node").alias("high"), F.col("root").alias("low")))
-    return (
-        found.groupBy("node")
-        .agg(F.sum("links").alias("links"))
-        .join(roots.withColumnRenamed("high", "node"), "node", "left")
-        .select("node", F.coalesce("low", "node").alias("component"), "links")
-    )
+    comparer = TileComparer(similarity, counts_links=False)
+
+    members = _in_blocks(_colliding(rows, similarity, split or iter))
+    blocks = members.select("bucket", "block").distinct().groupBy("bucket")
+    hubs = spool(blocks.agg(F.min("block").alias("block"), F.count("*").alias("blocks")))
+    found = _compare(texts, _tiles(members, hubs), comparer)
+    connected = _with_components(found.select("node").distinct(), found)
+
+    # In a bucket of one or two blocks, every pair has met.
+    wide = members.join(hubs.filter(F.col("blocks") > 2), "bucket", "left_semi")
+    undecided = spool(_with_outsiders(wide, connected))
+    if undecided.isEmpty():
+        return connected
+    members = _in_blocks(undecided)
+    found = found.union(_compare(texts, _tiles(members, members.filter("is_outside")), comparer))
+    return _with_components(found.select("node").distinct(), found)
+
 
+def _colliding(rows: DataFrame, similarity: Similarity, split: Split) -> DataFrame:
+    """Each ``node`` and its size in ``kib``, in each ``bucket`` that it shares with another node.
 
-class TileComparer:
-    """Finds the links within tiles: by band, then by Bayesian pruning, then exactly."""
-
-    def __init__(self, similarity: Similarity) -> None:
-        self._similarity = similarity
-        self._hasher = BandHasher(similarity.banding)
-        # Values that no band uses, since a collision would bias those towards agreement.
-        self._family = hash_family(similarity.pruning_hashes, seed=1)
-        self._fewest = {
-            end: fewest_matches(end, similarity.threshold, similarity.tolerance)
-            for end in range(PRUNING_STEP, similarity.pruning_hashes + 1, PRUNING_STEP)
-        }
-
-    def __call__(self, rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in groupby(rows, itemgetter(0)):
-            _, blocks, nodes, copies, texts = zip(*tile)
-            roots, copies = np.array(nodes), np.array(copies)
-            links = np.zeros(len(nodes), np.int64)
-            for left, rights in self._links(texts, blocks.count(blocks[0])):
-                links[left] += copies[rights].sum()
-                links[rights] += copies[left]
-                joined = np.append(roots[rights], roots[left])
-                if (joined != roots[left]).any():
-                    roots[np.isin(roots, joined)] = joined.min()
-            yield from (row for row in zip(nodes, roots.tolist(), links.tolist()) if row[2])
-
-    def prune(self, values: np.ndarray, left: int, rights: np.ndarray) -> np.ndarray:
-        """The candidates of ``left`` that may still reach the threshold, given MinHash values."""
-        matches = np.zeros(len(rights), np.int64)
-        for end, fewest in self._fewest.items():
-            step = slice(end - PRUNING_STEP, end)
-            matches += (values[rights, step] == values[left, step]).sum(axis=1)
-            rights, matches = rights[matches >= fewest], matches[matches >= fewest]
-        return rights
-
-    def _links(self, texts: tuple[bytes], first_block: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text of the first block, and its links to the second block or else to later texts."""
-        sets = [np.sort(shingles(text, self._similarity.shingle_words)) for text in texts]
-        sets = [hashes[run_starts(hashes)] for hashes in sets]
-        buckets = np.stack([self._hasher.buckets(hashes) for hashes in sets])
-        values = np.stack([signature(hashes, self._family) for hashes in sets])
-
-        sizes = np.array([len(hashes) for hashes in sets])
-        bounds = np.append(0, np.cumsum(sizes))
-        known, members = np.unique(np.concatenate(sets), return_inverse=True)
-        in_left = np.zeros(len(known), bool)
-
-        for left in range(min(first_block, len(texts) - 1)):
-            start = first_block if first_block < len(texts) else left + 1
-            colliding = start + np.flatnonzero((buckets[start:] == buckets[left]).any(axis=1))
-            rights = self.prune(values, left, colliding)
-            if len(rights):
-                own = members[bounds[left] : bounds[left + 1]]
-                low, high = rights[0], rights[-1] + 1
-                in_left[own] = True
-                hits = in_left[members[bounds[low] : bounds[high]]]
-                in_left[own] = False
-                shared = np.add.reduceat(hits, bounds[low:high] - bounds[low])[rights - low]
-                jaccard = shared / (sizes[left] + sizes[rights] - shared)
-                yield left, rights[jaccard >= self._similarity.threshold]
-
-
-def _collisions(rows: DataFrame, similarity: Similarity, split: Split) -> DataFrame:
-    """The distinct ``(bucket, node, kib)`` of the buckets that hold more than one text."""
+    A node's ``leader`` is the least node of its buckets, or that node's own choice. Any leaders
+    give the same links, but these bring a group of near copies together.
+    """
     hasher = BandHasher(similarity.banding)
 
     def band(own_rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, text in split(own_rows):
             yield node, len(text) // 1024, hasher.buckets(shingles(text, similarity.shingle_words))
 
-    def members(some: DataFrame) -> DataFrame:
+    def bucketed(some: DataFrame) -> DataFrame:
         banded = map_rows(some, band, "node long, kib int, buckets array<long>")
         return banded.select(F.explode("buckets").alias("bucket"), "node", "kib")
 
     sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
-    return recurring(members(rows), members(sample), "bucket").distinct()
-
-
-def _assign_tiles(members: DataFrame) -> DataFrame:
-    """Each colliding node with its ``block``, and the blocks of its candidates as ``partners``.
-
-    Any choice of blocks gives the same links. A node follows the least node of its buckets, and
-    that node's own choice, which brings a group of near copies together.
-    """
+    members = spool(recurring(bucketed(rows), bucketed(sample), "bucket").distinct())
     buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
     members = spool(look_up(members, buckets.filter(F.col("n") > 1).drop("n"), "bucket"))
-    nodes = spool(members.groupBy("node", "kib").agg(F.min("least").alias("least")))
-    choices = nodes.select(F.col("node").alias("least"), F.col("least").alias("leader"))
-    nodes = nodes.join(choices, "least")
+    nodes = spool(members.groupBy("node").agg(F.min("least").alias("least")))
+    leaders = nodes.join(nodes.toDF("least", "leader"), "least").drop("least")
+    return spool(members.drop("least").join(leaders, "node"))
+
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Add each member's ``block``: one of as many lanes as the nodes of its leader need."""
     lanes = F.greatest(
         F.least(F.count("*") / SMALL_BLOCK_TEXTS, F.lit(WIDE_LANES)),
         F.count("*") / LARGE_BLOCK_TEXTS,
         F.sum("kib") / LARGE_BLOCK_KIB,
     )
-    nodes = look_up(nodes, nodes.groupBy("leader").agg(F.ceil(lanes).alias("lanes")), "leader")
-    blocks = nodes.select("node", F.xxhash64("leader", F.pmod("node", "lanes")).alias("block"))
+    nodes = members.select("leader", "node", "kib").distinct()
+    laned = look_up(members, nodes.groupBy("leader").agg(F.ceil(lanes).alias("lanes")), "leader")
+    block = F.xxhash64("leader", F.pmod("node", "lanes"))
+    return spool(laned.withColumn("block", block).drop("lanes"))
 
-    members = spool(members.select("bucket", "node").join(blocks, "node"))
-    met = members.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    partners = F.array_distinct(F.flatten(F.collect_set("blocks")))
-    return look_up(members, met, "bucket").groupBy("node", "block").agg(partners.alias("partners"))
+
+def _tiles(members: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each node with its ``block`` and the ``partners`` that it has to meet.
+
+    Within a bucket, every block meets itself and the blocks that ``hosts`` names for the bucket.
+    """
+    hosts = hosts.select("bucket", F.col("block").alias("host")).distinct()
+    met = look_up(spool(members.select("bucket", "block").distinct()), hosts, "bucket")
+
+    def meeting(block: str, partner: str) -> Column:
+        return F.struct(F.col(block).alias("block"), F.col(partner).alias("partner"))
+
+    meetings = [meeting("block", "block"), meeting("block", "host"), meeting("host", "block")]
+    by_bucket = (
+        met.select("bucket", F.inline(F.array_distinct(F.array(*meetings))))
+        .groupBy("bucket", "block")
+        .agg(F.collect_set("partner").alias("some"))
+    )
+    listed = members.join(by_bucket, ["bucket", "block"])
+    partners = F.array_distinct(F.flatten(F.collect_set("some")))
+    return spool(listed.groupBy("node", "block").agg(partners.alias("partners")))
+
+
+def _compare(texts: DataFrame, tiles: DataFrame, comparer: TileComparer) -> DataFrame:
+    wanted = probably_among(texts, tiles, "node").groupBy("node")
+    distinct = wanted.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    tile = F.array(F.least("block", "partner"), F.greatest("block", "partner"))
+    dealt = (
+        distinct.join(tiles, "node")
+        .withColumn("partner", F.explode("partners"))
+        .select(tile.alias("tile"), "block", "node", "copies", "text")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "block")
+    )
+    return spool(map_rows(dealt, comparer, "node long, root long, links long"))
+
+
+def _with_components(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    edges = found.filter(F.col("node") != F.col("root")).select("node", "root").toDF("high", "low")
+    rooted = nodes.join(least_connected(edges).toDF("node", "component"), "node", "left")
+    return rooted.withColumn("component", F.coalesce("component", "node"))
+
+
+def _with_outsiders(members: DataFrame, connected: DataFrame) -> DataFrame:
+    """The members of buckets with several components, marked if outside the largest of those.
+
+    Nodes that are outside in some bucket get leaders of their own, so that they fill few blocks.
+    """
+    placed = members.join(connected, "node", "left")
+    placed = spool(placed.withColumn("component", F.coalesce("component", "node")))
+    sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = sizes.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
+    split = look_up(placed, buckets.filter(F.col("n") > 1), "bucket")
+
+    is_outside = F.col("component") != F.col("largest")
+    leader = F.xxhash64("leader", F.bool_or(is_outside).over(Window.partitionBy("node")))
+    marks = [leader.alias("leader"), is_outside.alias("is_outside")]
+    return split.select("bucket", "node", "kib", *marks)
