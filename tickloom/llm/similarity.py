@@ -139,7 +139,7 @@ def _compare(texts: DataFrame, tiles: DataFrame, comparer: TileComparer) -> Data
         distinct.join(tiles, "node")
         .withColumn("partner", F.explode("partners"))
         .select(tile.alias("tile"), "block", "node", "copies", "text")
-        .repartition("tile")
+        .repartitionByRange(F.xxhash64("tile"))
         .sortWithinPartitions("tile", "block")
     )
     return spool(map_rows(dealt, comparer, "node long, root long, links long"))
