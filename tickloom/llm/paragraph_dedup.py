@@ -11,6 +11,8 @@ changed word takes so short a text below the threshold, so excerpts are matched
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -115,12 +117,18 @@ def _places(text: bytes, min_words: int) -> tuple[list[int], list[int], list[int
     runs = run_hashes(word_hashes(text.split()), min_words)
     chosen, _ = minimizers(runs, min_words)
     nodes = runs[chosen].view(np.int64).tolist()
-    firsts, ends = chosen.tolist(), (chosen + min_words).tolist()
-    for node, _, first, end in _paragraphs(text, min_words):
-        nodes.append(node)
-        firsts.append(first)
-        ends.append(end)
-    return nodes, firsts, ends
+    places = list(zip(nodes, chosen.tolist(), (chosen + min_words).tolist()))
+    if len(set(nodes)) < len(nodes):
+        places = list(_with_repeats_merged(places))
+    places += [(node, first, end) for node, _, first, end in _paragraphs(text, min_words)]
+    return tuple(map(list, zip(*places))) or ([], [], [])
+
+
+def _with_repeats_merged(places: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """A periodic text repeats an excerpt every few words. All but the first go, so they merge."""
+    for node, own in groupby(sorted(places), itemgetter(0)):
+        first, *later = (place[1:] for place in own)
+        yield from ((node, *span) for span in [first, *merged_spans(later)])
 
 
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:
