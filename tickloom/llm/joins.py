@@ -1,6 +1,6 @@
 """Joins and filters that stay even when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.reuse import BROADCAST_ROWS, BROADCAST_ROWS_SETTING, spool
@@ -8,6 +8,7 @@ from tickloom.sources.reuse import BROADCAST_ROWS, BROADCAST_ROWS_SETTING, spool
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 200_000
 FILTER_WORDS = 2**19
+LANES_PER_TASK = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,6 +16,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lane_count(rows: DataFrame, needed: int) -> int:
+    """More than ``needed`` lanes, and as many for each of the session's partitions."""
+    partitions = shuffle_partitions(rows)
+    return (needed // partitions + 1) * partitions
+
+
+def by_lane(rows: DataFrame, lane: str, lanes: int) -> GroupedData:
+    """Group by a lane number. Lanes are dealt to tasks in turn, which is more even than by hash."""
+    tasks = max(shuffle_partitions(rows), lanes // LANES_PER_TASK)
+    return rows.repartitionById(tasks, lane).groupBy(lane)
+
+
 def may_broadcast(rows: DataFrame) -> bool:
     """Whether these narrow rows, once counted, are few enough to send to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
@@ -22,7 +35,7 @@ def may_broadcast(rows: DataFrame) -> bool:
 
 
 def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table that has one row per key.
+    """Join rows to a table that has one row, or few, per key.
 
     The table is written out first. The join then has shuffles of its own, and only of such a join
     does adaptive execution split the hot keys over several tasks.
@@ -30,14 +43,20 @@ def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") ->
     return rows.join(spool(facts), key, how)
 
 
+def frequent_keys(rows: DataFrame, key: str, least: int) -> DataFrame:
+    """The keys with ``least`` rows or more, and so large a share that there are few of them."""
+    sizes = spool(rows.groupBy(key).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    return sizes.filter(F.col("count") >= max(least, total / MAX_HOT_KEYS)).select(key)
+
+
 def recurring(rows: DataFrame, sampled: DataFrame, key: str) -> DataFrame:
     """All rows whose key occurs more than once, found with a single shuffle.
 
     ``sampled`` is any small part of ``rows``, and only balances the work: its most frequent keys
     are known to recur, so their rows are salted by task instead of being brought together.
     """
-    frequent = sampled.groupBy(key).count().filter(F.col("count") > 2).orderBy(F.desc("count"))
-    hot = frequent.limit(MAX_HOT_KEYS).select(key, F.lit(True).alias("_is_hot"))
+    hot = frequent_keys(sampled, key, least=3).withColumn("_is_hot", F.lit(True))
     salt = F.when(F.col("_is_hot"), F.spark_partition_id())
     return (
         rows.join(F.broadcast(hot), key, "left")

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.arrays import map_rows, merged_spans, without_spans
 from tickloom.llm.corpus import document_id, document_key, text_bytes
-from tickloom.llm.joins import MAX_HOT_KEYS, shuffle_partitions
+from tickloom.llm.joins import by_lane, frequent_keys, lane_count
 from tickloom.llm.suffix_index import Sampling, SuffixIndex
 from tickloom.sources.files import output_folder
 from tickloom.sources.reuse import spool
@@ -68,18 +68,17 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     """
     texts = docs.select(document_key(), document_id(), text_bytes())
     ties, sampling = index.ties(), index.sampling
-    lanes = max(ties.count() // LANE_CONTEXTS, 2 * shuffle_partitions(docs))
+    lanes = lane_count(docs, ties.count() // LANE_CONTEXTS)
 
     def judge(contexts: pa.Table) -> pa.Table:
         return _repeated_spans(contexts, sampling)
 
     # Both joins have the same left side and key, so Spark shuffles the texts only once.
     anchors = ties.groupBy("document").agg(F.collect_set("offset").alias("anchors"))
+    contexts = _contexts(texts.join(anchors, "document"), sampling, _crowded_cores(texts, sampling))
+    laned = contexts.withColumn("lane", F.pmod("core", F.lit(lanes)).cast("int")).drop("core")
     spans = (
-        _contexts(texts.join(anchors, "document"), sampling, _crowded_cores(texts, sampling))
-        .withColumn("lane", F.pmod("core", F.lit(lanes)))
-        .drop("core")
-        .groupBy("lane")
+        by_lane(laned, "lane", lanes)
         .applyInArrow(judge, "owner long, owner_id long, start int, end int")
         .groupBy("owner", "owner_id")
         .agg(F.collect_set(F.array("start", "end")).alias("spans"))
@@ -97,9 +96,9 @@ def _crowded_cores(texts: DataFrame, sampling: Sampling) -> set[int]:
     shifts = sampling.reach + 1
     while shifts > 1:
         contexts = _contexts(sample, sampling, frozenset(crowded))
-        sizes = contexts.select("core", F.xxhash64("context")).distinct().groupBy("core").count()
-        largest = sizes.filter(F.col("count") >= CROWD_HITS).orderBy(F.desc("count"))
-        if not (found := {core for core, _ in largest.take(MAX_HOT_KEYS)}):
+        different = contexts.select("core", F.xxhash64("context")).distinct()
+        found = {row.core for row in frequent_keys(different, "core", CROWD_HITS).collect()}
+        if not found:
             break
         crowded |= found
         shifts = -(-shifts // CUTS_PER_CROWD)
@@ -115,7 +114,7 @@ def _contexts(texts: DataFrame, sampling: Sampling, crowded: Collection[int]) ->
     length = sampling.min_bytes
 
     def parts(text: bytes, anchor: int, own: range, shifts: range, met: Counter) -> Iterator[tuple]:
-        """The start, end and core, or no core if it repeats, of the anchor's own among ``shifts``."""
+        """The contexts for ``own`` shifts among ``shifts``: start, end, and core if unknown."""
         least, most = max(own[0], shifts[0]), min(own[-1], shifts[-1])
         if least > most:
             return
@@ -158,8 +157,9 @@ def _contexts(texts: DataFrame, sampling: Sampling, crowded: Collection[int]) ->
 def _repeated_spans(rows: pa.Table, sampling: Sampling) -> pa.Table:
     """What the repeated windows of each context cover. All hold the anchor, so that is one span."""
     names = ["owner", "owner_id", "start", "end"]
-    known = rows.filter(pc.field("context").is_null()).select(["document", "doc_id", "start", "end"])
-    rows = rows.filter(pc.field("context").is_valid())
+    is_known = pc.field("context").is_null()
+    known = rows.filter(is_known).select(["document", "doc_id", "start", "end"])
+    rows = rows.filter(~is_known)
     anchors = rows["anchor"].to_numpy()
     leads = anchors - rows["start"].to_numpy()
     tails = rows["end"].to_numpy() - anchors
