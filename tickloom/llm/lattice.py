@@ -13,6 +13,9 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = ord(" ")
 
+# No piece crosses a multiple of this many bytes into a word, which bounds the number of steps.
+LONGEST_SPAN = 4_096
+
 
 class Vocabulary:
     """Pieces as bytes, in a trie that is read from the end of a piece to its start."""
@@ -41,15 +44,18 @@ class Vocabulary:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
         )
 
-    def matches(self, data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length from 1 on: where pieces of it end in spaced words, and which they are."""
+    def matches(
+        self, data: np.ndarray, is_start: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 1 on: where pieces of it end, and which. None crosses a start."""
         ends, nodes, length = np.arange(1, len(data) + 1), np.zeros(len(data), np.int64), 0
         while len(ends):
             length += 1
             nodes = self._branches.get_indexer(nodes * 256 + data[ends - length]) + 1
-            ends, nodes = ends[nodes > 0], nodes[nodes > 0]
             pieces = self._piece_at[nodes]
             yield length, ends[pieces >= 0], pieces[pieces >= 0]
+            goes_on = (nodes > 0) & ~is_start[ends - length]
+            ends, nodes = ends[goes_on], nodes[goes_on]
 
 
 class Lattice:
@@ -61,9 +67,10 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
         data = np.frombuffer(b" " + b" ".join(words.cast(pa.binary()).to_pylist()), np.uint8)
-        found = list(vocabulary.matches(data))
+        positions, word_starts = np.arange(len(data) + 1), np.flatnonzero(data == SPACE)
+        depths = positions[:-1] - np.repeat(word_starts, np.diff(word_starts, append=len(data)))
+        found = list(vocabulary.matches(data, depths % LONGEST_SPAN == 0))
 
-        positions = np.arange(len(data) + 1)
         reach, degree = positions.copy(), np.zeros(len(positions), np.int64)
         for length, ends, _ in found:
             reach[ends] = ends - length
@@ -87,7 +94,7 @@ class Lattice:
             next_edge[ends] = edges + 1
 
         self._span_ends = np.flatnonzero(is_cut)[1:]
-        self._first_span = np.searchsorted(self._span_ends, np.flatnonzero(data == SPACE), "right")
+        self._first_span = np.searchsorted(self._span_ends, word_starts, "right")
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Each word's log probability over all its segmentations, under each column of a table."""
