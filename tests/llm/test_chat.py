@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import with_clashes
 from tests.samples import dataframe, records, values
+from tickloom.cli import main
+from tickloom.llm import jobs
 from tickloom.llm.chat import DIALOGUE, check_turn_order, format_conversations, parse_turns
 from tickloom.llm.reports import chat_report
 
@@ -38,7 +40,8 @@ def test_a_conversation_is_written_with_the_answers_under_the_loss(spark):
 
 def test_hostile_texts_and_roles_forge_no_turn(spark):
     rng = random.Random(8)
-    parts = [*DIALOGUE.controls, "␛", "␛1;", "0;", "<", "</", "s>", "<|", "turn|>", "\\E", "\n", "é"]
+    parts = [*DIALOGUE.controls, "␛", "␛1;", "0;", "<", "</", "s>", "<|", "turn|>"]
+    parts += ["\\E", "\n", "é"]
 
     def hostile():
         return "".join(rng.choices(parts, k=rng.randrange(7)))
@@ -71,8 +74,8 @@ def test_the_machine_accepts_what_the_pattern_does_across_blocks(spark):
 
 def test_odd_rows_are_all_formatted(spark):
     long = "word " * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 1, None, ""), (None, 0, "user", long)]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 1, None, "")]
+    rows += [(None, 0, "user", long), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
     formatted = format_conversations(with_clashes(turns(spark, rows)))
     assert read_back(formatted) == {
         None: [("user", long)],
@@ -100,3 +103,12 @@ def test_an_empty_table_gives_no_examples(spark):
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):
         replace(DIALOGUE, **change)
+
+
+def test_the_command_line_saves_the_examples_of_the_sample(spark, small_market, out):
+    main(["chat_examples", "--input", small_market, "--save", out, "--show", "0"], [jobs])
+    given = spark.read.parquet(f"{small_market}/conversations.parquet")
+    said = {}
+    for conv_id, _, *turn in values(given, "conv_id", "turn", "role", "text"):
+        said.setdefault(conv_id, []).append(tuple(turn))
+    assert read_back(spark.read.parquet(out).filter("is_valid")) == said

@@ -54,7 +54,8 @@ def test_overfull_buckets_are_partitioned_again(spark, monkeypatch):
     docs, expected = documents(spark, rows), brute_force(rows)
     assert values(group_copies(docs, bucket_bytes=2_500), *VERDICT) == expected
     assert 1 <= max(depths) < exact_dedup.MAX_DEPTH
-    assert values(drop_copies(docs, bucket_bytes=2_500), "doc_id") == [r[0] for r in expected if r[3]]
+    kept = [doc_id for doc_id, *_, is_kept in expected if is_kept]
+    assert values(drop_copies(docs, bucket_bytes=2_500), "doc_id") == kept
 
 
 def test_colliding_hashes_merge_no_different_texts(spark, monkeypatch):

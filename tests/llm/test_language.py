@@ -60,7 +60,8 @@ def test_every_part_of_a_text_counts_and_odd_rows_get_a_verdict(spark):
     predicted = identify_languages(with_clashes(documents(spark, rows)), model)
     verdicts = values(predicted, "doc_id", "lang_pred", "score")
     assert len(verdicts) == len(rows) and all(0 <= score <= 1 for *_, score in verdicts)
-    assert [row for row in verdicts if row[1] == "und"] == [(n, "und", 0) for n in (None, 1, 2, 3, 7)]
+    undetermined = [row for row in verdicts if row[1] == "und"]
+    assert undetermined == [(n, "und", 0) for n in (None, 1, 2, 3, 7)]
     assert verdicts[-2] == (8, "xc", 1.0)
 
 

@@ -44,7 +44,8 @@ def test_every_pasted_passage_of_51_words_is_found_and_nothing_else(spark):
         for n in range(120)
     ]
     rows += [(n, prose(n, 300, 50)) for n in range(200, 220)]
-    result = {row["doc_id"]: row for row in records(remove_repeated_paragraphs(documents(spark, rows)))}
+    cleaned = remove_repeated_paragraphs(documents(spark, rows))
+    result = {row["doc_id"]: row for row in records(cleaned)}
 
     assert {n for n, row in result.items() if row["n_repeated_words"]} == set(range(120))
     assert {n for n, row in result.items() if row["removed"]} == set(range(40, 120))

@@ -106,7 +106,8 @@ def test_the_job_digests_the_spans_of_the_sample_documents(spark, medium_market)
         found = brute_force(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = [sum(span[0] == rule[0] for span in found) for rule in PLAIN_RULES]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest, listed))
     result = jobs.secret_findings(spark, medium_market)
     assert values(result, *result.columns) == sorted(expected)
     assert any(row[-1] for row in expected)

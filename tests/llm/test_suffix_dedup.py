@@ -41,7 +41,7 @@ def outcome(result):
 def tangled_texts(seed, count):
     """Texts over so few letters that repeats of every length, and near misses, abound."""
     rng = random.Random(seed)
-    parts = ["a", "b", "a", "b", "a", "b", "\x00", "é", "a" * 9, "a frequent passage of some length"]
+    parts = [*"ababab\x00é", "a" * 9, "a frequent passage of some length"]
     weights = [20] * 8 + [2, 2]
     return [(n, "".join(rng.choices(parts, weights, k=rng.randrange(150)))) for n in range(count)]
 

@@ -118,7 +118,7 @@ def turn_segments(turns: DataFrame, template: ChatTemplate = DIALOGUE) -> DataFr
 
 
 def check_turn_order(turns: DataFrame, template: ChatTemplate = DIALOGUE) -> DataFrame:
-    """Each conversation's last ``state``; it ``is_valid`` unless rejected, ``is_complete`` if final."""
+    """Each conversation's last ``state``, and whether that ``is_valid`` and ``is_complete``."""
     return _final_states(turns, template).select("conversation.conv_id", *_verdict(template))
 
 

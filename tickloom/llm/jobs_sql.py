@@ -18,12 +18,13 @@ windows AS (SELECT doc, unnest(range(1, len(words) - 1)) AS start,
                    unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS three
             FROM docs),
 repeats AS (SELECT doc, count(DISTINCT start + step) AS n_repeat_words
-            FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc, three) > 1), range(3) t(step)
+            FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc, three) > 1),
+                 range(3) t(step)
             GROUP BY doc),
 lines AS MATERIALIZED (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
-           regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]', '', 'g'), '[0-9]+', '0', 'g')
-               AS normal
+           regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]', '', 'g'),
+                          '[0-9]+', '0', 'g') AS normal
     FROM (SELECT doc, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line
           FROM docs)
     WHERE line_words > 0),
@@ -33,7 +34,8 @@ boilerplate AS (SELECT hosts.source AS host, normal AS frequent
                 GROUP BY 1, 2, texts HAVING count(DISTINCT content) > greatest(5, 0.01 * texts)),
 by_line AS (SELECT doc, count(*) - count(DISTINCT line) AS duplicates, count(frequent) AS removed,
                    sum(line_words) FILTER (frequent IS NOT NULL) AS removed_words
-            FROM lines LEFT JOIN boilerplate ON source IS NOT DISTINCT FROM host AND normal = frequent
+            FROM lines LEFT JOIN boilerplate
+                ON source IS NOT DISTINCT FROM host AND normal = frequent
             GROUP BY doc),
 figures AS (
     SELECT doc_id, len(words) AS n_words,

@@ -73,7 +73,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row: ``doc_id``, the likeliest language ``lang_pred``, and its probability ``score``.
+    """For each row: ``doc_id``, the likeliest ``lang_pred``, and its probability as ``score``.
 
     Only the letters of the text count, all of them and in lower case. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes to

@@ -96,8 +96,8 @@ def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
     """
     posterior = 0.0
     for matches in range(compared):
-        misses = compared + 1 - matches
-        posterior += math.comb(compared + 1, matches) * threshold**matches * (1 - threshold) ** misses
+        odds = threshold**matches * (1 - threshold) ** (compared + 1 - matches)
+        posterior += math.comb(compared + 1, matches) * odds
         if posterior >= tolerance:
             return matches
     return compared

@@ -59,7 +59,9 @@ def assess_quality(docs: DataFrame, limits: Limits = Limits(), host: str = "sour
     return assessed.select("row.doc_id", *assessed.drop("row", "clean").columns)
 
 
-def boilerplate_lines(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
+def boilerplate_lines(
+    docs: DataFrame, limits: Limits = Limits(), host: str = "source"
+) -> DataFrame:
     """The ``line`` hashes above the limits, with their ``host`` and number of ``documents``."""
     texts = docs.select(
         _host_key(host),

@@ -115,10 +115,10 @@ class SuffixIndex:
         texts = docs.select(document_key(), text_bytes())
         earlier = max(self._loads(), default=0)
         state = self._state(earlier, texts)
-        width = self.sampling.key_bytes
+        width, numbers = self.sampling.key_bytes, range(earlier, earlier + batches)
 
         def grow(key: tuple, new: pa.Table, stored: pa.Table) -> pa.Table:
-            return _grow_shard(key[0].as_py(), new, stored, width, range(earlier, earlier + batches))
+            return _grow_shard(key[0].as_py(), new, stored, width, numbers)
 
         # Ties that a task has found by itself have no key, and only pass through some shard.
         lot = F.when(F.col("key").isNull(), F.xxhash64("document", "offset"))
@@ -129,7 +129,7 @@ class SuffixIndex:
         staged = f"{self.folder}/_staging/{uuid.uuid4().hex}"
         grown.write.parquet(staged, compression="zstd", partitionBy="level")
         files.write_json(self.spark, f"{staged}/{STATE_FILE}", state)
-        files.publish_folder(self.spark, staged, self._load_folder(earlier + batches))
+        files.publish_folder(self.spark, staged, self._load_folder(numbers.stop))
 
     def levels(self) -> DataFrame:
         """The current levels, one row per shard and level. Level k holds 2^k batches."""
@@ -164,7 +164,7 @@ class SuffixIndex:
         folders = [f"{self._load_folder(load)}/level={level}" for load, level in parts]
         written = [folder for folder in folders if files.exists(self.spark, folder)]
         reader = self.spark.read.schema(STORED_COLUMNS)
-        return reader.option("basePath", self.folder).parquet(*written) if written else reader.parquet()
+        return (reader.option("basePath", self.folder) if written else reader).parquet(*written)
 
 
 def _shards_for(texts: DataFrame) -> int:
@@ -186,8 +186,9 @@ def _suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
         fixed = pa.Array.from_buffers(
             pa.binary(width), len(distinct.keys), [None, pa.py_buffer(distinct.keys.tobytes())]
         )
+        no_keys = pa.nulls(len(tied.keys), pa.binary())
         columns = {
-            "key": pa.concat_arrays([fixed.cast(pa.binary()), pa.nulls(len(tied.keys), pa.binary())]),
+            "key": pa.concat_arrays([fixed.cast(pa.binary()), no_keys]),
             "document": np.append(distinct.documents, tied.documents),
             "offset": np.append(distinct.offsets, tied.offsets),
         }
@@ -208,11 +209,14 @@ def _suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
     return texts.mapInArrow(sample, "key binary, document long, offset int")
 
 
-def _grow_shard(shard: int, new: pa.Table, stored: pa.Table, width: int, batches: range) -> pa.Table:
+def _grow_shard(
+    shard: int, new: pa.Table, stored: pa.Table, width: int, batches: range
+) -> pa.Table:
     """Add the numbered batches to one shard's levels; return its new ties and changed levels."""
 
     def array_of(keys: bytes, documents: pa.Array, offsets: pa.Array) -> SuffixArray:
-        return SuffixArray(np.frombuffer(keys, f"S{width}"), documents.to_numpy(), offsets.to_numpy())
+        prefixes = np.frombuffer(keys, f"S{width}")
+        return SuffixArray(prefixes, documents.to_numpy(), offsets.to_numpy())
 
     keyed, passing = new.filter(pc.field("key").is_valid()), new.filter(pc.field("key").is_null())
     suffixes = array_of(b"".join(keyed["key"].to_pylist()), keyed["document"], keyed["offset"])
