@@ -28,10 +28,14 @@ class MessageLog(Table):
         """The retained entries. With ``since``, the files of earlier frame ids are not opened."""
         return super().read(partitions, since).filter(self._is_retained()).drop("segment")
 
-    def entries_of(self, stream_name: str, since: int | None = None) -> DataFrame:
-        """``read`` for the segments of one stream."""
-        own = {name for name in self.partitions() if name.rpartition("-")[0] == stream_name}
-        return self.read(own, since)
+    def entries_of(self, stream_name: str) -> DataFrame:
+        """The retained entries of one stream, from its own segments."""
+        return self.read(self._segments(stream_name))
+
+    def frames_from(self, stream_name: str, least: int) -> DataFrame:
+        """The ids from ``least`` on of the frames in a stream's segments, trimmed ones included."""
+        written = super().read(self._segments(stream_name), since=least)
+        return written.select("frame_id").filter(F.col("frame_id") >= least)
 
     def stream(self, **options: object) -> DataFrame:
         """The entries that are retained now, and all that are appended later."""
@@ -78,6 +82,9 @@ class MessageLog(Table):
         if last := self.last_id(stream_name):
             self.trim({stream_name: EntryId(last.id_ms, last.id_seq + 1)})
 
+    def _segments(self, stream_name: str) -> set[str]:
+        return {name for name in self.partitions() if name.rpartition("-")[0] == stream_name}
+
     def _is_retained(self) -> Column:
         firsts = {name: first._asdict() for name, first in _first_ids(self.head()).items()}
         if not firsts:

@@ -20,7 +20,8 @@ class Producer:
     ``screen`` keeps the frames that concern the stream, and adds a ``reason`` for those that may
     not enter it. With a ``max_size``, a stream that outgrows it by more than ``slack`` is cut back
     to that many entries, read or not. Frame ids must not recur, and a stream takes one producer at
-    a time.
+    a time. Once a stream is trimmed, feed it either by ``append`` or by ``start``: neither knows
+    the files that the other has finished.
     """
 
     screen: Callable[[DataFrame], DataFrame]
@@ -41,8 +42,7 @@ class Producer:
         screened = self.screen(frames)
 
         if (least := frames.agg(F.min("frame_id")).first()[0]) is not None:
-            logged = log.entries_of(name, since=least).filter(F.col("frame_id") >= least)
-            screened = screened.join(logged.select("frame_id"), "frame_id", "left_anti")
+            screened = screened.join(log.frames_from(name, least), "frame_id", "left_anti")
         with cached(screened) as judged:
             log.append(as_entries(accepted(judged), name, log.last_id(name)), load)
             # Second, since this commit also marks the files as finished.
