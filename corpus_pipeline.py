@@ -11,7 +11,7 @@ from tickloom.llm.corpus import vocabulary_file
 from tickloom.llm.exact_dedup import drop_copies
 from tickloom.llm.jaccard_join import drop_near_copies
 from tickloom.llm.mixing import mix_sources
-from tickloom.llm.packing import pack_pieces, token_pieces
+from tickloom.llm.packing import pack_pieces, shards_for, token_pieces
 from tickloom.llm.quality import keep_quality
 from tickloom.llm.reports import PACKING_TOKENIZER
 from tickloom.sources.files import output_folder
@@ -40,7 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the mix, and give each piece, with its ids, a place in a training sequence."""
     pieces = token_pieces(docs, vocabulary_file(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), shards_for(docs))
 
 
 STAGES = [

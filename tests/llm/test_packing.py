@@ -15,7 +15,7 @@ from tests.samples import dataframe, records, values
 from tickloom.llm import jobs
 from tickloom.llm.corpus import vocabulary_file
 from tickloom.llm.packing import OpenSequences, assemble_sequences, pack_pieces, token_pieces
-from tickloom.llm.reports import PACKING_TOKENIZER
+from tickloom.llm.reports import PACKING_TOKENIZER, packing_report
 
 
 def plain_best_fit(lengths, capacity):
@@ -65,7 +65,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
     rows = [*odd_rows(), (7, "It's ΟΔΟΣ  e ́ <|endoftext|>x\x1c y 12.5\n\nİ")]
     path = vocabulary_file(name)
     expected = list(plain_pieces(rows, path, 512))
-    packed = pack_pieces(token_pieces(with_clashes(documents(spark, rows)), path, 512), 512)
+    packed = pack_pieces(token_pieces(with_clashes(documents(spark, rows)), path, 512), 2, 512)
     assert values(packed, "doc_id", "piece", "start", "length", "ids") == in_order(expected)
     gapless_sequences(packed, 512)
 
@@ -79,7 +79,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
 
 def test_random_characters_get_the_ids_that_the_tokenizer_gives(spark):
     rng, path = random.Random(13), vocabulary_file(PACKING_TOKENIZER)
-    characters = [*map(chr, range(0x600)), *"   \n.,'s" * 100, "\u2028", "\u3000", "한", "\u1100\u1161"]
+    characters = [*map(chr, range(0x600)), *"   \n.,'s" * 100]
+    characters += ["\u2028", "\u3000", "한", "\u1100\u1161"]
     rows = [(n, "".join(rng.choices(characters, k=400))) for n in range(300)]
     pieces = token_pieces(documents(spark, rows), path)
     assert values(pieces, *pieces.columns) == list(plain_pieces(rows, path, 4096))
@@ -89,13 +90,12 @@ def test_shards_cost_about_one_sequence_each(spark):
     rng = random.Random(6)
     lengths = [min(256, 1 + int(rng.expovariate(1 / 50))) for _ in range(3_000)]
     pieces = dataframe(spark, "length long, offset string", [(n, "clashes") for n in lengths])
-    used = gapless_sequences(pack_pieces(pieces, 256, shard_pieces=800), 256)
+    used = gapless_sequences(pack_pieces(pieces, 4, 256), 256)
     assert used <= -(-sum(lengths) // 256) + 4
 
 
 def test_an_empty_table_fills_no_sequence(spark):
-    pieces = token_pieces(documents(spark, []), vocabulary_file(PACKING_TOKENIZER))
-    assert pack_pieces(pieces).count() == 0
+    assert packing_report(documents(spark, [])).count() == 0
 
 
 def test_the_job_packs_the_sample_as_a_plain_best_fit_does(spark, small_market):

@@ -15,16 +15,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import AtomicType, StructType
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import map_rows
 from tickloom.llm.corpus import document_id, text_bytes
-from tickloom.sources.reuse import spool
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_PIECES = 50_000
+TYPICAL_TOKEN_BYTES = 4
+PIECES_AT_ONCE = 256
 REMEMBERED_WORDS = 750_000
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
@@ -55,7 +56,7 @@ class OpenSequences:
         self._opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece in the tightest sequence or a new one; return that sequence and the offset."""
+        """Put a piece in the tightest sequence or a new one; return its sequence and offset."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens is no part of {self._capacity}")
         if room := self._least_room(length):
@@ -116,20 +117,24 @@ def token_pieces(
     return map_rows(docs.select(document_id(), text_bytes()), cut, columns)
 
 
-def pack_pieces(
-    pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
-) -> DataFrame:
+def shards_for(docs: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> int:
+    """How many shards hold about ``SHARD_PIECES`` pieces each, judged without tokenising."""
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return (count + (size or 0) // (TYPICAL_TOKEN_BYTES * max_tokens)) // SHARD_PIECES + 1
+
+
+def pack_pieces(pieces: DataFrame, shards: int, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece, of ``length`` 1 to ``max_tokens``, a ``sequence_id`` and an ``offset``.
 
-    Pieces are dealt evenly to shards of about ``shard_pieces``, whatever their ids and lengths,
-    and each shard is packed in one task. A shard is a fair sample of all lengths, so this costs
-    about one sequence per shard. A task holds only its open sequences, never the tokens.
+    Pieces are dealt evenly to ``shards``, whatever their ids and lengths, and each shard is packed
+    in one task. A shard is a fair sample of all lengths, so this costs about one sequence per
+    shard. A task holds only its open sequences, never the tokens.
 
-    Pieces of equal length, repeated rows included, are each placed, in any order. Other columns are
-    carried along, except that those named like the two new ones are replaced.
+    Pieces of equal length, repeated rows included, are each placed, in the order of their other
+    columns. Those are carried along, except that those named like the two new ones are replaced.
     """
-    pieces = spool(pieces.drop("sequence_id", "offset"))
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
 
     def best_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 32
@@ -137,21 +142,26 @@ def pack_pieces(
         for batch in batches:
             places = np.array(list(map(sequences.place, batch["length"].to_pylist())), np.int64)
             placed = batch.append_column("sequence_id", pa.array(places[:, 0] + first_id))
-            yield placed.append_column("offset", pa.array(places[:, 1]))
+            placed = placed.append_column("offset", pa.array(places[:, 1]))
+            yield from pa.table(placed).to_batches(PIECES_AT_ONCE)
 
-    shards = pieces.repartition(pieces.count() // shard_pieces + 1)
-    return shards.sortWithinPartitions(F.desc("length")).mapInArrow(best_fit, schema)
+    # Ties are broken, so that a shard that has to be packed again comes out the same.
+    kinds = [field.dataType for field in pieces.schema]
+    others = [pieces[at] for at, kind in enumerate(kinds) if isinstance(kind, AtomicType)]
+    ordered = pieces.repartition(shards).sortWithinPartitions(F.desc("length"), *others)
+    return ordered.mapInArrow(best_fit, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` for masking."""
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -197,7 +207,8 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
     whole = partial(_encode_whole, tokenizer)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.normalizer and tokenizer.pre_tokenizer and all(map(SPECIAL_TOKEN.fullmatch, added)):
+    has_steps = tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+    if has_steps and all(map(SPECIAL_TOKEN.fullmatch, added)):
         by_word = _WordIds(tokenizer).encode
         if by_word(PROBE.encode()) == whole(PROBE.encode()):
             return by_word

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.chat import DIALOGUE, ChatTemplate, format_conversations, parse_turns, unescaped
 from tickloom.llm.corpus import vocabulary_file
-from tickloom.llm.packing import SEQUENCE_TOKENS, pack_pieces, token_pieces
+from tickloom.llm.packing import SEQUENCE_TOKENS, pack_pieces, shards_for, token_pieces
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
@@ -15,7 +15,8 @@ def packing_report(
 ) -> DataFrame:
     """Tokenise and pack documents; each piece has its place, and a checksum instead of its ids."""
     pieces = token_pieces(docs, vocabulary_file(PACKING_TOKENIZER, tokenizer_dir), max_tokens)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checked, shards_for(docs, max_tokens), max_tokens)
 
 
 def chat_report(turns: DataFrame, template: ChatTemplate = DIALOGUE) -> DataFrame:
@@ -28,7 +29,7 @@ def chat_report(turns: DataFrame, template: ChatTemplate = DIALOGUE) -> DataFram
             "trained": unescaped(F.array_join(trained, ""), template),
         }
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    lines = F.transform("turns", lambda one: F.concat(one["role"], newline, one["text"], newline))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
