@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import whole_text, word_count
@@ -42,7 +42,7 @@ class Recipe:
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as ``plan_mix`` says."""
-    drawn = _draw(docs, recipe)
+    drawn = _draw(docs, F.struct("*"), recipe)
     return drawn.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
@@ -57,21 +57,22 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     size are ordered by a hash. Other columns are ignored whatever their names. An empty table
     gives an empty result.
     """
-    drawn = _draw(docs, recipe)
-    return drawn.select("row.doc_id", "row.source", "size", "source_size", "target", "copies")
+    drawn = _draw(docs, F.struct("doc_id", "source"), recipe)
+    return drawn.select("row.*", "size", "source_size", "target", "copies")
 
 
-def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The prefix sum is taken in two steps, over cells and within them, so no source is in one task.
+def _draw(docs: DataFrame, row: Column, recipe: Recipe) -> DataFrame:
+    """Each document's ``row``, which is all of it that is shuffled, with its figures and copies.
 
+    The prefix sum is taken in two steps, over cells and within them, so no source is in one task.
     A cell is one lane of one size class. The number of lanes grows with the root of the number of
     rows, which keeps both the cells of a source and the rows of a cell few.
     """
     lanes = math.isqrt(docs.count()) // 16 + 1
     size_class = F.floor(F.log2(F.col("size") + 1) * SIZE_CLASSES_PER_DOUBLING)
     rows = docs.select(
-        F.struct("*").alias("row"),
-        F.struct(F.col("source").isNull().alias("is_null"), "source").alias("origin"),
+        row.alias("row"),
+        _origin(F.col("source")).alias("origin"),
         word_count(whole_text()).alias("size"),
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("lot"),
     ).withColumn("cell", size_class * lanes + F.pmod("lot", F.lit(lanes)))
@@ -87,6 +88,11 @@ def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return laid_out.withColumn("copies", crossed.cast("long"))
 
 
+def _origin(source: Column) -> Column:
+    """A key that is never null, and sorts as the sources do with the null source last."""
+    return F.coalesce(F.concat(F.lit("+"), source), F.lit("null"))
+
+
 def _place_cells(cells: DataFrame, recipe: Recipe) -> DataFrame:
     """Each cell with its source's figures and the point at which its documents start."""
     sources = cells.groupBy("origin").agg(F.sum("size").alias("source_size"))
@@ -107,8 +113,8 @@ def _place_cells(cells: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
-        name = F.col("origin.source")
-        named = [F.when(name.eqNullSafe(key), float(w)) for key, w in recipe.weights.items()]
+        origin = F.col("origin")
+        named = [F.when(origin == _origin(F.lit(s)), float(w)) for s, w in recipe.weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     cycle = F.lit([float(weight) for weight in recipe.weights])
     ranked = with_preceding(sources, [], ["origin"], total={"rank": F.lit(1)})
