@@ -99,7 +99,7 @@ def scan_versions(
     unseen = spool(_unseen_pairs(paths, ledger.read(), rules))
     if not unseen.isEmpty():
         blobs = addressed.drop("path")
-        if may_broadcast(unseen):
+        if ledger.head().version and may_broadcast(unseen):
             # After a small change, the texts that were seen before do not even reach the shuffle.
             blobs = blobs.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
         ledger.append(_scan(blobs.dropDuplicates(["blob"]).join(unseen, "blob"), rules))
