@@ -14,14 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import slices_by_size
 from tickloom.llm.corpus import WHITESPACE, document_id, whole_text
-from tickloom.llm.joins import may_broadcast, shuffle_partitions
+from tickloom.llm.joins import by_lane, lane_count, may_broadcast
 from tickloom.sources.reuse import spool
 
 BUCKET_BYTES = 16 * 2**20
@@ -30,7 +30,7 @@ RECORD_OVERHEAD_BYTES = 200
 # Only texts of about a bucket's size get this deep; their buckets are then taken as they are.
 MAX_DEPTH = 8
 
-PREFERENCE = [("length", "descending"), ("doc_id", "ascending"), ("lot", "ascending")]
+PREFERENCE = [("length", "descending"), *[(n, "ascending") for n in ("doc_id", "lot", "record")]]
 MERGED_COLUMNS = """
     record long, doc_id long, length int, lot long, bytes long,
     digest binary, keeper long, keep_id long, group_size long
@@ -116,26 +116,28 @@ def _passes(docs: DataFrame, bucket_bytes: int) -> list[_Pass]:
         spilled = spool(records.mapInArrow(merge_in_place, schema))
         left = spilled.filter(F.col("record") == F.col("keeper"))
         fitting, records = _partition(left, len(passes), bucket_bytes)
-        passes.append(_Pass(spilled, fitting.groupBy("bucket").applyInArrow(settle, schema)))
+        passes.append(_Pass(spilled, fitting.applyInArrow(settle, schema)))
     return passes
 
 
 def _partition(
     records: DataFrame, depth: int, bucket_bytes: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The records of the buckets that fit, and the others if there are any."""
+) -> tuple[GroupedData, DataFrame | None]:
+    """The buckets that fit, and the records of the others if there are any."""
     total = records.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(2 * total // bucket_bytes, 8 * shuffle_partitions(records))
-    records = records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(depth), "digest"), buckets))
+    buckets = lane_count(records, 2 * total // bucket_bytes)
+    bucket = F.pmod(F.xxhash64(F.lit(depth), "digest"), F.lit(buckets))
+    records = records.withColumn("bucket", bucket.cast("int"))
 
     sizes = records.groupBy("bucket").agg(F.sum("bytes").alias("all"), F.max("bytes").alias("most"))
     overfull = spool(sizes.filter(F.col("all") - F.col("most") > bucket_bytes).select("bucket"))
     if depth == MAX_DEPTH or overfull.isEmpty():
-        return records, None
+        return by_lane(records, "bucket", buckets), None
     overfull = F.broadcast(overfull) if may_broadcast(overfull) else overfull
     # No hash splits the copies of one text. Ranges do, and leave them side by side to be merged.
     deeper = records.join(overfull, "bucket", "left_semi").repartitionByRange("digest", "record")
-    return records.join(overfull, "bucket", "left_anti"), deeper.sortWithinPartitions("digest")
+    fitting = records.join(overfull, "bucket", "left_anti")
+    return by_lane(fitting, "bucket", buckets), deeper.sortWithinPartitions("digest")
 
 
 def _merge(records: pa.Table) -> pa.Table:
