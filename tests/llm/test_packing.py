@@ -94,6 +94,13 @@ def test_shards_cost_about_one_sequence_each(spark):
     assert used <= -(-sum(lengths) // 256) + 4
 
 
+def test_later_steps_change_no_place(spark):
+    packed = pack_pieces(dataframe(spark, "length long", [(n,) for n in (2, 5, 3, 9)]), 1, 10)
+    assert values(packed.filter("length < 5"), "length", "offset") == [(2, 8), (3, 5)]
+    loads = packed.repartition(3).groupBy("sequence_id").sum("length")
+    assert values(loads, *loads.columns) == [(0, 9), (1, 10)]
+
+
 def test_an_empty_table_fills_no_sequence(spark):
     assert packing_report(documents(spark, [])).count() == 0
 

@@ -6,16 +6,15 @@ The method is best-fit decreasing, as in Ding et al., "Fewer Truncations Improve
 
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import map_rows
@@ -25,9 +24,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_PIECES = 50_000
 TYPICAL_TOKEN_BYTES = 4
-PIECES_AT_ONCE = 256
 REMEMBERED_WORDS = 750_000
 
+PLACE = ["sequence_id", "offset"]
+
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
@@ -48,12 +48,12 @@ class OpenSequences:
     time logarithmic in the capacity, however many sequences are open.
     """
 
-    def __init__(self, capacity: int) -> None:
+    def __init__(self, capacity: int, first_id: int = 0) -> None:
         self._capacity = capacity
         self._leaves = 1 << capacity.bit_length()
         self._is_used = [False] * (2 * self._leaves)
         self._with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-        self._opened = 0
+        self._next_id = first_id
 
     def place(self, length: int) -> tuple[int, int]:
         """Put a piece in the tightest sequence or a new one; return its sequence and offset."""
@@ -63,8 +63,8 @@ class OpenSequences:
             sequence = self._with_room[room].pop()
             self._refresh(room)
         else:
-            room, sequence = self._capacity, self._opened
-            self._opened += 1
+            room, sequence = self._capacity, self._next_id
+            self._next_id += 1
         if room > length:
             self._with_room[room - length].append(sequence)
             self._refresh(room - length)
@@ -128,28 +128,26 @@ def pack_pieces(pieces: DataFrame, shards: int, max_tokens: int = SEQUENCE_TOKEN
 
     Pieces are dealt evenly to ``shards``, whatever their ids and lengths, and each shard is packed
     in one task. A shard is a fair sample of all lengths, so this costs about one sequence per
-    shard. A task holds only its open sequences, never the tokens.
+    shard. Only the lengths reach Python; the tokens stay in the JVM.
 
     Pieces of equal length, repeated rows included, are each placed, in the order of their other
     columns. Those are carried along, except that those named like the two new ones are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-
-    def best_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << 32
-        sequences = OpenSequences(max_tokens)
-        for batch in batches:
-            places = np.array(list(map(sequences.place, batch["length"].to_pylist())), np.int64)
-            placed = batch.append_column("sequence_id", pa.array(places[:, 0] + first_id))
-            placed = placed.append_column("offset", pa.array(places[:, 1]))
-            yield from pa.table(placed).to_batches(PIECES_AT_ONCE)
 
+    @F.pandas_udf("sequence_id long, offset long")
+    def best_fit(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        sequences = OpenSequences(max_tokens, first_id=TaskContext.get().partitionId() << 32)
+        for lengths in batches:
+            yield pd.DataFrame(map(sequences.place, lengths), columns=PLACE)
+
+    pieces = pieces.drop(*PLACE)
     # Ties are broken, so that a shard that has to be packed again comes out the same.
     kinds = [field.dataType for field in pieces.schema]
     others = [pieces[at] for at, kind in enumerate(kinds) if isinstance(kind, AtomicType)]
     ordered = pieces.repartition(shards).sortWithinPartitions(F.desc("length"), *others)
-    return ordered.mapInArrow(best_fit, schema)
+    # A place depends on the pieces before it, so Spark may move no filter or sort across this step.
+    place = best_fit.asNondeterministic()("length").alias("place")
+    return ordered.select(F.struct("*").alias("piece"), place).select("piece.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
