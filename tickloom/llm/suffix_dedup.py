@@ -70,7 +70,7 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     ties, sampling = index.ties(), index.sampling
     lanes = lane_count(docs, ties.count() // LANE_CONTEXTS)
 
-    def judge(contexts: pa.Table) -> pa.Table:
+    def compare(contexts: pa.Table) -> pa.Table:
         return _repeated_spans(contexts, sampling)
 
     # Both joins have the same left side and key, so Spark shuffles the texts only once.
@@ -79,7 +79,7 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     laned = contexts.withColumn("lane", F.pmod("core", F.lit(lanes)).cast("int")).drop("core")
     spans = (
         by_lane(laned, "lane", lanes)
-        .applyInArrow(judge, "owner long, owner_id long, start int, end int")
+        .applyInArrow(compare, "owner long, owner_id long, start int, end int")
         .groupBy("owner", "owner_id")
         .agg(F.collect_set(F.array("start", "end")).alias("spans"))
     )

@@ -21,6 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import MIX, minimizers, rows_of, run_starts
 from tickloom.llm.corpus import document_key, text_bytes
@@ -31,8 +33,9 @@ SHARD_TEXT_BYTES = 8 * 2**20
 WINDOWS_AT_ONCE = 2**16
 SUFFIXES_AT_ONCE = 2**18
 
-TIES = -1
-STORED_COLUMNS = "shard int, keys binary, documents array<long>, offsets array<int>, level int"
+# A row holds either one level of a shard or its ties, so that each can be read without the other.
+LEVEL_COLUMNS = "shard int, level int, keys binary, documents array<long>, offsets array<int>"
+TIE_COLUMNS = "tied_documents array<long>, tied_offsets array<int>"
 STATE_FILE = "_state.json"
 
 
@@ -116,18 +119,21 @@ class SuffixIndex:
         earlier = max(self._loads(), default=0)
         state = self._state(earlier, texts)
         width, numbers = self.sampling.key_bytes, range(earlier, earlier + batches)
+        schema = StructType.fromDDL(f"{LEVEL_COLUMNS}, {TIE_COLUMNS}")
 
         def grow(key: tuple, new: pa.Table, stored: pa.Table) -> pa.Table:
-            return _grow_shard(key[0].as_py(), new, stored, width, numbers)
+            shard = {"shard": key[0].as_py()}
+            rows = [shard | row for row in _grow_shard(new, stored, width, numbers)]
+            return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
         # Ties that a task has found by itself have no key, and only pass through some shard.
         lot = F.when(F.col("key").isNull(), F.xxhash64("document", "offset"))
         shard = F.pmod(lot.otherwise(F.xxhash64("key")), F.lit(state["shards"])).cast("int")
         new = _suffixes(texts, self.sampling).withColumn("shard", shard).groupBy("shard")
-        grown = new.cogroup(self.levels().groupBy("shard")).applyInArrow(grow, STORED_COLUMNS)
+        grown = new.cogroup(self.levels().groupBy("shard")).applyInArrow(grow, schema)
 
         staged = f"{self.folder}/_staging/{uuid.uuid4().hex}"
-        grown.write.parquet(staged, compression="zstd", partitionBy="level")
+        grown.write.parquet(staged, compression="zstd")
         files.write_json(self.spark, f"{staged}/{STATE_FILE}", state)
         files.publish_folder(self.spark, staged, self._load_folder(numbers.stop))
 
@@ -135,13 +141,17 @@ class SuffixIndex:
         """The current levels, one row per shard and level. Level k holds 2^k batches."""
         loads = self._loads()
         total = max(loads, default=0)
-        ranks = [rank for rank in range(total.bit_length()) if total >> rank & 1]
-        return self._read((min(n for n in loads if n >= total >> k << k), k) for k in ranks)
+        levels = self._read([], LEVEL_COLUMNS)
+        for rank in (rank for rank in range(total.bit_length()) if total >> rank & 1):
+            writer = min(load for load in loads if load >= total >> rank << rank)
+            written = self._read([writer], LEVEL_COLUMNS)
+            levels = levels.union(written.filter(F.col("level") == rank))
+        return levels
 
     def ties(self) -> DataFrame:
         """The ``document`` key and ``offset`` of every tied suffix, some of them more than once."""
-        stored = self._read((load, TIES) for load in self._loads())
-        pairs = stored.select(F.inline(F.arrays_zip("documents", "offsets")))
+        stored = self._read(self._loads(), TIE_COLUMNS)
+        pairs = stored.select(F.inline(F.arrays_zip(*stored.columns)))
         return pairs.toDF("document", "offset")
 
     def _loads(self) -> list[int]:
@@ -160,11 +170,8 @@ class SuffixIndex:
             raise ValueError(f"{self.folder} was built with {state}")
         return state
 
-    def _read(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
-        folders = [f"{self._load_folder(load)}/level={level}" for load, level in parts]
-        written = [folder for folder in folders if files.exists(self.spark, folder)]
-        reader = self.spark.read.schema(STORED_COLUMNS)
-        return (reader.option("basePath", self.folder) if written else reader).parquet(*written)
+    def _read(self, loads: Iterable[int], columns: str) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(*map(self._load_folder, loads))
 
 
 def _shards_for(texts: DataFrame) -> int:
@@ -209,10 +216,8 @@ def _suffixes(texts: DataFrame, sampling: Sampling) -> DataFrame:
     return texts.mapInArrow(sample, "key binary, document long, offset int")
 
 
-def _grow_shard(
-    shard: int, new: pa.Table, stored: pa.Table, width: int, batches: range
-) -> pa.Table:
-    """Add the numbered batches to one shard's levels; return its new ties and changed levels."""
+def _grow_shard(new: pa.Table, stored: pa.Table, width: int, batches: range) -> Iterator[dict]:
+    """Add the numbered batches to one shard's levels; yield its new ties and changed levels."""
 
     def array_of(keys: bytes, documents: pa.Array, offsets: pa.Array) -> SuffixArray:
         prefixes = np.frombuffer(keys, f"S{width}")
@@ -245,8 +250,6 @@ def _grow_shard(
         levels[rank] = batch
         changed.add(rank)
 
-    rows = [(shard, b"", *map(np.concatenate, zip(*ties)), TIES)]
-    rows += [(shard, a.keys.tobytes(), *a[1:], k) for k, a in levels.items() if k in changed]
-    types = [pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32()]
-    columns = [pa.array(list(values), kind) for values, kind in zip(zip(*rows), types)]
-    return pa.table(columns, ["shard", "keys", "documents", "offsets", "level"])
+    yield dict(zip(["tied_documents", "tied_offsets"], map(np.concatenate, zip(*ties))))
+    for rank in changed & levels.keys():
+        yield levels[rank]._asdict() | {"level": rank, "keys": levels[rank].keys.tobytes()}
