@@ -107,7 +107,7 @@ def predicted_languages(
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every conversation as one training text with a loss mask, and judge its turn order."""
+    """Format every conversation as one training text with a loss mask, and check its turn order."""
     return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet"))
 
 

@@ -51,7 +51,7 @@ def remove_repeated_paragraphs(
     ordered by a hash. Other columns are ignored whatever their names. An empty table gives an
     empty result.
     """
-    spans = F.collect_list(F.struct("first_word", "end_word", "is_removed"))
+    spans = F.collect_set(F.struct("first_word", "end_word", "is_removed"))
     repeats = (
         repeated_paragraphs(docs, similarity, min_words)
         .groupBy(F.struct("document", "doc_id").alias("identity"))
