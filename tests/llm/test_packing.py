@@ -30,13 +30,13 @@ def plain_best_fit(lengths, capacity):
     return offsets
 
 
-def plain_pieces(rows, tokenizer_file, capacity):
+def plain_pieces(rows, tokenizer_file, capacity, stored_as="<u2"):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
-            yield doc_id, piece, start, len(part), np.array(part, "<u4").tobytes()
+            yield doc_id, piece, start, len(part), np.array(part, stored_as).tobytes()
 
 
 def gapless_sequences(packed, capacity):
@@ -70,7 +70,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
     gapless_sequences(packed, 512)
 
     unpacked = Counter(
-        (doc_id, row["ids"][4 * start : 4 * end])
+        (doc_id, row["ids"][2 * start : 2 * end])
         for row in records(assemble_sequences(packed))
         for doc_id, (start, end) in zip(row["doc_ids"], pairwise([*row["offsets"], 512]))
     )
@@ -108,7 +108,7 @@ def test_an_empty_table_fills_no_sequence(spark):
 def test_the_job_packs_the_sample_as_a_plain_best_fit_does(spark, small_market):
     table = pq.read_table(f"{small_market}/documents.parquet").to_pydict()
     rows = zip(table["doc_id"], table["text"])
-    pieces = list(plain_pieces(rows, vocabulary_file(PACKING_TOKENIZER), 4096))
+    pieces = list(plain_pieces(rows, vocabulary_file(PACKING_TOKENIZER), 4096, "<u4"))
     packed = jobs.packed_sequences(spark, small_market)
     expected = sorted((*piece[:-1], zlib.crc32(piece[-1])) for piece in pieces)
     assert values(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected

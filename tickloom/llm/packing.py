@@ -4,11 +4,7 @@ The method is best-fit decreasing, as in Ding et al., "Fewer Truncations Improve
 (2024): pieces are taken longest first, and each goes to the fullest sequence that has room for it.
 """
 
-import re
-import struct
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from pathlib import Path
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -19,27 +15,15 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import map_rows
 from tickloom.llm.corpus import document_id, text_bytes
+from tickloom.llm.encoding import ID_FORMATS, Encoder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_PIECES = 50_000
 TYPICAL_TOKEN_BYTES = 4
-REMEMBERED_WORDS = 750_000
 
 PLACE = ["sequence_id", "offset"]
 
-# Token ids are stored as little-endian unsigned 32-bit integers.
-ID_BYTES = 4
-
-# The Latin, Greek and Cyrillic letters.
-LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
-
-# An added token that no word of letters can hold, and no white space can split.
-SPECIAL_TOKEN = re.compile(r"[<\[]\S+")
-
-# A text on which a shortcut has to agree with the tokenizer itself before it is taken.
-PROBE = " One  two,\tthree. .\n\n4\v5\f's\r\nÉté?! ΟΔΟΣ straße: " + "".join(LETTERS)
-
 
 class OpenSequences:
     """Sequences by the room that they have left, under a segment tree over those amounts.
@@ -94,24 +78,33 @@ def token_pieces(
     tokenizer_file: str,
     max_tokens: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
+    id_bytes: int | None = None,
 ) -> DataFrame:
     """Tokenise whole texts, add ``end_id``, and cut only what is longer than ``max_tokens``.
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``
-    and its ``ids`` as bytes.
+    and its ``ids``: little-endian unsigned integers of ``id_bytes`` each, by default 2 if the
+    vocabulary allows it and otherwise 4.
 
     A null or empty text is the end id alone. Ids may be null, and each repeated row gives pieces of
     its own. Other columns are ignored whatever their names. An empty table gives no pieces.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    greatest = max(end_id, *tokenizer.get_vocab().values())
+    width = id_bytes or min(size for size in ID_FORMATS if greatest < 256**size)
+    # A worker builds a broadcast tokenizer once, and not for each of its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode = _encoder(Tokenizer.from_str(definition))
+        encoder = Encoder(shared.value, width)
+        encode, end = encoder.fastest().encode, encoder.as_bytes([end_id])
         for doc_id, text in rows:
-            tokens = encode(text) + _as_bytes([end_id])
-            for piece, start in enumerate(range(0, len(tokens) // ID_BYTES, max_tokens)):
-                ids = tokens[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
-                yield doc_id, piece, start, len(ids) // ID_BYTES, ids
+            tokens = encode(text) + end
+            for piece, start in enumerate(range(0, len(tokens) // width, max_tokens)):
+                ids = tokens[start * width : (start + max_tokens) * width]
+                yield doc_id, piece, start, len(ids) // width, ids
 
     columns = "doc_id long, piece int, start long, length long, ids binary"
     return map_rows(docs.select(document_id(), text_bytes()), cut, columns)
@@ -164,58 +157,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("parts.offset").alias("offsets"),
         )
     )
-
-
-class _WordIds(dict):
-    """The ids of the words met so far, up to a bounded number of words.
-
-    Most of a tokenizer's time goes into tracking offsets, which are not needed here. So a word of
-    letters is spelled as the tokenizer spells each of them, and handed straight to its model.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spellings = {}
-        for letter in LETTERS:
-            normal = tokenizer.normalizer.normalize_str(letter)
-            if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
-                self._spellings[ord(letter)] = parts[0][0]
-        self._plain = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([.,;:!?]*)")
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text, word by word."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if not (plain := self._plain.fullmatch(word.decode(errors="replace"))):
-            ids = _encode_whole(self._tokenizer, word)
-        elif marks := len(plain[2]):
-            ids = self[word[:-marks]] + self[word[-marks:]]
-        else:
-            tokens = self._model.tokenize(plain[1].translate(self._spellings))
-            ids = _as_bytes([token.id for token in tokens])
-        if len(self) < REMEMBERED_WORDS and len(word) <= 32:
-            self[word] = ids
-        return ids
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from a text to its ids. A tokenizer that drops white space sees each word once."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole = partial(_encode_whole, tokenizer)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    has_steps = tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
-    if has_steps and all(map(SPECIAL_TOKEN.fullmatch, added)):
-        by_word = _WordIds(tokenizer).encode
-        if by_word(PROBE.encode()) == whole(PROBE.encode()):
-            return by_word
-    return whole
-
-
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-
-def _as_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

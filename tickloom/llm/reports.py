@@ -14,7 +14,8 @@ def packing_report(
     docs: DataFrame, max_tokens: int = SEQUENCE_TOKENS, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Tokenise and pack documents; each piece has its place, and a checksum instead of its ids."""
-    pieces = token_pieces(docs, vocabulary_file(PACKING_TOKENIZER, tokenizer_dir), max_tokens)
+    tokenizer_file = vocabulary_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer_file, max_tokens, id_bytes=4)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(checked, shards_for(docs, max_tokens), max_tokens)
 
