@@ -38,7 +38,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix, and give each piece, with its 16-bit ids, a place in a training sequence."""
+    """Tokenise the mix, and give each piece, with its 16-bit ids, a place in a sequence."""
     pieces = token_pieces(docs, vocabulary_file(PACKING_TOKENIZER))
     return pack_pieces(pieces, shards_for(docs))
 
