@@ -22,10 +22,10 @@ def test_a_chain_of_near_copies_is_one_cluster(spark):
     for step in range(4):
         chain.append(edited(chain[-1], step, 2))
     order = [2, 4, 0, 3, 1]
-    rows = [(n, f"{prose(n, 30)}\n{chain[step]}\nShort line.") for n, step in enumerate(order)]
+    rows = [(n, f"Short line.\n{prose(n, 30)}\n{chain[step]}\n{n}") for n, step in enumerate(order)]
 
     result = remove_repeated_paragraphs(documents(spark, rows))
-    cleaned = [rows[0]] + [(n, f"{prose(n, 30)}\nShort line.") for n in range(1, 5)]
+    cleaned = [rows[0]] + [(n, f"Short line.\n{prose(n, 30)}\n{n}") for n in range(1, 5)]
     assert values(result, "doc_id", "text") == cleaned
     assert values(result, "n_repeated_words", "n_removed_words") == [(200, 0)] + [(200, 200)] * 4
 
@@ -37,7 +37,7 @@ def test_paragraphs_below_the_threshold_stay(spark):
     assert values(remove_repeated_paragraphs(documents(spark, rows)), "doc_id", "text") == rows
 
 
-def test_every_pasted_passage_of_51_words_is_found_and_nothing_else(spark):
+def test_every_pasted_passage_of_51_words_goes_whole_and_nothing_else(spark):
     rng = random.Random(10)
     rows = [
         (n, f"{prose(f'a{n}', rng.randrange(1, 99))} {prose(n % 40, 51, 30)} {prose(f'z{n}', 60)}")
@@ -51,10 +51,24 @@ def test_every_pasted_passage_of_51_words_is_found_and_nothing_else(spark):
     assert {n for n, row in result.items() if row["removed"]} == set(range(40, 120))
     for n, text in rows:
         spans = [tuple(span.values()) for span in result[n]["removed"]]
-        assert all(text[start:end].strip() in prose(n % 40, 51, 30) for start, end in spans)
+        assert all(text[start:end].strip() == prose(n % 40, 51, 30) for start, end in spans)
         assert result[n]["text"] == without_spans(text, spans)
 
 
+def test_a_passage_grows_to_the_ends_of_either_text_and_no_further(spark):
+    opening, closing = prose("opening", 60, 7), prose("closing", 60, 7)
+    first = f"{opening} {prose('middle', 40, 7)} {closing}"
+    rows = [(1, first), (2, f"{closing} own {opening}"), (3, f"a\t{opening}  b"), (4, first)]
+    result = remove_repeated_paragraphs(documents(spark, [*rows, rows[0]]))
+    assert values(result, "doc_id", "text", "n_removed_words") == [
+        (1, first, 0),
+        (1, first, 0),
+        (2, "own ", 120),
+        (3, "a\tb", 60),
+        (4, "", 160),
+    ]
+
+
 def test_odd_rows_each_get_a_result(spark):
     twice = f"{prose('own', 40)}\nbetween\n{prose('own', 40)}"
     rows = [*odd_rows(), (7, twice), (8, prose("no id", 90)), (9, odd_rows()[3][1])]

@@ -6,22 +6,24 @@ and clustered by connected components.
 A passage that is pasted into the middle of a paragraph leaves that paragraph unlike any other. So
 texts are also read as overlapping *excerpts* of ``min_words`` words, which start at places that
 the words themselves choose. Any two copies of ``2 * min_words - 1`` words share an excerpt. One
-changed word takes so short a text below the threshold, so excerpts are matched without bands.
+changed word takes so short a text below the threshold, so excerpts are matched without bands. A
+removed excerpt then grows, word by word, for as long as it agrees with its first occurrence.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.arrays import map_rows, merged_spans, minimizers, without_spans
 from tickloom.llm.corpus import WORD, document_id, document_key, text_bytes
 from tickloom.llm.joins import HOT_KEY_SAMPLE, look_up, recurring
+from tickloom.llm.margins import agreeing_span, outer_edges, with_origin_words
 from tickloom.llm.minhash import run_hashes, word_hashes
 from tickloom.llm.similarity import connect_similar
 from tickloom.llm.tiles import Similarity
@@ -39,33 +41,54 @@ CLEANED_COLUMNS = """
 def remove_repeated_paragraphs(
     docs: DataFrame, similarity: Similarity = PARAGRAPH_SIMILARITY, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Each row's ``text`` without the paragraphs and excerpts that an earlier place holds too.
+    """Each row's ``text`` without the paragraphs and passages that an earlier place holds too.
 
-    The result also has ``doc_id``; ``n_words``; ``n_repeated_words``, which lie in some cluster,
-    whether they stay or not; ``n_removed_words``; and the ``removed`` spans in code points, each
+    The result also has ``doc_id``; ``n_words``; ``n_repeated_words``, which are removed or stay as
+    the first of a cluster; ``n_removed_words``; and the ``removed`` spans in code points, each
     with the white space after it. Places are ordered by id, null last, and then by position, so a
-    text may also lose a repeat of itself. Paragraphs of fewer than ``min_words`` words stay.
+    text may also lose a repeat of itself. Repeats of fewer than ``min_words`` words stay.
 
     A null text stays null and an empty one empty. Texts are read whole at any length. Rows with the
     same id and text are one document, and each gets its result; rows that share only the id are
     ordered by a hash. Other columns are ignored whatever their names. An empty table gives an
     empty result.
     """
-    spans = F.collect_set(F.struct("first_word", "end_word", "is_removed"))
-    repeats = (
+
+    def is_removed_excerpt(place: Column) -> Column:
+        words = place["origin"]["end_word"] - place["origin"]["first_word"]
+        return place["is_removed"] & (words == min_words)
+
+    places = F.sort_array(F.collect_set(F.struct("first_word", "end_word", "is_removed", "origin")))
+    repeats = spool(
         repeated_paragraphs(docs, similarity, min_words)
         .groupBy(F.struct("document", "doc_id").alias("identity"))
-        .agg(spans.alias("spans"))
+        .agg(places.alias("places"))
+        .select(
+            "identity",
+            F.struct("places.first_word", "places.end_word", "places.is_removed").alias("spans"),
+            outer_edges(F.filter("places", is_removed_excerpt)).alias("edges"),
+        )
+    )
+    edges = repeats.select("identity", F.inline("edges"))
+    margins = (
+        with_origin_words(edges, docs.select(document_key(), text_bytes()), min_words - 1)
+        .groupBy("identity")
+        .agg(F.collect_list(F.struct("at", "origin.is_end", "words")).alias("margins"))
     )
+    marks = repeats.join(margins, "identity", "left")
     identity = F.struct(document_key(), document_id()).alias("identity")
-    marked = docs.select(identity, F.col("text").cast("binary")).join(repeats, "identity", "left")
-    return map_rows(marked.select("identity.doc_id", "text", "spans"), _cut, CLEANED_COLUMNS)
+    marked = docs.select(identity, F.col("text").cast("binary")).join(marks, "identity", "left")
+    marked = marked.select("identity.doc_id", "text", "spans", "margins")
+    return map_rows(marked, _cut, CLEANED_COLUMNS)
 
 
 def repeated_paragraphs(
     docs: DataFrame, similarity: Similarity = PARAGRAPH_SIMILARITY, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Every place of a repeated paragraph or excerpt, with its ``cluster`` and ``is_removed``."""
+    """Every place of a repeated paragraph or excerpt, with its ``cluster``.
+
+    The cluster's first place is its ``origin``, and any other ``is_removed``.
+    """
     texts = docs.select(document_key(), document_id(), text_bytes())
 
     def paragraphs(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -95,11 +118,12 @@ def repeated_paragraphs(
     )
 
     is_unnamed = F.col("doc_id").isNull().alias("is_unnamed")
-    place = F.struct(is_unnamed, "doc_id", "document", "first_word")
+    place = F.struct(is_unnamed, "doc_id", "document", "first_word", "end_word")
     ends = clustered.groupBy("cluster").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     firsts = ends.filter(F.col("first") != F.col("last")).drop("last")
     judged = look_up(clustered, firsts, "cluster").withColumn("is_removed", place != F.col("first"))
-    return judged.drop("first")
+    origin = F.struct("first.document", "first.first_word", "first.end_word")
+    return judged.withColumn("origin", origin).drop("first")
 
 
 def _paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, bytes, int, int]]:
@@ -132,17 +156,17 @@ def _with_repeats_merged(places: list[tuple[int, int, int]]) -> Iterator[tuple[i
 
 
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-    def runs(spans: Iterable[dict]) -> list[tuple[int, int]]:
-        return merged_spans((span["first_word"], span["end_word"]) for span in spans)
-
-    for doc_id, data, spans in rows:
+    for doc_id, data, spans, margins in rows:
         text = None if data is None else data.decode(errors="replace")
-        repeated = runs(spans or ())
-        removed = runs(span for span in spans or () if span["is_removed"])
+        words = (data or b"").split()
+        firsts, ends, is_removed = spans.values() if spans else ((), (), ())
+        grown = [agreeing_span(words, **margin) for margin in margins or ()]
+        repeated = merged_spans([*zip(firsts, ends), *grown])
+        removed = merged_spans([*compress(zip(firsts, ends), is_removed), *grown])
         cuts = []
         if removed:
-            starts = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
+            starts = [*map(re.Match.start, re.finditer(WORD, text)), len(text)]
             cuts = [(starts[first], starts[end]) for first, end in removed]
             text = without_spans(text, cuts)
         counts = [sum(end - first for first, end in some) for some in (repeated, removed)]
-        yield doc_id, len((data or b"").split()), *counts, cuts, text
+        yield doc_id, len(words), *counts, cuts, text
