@@ -10,7 +10,14 @@ from tests.llm.texts import documents, edited, in_order, odd_rows, prose, with_c
 from tests.samples import records, values
 from tickloom.llm import similarity
 from tickloom.llm.jaccard_join import drop_near_copies, jaccard_join
-from tickloom.llm.minhash import Banding, fewest_matches, hash_family, shingles, signature
+from tickloom.llm.minhash import (
+    BandHasher,
+    Banding,
+    fewest_matches,
+    hash_family,
+    shingles,
+    signature,
+)
 from tickloom.llm.tiles import Similarity, TileComparer
 
 RESULT = ["doc_id", "class_id", "n_links", "class_size"]
@@ -59,6 +66,15 @@ def test_minhash_values_agree_at_the_rate_of_the_similarity():
     assert (one == other).mean() == pytest.approx(jaccard, abs=0.03)
 
 
+@pytest.mark.parametrize("width", [1, 5])
+def test_texts_get_the_same_buckets_together_as_alone(width):
+    hasher = BandHasher(Similarity().banding)
+    texts = [(row[1] or "").encode() for row in odd_rows()]
+    alone = [hasher.buckets(shingles(text, width)).tolist() for text in texts]
+    assert hasher.buckets_of_texts(texts, width).tolist() == alone
+    assert [hasher.buckets_of_texts([text], width)[0].tolist() for text in texts] == alone
+
+
 def test_tuned_bands_reach_their_recall_within_their_budget():
     banding = Banding.tuned(0.8, 0.99, 40)
     assert banding == Banding(bands=9, rows=4)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from tickloom.llm.arrays import MIX
 
@@ -14,7 +14,7 @@ SLAB_CELLS = 2**18
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -29,8 +29,13 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def shingles(text: bytes, width: int) -> np.ndarray:
     """The hash of each run of ``width`` words. A shorter text, even an empty one, is one run."""
+    return run_hashes(_padded_hashes(text, width), width)
+
+
+def _padded_hashes(text: bytes, width: int) -> np.ndarray:
     words = text.split()
-    return run_hashes(word_hashes(words + [b""] * (width - len(words))), width)
+    words += [b""] * (width - len(words))
+    return word_hashes(words)
 
 
 def hash_family(count: int, seed: int) -> np.ndarray:
@@ -83,8 +88,21 @@ class BandHasher:
 
     def buckets(self, hashes: np.ndarray) -> np.ndarray:
         """The buckets as signed 64-bit integers. Those of different bands differ."""
-        values = signature(hashes, self._family).reshape(self._weights.shape)
-        return (values * self._weights).sum(axis=1).view(np.int64)
+        return self._banded(signature(hashes, self._family))[0]
+
+    def buckets_of_texts(self, texts: Sequence[bytes], width: int) -> np.ndarray:
+        """A row of ``buckets`` for each text. Short texts are much cheaper to hash together."""
+        words = [_padded_hashes(text, width) for text in texts]
+        short = (run_hashes(np.concatenate(words), width) >> np.uint64(32)).astype(np.uint32)
+        ends = np.cumsum([len(own) for own in words])
+        # Every second stretch holds the runs that cross from one text into the next.
+        bounds = np.append(0, np.column_stack([ends - width + 1, ends])[:-1])
+        least = [np.minimum.reduceat(short * factor, bounds)[::2] for factor in self._family]
+        return self._banded(np.column_stack(least))
+
+    def _banded(self, values: np.ndarray) -> np.ndarray:
+        weighted = values.reshape(-1, *self._weights.shape) * self._weights
+        return weighted.sum(axis=2).view(np.int64)
 
 
 def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:

@@ -10,7 +10,6 @@ changed word takes so short a text below the threshold, so excerpts are matched
 removed excerpt then grows, word by word, for as long as it agrees with its first occurrence.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import compress, groupby
 from operator import itemgetter
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.arrays import map_rows, merged_spans, minimizers, without_spans
-from tickloom.llm.corpus import WORD, document_id, document_key, text_bytes
+from tickloom.llm.corpus import WHITESPACE, document_id, document_key, text_bytes
 from tickloom.llm.joins import HOT_KEY_SAMPLE, look_up, recurring
 from tickloom.llm.margins import agreeing_span, outer_edges, with_origin_words
 from tickloom.llm.minhash import run_hashes, word_hashes
@@ -31,6 +30,7 @@ from tickloom.sources.reuse import spool
 
 MIN_WORDS = 26
 PARAGRAPH_SIMILARITY = Similarity(recall=0.99, band_hashes=40, pruning_hashes=0)
+IS_SPACE = np.isin(np.arange(256), list(WHITESPACE))
 
 CLEANED_COLUMNS = """
     doc_id long, n_words long, n_repeated_words long, n_removed_words long,
@@ -93,7 +93,9 @@ def repeated_paragraphs(
 
     def paragraphs(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (text,) in rows:
-            yield from (found[:2] for found in _paragraphs(text, min_words))
+            for line in text.split(b"\n"):
+                if len(line.split(maxsplit=min_words - 1)) == min_words:
+                    yield _paragraph_hash(line), line
 
     def places_by_document(rows: Iterator[tuple]) -> Iterator[tuple]:
         for document, doc_id, text in rows:
@@ -126,26 +128,26 @@ def repeated_paragraphs(
     return judged.withColumn("origin", origin).drop("first")
 
 
-def _paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, bytes, int, int]]:
-    """The hash, text, first word and end word of each paragraph that is long enough."""
-    first = 0
-    for line in text.split(b"\n"):
-        count = len(line.split())
-        if count >= min_words:
-            yield xxh3_64_intdigest(line) - 2**63, line, first, first + count
-        first += count
+def _paragraph_hash(line: bytes) -> int:
+    return xxh3_64_intdigest(line) - 2**63
 
 
 def _places(text: bytes, min_words: int) -> tuple[list[int], list[int], list[int]]:
     """The hashes, first words and end words of a text's excerpts and paragraphs."""
-    runs = run_hashes(word_hashes(text.split()), min_words)
+    words, paragraphs = [], []
+    for line in text.split(b"\n"):
+        first = len(words)
+        words += line.split()
+        if len(words) - first >= min_words:
+            paragraphs.append((_paragraph_hash(line), first, len(words)))
+
+    runs = run_hashes(word_hashes(words), min_words)
     chosen, _ = minimizers(runs, min_words)
     nodes = runs[chosen].view(np.int64).tolist()
     places = list(zip(nodes, chosen.tolist(), (chosen + min_words).tolist()))
     if len(set(nodes)) < len(nodes):
         places = list(_with_repeats_merged(places))
-    places += [(node, first, end) for node, _, first, end in _paragraphs(text, min_words)]
-    return tuple(map(list, zip(*places))) or ([], [], [])
+    return tuple(map(list, zip(*places, *paragraphs))) or ([], [], [])
 
 
 def _with_repeats_merged(places: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -155,6 +157,13 @@ def _with_repeats_merged(places: list[tuple[int, int, int]]) -> Iterator[tuple[i
         yield from ((node, *span) for span in [first, *merged_spans(later)])
 
 
+def _word_starts(text: str) -> np.ndarray:
+    """The code point at which each word starts, and then the length of the text."""
+    points = np.frombuffer(f" {text}".encode("ascii", errors="replace"), np.uint8)
+    is_space = IS_SPACE.take(points)
+    return np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+
+
 def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, data, spans, margins in rows:
         text = None if data is None else data.decode(errors="replace")
@@ -165,8 +174,7 @@ def _cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         removed = merged_spans([*compress(zip(firsts, ends), is_removed), *grown])
         cuts = []
         if removed:
-            starts = [*map(re.Match.start, re.finditer(WORD, text)), len(text)]
-            cuts = [(starts[first], starts[end]) for first, end in removed]
+            cuts = list(map(tuple, _word_starts(text)[np.array(removed)].tolist()))
             text = without_spans(text, cuts)
         counts = [sum(end - first for first, end in some) for some in (repeated, removed)]
         yield doc_id, len(words), *counts, cuts, text

@@ -11,13 +11,15 @@ A text is known by its ``node``, a 64-bit hash of it, so its copies count as one
 """
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import map_rows
+from tickloom.llm.arrays import map_rows, slices_by_size
 from tickloom.llm.joins import HOT_KEY_SAMPLE, look_up, probably_among, recurring
-from tickloom.llm.minhash import BandHasher, shingles
+from tickloom.llm.minhash import BandHasher
 from tickloom.llm.tiles import Similarity, TileComparer
 from tickloom.operators.components import least_connected
 from tickloom.sources.reuse import spool
@@ -28,6 +30,10 @@ WIDE_LANES = 16
 LARGE_BLOCK_TEXTS = 2_048
 LARGE_BLOCK_KIB = 4_096
 
+# How much is put into bands at once.
+HASHED_TEXTS = 256
+HASHED_BYTES = 2**18
+
 Split = Callable[[Iterator[tuple]], Iterator[tuple[int, bytes]]]
 
 
@@ -80,8 +86,12 @@ def _colliding(rows: DataFrame, similarity: Similarity, split: Split) -> DataFra
     hasher = BandHasher(similarity.banding)
 
     def band(own_rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, text in split(own_rows):
-            yield node, len(text) // 1024, hasher.buckets(shingles(text, similarity.shingle_words))
+        for some in batched(split(own_rows), HASHED_TEXTS):
+            nodes, texts = zip(*some)
+            sizes = np.array([len(text) for text in texts])
+            for part in slices_by_size(sizes, HASHED_BYTES):
+                buckets = hasher.buckets_of_texts(texts[part], similarity.shingle_words)
+                yield from zip(nodes[part], (sizes[part] // 1024).tolist(), buckets.tolist())
 
     def bucketed(some: DataFrame) -> DataFrame:
         banded = map_rows(some, band, "node long, kib int, buckets array<long>")
