@@ -31,7 +31,7 @@ PLAIN_RULES = [
 
 def brute_force(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -100,6 +100,33 @@ def test_an_empty_table_leaves_the_ledger_empty(spark, ledger):
     assert scan_versions(documents(spark, []), ledger).count() == ledger.read().count() == 0
 
 
+def test_an_assignment_spans_its_name_but_counts_by_the_length_of_its_value(spark, tmp_path):
+    cases = [
+        ("password=abcdefgh", (1, 0, 0), "assign:0:17"),
+        ("password=abcdefg", (0, 0, 0), ""),
+        ('\U0001f600 {"Api_Key" : "abcdefgh"}', (1, 0, 0), "assign:4:24"),
+        ("token=token: abcdefghij", (0, 0, 0), ""),
+        ("token=short passwd='abcdefgh'", (1, 0, 0), "assign:12:28"),
+        (f"token={ACCESS_KEY}", (1, 1, 0), "assign:0:26,access:6:26"),
+        (f"secret: {HEX}", (1, 0, 1), "assign:0:40,hex:8:40"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.secret_findings(spark, str(tmp_path))
+    assert values(result, *result.columns) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+
+
+def test_a_ledger_that_located_only_the_values_is_scanned_again(spark, ledger):
+    docs = documents(spark, [(1, "token=abcdefgh")])
+    values_only = Rule("assign", BASE_RULES[0].pattern, group=2, min_length=8)
+    assert findings(scan_versions(docs, ledger, [values_only])) == [(1, [("assign", 6, 14)])]
+    assert findings(scan_versions(docs, ledger)) == [(1, [("assign", 0, 14)])]
+
+
 def test_the_job_digests_the_spans_of_the_sample_documents(spark, medium_market):
     expected = []
     for row in pq.read_table(f"{medium_market}/documents.parquet").to_pylist():
