rolling_trade_statistics: keep trades in the window instead of joining back

Symptom: 1.7M trades in 0.05 GB of files wrote and read 328 MB of shuffle.
Evidence: Five full-size shuffles: dropping copies 55 MB, sums per instant 57 MB, doubled window rows 129 MB, and 87 MB to join the totals back to the trades.
Fix: Shuffle the distinct trades once, by symbol and stretch of time, and work out their windows in place; only stretches too crowded for one task still use the join, which Spark can split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 546 s, shuffle 3.56 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.82 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 1972 -> 2020 s, shuffle 21.44 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 8.25 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 470 -> 445 s, shuffle 3.55 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.82 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import floor_div
 from tickloom.functions.times import DAY_MS, MINUTE_MS, date_of_ms, period_start_ms
 from tickloom.operators.bars import grid_bars, trade_order
-from tickloom.operators.sequences import trailing_totals, with_preceding
+from tickloom.operators.sequences import crowded_groups, trailing_totals, with_preceding
 from tickloom.operators.trades import is_priced, usable_trades
 from tickloom.schemas import TRADE_KEY
-from tickloom.sources.reuse import spool
+from tickloom.sources.reuse import broadcast_if_small, sort_tasks, spool
+
+SPANS_PER_STRETCH = 8
+STRETCH_KEY = ["stretch", "symbol"]
 
 RETURN_BAR_MS = 5 * MINUTE_MS
 
@@ -23,23 +26,50 @@ FEWEST_FITTED_BARS = 10
 def rolling_statistics(trades: DataFrame, minutes: int) -> DataFrame:
     """For every trade, its symbol's statistics over the minutes up to it, both ends included.
 
-    The statistics are worked out once per instant and joined back to the trades, so a task sees a
-    bounded number of rows however many trades a span holds.
+    A symbol's history is cut into stretches of a few spans. Each also gets the trades of the span
+    before it, so one task can work it out after one shuffle. A stretch with too many trades for
+    that is summed per instant and joined back, so that no burst is left to a single task.
     """
-    span_ms = minutes * MINUTE_MS
-    sums, extremes = ["price_sum", "volume", "trade_count"], ["low_price", "high_price"]
+    width = minutes * MINUTE_MS * 1_000 + 1
+    length = width * SPANS_PER_STRETCH
+    own_stretch = floor_div(F.col("micros"), length)
+    is_own = F.col("stretch") == own_stretch
+
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        reached = F.sequence(own_stretch, floor_div(F.col("micros") + width - 1, length))
+        return rows.dropna(subset=["symbol", "micros"]).withColumn("stretch", F.explode(reached))
+
     micros = F.unix_micros("trade_time").alias("micros")
     singles = spool(usable_trades(trades).select(*TRADE_KEY, micros, "price", "quantity"))
-    instants = singles.groupBy("micros", "symbol").agg(
+    # Counted as stored, where a stretch's trades lie together and fold before the shuffle.
+    stored = in_stretches(trades.select("symbol", micros))
+    crowded = broadcast_if_small(crowded_groups(stored, STRETCH_KEY))
+    sums, extremes = ["price_sum", "volume", "trade_count"], ["low_price", "high_price"]
+    measures = {"sums": sums, "lows": ["low_price"], "highs": ["high_price"]}
+
+    calm = (
+        in_stretches(singles)
+        .join(crowded, STRETCH_KEY, "left_anti")
+        .repartition(sort_tasks(singles), *STRETCH_KEY)
+        .withColumns(dict.fromkeys(extremes, F.col("price")) | {"trade_count": F.lit(1)})
+        .withColumnsRenamed({"price": "price_sum", "quantity": "volume"})
+    )
+    of_calm = trailing_totals(calm, STRETCH_KEY, "micros", width, **measures, ties_first=True)
+
+    busy = in_stretches(singles).join(crowded, STRETCH_KEY, "left_semi")
+    instants = busy.groupBy(*STRETCH_KEY, "micros").agg(
         F.sum("price").alias("price_sum"),
         F.sum("quantity").alias("volume"),
         F.count("*").alias("trade_count"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
     )
-    measures = {"sums": sums, "lows": ["low_price"], "highs": ["high_price"]}
-    totals = trailing_totals(instants, ["symbol"], "micros", span_ms * 1_000 + 1, **measures)
-    return singles.join(totals, ["micros", "symbol"]).select(
+    totals = trailing_totals(instants, STRETCH_KEY, "micros", width, **measures).filter(is_own)
+    ids = busy.filter(is_own).select(*TRADE_KEY, "micros")
+    # Spark splits a hot instant over tasks only as long as the join stays a shuffled one.
+    of_busy = ids.join(totals.hint("merge"), ["micros", "symbol"])
+
+    return of_busy.unionByName(of_calm.filter(is_own)).select(
         *TRADE_KEY,
         F.timestamp_micros("micros").alias("trade_time"),
         (F.col("price_sum") / F.col("trade_count")).alias("avg_price"),

@@ -86,6 +86,12 @@ def with_preceding(
     )
 
 
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that hold several slices' worth of rows, too many for one task."""
+    sizes = rows.groupBy(*keys).count()
+    return sizes.filter(F.col("count") >= FEWEST_SLICES * _slice_rows(rows)).select(*keys)
+
+
 def _slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
 
@@ -162,6 +168,7 @@ def trailing_totals(
     sums: Sequence[str],
     lows: Sequence[str] = (),
     highs: Sequence[str] = (),
+    ties_first: bool = False,
 ) -> DataFrame:
     """Replace each row's measures by their totals over ``(time - width, time]`` in its group.
 
@@ -169,11 +176,20 @@ def trailing_totals(
     ``width``: a span is then the start of its own block plus the end of the block before, and both
     parts are running totals. Nothing is subtracted, so a huge value does not blur the totals once
     it has left the span. ``time`` is an integer; summing rows per time first bounds the blocks.
+
+    With ``ties_first``, rows that share a time are all kept, but are added up among themselves
+    first. Their sums then round as they would with one row per time.
     """
     moment = F.col(time)
     entering = F.struct(moment.alias("_edge"), F.lit(True).alias("_enters"))
     leaving = F.struct((moment + width).alias("_edge"), F.lit(False).alias("_enters"))
     edges = rows.select("*", F.inline(F.array(entering, leaving))).drop(time)
+    edges = edges.withColumn("_block", floor_div(F.col("_edge"), width))
+    if ties_first:
+        # In this order of columns, the forward totals can use the same sort.
+        ties = Window.partitionBy("_block", *keys, "_edge", "_enters").orderBy("_edge")
+        is_first = F.row_number().over(ties) == 1
+        edges = edges.withColumns({name: F.when(is_first, F.sum(name).over(ties)) for name in sums})
     block = Window.partitionBy("_block", *keys)
     forward = block.orderBy("_edge").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     backward = block.orderBy(F.desc("_edge")).rangeBetween(Window.unboundedPreceding, -1)
@@ -189,8 +205,7 @@ def trailing_totals(
         | {name: F.greatest(*parts(F.max, name)) for name in highs}
     )
     return (
-        edges.withColumn("_block", floor_div(F.col("_edge"), width))
-        .withColumns(totals)
+        edges.withColumns(totals)
         .filter("_enters")
         .withColumnRenamed("_edge", time)
         .select(rows.columns)

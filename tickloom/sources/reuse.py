@@ -13,6 +13,8 @@ BROADCAST_ROWS = 500_000
 
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_SHARE_BYTES = 128 * 2**10
+LARGEST_SHARE_BYTES = 8 * 2**20
+SORT_TASKS_PER_PARTITION = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,6 +36,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 * (size // SMALLEST_SPLIT_BYTES + 1) else rows
 
 
+def sort_tasks(rows: DataFrame) -> int:
+    """How many tasks should share stored rows that grow several times over before they are sorted.
+
+    Spark sizes tasks by the bytes that they fetch, which would leave each too much to sort.
+    """
+    size = estimated_bytes(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = min(SORT_TASKS_PER_PARTITION * partitions, size // SMALLEST_SHARE_BYTES)
+    return max(usual, size // LARGEST_SHARE_BYTES + 1)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keeping their order, into a checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
