@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import (
     UNITS_PER_ONE,
     WHOLE,
+    floor_div,
     is_finite,
     is_positive,
     nearest_quotient,
     strict_sum,
     to_units,
 )
-from tickloom.functions.times import HOUR_MS, MINUTE_MS, epoch_ms, period_start_ms, utc_date
+from tickloom.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, period_start_ms, utc_date
 from tickloom.operators.event_fields import EVENT_FIELDS, EVENT_TYPE, TRADE
 from tickloom.operators.events import readable_events
 from tickloom.operators.payloads import (
@@ -134,14 +135,31 @@ def latest_per_symbol(trades: DataFrame, limit: int = LATEST_TRADES) -> DataFram
 
 
 def latest_of_history(trades: DataFrame, limit: int = LATEST_TRADES) -> DataFrame:
-    """``latest_per_symbol`` for a long table, with each symbol's total of ``symbol_rows``."""
+    """``latest_per_symbol`` for a long table, with each symbol's total of ``symbol_rows``.
+
+    Symbols and times are counted first. Where trades are stored by ``trade_date``, whole rows are
+    then read only from the days that some symbol's newest trades span.
+    """
     hour = period_start_ms("trade_time", HOUR_MS)
     symbols = broadcast_if_small(reach_of_newest(trades, ["symbol"], hour, limit))
+    if "trade_date" in trades.columns:
+        trades = trades.filter(_is_reached_day(symbols))
     recent = trades.join(symbols, "symbol").filter(hour >= F.col("reach"))
     size = F.col("group_rows").alias("symbol_rows")
     return latest_per_symbol(recent.select(*TRADES.names, size), limit)
 
 
+def _is_reached_day(symbols: DataFrame) -> Column:
+    """Whether ``trade_date`` lies between a symbol's reach and its last trade, as a scan can apply.
+
+    Symbols that reach back to the same day share one span, so there are no more spans than days.
+    """
+    first, last = (floor_div(F.col(name), DAY_MS) for name in ("reach", "last_period"))
+    spans = symbols.dropna().groupBy(first).agg(F.max(last)).collect()
+    listed = F.lit([list(span) for span in spans]).cast("array<array<long>>")
+    return F.exists(listed, lambda span: F.unix_date("trade_date").between(span[0], span[1]))
+
+
 def trailing_statistics(
     trades: DataFrame, now: datetime, intervals: Sequence[int], symbols: Sequence[str] | DataFrame
 ) -> DataFrame:
