@@ -5,12 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import NOW_MS, dataframe, trade, values
+from tests.faults import crash_at
+from tests.samples import NOW_MS, add_files, dataframe, frames, trade, trade_event, values
 from tests.settings import AS_IF_LARGE, settings
 from tickloom.functions.times import DAY_MS, LATEST_MS
+from tickloom.operators.events import screen_trade_frames
 from tickloom.operators.trades import latest_of_history, with_trade_date
-from tickloom.schemas import TRADES
+from tickloom.plans import ingest
+from tickloom.schemas import FRAMES, TRADE_STREAM, TRADES
 from tickloom.sources import warehouse
+from tickloom.streaming.producers import Producer
 
 SPOILED = "spoiled for this test, so that reading it would fail"
 
@@ -60,3 +64,36 @@ def test_newest_trades_with_nulls_copies_and_far_times(spark, out):
 
 def test_an_empty_table_has_no_newest_trades(spark, out):
     assert latest_of_history(stored(dataframe(spark, TRADES, []), out)).count() == 0
+
+
+def test_the_first_load_of_a_stream_reads_each_frame_once(spark, out):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    capture = dataframe(spark, FRAMES, frames(*map(trade_event, range(3))))
+    Producer(screen_trade_frames, TRADE_STREAM, out).append(capture.mapInArrow(counted, FRAMES))
+    assert values(warehouse.log_table(spark, out).read(), "frame_id") == [1, 2, 3]
+    assert reads.value == 3
+
+
+def test_a_first_load_keeps_null_and_repeated_frame_ids(spark, out):
+    # The broken payloads are made up for this test.
+    first, second, *broken = frames(trade_event(1), trade_event(2), None, "", "{")
+    producer = Producer(screen_trade_frames, TRADE_STREAM, out)
+    producer.append(dataframe(spark, FRAMES, []))
+    producer.append(dataframe(spark, FRAMES, [first, first, second | {"frame_id": None}, *broken]))
+    logged = values(warehouse.log_table(spark, out).read(), "frame_id", "id_ms", "id_seq")
+    assert logged == [(None, NOW_MS + 1, 0), (1, NOW_MS, 0), (1, NOW_MS, 1)]
+    quarantine = warehouse.frame_quarantine(spark, out, "trades_producer").read()
+    assert values(quarantine, "frame_id") == [3, 4, 5]
+
+
+def test_a_first_load_that_stopped_after_logging_is_not_logged_again(spark, tmp_path, out):
+    data = add_files(tmp_path, futures_frames=frames(trade_event(1), trade_event(2)))
+    with crash_at("quarantine/trades_producer"):
+        ingest.futures_feed_to_log(spark, data, out)
+    assert values(ingest.futures_feed_to_log(spark, data, out), "frame_id") == [1, 2]

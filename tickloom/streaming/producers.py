@@ -41,7 +41,9 @@ class Producer:
         frames, new_files = quarantine.unloaded(capture)
         screened = self.screen(frames)
 
-        if (least := frames.agg(F.min("frame_id")).first()[0]) is not None:
+        # Finding the least id takes a pass over the frames, which a new stream can do without.
+        least = frames.agg(F.min("frame_id")).first()[0] if log.has_segments(name) else None
+        if least is not None:
             screened = screened.join(log.frames_from(name, least), "frame_id", "left_anti")
         with cached(screened) as judged:
             log.append(as_entries(accepted(judged), name, log.last_id(name)), load)
